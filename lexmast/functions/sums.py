@@ -8,8 +8,9 @@ coarse part, whose sum is exact, and a remainder so small that its rounding erro
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Adding and then subtracting this keeps only a coordinate's multiples of 2 ** -12.
-COARSE_SHIFT = 1.5 * 2.0**40
+# Adding and then subtracting this keeps only a coordinate's multiples of 2 ** -18. Those add up
+# exactly for over a hundred million rows, which is more than any one task sees.
+COARSE_SHIFT = 1.5 * 2.0**34
 
 
 def steady_mean(column: str, weight: str | None = None) -> Column:

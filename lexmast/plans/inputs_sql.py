@@ -15,8 +15,10 @@ STORED_POINTS = f"(SELECT * FROM cluster_points WHERE {ON_GLOBE})"
 
 LATEST_RUN = "(SELECT * FROM cluster_points QUALIFY run_id = max(run_id) OVER ())"
 
+# The rounding of avg() would break the tie between clusters that lie at one and the same position.
 LATEST_CENTERS = f"""(
-    SELECT cluster_id, avg(lat) AS lat, avg(lon) AS lon
+    SELECT cluster_id, if(min(lat) = max(lat), min(lat), avg(lat)) AS lat,
+                       if(min(lon) = max(lon), min(lon), avg(lon)) AS lon
     FROM (SELECT * FROM {STORED_POINTS} QUALIFY run_id = max(run_id) OVER ())
     GROUP BY cluster_id)"""
 

@@ -9,7 +9,13 @@ from lexmast.scratch import new_path
 from lexmast.sources.tables import stream_table
 from lexmast.streaming.daily_kmeans import DailyKMeans
 from lexmast.streaming.towers import ClusterActivity, ClusterMembership, ReportLabels
-from lexmast.streaming.words import DailyTopWords
+from lexmast.streaming.words import DailyTopWords, RunningWordCount
+
+
+def stream_word_count(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Word counts that are kept current while text keeps arriving."""
+    job = RunningWordCount(spark, path or new_path(spark, "running-counts"))
+    return job.run(stream_table(spark, data_dir, "book_lines"))
 
 
 def stream_daily_top_words(

@@ -84,11 +84,13 @@ def tower_csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tower_ingest.report_lines(read_table(spark, data_dir, "tower_lines"))
 
 
-def tower_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def tower_upsert(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: str = "feed"
+) -> DataFrame:
     """One current record per tower, after merging the feed of reports into the export."""
-    table = TowerTable(spark, new_path(spark, "towers"))
+    table = TowerTable(spark, table_path or new_path(spark, "towers"))
     table.load_export(read_table(spark, data_dir, "towers"))
-    table.apply_updates("feed", read_table(spark, data_dir, "tower_updates"))
+    table.apply_updates(delivery, read_table(spark, data_dir, "tower_updates"))
     return table.read().select(*towers.IDENTITY, "lon", "lat", "samples", "updated", "outcome")
 
 

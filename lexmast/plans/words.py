@@ -95,13 +95,14 @@ def word_count_merge(
     spark: SparkSession,
     data_dir: str,
     table_path: str | None = None,
-    daily_from: date = date(2024, 3, 29),
+    daily_from: str = "2024-03-29",
 ) -> DataFrame:
     """Stored counts that start with the text before a date, and take in each later day in turn."""
     lines, landed_at = book_lines(spark, data_dir), F.col("landed_at")
     table = WordCountTable(spark, table_path or new_path(spark, "word-counts"))
-    table.add(f"before-{daily_from}", lines.where(landed_at < _midnight(daily_from)))
-    later = lines.where(landed_at >= _midnight(daily_from)).select(utc_date("landed_at"))
+    cutoff = _midnight(date.fromisoformat(daily_from))
+    table.add(f"before-{daily_from}", lines.where(landed_at < cutoff))
+    later = lines.where(landed_at >= cutoff).select(utc_date("landed_at"))
     for (day,) in sorted(later.distinct().collect()):
         start, end = _midnight(day), _midnight(day + timedelta(days=1))
         table.add(str(day), lines.where((landed_at >= start) & (landed_at < end)))

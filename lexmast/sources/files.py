@@ -3,6 +3,7 @@
 import uuid
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,11 +36,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+    """The content of a small file; raises ``ValueError`` if it doesn't match its checksum."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} is damaged") from error
+        raise
     finally:
         stream.close()
 

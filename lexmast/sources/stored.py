@@ -27,7 +27,7 @@ class Journal:
             if label is None or name.endswith(_suffix(label)):
                 try:
                     return json.loads(files.read_bytes(self._spark, f"{self._folder}/{name}"))
-                except json.JSONDecodeError:
+                except ValueError:
                     continue
         return None
 

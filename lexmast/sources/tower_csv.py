@@ -15,6 +15,17 @@ _POSITIONS = {"radio": 0, "net": 2, "cell": 4, "lon": 6, "lat": 7}
 _PARSERS = {"net": parse_int, "cell": parse_int, "lon": parse_double, "lat": parse_double}
 _MIN_FIELDS = max(_POSITIONS.values()) + 1
 
+# Only the CSV writer can start each file with a header. With these options it takes a line as one
+# field and copies it, since its special characters are ones that no line holds.
+_VERBATIM = {
+    "sep": "\r",
+    "comment": "\r",
+    "quote": "",
+    "escapeQuotes": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 COLUMNS = list(_POSITIONS)
 OK = "ok"
 SKIPPED_HEADER = "header"
@@ -57,15 +68,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, parallelism: int = ANY_FILE_COUNT) -> None:
     """Write each ``line`` unchanged, under ``HEADER`` in every file, replacing earlier output."""
-    # Only the CSV writer can start each file with a header. It gets the line as a single field, and
-    # a separator that no line holds, so it never has a reason to quote.
-    limit_files(lines.select(F.col("line").alias(HEADER)), parallelism).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        sep="\r",
-        quote="",
-        escapeQuotes=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    rows = limit_files(lines.select(F.col("line").alias(HEADER)), parallelism)
+    rows.write.options(**_VERBATIM).csv(path, mode="overwrite", header=True)

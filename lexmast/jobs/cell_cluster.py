@@ -1,4 +1,4 @@
-"""From tower exports to ``cluster_id,lat,lon`` files: the other towers clustered around LTE ones."""
+"""From tower exports to ``cluster_id,lat,lon`` files: other towers clustered around LTE towers."""
 
 import re
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ def run(
     iterations: int = 10,
     parallelism: int = 1,
 ) -> DataFrame:
-    """Label every point with the cell of its cluster; return the rows as written, or just return them.
+    """Label every point with its cluster's cell; return the rows as written, or just return them.
 
     Args:
         mnc: The network codes whose towers are clustered, as a list or like ``1;6;78``; all by

@@ -31,5 +31,5 @@ def run(
     elif first := malformed.orderBy("file", "line_no").first():
         raise ValueError(f"line {first.line_no} of {first.file} is malformed: {first.line!r}")
 
-    result = series(lines.where(F.isnull("line")).select("seq", *cluster_csv.COLUMNS))
+    result = series(lines.where(F.isnull("line")))
     return replace_table(result, output_path) if output_path else result

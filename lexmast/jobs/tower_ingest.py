@@ -1,4 +1,4 @@
-"""Parse tower exports once, for many clustering runs, and account for the lines that are dropped."""
+"""Parse tower exports once for many clustering runs, and account for the lines that are dropped."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from lexmast.sources.tables import replace_table
 def run(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> DataFrame:
     """Store the valid lines as a typed table, with ``seq`` from 1 in input order, and return it.
 
-    Invalid lines go to the quarantine unchanged, with their file, line number and fault. Both tables
-    are replaced, so a rerun leaves the same rows.
+    Invalid lines go to the quarantine unchanged, with their file, line number and fault. Both
+    tables are replaced, so a rerun leaves the same rows.
     """
     files.require_input(spark, input_path)
     files.require_apart(spark, input_path, output_path, quarantine_path)
@@ -35,7 +35,7 @@ def report_files(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def report_lines(lines: DataFrame) -> DataFrame:
-    """``report_files`` for exports that are held as rows of ``file_id``, ``line_no`` and ``line``."""
+    """``report_files`` for exports held as rows of ``file_id``, ``line_no`` and ``line``."""
     headers = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
     is_header = F.col("line_no") == F.col("header_no")
     outcome = F.when(is_header, tower_csv.SKIPPED_HEADER).otherwise(F.col("outcome"))

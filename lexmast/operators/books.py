@@ -79,7 +79,7 @@ def word_index(lines: DataFrame) -> DataFrame:
 
 
 def pair_counts(lines: DataFrame) -> DataFrame:
-    """The ``count`` of every ``word`` followed by ``next_word``, across line breaks but not books."""
+    """How often each ``word`` is followed by ``next_word``, across line breaks but not books."""
     lines = _distinct_lines(lines)
     in_line = F.col("_words")
     neighbors = F.arrays_zip(
@@ -91,24 +91,9 @@ def pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def cluster_books(lines: DataFrame, n_words: int, k: int, iterations: int) -> DataFrame:
-    """Cluster books by their shares of the ``n_words`` commonest words, from the first ``k`` books."""
-    counts = _counts(lines)
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    common = [row.word for row in totals.orderBy(F.desc("count"), "word").take(n_words)]
+    """Cluster books by their use of the ``n_words`` commonest words, from the first ``k`` books."""
     space = Space(tuple(f"share{place}" for place in range(n_words)))
-
-    place = F.array_position(F.lit(common).cast("array<string>"), F.col("word")) - 1
-    vectors = checkpoint(
-        counts.groupBy("book_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(place >= 0, F.struct(place, "count")))).alias("counts"),
-            F.sum("count").alias("length"),
-        )
-        .selectExpr(
-            "book_id",
-            *[f"coalesce(counts[{i}], 0) / length AS {axis}" for i, axis in enumerate(space.axes)],
-        )
-    )
+    vectors = checkpoint(_common_word_shares(_counts(lines), space.axes))
     seeds = vectors.orderBy("book_id").limit(k).withColumnRenamed("book_id", "cluster_id")
     centers = kmeans.fit(vectors, seeds, iterations, space=space)
     return kmeans.label(vectors, centers, space=space).select(
@@ -120,6 +105,19 @@ def _counts(lines):
     return checkpoint(count_words(lines, by=["book_id"]))
 
 
+def _common_word_shares(counts, names):
+    """Per book, its share of the commonest word, the second commonest and so on, as ``names``."""
+    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    common = [row.word for row in totals.orderBy(F.desc("count"), "word").take(len(names))]
+    place = F.array_position(F.lit(common).cast("array<string>"), F.col("word"))
+    entry = F.when(F.col("word").isin(common), F.struct(place, "count"))
+    books = counts.groupBy("book_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("counts"), F.sum("count").alias("length")
+    )
+    shares = [f"coalesce(counts[{i}], 0) / length AS {name}" for i, name in enumerate(names, 1)]
+    return books.selectExpr("book_id", *shares)
+
+
 def _distinct_lines(lines):
     return lines.select("book_id", "line_no", "line").where(F.col("line").isNotNull()).distinct()
 

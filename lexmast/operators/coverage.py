@@ -16,7 +16,7 @@ def nearest_lte(towers: DataFrame, slack: float = 0.0) -> DataFrame:
     With ``slack``, the answer may be that many degrees farther than the nearest. The LTE towers are
     then thinned to one per square of that diagonal, which caps their density in cities.
     """
-    sites = _lte_towers(towers)
+    sites = _lte_towers(towers, "lat", "lon")
     if slack:
         sites = sites.groupBy(*grid_square(math.ceil(math.sqrt(2) / slack))).agg(
             F.min("lte_seq").alias("lte_seq"),
@@ -31,8 +31,9 @@ def nearest_lte_in_network(towers: DataFrame, k: int) -> DataFrame:
     """For every other tower, one row for each of the ``k`` nearest LTE towers of its network."""
     towers = _with_network(towers)
     points = select_points(towers).select("seq", "network", "lat", "lon")
+    sites = _lte_towers(towers, "network", "lat", "lon")
     return (
-        nearest_sites(points, _lte_towers(towers), k, "lte_seq", by="network")
+        nearest_sites(points, sites, k, "lte_seq", by="network")
         .select("seq", F.posexplode(MATCHES).alias("position", "match"))
         .select(
             "seq",
@@ -46,7 +47,8 @@ def nearest_lte_in_network(towers: DataFrame, k: int) -> DataFrame:
 def lte_load(towers: DataFrame) -> DataFrame:
     """For every LTE tower, the other towers of its network to which it is the nearest."""
     towers = _with_network(towers)
-    points, sites = select_points(towers).select("network", "lat", "lon", "samples"), _lte_towers(towers)
+    points = select_points(towers).select("network", "lat", "lon", "samples")
+    sites = _lte_towers(towers, "network", "lat", "lon")
     load = (
         nearest_site(points, sites, "lte_seq", by="network")
         .groupBy("lte_seq")
@@ -64,13 +66,14 @@ def coverage_gaps(towers: DataFrame, reach_km: float) -> DataFrame:
     towers = _with_network(towers).withColumns(unit_vector())
     columns = ["seq", "mcc", "net", "lat", "lon"]
     points = select_points(towers).select(*columns, "network", *SPHERE.axes)
-    matched = nearest_site(points, _lte_towers(towers), "lte_seq", by="network", space=SPHERE)
+    sites = _lte_towers(towers, "network", *SPHERE.axes)
+    matched = nearest_site(points, sites, "lte_seq", by="network", space=SPHERE)
     uncovered = F.isnull("distance") | (chord_to_km(F.col("distance")) > reach_km)
     return matched.where(uncovered).select(*columns)
 
 
-def _lte_towers(towers):
-    return towers.where(is_lte()).withColumnRenamed("seq", "lte_seq")
+def _lte_towers(towers, *columns):
+    return towers.where(is_lte()).select(F.col("seq").alias("lte_seq"), *columns)
 
 
 def _with_network(towers):

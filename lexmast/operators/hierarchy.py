@@ -1,4 +1,4 @@
-"""A tree of nested clusters, built from the top. All nodes of a level are split by one grouped fit."""
+"""A tree of nested clusters, built from the top. One grouped fit splits all nodes of a level."""
 
 from functools import reduce
 from itertools import product
@@ -32,11 +32,10 @@ def cluster_tree(points: DataFrame, depth: int, min_split: int, iterations: int)
     levels = [_describe(members)]
     for _ in range(depth):
         parents = levels[-1].where((F.col("n_towers") >= min_split) & (F.col("rms_radius") > NOISE))
-        members = checkpoint(lookup(members, parents.select("node_id"), ["node_id"]))
+        members = lookup(members, parents.select("node_id"), ["node_id"])
         centers = kmeans.fit(members, _child_seeds(parents), iterations, by="node_id")
-        members = kmeans.label(members, centers, by="node_id").select(
-            "lat", "lon", F.col("cluster_id").alias("node_id")
-        )
+        labelled = kmeans.label(members, centers, by="node_id")
+        members = checkpoint(labelled.select("lat", "lon", F.col("cluster_id").alias("node_id")))
         levels.append(_describe(members))
     nodes = reduce(DataFrame.union, levels).drop("sd_lat", "sd_lon")
     return nodes.select(

@@ -2,9 +2,9 @@
 
 In each iteration every point joins its nearest center, and the means per joined id replace all
 centers. It follows that seeds with equal ids compete separately once and then merge, that a center
-which no point joins is gone for good, and that points with no finite distance to any center form the
-cluster ``UNASSIGNED``, which is averaged like the others. Ties go to the seed with the lowest ``seq``
-in the first iteration, and to the lowest id afterwards.
+which no point joins is gone for good, and that points with no finite distance to any center form
+the cluster ``UNASSIGNED``, which is averaged like the others. Ties go to the seed with the lowest
+``seq`` in the first iteration, and to the lowest id afterwards.
 
 A fit ends early only when an iteration reproduces its centers exactly, never on a tolerance.
 """
@@ -19,19 +19,12 @@ from pyspark.sql import functions as F
 from lexmast import settings
 from lexmast.functions.geo import PLANE, Space
 from lexmast.functions.sums import steady_mean
+from lexmast.operators import lloyd
 from lexmast.operators.joins import cogroup, lookup
-from lexmast.operators.lloyd import (
-    KEYS,
-    UNASSIGNED,
-    Assigner,
-    fit_block,
-    means,
-    totals_schema,
-    unchanged,
-)
-from lexmast.operators.nearest import Layout, Sites, nearest_site
+from lexmast.operators.layout import Layout, Sites
+from lexmast.operators.nearest import nearest_site
 from lexmast.operators.point_blocks import Block, PointBlocks
-from lexmast.operators.sizing import Rows, as_frame, collect_if_small, collect_small, task_count
+from lexmast.operators.sizing import Rows, as_frame, bundle_count, collect_if_small, collect_small
 from lexmast.scratch import checkpoint
 
 
@@ -41,14 +34,39 @@ def fit(points: DataFrame, seeds: Rows, iterations: int = 10, **options) -> Data
     return as_frame(points.sparkSession, centers)
 
 
-def label(points: DataFrame, centers: Rows, by: str | None = None, space: Space = PLANE) -> DataFrame:
+def label(
+    points: DataFrame, centers: Rows, by: str | None = None, space: Space = PLANE
+) -> DataFrame:
     """Add the ``cluster_id`` of each point's nearest center and the ``distance`` to it.
 
     A point with no finite distance gets ``UNASSIGNED`` and null.
     """
     layout = center_layout(centers, by, space)
     matched = nearest_site(points, centers, layout.id, tie_break=layout.rank, by=by, space=space)
-    return matched.fillna({"cluster_id": UNASSIGNED})
+    return matched.fillna({"cluster_id": lloyd.UNASSIGNED})
+
+
+def step(
+    points: DataFrame,
+    centers: Rows,
+    by: str | None = None,
+    weight: str | None = None,
+    space: Space = PLANE,
+) -> DataFrame:
+    """The centers after a single iteration: a nearest-neighbor join and an aggregation."""
+    moved = (
+        label(points, centers, by, space)
+        .groupBy(*filter(None, [by]), "cluster_id")
+        .agg(
+            *[steady_mean(axis, weight).alias(axis) for axis in space.axes],
+            F.count("*").alias("n_points"),
+            F.sum(weight or F.lit(1)).alias("weight"),
+        )
+    )
+    if space.unit_length:
+        length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in space.axes))
+        moved = moved.withColumns({axis: F.try_divide(axis, length) for axis in space.axes})
+    return moved
 
 
 def iterate(
@@ -57,6 +75,7 @@ def iterate(
     iterations: int,
     *,
     by: str | None = None,
+    variants: Sequence[int] = (0,),
     weight: str | None = None,
     space: Space = PLANE,
 ) -> Iterator[Rows]:
@@ -69,29 +88,28 @@ def iterate(
     Args:
         seeds: The starting centers: ``cluster_id``, the coordinates, and optionally ``seq``.
         by: A non-null integer column of both inputs; each value is a separate clustering.
+        variants: A point takes part in the clustering ``by + variant`` for each of these, so that
+            several models can be fitted to one cached copy of the points.
         weight: A positive integer column of the points; a point counts as that many copies.
         space: The coordinate columns of both inputs.
     """
     settings.require_positive(iterations=iterations)
     spark, seeds = points.sparkSession, collect_if_small(seeds)
+    layout = center_layout(seeds, by, space)
+    points = points.select(*filter(None, [by, weight]), *space.axes)
+
     if isinstance(seeds, pa.Table):
-        layout = center_layout(seeds, by, space)
         sizes = points.groupBy(*layout.keys).count()
         n_groups, n_points = sizes.agg(F.count("*"), F.sum("count")).first()
-        # Every group may add its own unassigned cluster to the centers.
-        most_centers = seeds.num_rows + n_groups
+        # Every clustering may add its own unassigned cluster to the centers.
+        most_centers = seeds.num_rows + n_groups * len(variants)
         if most_centers <= settings.max_broadcast_rows(spark):
-            blocks = PointBlocks(points, n_points or 0, layout, weight)
+            blocks = PointBlocks(points, n_points or 0, layout, weight, variants)
             return _iterate_broadcast(blocks, seeds, iterations, layout, space, most_centers)
-    return _iterate_distributed(points, as_frame(spark, seeds), iterations, by, weight, space)
-
 
-def step(points: DataFrame, centers: pa.Table, n_points: int) -> pa.Table:
-    """A single planar iteration over about ``n_points`` points, without caching them."""
-    layout = center_layout(centers)
-    measure, schema = Assigner(layout.sites(centers)).totals, totals_schema(len(layout.axes))
-    totals = PointBlocks(points, n_points, layout).total(measure, schema, KEYS, len(centers) + 1)
-    return _center_rows(means(totals, PLANE), totals, layout)
+    if by:
+        points = points.withColumn(by, F.explode(F.array(*[F.col(by) + v for v in variants])))
+    return _iterate_distributed(checkpoint(points), seeds, iterations, by, weight, space)
 
 
 def fit_many(
@@ -115,7 +133,7 @@ def fit_many(
     is_large = F.col("_size") > settings.rows_per_task(spark)
     n_rows, n_large = groups.agg(F.sum("_size"), F.count_if(is_large)).first()
 
-    n_bundles = task_count(spark, n_rows or 0)
+    n_bundles = bundle_count(spark, n_rows or 0)
     centers = _fit_bundles(points.where(~is_large), seeds.where(~is_large), iterations, n_bundles)
     if n_large:
         large = fit(points.where(is_large), seeds.where(is_large), iterations, by="_group")
@@ -124,7 +142,7 @@ def fit_many(
 
 
 def same_seeds_for(groups: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Seeds for a grouped fit in which every row of ``groups`` starts from the same few ``seeds``."""
+    """Seeds for a grouped fit in which each row of ``groups`` starts from the same few seeds."""
     seeds = as_frame(groups.sparkSession, collect_small(seeds, "seeds"))
     return groups.select("*", F.inline(seeds.agg(F.collect_list(F.struct("*"))).scalar()))
 
@@ -136,34 +154,19 @@ def center_layout(centers: Rows, by: str | None = None, space: Space = PLANE) ->
 
 
 def _iterate_broadcast(blocks, seeds, iterations, layout, space, most_centers):
-    centers, schema = layout.sites(seeds), totals_schema(len(space.axes))
+    centers, schema = layout.sites(seeds), lloyd.totals_schema(len(space.axes))
     with blocks:
         for _ in range(iterations):
-            totals = blocks.total(Assigner(centers).totals, schema, KEYS, most_centers)
-            before, centers = centers, means(totals, space)
+            totals = blocks.total(lloyd.Assigner(centers).totals, schema, lloyd.KEYS, most_centers)
+            before, centers = centers, lloyd.means(totals, space)
             yield _center_rows(centers, totals, layout)
-            if unchanged(before, centers):
+            if lloyd.unchanged(before, centers):
                 return
 
 
 def _iterate_distributed(points, centers, iterations, by, weight, space):
-    keys = [by] if by else []
-    weights = (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight")
-    points = checkpoint(points.select(*keys, *space.axes, weights))
     for done in range(iterations):
-        moved = (
-            label(points, centers, by, space)
-            .groupBy(*keys, "cluster_id")
-            .agg(
-                *[steady_mean(axis, "weight").alias(axis) for axis in space.axes],
-                F.count("*").alias("n_points"),
-                F.sum("weight").alias("weight"),
-            )
-        )
-        if space.unit_length:
-            length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in space.axes))
-            moved = moved.withColumns({axis: F.try_divide(axis, length) for axis in space.axes})
-        before, centers = centers, checkpoint(moved)
+        before, centers = centers, checkpoint(step(points, centers, by, weight, space))
         yield centers
         if done and centers.exceptAll(before).isEmpty():
             return
@@ -173,8 +176,8 @@ def _fit_bundles(points, seeds, iterations, n_bundles):
     layout = center_layout(seeds, "_group")
 
     def fit_bundle(point_rows: pa.Table, seed_rows: pa.Table) -> pa.Table:
-        block = Block.of(point_rows, layout)
-        return _center_rows(*fit_block(block, layout.sites(seed_rows), iterations, PLANE), layout)
+        block, starts = Block.of(point_rows, layout), layout.sites(seed_rows)
+        return _center_rows(*lloyd.fit_block(block, starts, iterations, PLANE), layout)
 
     bundle = F.pmod(F.xxhash64("_group"), F.lit(n_bundles)).alias("_bundle")
     points = points.select("_group", *PLANE.axes, bundle)

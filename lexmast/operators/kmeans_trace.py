@@ -15,15 +15,15 @@ from lexmast.operators.sizing import collect_small, in_blocks
 def trace(points: DataFrame, seeds: DataFrame, iterations: int) -> DataFrame:
     """Per ``iteration``: ``n_centers`` after it, ``n_moved`` points, and ``sse`` to the new means.
 
-    The fit runs first and keeps only its centers. One more pass then replays all iterations for each
-    block of points, so labels are never stored or joined. The centers of all iterations together
-    must be within the broadcast limit.
+    The fit runs first and keeps only its centers. One more pass then replays all iterations for
+    each block of points, so labels are never stored or joined. The centers of all iterations
+    together must be within the broadcast limit.
     """
     history = [collect_small(seeds, "seeds")]
     for centers in kmeans.iterate(points, history[0], iterations):
         history.append(collect_small(centers, "centers"))
         if sum(map(len, history)) > settings.max_broadcast_rows(points.sparkSession):
-            raise ValueError(f"the trace has more centers than {settings.MAX_BROADCAST_ROWS} allows")
+            raise ValueError(f"the trace's centers exceed {settings.MAX_BROADCAST_ROWS}")
     layout = kmeans.center_layout(seeds)
     steps = [Assigner(kmeans.center_layout(rows).sites(rows)) for rows in history]
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from lexmast.functions.geo import Space
 from lexmast.functions.sums import COARSE_SHIFT
-from lexmast.operators.nearest import Sites
+from lexmast.operators.layout import Sites
 from lexmast.operators.point_blocks import Block, sum_by
 from lexmast.operators.site_index import NO_SITE, SiteIndex, norm
 

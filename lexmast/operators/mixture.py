@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lexmast import settings
 from lexmast.operators import kmeans
+from lexmast.operators.layout import as_lists
 from lexmast.operators.point_blocks import Block, PointBlocks
 from lexmast.operators.sizing import collect_small
 
@@ -83,8 +84,9 @@ def fit(points: DataFrame, centers: DataFrame, iterations: int, tolerance: float
     It ends early when the mean log density gains less than ``tolerance``. Positions must be finite.
     """
     settings.require_positive(iterations=iterations)
+    points = points.select("lat", "lon")
     start = (
-        kmeans.label(points.select("lat", "lon"), centers)
+        kmeans.label(points, centers)
         .groupBy("cluster_id")
         .agg(
             F.count("*"),
@@ -111,16 +113,14 @@ def fit(points: DataFrame, centers: DataFrame, iterations: int, tolerance: float
 
 
 def with_memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``memberships``: every ``cluster_id`` with a non-zero ``probability``, likeliest first."""
+    """Add ``memberships``: each ``cluster_id`` with a non-zero ``probability``, likeliest first."""
 
     def memberships(lat: pa.Array, lon: pa.Array) -> pa.Array:
         held = mixture.memberships(np.array([lat, lon]))[0].T
         order = np.argsort(-held, axis=1, kind="stable")
         held = np.take_along_axis(held, order, axis=1)
-        fields = [mixture.cluster_id[order[held > 0]], held[held > 0]]
-        offsets = np.append(0, np.cumsum(np.count_nonzero(held, axis=1))).astype(np.int32)
-        entries = pa.StructArray.from_arrays(fields, ["cluster_id", "probability"])
-        return pa.ListArray.from_arrays(offsets, entries)
+        fields = {"cluster_id": mixture.cluster_id[order[held > 0]], "probability": held[held > 0]}
+        return as_lists(np.count_nonzero(held, axis=1), fields)
 
     column = F.arrow_udf(memberships, "array<struct<cluster_id: long, probability: double>>")
     return points.withColumn("memberships", column("lat", "lon"))

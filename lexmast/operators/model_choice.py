@@ -16,13 +16,13 @@ _FOLDS = 3
 
 
 def sweep(points: DataFrame, seeds: DataFrame, ks: Sequence[int], iterations: int) -> DataFrame:
-    """For each ``k``, the fit from the first k seeds: its clusters, the largest, and its ``sse``."""
-    each_k = F.explode(F.lit(sorted(set(ks))))
-    points = points.select("lat", "lon", each_k.alias("k"))
-    seeds = top_per_group(seeds.withColumn("k", each_k), ["k"], ["seq"], max(ks))
-    centers = kmeans.fit(points, seeds.where(F.col("place") <= F.col("k")), iterations, by="k")
+    """Per ``k``, the fit from the first k seeds: its clusters, the largest, and its ``sse``."""
+    ks = sorted(set(ks))
+    each_k = F.explode(F.lit(ks)).alias("k")
+    seeds = top_per_group(seeds.select("*", each_k), ["k"], ["seq"], max(ks)).where("place <= k")
+    centers = kmeans.fit(points.withColumn("k", F.lit(0)), seeds, iterations, by="k", variants=ks)
     return (
-        kmeans.label(points, centers, by="k")
+        kmeans.label(points.select("lat", "lon", each_k), centers, by="k")
         .groupBy("k", "cluster_id")
         .agg(F.count("*").alias("size"), F.sum(F.col("distance") ** 2).alias("sse"))
         .groupBy("k")
@@ -46,25 +46,14 @@ def cross_validate(points: DataFrame, ks: Sequence[int], iterations: int) -> Dat
     ks = sorted(set(ks))
     fold = F.pmod(F.xxhash64("lat", "lon"), F.lit(_FOLDS))
     points = points.select("lat", "lon", fold.alias("fold"))
-    trials = points.withColumn("k", F.explode(F.lit(ks)))
-    centers = kmeans.fit(_for_model(trials, 0), _seed_models(points, ks), iterations, by="model")
-
-    for shift, name in ((1, "a"), (2, "b")):
-        trials = nearest_sites(_for_model(trials, shift), centers, 2, "cluster_id", by="model")
-        near, far = (F.get(MATCHES, place)["distance"] for place in (0, 1))
-        judged = {
-            f"label_{name}": F.get(MATCHES, 0)["id"],
-            f"error_{name}": near * near,
-            f"silhouette_{name}": F.coalesce(F.try_divide(far - near, far), F.lit(0.0)),
-        }
-        trials = trials.withColumns(judged).drop(MATCHES)
-    cells = checkpoint(
-        trials.groupBy("k", "fold", "label_a", "label_b").agg(
-            F.count("*").alias("n"),
-            F.sum((F.col("error_a") + F.col("error_b")) / 2).alias("error"),
-            F.sum((F.col("silhouette_a") + F.col("silhouette_b")) / 2).alias("silhouette"),
-        )
+    centers = kmeans.fit(
+        points.withColumnRenamed("fold", "model"),
+        _seed_models(points, ks),
+        iterations,
+        by="model",
+        variants=[_model(k, 0) for k in ks],
     )
+    cells = checkpoint(_judge_held_out(points, centers, ks))
     fit = cells.groupBy("k").agg(
         F.sum("n").alias("n_held_out"),
         (F.sum("error") / F.sum("n")).alias("held_out_error"),
@@ -82,9 +71,29 @@ def cross_validate(points: DataFrame, ks: Sequence[int], iterations: int) -> Dat
     )
 
 
-def _for_model(trials, shift):
-    """Set ``model`` to the one for the row's k and the fold ``shift`` places after its own."""
-    return trials.withColumn("model", F.col("k") * _FOLDS + (F.col("fold") + shift) % _FOLDS)
+def _model(k, fold):
+    """The number of the model for a k and a fold, which may be numbers or columns."""
+    return k * _FOLDS + fold % _FOLDS
+
+
+def _judge_held_out(points, centers, ks):
+    """Points and their summed scores per k, fold, and labels from the two other folds' models."""
+    trials = points.withColumn("k", F.explode(F.lit(ks)))
+    near, far = (F.get(MATCHES, place)["distance"] for place in (0, 1))
+    for shift, name in ((1, "a"), (2, "b")):
+        trials = trials.withColumn("model", _model(F.col("k"), F.col("fold") + shift))
+        judged = {
+            f"label_{name}": F.get(MATCHES, 0)["id"],
+            f"error_{name}": near * near,
+            f"silhouette_{name}": F.coalesce(F.try_divide(far - near, far), F.lit(0.0)),
+        }
+        matched = nearest_sites(trials, centers, 2, "cluster_id", by="model")
+        trials = matched.withColumns(judged).drop(MATCHES)
+    return trials.groupBy("k", "fold", "label_a", "label_b").agg(
+        F.count("*").alias("n"),
+        F.sum((F.col("error_a") + F.col("error_b")) / 2).alias("error"),
+        F.sum((F.col("silhouette_a") + F.col("silhouette_b")) / 2).alias("silhouette"),
+    )
 
 
 def _seed_models(points, ks):
@@ -93,6 +102,6 @@ def _seed_models(points, ks):
         summary = stand_ins.summarize(points.where(F.col("fold") == fold))
         for k in ks:
             centers = stand_ins.fit_summary(summary, k, random_seed=(k, fold))
-            model = pa.repeat(k * _FOLDS + fold, centers.num_rows)
+            model = pa.repeat(_model(k, fold), centers.num_rows)
             seeds.append(centers.append_column("model", [model]))
     return pa.concat_tables(seeds)

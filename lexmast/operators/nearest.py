@@ -2,9 +2,10 @@
 
 Sites within the broadcast limit go to every task, and the points aren't shuffled. Beyond the limit,
 the sites are cut into tiles of about equal size, and each point visits only the tiles that can hold
-one of its nearest sites. Both ways give the same rows.
+one of its nearest sites; for most points that is one. Both ways give the same rows.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,56 +18,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lexmast import settings
 from lexmast.functions.geo import PLANE, Space
 from lexmast.operators.joins import SALT, cogroup, salt_hot_keys
+from lexmast.operators.layout import Layout, as_lists
 from lexmast.operators.ranking import top_per_group
 from lexmast.operators.site_index import NO_SITE, SiteIndex
-from lexmast.operators.sizing import Rows, collect_if_small, counted, task_count
+from lexmast.operators.sizing import Rows, bundle_count, collect_if_small, counted
 from lexmast.scratch import checkpoint
 
 MATCHES = "matches"
 
-_MATCH = T.StructType().add("distance", "double").add("rank", "long").add("id", "long")
+# With the fields in this order, sorting matches puts the best first.
+_MATCH_LIST = T.ArrayType(
+    T.StructType().add("distance", "double").add("rank", "long").add("id", "long")
+)
 
-# The tile of all sites in a group so small that the sample missed it.
-_WHOLE_GROUP = -1
+# The more sampled sites outline a tile, the fewer points seem to lie on its border.
+_SAMPLES_PER_TILE = 2_048
 
-# A tile stands for up to eight sampled sites, so this gives every task several tiles.
-_SAMPLES_PER_TASK = 64
-
-
-class Sites(NamedTuple):
-    """Sites as arrays, ordered by group and then by the rank that breaks ties."""
-
-    groups: np.ndarray
-    ranks: np.ndarray
-    ids: np.ndarray
-    coords: np.ndarray
-
-
-class Layout(NamedTuple):
-    """Which columns hold the position, the group, and a site's id and rank."""
-
-    axes: tuple[str, ...]
-    by: str | None
-    id: str
-    rank: str
-
-    @property
-    def keys(self) -> list[str]:
-        """The group column, if any."""
-        return [self.by] if self.by else []
-
-    def locate(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' groups and coordinates; null coordinates become NaN."""
-        groups = rows[self.by].to_numpy() if self.by else np.zeros(rows.num_rows)
-        coords = np.array([rows[axis].to_numpy() for axis in self.axes], dtype=np.float64)
-        return groups.astype(np.int64), coords
-
-    def sites(self, rows: pa.Table) -> Sites:
-        """The rows as ``Sites``."""
-        groups, coords = self.locate(rows)
-        ranks, ids = (rows[name].to_numpy().astype(np.int64) for name in (self.rank, self.id))
-        order = np.lexsort((ranks, groups))
-        return Sites(groups[order], ranks[order], ids[order], coords[:, order])
+# The tile of a group's sites that have no finite distance to a sampled one, mostly because the
+# sample missed a small group. Only a point that is itself this far from the sample can match them.
+_OFF_MAP = 2**32 - 1
+_OFF_MAP_REACH = 1e150
 
 
 def nearest_sites(
@@ -83,7 +54,7 @@ def nearest_sites(
     """Add ``MATCHES`` to every point: its up to ``k`` nearest sites, nearest first.
 
     Each match has an ``id`` and a ``distance``. Only finite distances count, so the array is empty
-    for a point without a usable position.
+    for a point without a usable position. The sites are stored once, so give them no spare columns.
 
     Args:
         site_id: The sites' integer id column.
@@ -94,15 +65,14 @@ def nearest_sites(
     """
     settings.require_positive(k=k)
     layout = Layout(space.axes, by, site_id, tie_break or site_id)
-    if isinstance(sites, DataFrame):
-        sites = sites.select(*dict.fromkeys([*layout.keys, layout.id, layout.rank, *layout.axes]))
-    sites = collect_if_small(sites)
-    search = _search_broadcast if isinstance(sites, pa.Table) else _search_tiles
-    return search(points, sites, layout, k, zero_below)
+    search, sites = _Search(layout, k, zero_below), collect_if_small(sites)
+    if isinstance(sites, pa.Table):
+        return points.withColumn(MATCHES, _per_position(search.among(sites), _MATCH_LIST, layout))
+    return _search_by_tile(points, sites, search)
 
 
 def nearest_site(points: DataFrame, sites: Rows, site_id: str, **options) -> DataFrame:
-    """Add the ``site_id`` of each point's nearest site and its ``distance``; null if there is none.
+    """Add each point's nearest ``site_id`` and the ``distance`` to it; nulls if there is none.
 
     The options are those of ``nearest_sites``.
     """
@@ -112,96 +82,107 @@ def nearest_site(points: DataFrame, sites: Rows, site_id: str, **options) -> Dat
     )
 
 
-def _search_broadcast(points, site_rows, layout, k, zero_below):
-    sites = layout.sites(site_rows)
-    index = SiteIndex(sites.groups, sites.coords, k)
+class _Search(NamedTuple):
+    layout: Layout
+    k: int
+    zero_below: float
 
-    def search(groups, coords):
-        return _match_lists(sites, *index.nearest(groups, coords, k, zero_below))
+    def among(self, site_rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
+        """Index the sites, and return a function from groups and coordinates to match lists."""
+        sites = self.layout.sites(site_rows)
+        index, ranks, ids = SiteIndex(sites.groups, sites.coords, self.k), sites.ranks, sites.ids
 
-    return points.withColumn(MATCHES, _per_position(search, T.ArrayType(_MATCH), layout))
+        def matches(groups, coords):
+            found, distances = index.nearest(groups, coords, self.k, self.zero_below)
+            present = found.T != NO_SITE
+            rows = found.T[present]
+            fields = {"distance": distances.T[present], "rank": ranks[rows], "id": ids[rows]}
+            return as_lists(present.sum(axis=1), fields)
 
+        return matches
 
-def _search_tiles(points, sites, layout, k, zero_below):
-    sites, tile_map = _cut_into_tiles(sites, layout, k)
 
-    def tiles_in_reach(groups, coords):
-        # Sampled sites are real ones, so the k-th nearest of them bounds the search.
-        reach = np.maximum(tile_map.nearest(groups, coords, k)[1][-1], zero_below)
-        rows, tiles = tile_map.leaves_within(groups, coords, np.nan_to_num(reach))
-        return _lists(np.bincount(rows, minlength=len(groups)), pa.array(tiles))
-
-    tiles = _per_position(tiles_in_reach, T.ArrayType(T.LongType()), layout)
+def _search_by_tile(points: DataFrame, sites: DataFrame, search: _Search) -> DataFrame:
+    sites, tiles_in_reach = _cut_into_tiles(sites, search)
     routed = checkpoint(
-        points.withColumns({"_point": F.monotonically_increasing_id(), "_tiles": tiles})
+        points.withColumns({"_point": F.monotonically_increasing_id(), "_tiles": tiles_in_reach})
     )
     visits = routed.select(
-        "*", (F.size("_tiles") > 1).alias("_on_border"), F.explode_outer("_tiles").alias("_tile")
-    )
-    visits = visits.drop("_tiles").fillna({"_tile": _WHOLE_GROUP})
-    visits, sites = salt_hot_keys(visits, sites, [*layout.keys, "_tile"])
+        "*", (F.size("_tiles") > 1).alias("_on_border"), F.explode("_tiles").alias("_tile")
+    ).drop("_tiles")
+    visits, sites = salt_hot_keys(visits, sites, [*search.layout.keys, "_tile"])
 
-    inland = _search_each_tile(visits.where(~F.col("_on_border")), sites, layout, k, zero_below)
+    inland = _search_each_tile(visits.where(~F.col("_on_border")), sites, search)
+    best_of_all_tiles = F.slice(F.sort_array(F.flatten(F.collect_list(MATCHES))), 1, search.k)
     border = (
-        _search_each_tile(visits.where("_on_border"), sites, layout, k, zero_below)
+        _search_each_tile(visits.where("_on_border"), sites, search)
         .groupBy("_point")
-        .agg(
-            *[F.first(name).alias(name) for name in points.columns],
-            F.slice(F.sort_array(F.flatten(F.collect_list(MATCHES))), 1, k).alias(MATCHES),
-        )
+        .agg(*[F.first(name) for name in points.columns], best_of_all_tiles)
     )
     return inland.select(*points.columns, MATCHES).union(border.drop("_point"))
 
 
-def _cut_into_tiles(sites, layout, k):
-    """The sites with their ``_tile``, and an index whose leaves are the tiles' boxes.
+def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Column]:
+    """The sites with their ``_tile``, and the array of tiles that a point has to visit.
 
-    A site joins the tile of its nearest sampled site, so tiles are small where sites are dense.
+    The map is an index over a sample. Every site joins the leaf of its nearest sampled site and
+    stretches that leaf's box. A tile is a subtree, so tiles are small where sites are dense.
     """
-    spark, position = sites.sparkSession, [*layout.keys, *layout.axes]
-    for axis in layout.axes:
-        sites = sites.where(F.abs(axis) < float("inf"))
-    # Of the sites at one position, only the first k can ever be matched.
-    sites, n_sites = counted(top_per_group(sites, position, [layout.rank], k).drop("place"))
-
-    limit = settings.max_broadcast_rows(spark)
-    n_samples = min(limit, n_sites, _SAMPLES_PER_TASK * task_count(spark, n_sites))
-    sample = sites.select(*position).sample(n_samples / max(n_sites, 1), seed=0).limit(limit)
-    groups, coords = layout.locate(sample.toArrow())
-    tile_map = SiteIndex(groups, coords, k)
-    tile_of_sample = np.empty(len(groups) + 1, dtype=np.int64)
-    tile_of_sample[tile_map.leaves] = np.arange(len(tile_map.leaves))[:, None]
-    tile_of_sample[NO_SITE] = _WHOLE_GROUP
-
-    def home_tile(groups, coords):
-        return pa.array(tile_of_sample[tile_map.nearest(groups, coords)[0][0]])
-
-    sites = checkpoint(sites.withColumn("_tile", _per_position(home_tile, T.LongType(), layout)))
+    spark, (layout, k, zero_below) = sites.sparkSession, search
+    sites, n_sites = counted(_contenders(sites, layout, k))
+    n_tiles, limit = bundle_count(spark, n_sites), settings.max_broadcast_rows(spark)
+    n_samples = min(limit, n_sites, n_tiles * _SAMPLES_PER_TILE)
+    sample = sites.sample(n_samples / max(n_sites, 1), seed=0).limit(limit).toArrow()
+    tile_map = SiteIndex(*layout.locate(sample), k)
+    tile_of_leaf = tile_map.subtrees(n_samples // n_tiles)
+
+    def home(groups, coords):
+        leaves = tile_map.nearest_leaves(groups, coords)
+        tiles = np.append(tile_of_leaf, _OFF_MAP)[leaves]
+        return pa.StructArray.from_arrays([leaves, tiles], ["_leaf", "_tile"])
+
+    def tiles_in_reach(groups, coords):
+        # Sampled sites are real ones, so the k-th nearest of them bounds the search.
+        reach = np.maximum(tile_map.nearest(groups, coords, k)[1][-1], zero_below)
+        rows, leaves = tile_map.leaves_within(groups, coords, np.nan_to_num(reach))
+        remote = np.flatnonzero(reach > _OFF_MAP_REACH)
+        pairs = np.union1d(rows << 32 | tile_of_leaf[leaves], remote << 32 | _OFF_MAP)
+        return as_lists(np.bincount(pairs >> 32, minlength=len(groups)), pairs % 2**32)
+
+    homes = _per_position(home, "struct<_leaf: long, _tile: long>", layout)
+    sites = checkpoint(sites.withColumn("_home", homes).select(*sites.columns, "_home.*"))
     boxes = (
-        sites.where(F.col("_tile") != _WHOLE_GROUP)
-        .groupBy("_tile")
+        sites.where(F.col("_tile") != _OFF_MAP)
+        .groupBy("_leaf")
         .agg(*[bound(axis) for bound in (F.min, F.max) for axis in layout.axes])
-        .toArrow()
     )
-    tiles, *bounds = (column.to_numpy() for column in boxes.columns)
-    tile_map.resize_leaves(tiles, *np.split(np.array(bounds), 2))
-    return sites, tile_map
+    leaves, *bounds = (column.to_numpy() for column in boxes.toArrow().columns)
+    tile_map.resize_leaves(leaves, *np.split(np.array(bounds), 2))
+    return sites.drop("_leaf"), _per_position(tiles_in_reach, "array<long>", layout)
+
 
+def _contenders(sites: DataFrame, layout: Layout, k: int) -> DataFrame:
+    """The sites that can be matched at all: the first ``k`` at each finite position."""
+    for axis in layout.axes:
+        sites = sites.where(F.abs(axis) < float("inf"))
+    return top_per_group(sites, [*layout.keys, *layout.axes], [layout.rank], k).drop("place")
 
-def _search_each_tile(visits, sites, layout, k, zero_below):
-    schema = T.StructType([*visits.schema, T.StructField(MATCHES, T.ArrayType(_MATCH))])
+
+def _search_each_tile(visits: DataFrame, sites: DataFrame, search: _Search) -> DataFrame:
+    schema = T.StructType([*visits.schema, T.StructField(MATCHES, _MATCH_LIST)])
     arrow_schema = to_arrow_schema(schema)
 
-    def search(point_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
-        local = layout.sites(site_rows)
-        index = SiteIndex(local.groups, local.coords, k)
-        matches = _match_lists(local, *index.nearest(*layout.locate(point_rows), k, zero_below))
+    def search_tile(point_rows: pa.Table, site_rows: pa.Table) -> pa.Table:
+        if not point_rows.num_rows:
+            return arrow_schema.empty_table()
+        matches = search.among(site_rows)(*search.layout.locate(point_rows))
         return point_rows.append_column(MATCHES, [matches]).cast(arrow_schema)
 
-    return cogroup(visits, sites, [*layout.keys, "_tile", SALT]).applyInArrow(search, schema)
+    tile = [*search.layout.keys, "_tile", SALT]
+    return cogroup(visits, sites, tile).applyInArrow(search_tile, schema)
 
 
-def _per_position(function, result_type: T.DataType, layout: Layout) -> Column:
+def _per_position(function: Callable, result_type: T.DataType | str, layout: Layout) -> Column:
     """``function(groups, coords)`` as a column, computed on Arrow batches."""
     names = [*layout.keys, *layout.axes]
 
@@ -210,14 +191,3 @@ def _per_position(function, result_type: T.DataType, layout: Layout) -> Column:
 
     # Marked so that Spark doesn't copy the search into every filter that reads its result.
     return F.arrow_udf(call, result_type).asNondeterministic()(*names)
-
-
-def _match_lists(sites: Sites, found: np.ndarray, distances: np.ndarray) -> pa.Array:
-    present = found.T != NO_SITE
-    rows = found.T[present]
-    fields = [distances.T[present], sites.ranks[rows], sites.ids[rows]]
-    return _lists(present.sum(axis=1), pa.StructArray.from_arrays(fields, _MATCH.names))
-
-
-def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

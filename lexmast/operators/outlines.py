@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmast.operators.layout import as_lists
 from lexmast.operators.sizing import in_blocks
 
 _UNITS_PER_DEGREE = 1_000_000
@@ -32,8 +33,8 @@ def convex_outlines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def outline_points(batches):
         for rows in in_blocks(batches):
-            groups = rows.group_by(keys, use_threads=False).aggregate([("x", "list"), ("y", "list")])
-            for batch in groups.to_batches():
+            groups = rows.group_by(keys, use_threads=False)
+            for batch in groups.aggregate([("x", "list"), ("y", "list")]).to_batches():
                 x, y = batch["x_list"], batch["y_list"]
                 corners = _outline(x.value_parent_indices(), x.flatten(), y.flatten())
                 yield batch.select(keys).append_column("corners", corners)
@@ -69,8 +70,7 @@ def _outline(group: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
     inner = upper[:, 1:-1][:, upper[0, :-2] == upper[0, 2:]]
     rows = np.concatenate((lower, inner), axis=1)
     group, x, y = rows[:, np.argsort(rows[0], kind="stable")]
-    offsets = np.append(0, np.cumsum(np.bincount(group))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([x, y], ["x", "y"]))
+    return as_lists(np.bincount(group), {"x": x, "y": y})
 
 
 def _left_turns(rows: np.ndarray) -> np.ndarray:

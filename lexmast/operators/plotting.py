@@ -12,8 +12,9 @@ N_COLORS = 16
 
 
 def series(points: DataFrame) -> DataFrame:
-    """Number each cluster's points by ``seq``, and the clusters in the order of their first points."""
-    numbered = number_rows(points, ["cluster_id", "seq"], "_row")
+    """Number each cluster's points by ``seq``, and the clusters by their first points."""
+    order = ["cluster_id", "seq"]
+    numbered = number_rows(points.select(*order, "lat", "lon"), order, "_row")
     clusters = numbered.groupBy("cluster_id").agg(
         F.min("seq").alias("seq"), F.min("_row").alias("_first_row")
     )
@@ -57,9 +58,9 @@ def raster(points: DataFrame, side: int) -> DataFrame:
 
 
 def even_sample(points: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` points per cluster, evenly spaced by ``point_id``, weighted to stand for all."""
+    """Up to ``size`` points per cluster, evenly spaced by ``point_id`` and weighted to its size."""
     numbered = number_within(points, CLUSTER, ["point_id"], "_place")
-    # The i-th pick has i * n div size points before it; only the first i that reaches a row can hit it.
+    # Pick i has i * n div size points before it. Only the first pick that reaches a row can hit it.
     first_pick = f"((_place - 1) * {size} + group_size - 1) div group_size"
     picked = numbered.where(f"({first_pick}) * group_size div {size} = _place - 1")
     weight = F.col("group_size") / F.least("group_size", F.lit(size))

@@ -1,6 +1,6 @@
 """Points cached in the form that an iterative fit reads on every pass."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexmast import settings
-from lexmast.operators.nearest import Layout
+from lexmast.operators.layout import Layout
 from lexmast.operators.sizing import in_blocks, task_count
 
 # Shifts and masks that move the low 32 bits of an integer to its even bit positions.
@@ -42,15 +42,22 @@ class Block(NamedTuple):
 class PointBlocks:
     """A DataFrame of points, packed once into blocks that tasks can use without conversion.
 
-    For more than one pass, use it in a ``with`` statement, which caches the blocks. The cache keeps
-    its lineage, so the blocks of a lost executor are rebuilt from the input.
+    Use it in a ``with`` statement, which caches the blocks. The cache keeps its lineage, so the
+    blocks of a lost executor are rebuilt from the input. A pass sees every block once for each of
+    the ``variants``, with that number added to its groups.
     """
 
-    def __init__(self, points: DataFrame, n_points: int, layout: Layout, weight: str | None = None):
+    def __init__(
+        self,
+        points: DataFrame,
+        n_points: int,
+        layout: Layout,
+        weight: str | None = None,
+        variants: Sequence[int] = (0,),
+    ):
         spark = points.sparkSession
-        points = points.select(*layout.keys, *layout.axes, *([weight] if weight else []))
-        self._n_tasks = task_count(spark, n_points)
-        if 1 < self._n_tasks <= spark.sparkContext.defaultParallelism:
+        self._variants, self._n_tasks = variants, task_count(spark, n_points)
+        if self._n_tasks <= spark.sparkContext.defaultParallelism:
             # With a single wave of tasks, every pass waits for the largest, so even them out once.
             points = points.repartition(self._n_tasks)
         else:
@@ -83,9 +90,14 @@ class PointBlocks:
         The sums of a few tasks are collected as they are, which saves a stage. Those of many tasks
         are first added up in a shuffle.
         """
+        variants = self._variants
 
         def measure_partition(batches):
-            parts = [measure(block) for batch in batches for block in _unpack(batch)]
+            parts = [
+                measure(block._replace(groups=block.groups + variant))
+                for block in _unpack(batches)
+                for variant in variants
+            ]
             if parts:
                 yield from sum_by(pa.concat_tables(parts), keys).to_batches()
 
@@ -112,11 +124,12 @@ def sum_by(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
     )
 
 
-def _unpack(batch: pa.RecordBatch):
-    for groups, weights, coords in zip(*batch.columns):
-        groups = np.frombuffer(groups.as_buffer(), dtype=np.int64)
-        coords = np.frombuffer(coords.as_buffer()).reshape(-1, len(groups))
-        yield Block(groups, np.frombuffer(weights.as_buffer()), coords)
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for groups, weights, coords in zip(*batch.columns):
+            groups = np.frombuffer(groups.as_buffer(), dtype=np.int64)
+            coords = np.frombuffer(coords.as_buffer()).reshape(-1, len(groups))
+            yield Block(groups, np.frombuffer(weights.as_buffer()), coords)
 
 
 def _z_order(coords: np.ndarray) -> np.ndarray:

@@ -21,6 +21,12 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's one row that is greatest in the ``order`` columns; null is least."""
+    winner = F.max(F.struct(*order, *rows.drop(*keys, *order).columns)).alias("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, numbering all rows from 1 by the unique ``order``."""
     ranges = checkpoint(
@@ -54,7 +60,7 @@ def number_within(
 def chunk_starts(rows: DataFrame, chunk: Sequence[str], row_id: str) -> DataFrame:
     """Per chunk, its lowest ``row_id`` as ``first_id``, and the ``rows_before`` it in chunk order.
 
-    A chunk is a partition or a file split, so the result is no longer than Spark's own list of them.
+    A chunk is a partition or a file split, so the result is no longer than Spark's list of those.
     """
     earlier = Window.orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -1,7 +1,7 @@
 """Connected regions of dense map squares.
 
-Squares are connected inside map tiles first, and the pieces are then joined across the seams of ever
-larger tiles. The number of steps depends on the grid alone, not on how long a region winds.
+Squares are connected inside map tiles first, and the pieces are then joined across the seams of
+ever larger tiles. The number of steps depends on the grid alone, not on how long a region winds.
 """
 
 import numpy as np

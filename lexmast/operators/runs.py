@@ -55,8 +55,9 @@ def latest_centers(points: DataFrame) -> DataFrame:
 
 
 def with_centers(points: DataFrame, centers: DataFrame, keys: Sequence[str] = CLUSTER) -> DataFrame:
-    """Add the columns of each point's own center, its position as ``center_lat`` and ``center_lon``."""
-    return lookup(points, centers.withColumnsRenamed({"lat": "center_lat", "lon": "center_lon"}), keys)
+    """Add each point's own center, with its position as ``center_lat`` and ``center_lon``."""
+    centers = centers.withColumnsRenamed({"lat": "center_lat", "lon": "center_lon"})
+    return lookup(points, centers, keys)
 
 
 def profile(points: DataFrame) -> DataFrame:
@@ -103,11 +104,12 @@ def outliers(points: DataFrame, factor: float) -> DataFrame:
 
 
 def quality(points: DataFrame) -> DataFrame:
-    """Per run: squared error, simplified silhouette, and the points that one more iteration moves."""
+    """Per run: squared error, simplified silhouette, and the points nearer to another center."""
     points = points.select(*CLUSTER, "lat", "lon")
     centers = _centers(points)
     own, other = without_noise(F.col("distance")), F.col("other.distance")
-    silhouette = F.when(own == other, 0.0).otherwise(F.try_divide(other - own, F.greatest(own, other)))
+    margin = F.try_divide(other - own, F.greatest(own, other))
+    silhouette = F.when(own == other, 0.0).otherwise(margin)
     return (
         _with_nearest_other(_with_distance(points, centers), centers)
         .groupBy("run_id")

@@ -22,7 +22,6 @@ class SiteIndex:
     """
 
     def __init__(self, groups: np.ndarray, coords: np.ndarray, depth: int = 1):
-        self.depth = depth
         # Halving stops at this size, so every node below a root holds at least `depth` sites.
         leaf_size = max(8, 2 * depth)
         sites = _contenders(groups, coords, depth)
@@ -41,7 +40,7 @@ class SiteIndex:
             split = sizes > leaf_size
             first_child = n_nodes + 2 * (np.cumsum(split) - 1)
             link = np.where(split, first_child, ~(n_leaves + np.cumsum(~split) - 1))
-            levels.append((low, high, axis, cut, link))
+            levels.append((sizes, low, high, axis, cut, link))
             members = np.full((np.sum(~split), leaf_size), NO_SITE)
             members[np.arange(leaf_size) < sizes[~split, None]] = sites[~split[node]]
             leaves.append(members)
@@ -49,12 +48,12 @@ class SiteIndex:
             sites = sites[split[node]]
             sizes = np.column_stack((sizes // 2, sizes - sizes // 2))[split].ravel()
             n_nodes, n_leaves = n_nodes + len(sizes), n_leaves + len(members)
-        self._low, self._high, self._axis, self._cut, self._link = (
+        self._size, self._low, self._high, self._axis, self._cut, self._link = (
             np.concatenate(parts, axis=-1) for parts in zip(*levels)
         )
-        self._height = len(levels)
-        self.leaves = np.concatenate(leaves)
-        self._leaf_coords = np.where(self.leaves == NO_SITE, np.inf, coords.take(self.leaves, 1))
+        self._height, self._n_sites = len(levels), len(groups)
+        self._leaves = np.concatenate(leaves)
+        self._leaf_coords = np.where(self._leaves == NO_SITE, np.inf, coords.take(self._leaves, 1))
 
     def nearest(
         self, groups: np.ndarray, coords: np.ndarray, k: int = 1, zero_below: float = 0.0
@@ -73,15 +72,29 @@ class SiteIndex:
                 sites[:, rows[part]], distances[:, rows[part]] = found
         return sites, distances
 
+    def nearest_leaves(self, groups: np.ndarray, coords: np.ndarray) -> np.ndarray:
+        """The leaf that holds each point's nearest site, or NO_SITE."""
+        leaf_of_site = np.empty(self._n_sites + 1, dtype=np.int64)
+        leaf_of_site[self._leaves] = np.arange(len(self._leaves))[:, None]
+        leaf_of_site[NO_SITE] = NO_SITE
+        return leaf_of_site[self.nearest(groups, coords)[0][0]]
+
     def leaves_within(
         self, groups: np.ndarray, coords: np.ndarray, reach: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a leaf whose box is within that point's reach, by row."""
+        """Pairs of a point's row and a leaf whose box is within that point's reach."""
         with np.errstate(over="ignore"):
             found = list(self._walk(coords, *self._roots(groups, coords), reach, tighten=False))
-        rows, leaves = np.concatenate([np.empty((2, 0), int), *found], axis=1)
-        order = np.argsort(rows, kind="stable")
-        return rows[order], leaves[order]
+        return tuple(np.concatenate([np.empty((2, 0), int), *found], axis=1))
+
+    def subtrees(self, max_sites: int) -> np.ndarray:
+        """For each leaf, the top of the largest subtree around it with at most so many sites."""
+        top = np.arange(len(self._link))
+        parents = np.flatnonzero((self._link >= 0) & (self._size <= max_sites))
+        left = self._link[parents]
+        for _ in range(self._height):
+            top[left] = top[left + 1] = top[parents]
+        return top[self._link < 0]
 
     def resize_leaves(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         """Give leaves new boxes, for an index over a sample that stands for many more sites."""
@@ -114,7 +127,7 @@ class SiteIndex:
             pair, slot = np.nonzero(distances <= reach[rows, None])
             distances = distances[pair, slot]
             distances[distances < zero_below] = 0.0
-            _keep_best(*best, rows[pair], self.leaves[leaves[pair], slot], distances)
+            _keep_best(*best, rows[pair], self._leaves[leaves[pair], slot], distances)
         return best
 
     def _walk(self, coords, rows, nodes, reach, tighten, least_reach=0.0) -> Iterator[tuple]:

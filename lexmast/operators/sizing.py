@@ -21,8 +21,7 @@ _MIN_TASK_ROWS = 15_000
 
 def counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``frame`` once; return the stored result and its number of rows."""
-    if not frame.isLocal():
-        frame = checkpoint(frame)
+    frame = checkpoint(frame)
     return frame, frame.count()
 
 
@@ -59,6 +58,11 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, to_fill_cores, math.ceil(n_rows / settings.rows_per_task(spark)))
 
 
+def bundle_count(spark: SparkSession, n_rows: int) -> int:
+    """Into how many groups to cut rows that are shuffled by group; a few per task even them out."""
+    return 4 * task_count(spark, n_rows)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup a task's Arrow batches into non-empty tables of about ``BLOCK_ROWS`` rows."""
     pending, n_rows = [], 0

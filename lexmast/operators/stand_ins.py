@@ -1,7 +1,7 @@
 """Good centers from one pass over the points, with no seeds given.
 
-Each task reduces its points to a fixed number of weighted stand-ins, and stand-ins are reduced again
-in a tree of shuffles. Centers are then fitted on the one summary that is left.
+Each task reduces its points to a fixed number of weighted stand-ins, and stand-ins are reduced
+again in a tree of shuffles. Centers are then fitted on the one summary that is left.
 """
 
 import math
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lexmast import settings
 from lexmast.functions.geo import PLANE
+from lexmast.operators.layout import Sites
 from lexmast.operators.lloyd import fit_block
-from lexmast.operators.nearest import Sites
 from lexmast.operators.point_blocks import Block
 from lexmast.operators.site_index import norm
 from lexmast.operators.sizing import counted, in_blocks
@@ -61,7 +61,8 @@ def fit_summary(summary: pa.Table, k: int, random_seed: int | Sequence[int] = 0)
         fit_block(block, _spread_seeds(block, k, random), _ITERATIONS, PLANE)[0]
         for _ in range(_STARTS)
     ]
-    best = min(fits, key=lambda fit: _squared_distances(fit.coords, block).min(0, initial=np.inf) @ weights)
+    gaps = [_squared_distances(fit.coords, block).min(axis=0, initial=np.inf) for fit in fits]
+    best = fits[np.argmin(gaps @ weights)]
     return pa.table({"cluster_id": best.ids, "lat": best.coords[0], "lon": best.coords[1]})
 
 

@@ -73,7 +73,7 @@ def select_seeds(
 def split(towers: DataFrame, networks: Sequence[int] = (), k: int | None = None) -> DataFrame:
     """Seeds and points in one table, told apart by ``role``."""
     seeds = select_seeds(towers, k).withColumn("role", F.lit("seed"))
-    points = select_points(towers, networks).select("seq", "lat", "lon", F.lit("point").alias("role"))
+    points = select_points(towers, networks).withColumn("role", F.lit("point"))
     both = seeds.unionByName(points, allowMissingColumns=True)
     return both.select("seq", "role", "cluster_id", "lat", "lon")
 
@@ -145,5 +145,5 @@ def radio_mix(labelled: DataFrame) -> DataFrame:
         labelled.groupBy("cluster_id", "radio").agg(F.count("*").alias("n_points"), n_networks())
     )
     sizes = mix.groupBy("cluster_id").agg(F.sum("n_points").alias("size"))
-    shares = lookup(mix, sizes, ["cluster_id"]).withColumn("share", F.col("n_points") / F.col("size"))
-    return shares.drop("size")
+    share = (F.col("n_points") / F.col("size")).alias("share")
+    return lookup(mix, sizes, ["cluster_id"]).select(*mix.columns, share)

@@ -24,7 +24,10 @@ def daily_sketches(lines: DataFrame) -> DataFrame:
     return (
         lines.select("day", F.explode(words("line")).alias("word"))
         .groupBy("day")
-        .agg(F.count("*").alias("n_words"), F.theta_sketch_agg("word", _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_words"),
+            F.theta_sketch_agg("word", _SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

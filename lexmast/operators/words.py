@@ -39,7 +39,7 @@ def count_unicode_words(lines: DataFrame, text: str = "line") -> DataFrame:
 
 
 def top_words(counts: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most frequent words, each with its ``share`` of the text and that ``covered`` so far."""
+    """The ``n`` most frequent words, with their ``share`` of the text and the share ``covered``."""
     total = counts.agg(F.sum("count")).scalar()
     order = [F.desc("count"), F.asc("word")]
     ranking = Window.orderBy(*order)
@@ -59,12 +59,11 @@ def top_words_per_group(texts: DataFrame, text: str, by: str, n: int) -> DataFra
     Every text gives its words twice, once in full and once without repeats. One aggregation then
     yields both numbers, and no (text, word) pairs are shuffled.
     """
-    all_words = F.col("_words")
-    versions = F.explode(F.create_map(F.lit(False), all_words, F.lit(True), F.array_distinct(all_words)))
+    versions = F.posexplode(F.array("_words", F.array_distinct("_words")))
     counts = (
         texts.select(by, words(text).alias("_words"))
-        .select(by, versions.alias("once", "_words"))
-        .select(by, "once", F.explode("_words").alias("word"))
+        .select(by, versions.alias("version", "_words"))
+        .select(by, (F.col("version") == 1).alias("once"), F.explode("_words").alias("word"))
         .groupBy(by, "word")
         .agg(F.count_if(~F.col("once")).alias("count"), F.count_if("once").alias("n_docs"))
     )
@@ -91,8 +90,8 @@ def frequency_spectrum(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def zipf_fit(counts: DataFrame, by: str) -> DataFrame:
     """Per group, the least-squares line of ln(count) on ln(rank), one observation per word.
 
-    Words of equal count fill a range of ranks, and the fit doesn't care which word has which. So the
-    ranks are generated from the frequency spectrum, and the vocabulary is never sorted.
+    Words of equal count fill a range of ranks, and the fit doesn't care which word has which. So
+    the ranks are generated from the frequency spectrum, and the vocabulary is never sorted.
     """
     last_rank = F.col("n_words_at_least")
     starts = F.sequence(last_rank - F.col("n_words") + 1, last_rank, F.lit(_RANKS_PER_ROW))
@@ -112,7 +111,7 @@ def zipf_fit(counts: DataFrame, by: str) -> DataFrame:
 
 
 def compare_collections(left: DataFrame, right: DataFrame, text: str = "line") -> DataFrame:
-    """Each word's ``left_count`` and ``right_count``, and the ``ratio`` of its add-one frequencies."""
+    """Each word's ``left_count``, ``right_count``, and the ``ratio`` of its add-one frequencies."""
     left, right = (
         side.select(F.explode(words(text)).alias("word"), F.lit(is_left).alias("is_left"))
         for side, is_left in ((left, True), (right, False))

@@ -1,4 +1,4 @@
-"""Clusterings of the tower table. ``operators.kmeans`` states the rules that the seeded ones share."""
+"""Clusterings of the tower table. ``operators.kmeans`` states the rules of the seeded ones."""
 
 from collections.abc import Sequence
 
@@ -84,7 +84,7 @@ def kmeans_great_circle(
 def kmeans_per_network(
     spark: SparkSession, data_dir: str, k: int = N_SEEDS, iterations: int = 10
 ) -> DataFrame:
-    """Labels from one clustering per network code, all from the same seeds and in the same passes."""
+    """Labels from one clustering per network code, all from the same seeds in the same passes."""
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("seq", "net", "lat", "lon")
     seeds = kmeans.same_seeds_for(points.select("net").distinct(), select_seeds(towers, k))
@@ -159,7 +159,8 @@ def kmeans_warm_start(
 ) -> DataFrame:
     """The latest stored clustering refreshed on the current towers, with each center's shift."""
     starts = collect_if_small(latest_centers(stored_points(spark, data_dir)))
-    centers = kmeans.fit(select_points(located_towers(spark, data_dir), networks), starts, iterations)
+    points = select_points(located_towers(spark, data_dir), networks)
+    centers = kmeans.fit(points, starts, iterations)
     return (
         as_frame(spark, starts)
         .toDF("cluster_id", "start_lat", "start_lon")

@@ -88,7 +88,7 @@ steps AS (
     JOIN (SELECT iteration, unnest(centers, recursive := true) FROM history) c
       ON c.iteration = p.iteration + 1 AND c.cluster_id = p.cluster_id
     GROUP BY c.iteration)
-SELECT n::INT AS round_no, n_centers, CASE WHEN n = iteration THEN n_moved ELSE 0 END AS n_moved, sse
+SELECT n::INT AS round_no, n_centers, if(n = iteration, n_moved, 0) AS n_moved, sse
 FROM range(1, 101) numbers(n) ASOF JOIN steps ON n >= iteration
 """
 

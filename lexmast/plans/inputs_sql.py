@@ -50,7 +50,7 @@ def without_noise(distance: str, below: str = "1e-9") -> str:
 def kmeans(
     points: str, seeds: str, iterations: int, distance: str = PLANAR, mean: str = _PLANAR_MEAN
 ) -> str:
-    """A WITH clause that defines the final ``centers`` and ``labels`` of one clustering per ``grp``.
+    """A WITH clause for the final ``centers`` and ``labels`` of one clustering per ``grp``.
 
     Points have grp, seq, lat, lon and weight; seeds have grp, seq, cluster_id, lat and lon. The
     clause also defines ``history``, with a group's list of centers after each iteration until the

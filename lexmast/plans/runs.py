@@ -1,7 +1,6 @@
 """The archive of clustering runs: cluster statistics, comparisons of runs, and plot data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexmast.operators import agreement, plotting, runs
 from lexmast.operators.outlines import convex_outlines
@@ -52,7 +51,7 @@ def cluster_run_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run as one ordered, colored series of points per cluster."""
     points = runs.latest_run(read_table(spark, data_dir, "cluster_points"))
-    return plotting.series(points.select(F.col("point_id").alias("seq"), "cluster_id", "lat", "lon"))
+    return plotting.series(points.withColumnRenamed("point_id", "seq"))
 
 
 def cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +65,5 @@ def cluster_plot_raster(spark: SparkSession, data_dir: str, side: int = 1024) ->
 
 
 def cluster_plot_sample(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    """A few evenly spaced points of every cluster, so that small ones show as well as large ones."""
+    """A few evenly spaced points of every cluster, so that small ones show as well as large."""
     return plotting.even_sample(stored_points(spark, data_dir), size)

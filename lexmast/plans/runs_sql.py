@@ -3,7 +3,8 @@
 from lexmast.plans.inputs_sql import LATEST_RUN, PLANAR, STORED_POINTS, without_noise
 
 _CENTERS = f"""(
-    SELECT run_id, cluster_id, avg(lat) AS lat, avg(lon) AS lon FROM {STORED_POINTS} GROUP BY ALL)"""
+    SELECT run_id, cluster_id, avg(lat) AS lat, avg(lon) AS lon
+    FROM {STORED_POINTS} GROUP BY ALL)"""
 
 _OWNERS = f"""(
     SELECT run_id, lat, lon, min(cluster_id) AS cluster_id FROM {STORED_POINTS} GROUP BY ALL)"""
@@ -56,9 +57,9 @@ GROUP BY run_id
 CLUSTER_RUN_AGREEMENT = f"""
 WITH partners AS (
     SELECT a.run_id AS run_a, b.run_id AS run_b,
-           count(*) OVER (PARTITION BY a.run_id, b.run_id, a.cluster_id) - 1 AS in_a,
-           count(*) OVER (PARTITION BY a.run_id, b.run_id, b.cluster_id) - 1 AS in_b,
-           count(*) OVER (PARTITION BY a.run_id, b.run_id, a.cluster_id, b.cluster_id) - 1 AS in_both
+           count(*) OVER (PARTITION BY run_a, run_b, a.cluster_id) - 1 AS in_a,
+           count(*) OVER (PARTITION BY run_a, run_b, b.cluster_id) - 1 AS in_b,
+           count(*) OVER (PARTITION BY run_a, run_b, a.cluster_id, b.cluster_id) - 1 AS in_both
     FROM {_OWNERS} a JOIN {_OWNERS} b ON a.lat = b.lat AND a.lon = b.lon AND a.run_id < b.run_id)
 SELECT run_a, run_b, n_shared,
        coalesce((s - e) / nullif((a + b) / 2 - e, 0), 1) AS adjusted_rand

@@ -1,4 +1,4 @@
-"""Streaming jobs run over a table to its end. With the same ``path`` again, they take up new files."""
+"""Streaming jobs, run to a table's end. Run again with the same ``path``, they add new files."""
 
 from pyspark.sql import DataFrame, SparkSession
 

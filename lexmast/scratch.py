@@ -7,11 +7,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
@@ -28,9 +31,13 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage."""
+    """Compute ``frame`` once and cut its lineage, unless it has none to cut."""
+    if frame in _checkpoints or frame.isLocal():
+        return frame
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _checkpoints.add(stored)
+    return stored
 
 
 def stash(frame: DataFrame, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ def require_input(spark: SparkSession, path: str | None) -> None:
 
 
 def require_apart(spark: SparkSession, *paths: str | None) -> None:
-    """Raise if one of a job's paths lies in another, so that writing one could destroy the other."""
+    """Raise if one of a job's paths lies in another, since writing one could destroy the other."""
     folders = sorted(f"{_qualified(spark, path).rstrip('/')}/" for path in paths if path)
     for outer, inner in pairwise(folders):
         if inner.startswith(outer):

@@ -1,7 +1,8 @@
 """State that survives a stop at any moment.
 
-Data is only ever added: first Parquet files under a new name, then a small journal entry that points
-to them. Whatever a stopped run leaves without an entry is never read. There is one writer at a time.
+Data is only ever added: first Parquet files under a new name, then a small journal entry that
+points to them. Whatever a stopped run leaves without an entry is never read. There is one writer
+at a time.
 """
 
 import json
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.sources import files
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class Journal:
     """A folder of numbered, labelled JSON entries."""
@@ -52,7 +55,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Merge,
         max_parts: int = 1,
     ):
         self._spark, self._path, self._schema = spark, path, schema

@@ -48,5 +48,5 @@ def stream_folder(
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stream a table of the data folder."""
-    # A stream can't start from the path of a single file, but it can from a pattern that matches it.
+    # A stream can't start from the path of a single file, but it can from a pattern for it.
     return stream_folder(spark, table_path(data_dir, "{" + table + "}"), table)

@@ -1,5 +1,7 @@
 """Centers that follow a stream of tower reports, moving once per day."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.functions.dates import utc_date
-from lexmast.functions.geo import on_globe
+from lexmast.functions.geo import PLANE, on_globe
 from lexmast.operators import kmeans
+from lexmast.operators.ranking import greatest_per_key
 from lexmast.operators.sizing import collect_small
 from lexmast.operators.towers import is_lte
-from lexmast.streaming.towers import ReportJob, each_report_once
+from lexmast.streaming.towers import ReportJob
 
 _SCHEMA = (
-    "day date, cluster_id long, weight long, lat double, lon double, "
-    "morning_lat double, morning_lon double"
+    "day date, cluster_id long, weight long, "
+    "lat double, morning_lat double, lon double, morning_lon double"
 )
 
 
@@ -28,10 +31,8 @@ class DailyKMeans(ReportJob):
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        reports = stream.where(on_globe() & ~is_lte()).select("update_id", "landed_at", "lat", "lon")
-        return each_report_once(reports, self.disorder).select(
-            utc_date("landed_at").alias("day"), "lat", "lon"
-        )
+        points = stream.where(on_globe() & ~is_lte()).select("update_id", "landed_at", "lat", "lon")
+        return self.each_report_once(points).select(utc_date("landed_at").alias("day"), *PLANE.axes)
 
     def arrange(self, batch: DataFrame) -> DataFrame:
         # The cache can then skip all other days while it is scanned for one.
@@ -39,17 +40,17 @@ class DailyKMeans(ReportJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         table = self._history()
-        sizes = dict(batch.groupBy("day").count().collect())
-        if not sizes or table.has_applied(name):
+        days = sorted(row.day for row in batch.select("day").distinct().collect())
+        if not days or table.has_applied(name):
             return
         states = [self._latest()]
-        for day in sorted(sizes):
-            points = batch.where(F.col("day") == day)
-            states.append(_advance(states[-1], day, points, sizes[day]))
+        for day in days:
+            states.append(_advance(states[-1], day, batch.where(F.col("day") == day)))
         table.apply(name, self.spark.createDataFrame(pa.concat_tables(states[1:])))
 
     def result(self) -> DataFrame:
-        return self.spark.createDataFrame(self._latest()).select("cluster_id", "lat", "lon", "weight")
+        latest = self._latest().select(["cluster_id", "lat", "lon", "weight"])
+        return self.spark.createDataFrame(latest)
 
     def history(self) -> DataFrame:
         """The centers as they stood after each day."""
@@ -57,8 +58,7 @@ class DailyKMeans(ReportJob):
 
     def _history(self):
         def heaviest(rows):
-            state = F.max(F.struct(*rows.drop("day", "cluster_id").columns)).alias("state")
-            return rows.groupBy("day", "cluster_id").agg(state).select("day", "cluster_id", "state.*")
+            return greatest_per_key(rows, ["day", "cluster_id"], ["weight"])
 
         return self._table("centers", _SCHEMA, heaviest)
 
@@ -68,37 +68,25 @@ class DailyKMeans(ReportJob):
         if last_day is not None:
             return collect_small(stored.where(F.col("day") == last_day), "centers")
         start = collect_small(self.centers, "centers")
-        return start.append_column("day", [pa.nulls(len(start), pa.date32())]).append_column(
-            "weight", [pa.repeat(1, len(start))]
-        )
+        start = start.append_column("day", [pa.nulls(len(start), pa.date32())])
+        return start.append_column("weight", [pa.repeat(1, len(start))])
 
 
-def _advance(state: pa.Table, day, points: DataFrame, n_points: int) -> pa.Table:
+def _advance(state: pa.Table, day: date, points: DataFrame) -> pa.Table:
     """The centers after more points of ``day`` have joined them."""
-    state, last_day = state.sort_by("cluster_id"), pc.max(state["day"]).as_py()
+    ids, last_day = state["cluster_id"], pc.max(state["day"]).as_py()
     if last_day is not None and day < last_day:
         raise ValueError(f"reports that landed on {day} arrived after those of {last_day}")
-    prefix = "morning_" if day == last_day else ""
-    morning = pa.table(
-        {"cluster_id": state["cluster_id"], "lat": state[f"{prefix}lat"], "lon": state[f"{prefix}lon"]}
-    )
-    joined = kmeans.step(points, morning, n_points)
-    joined = joined.take(pc.index_in(state["cluster_id"], joined["cluster_id"]))
+    morning = {axis: state[f"morning_{axis}" if day == last_day else axis] for axis in PLANE.axes}
+
+    joined = kmeans.step(points, pa.table({"cluster_id": ids} | morning)).toArrow()
+    joined = joined.take(pc.index_in(ids, joined["cluster_id"]))
     gained = joined["n_points"].fill_null(0).to_numpy()
     weight = state["weight"].to_numpy() + gained
 
-    def moved(axis):
+    columns = {"day": pa.repeat(day, len(state)), "cluster_id": ids, "weight": weight}
+    for axis in PLANE.axes:
         before = state[axis].to_numpy()
-        return before + np.nan_to_num(joined[axis].to_numpy() - before) * gained / weight
-
-    return pa.table(
-        {
-            "day": pa.repeat(day, len(state)),
-            "cluster_id": state["cluster_id"],
-            "weight": weight,
-            "lat": moved("lat"),
-            "lon": moved("lon"),
-            "morning_lat": morning["lat"],
-            "morning_lon": morning["lon"],
-        }
-    )
+        columns[axis] = before + np.nan_to_num(joined[axis].to_numpy() - before) * gained / weight
+        columns[f"morning_{axis}"] = morning[axis]
+    return pa.table(columns)

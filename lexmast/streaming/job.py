@@ -1,13 +1,12 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmast.sources import files
-from lexmast.sources.stored import MergedTable
+from lexmast.sources.stored import Merge, MergedTable
 
 # A batch writes only its own rows; every this many batches, a stored table is rewritten as one.
 _BATCHES_PER_REWRITE = 16
@@ -67,7 +66,7 @@ class StreamJob(ABC):
         finally:
             batch.unpersist()
 
-    def _table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
+    def _table(self, name: str, schema: str, merge: Merge) -> MergedTable:
         return MergedTable(self.spark, f"{self.path}/{name}", schema, merge, _BATCHES_PER_REWRITE)
 
     def _append(self, folder: str, name: str, rows: DataFrame) -> None:

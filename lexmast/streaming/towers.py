@@ -1,4 +1,4 @@
-"""Matching a stream of tower reports to fixed centers, which have ``cluster_id``, ``lat``, ``lon``."""
+"""Matching a stream of tower reports to fixed centers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from lexmast.functions.dates import MICROS_PER_HOUR
 from lexmast.functions.geo import on_globe, without_noise
 from lexmast.operators import kmeans
 from lexmast.operators.nearest import nearest_site
+from lexmast.operators.ranking import greatest_per_key
 from lexmast.operators.runs import mean_position
 from lexmast.operators.sizing import collect_if_small
 from lexmast.operators.towers import IDENTITY, has_identity, is_lte
@@ -14,25 +15,27 @@ from lexmast.sources.tables import SCHEMAS
 from lexmast.streaming.job import StreamJob
 
 
-def each_report_once(reports: DataFrame, disorder: str | None) -> DataFrame:
-    """Drop repeated deliveries of an ``update_id``.
+class ReportJob(StreamJob):
+    """A job over tower reports and ``centers``, which have ``cluster_id``, ``lat`` and ``lon``.
 
-    By default all ids are remembered, which is right for any order of arrival. For a feed that is
-    never more than ``disorder`` out of ``landed_at`` order, older ids are forgotten.
+    Args:
+        disorder: By default every ``update_id`` is remembered, which is right for any order of
+            arrival. For a feed that is never more than this, such as ``2 days``, out of
+            ``landed_at`` order, older ids are forgotten.
     """
-    if disorder is None:
-        return reports.dropDuplicates(["update_id"])
-    return reports.withWatermark("landed_at", disorder).dropDuplicates(["update_id", "landed_at"])
-
-
-class ReportJob(StreamJob):
-    """A job over reports and centers; see ``each_report_once`` for ``disorder``."""
 
     def __init__(
         self, spark: SparkSession, path: str, centers: DataFrame, disorder: str | None = None
     ):
         super().__init__(spark, path)
-        self.centers, self.disorder = collect_if_small(centers), disorder
+        self.centers, self._disorder = collect_if_small(centers), disorder
+
+    def each_report_once(self, reports: DataFrame) -> DataFrame:
+        """Drop repeated deliveries of an ``update_id``."""
+        if self._disorder is None:
+            return reports.dropDuplicates(["update_id"])
+        recent = reports.withWatermark("landed_at", self._disorder)
+        return recent.dropDuplicates(["update_id", "landed_at"])
 
 
 class ReportLabels(ReportJob):
@@ -42,7 +45,7 @@ class ReportLabels(ReportJob):
         reports = stream.where(~is_lte()).select(
             "update_id", "landed_at", F.when(on_globe(), F.col("lat")).alias("lat"), "lon"
         )
-        return each_report_once(reports, self.disorder)
+        return self.each_report_once(reports)
 
     def store(self, batch: DataFrame, name: str) -> None:
         labels = kmeans.label(batch, self.centers).select(
@@ -64,7 +67,7 @@ class ClusterActivity(ReportJob):
     window, slide, max_delay_hours = "24 hours", "6 hours", 48
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return each_report_once(stream.where(on_globe()), self.disorder)
+        return self.each_report_once(stream.where(on_globe()))
 
     def store(self, batch: DataFrame, name: str) -> None:
         delay = F.unix_micros("landed_at") - F.unix_micros("updated")
@@ -121,8 +124,7 @@ class ClusterMembership(ReportJob):
 
     def _towers(self):
         def newest(rows):
-            report = F.max(F.struct("updated", "update_id", "lat", "lon", "cluster_id"))
-            return rows.groupBy(*IDENTITY).agg(report.alias("report")).select(*IDENTITY, "report.*")
+            return greatest_per_key(rows, IDENTITY, ["updated", "update_id"])
 
         schema = (
             "radio string, mcc int, net int, area long, cell long, "

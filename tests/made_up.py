@@ -13,11 +13,12 @@ from lexmast.sources.tables import SCHEMAS, table_path
 
 NAN, INF = float("nan"), float("inf")
 
-_TOWNS = [(50.5, 11.25), (50.5, 11.25), (0.0, 0.0), (-17.0, 179.9375), (-17.0, -179.9375), (89.5, 40.0)]
+_TOWNS = [(50.5, 11.25), (50.5, 11.25), (0, 0), (-17, 179.9375), (-17, -179.9375), (89.5, 40)]
 _BAD_POSITIONS = [(NAN, 11.0), (50.0, NAN), (None, 11.0), (None, None), (999.0, 999.0), (INF, 1.0)]
-_WORDS = "the The of null NaN ko'l Brén_x2y brén Kelvin İx straße ΟΔΟΣ 𐐀𐐁 a1b — 42 📖".split()
+_WORDS = "the The of null NaN ko'l Brén_x2y brén Kelvin".split()
+_WORDS += "İx straße ΟΔΟΣ 𐐀𐐁 a1b — 42 📖".split()
 _NUMBERS = ["", " 7 ", "+6", "1.5", "x", "1e2", "-.5", "5.", "NaN", "nan", "Infinity", "-Infinity"]
-_NUMBERS += ["+Infinity", "1d", "0x1p3", "\t1", '"1"', "٣", "2147483648", "-2147483648", "1 "]
+_NUMBERS += ["+Infinity", "1d", "0x1p3", "\t1", '"1"', "٣", 2**31, -(2**31), "1 "]
 
 
 def at(day: int, hour: float = 0) -> datetime:
@@ -141,14 +142,15 @@ def _labelled_point(dice, point_id):
     else:
         cluster_id = dice.choice([-1, 2**40, *[7] * 12, *range(20)])
     run_id = dice.choice([-4, 1, 1, 2**35])
-    return {"point_id": point_id, "run_id": run_id, "cluster_id": cluster_id, "lat": lat, "lon": lon}
+    return dict(point_id=point_id, run_id=run_id, cluster_id=cluster_id, lat=lat, lon=lon)
 
 
 def _file_lines(dice, make_fields):
     rows = []
     for file_id, length in {-2: 40, 9: 150, 10: 60, 2**50: 1}.items():
         for line_no in _ids(dice, length):
-            fields = [dice.choice(_NUMBERS) if dice.random() < 0.1 else x for x in make_fields(dice)]
+            fields = make_fields(dice)
+            fields = [dice.choice(_NUMBERS) if dice.random() < 0.1 else field for field in fields]
             kept = fields[: dice.choice([0, 2, 7, 8, *[99] * 20])]
             line = ",".join(map(str, kept)) + dice.choice(["", "", "", " ", ",,more"])
             rows.append({"file_id": file_id, "line_no": line_no, "line": line})

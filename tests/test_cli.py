@@ -3,6 +3,7 @@
 import pytest
 
 from lexmast.cli import main
+from lexmast.plans.inputs import complete_towers
 from lexmast.sources import tower_csv
 from tests.made_up import read_parts, write_files
 
@@ -29,8 +30,7 @@ def test_commands_can_be_chained_through_their_files(spark, tmp_path, capsys):
 def test_a_query_takes_parameters(spark, sample_dir, tmp_path):
     command = f"query tower_split --input {sample_dir} --output {tmp_path}"
     assert main([*command.split(), "--set", "k=None", "--set", "networks=[]"]) == 0
-    towers = spark.read.parquet(f"{sample_dir}/towers.parquet")
-    assert spark.read.parquet(str(tmp_path)).count() == towers.where("isnotnull(net + cell + lat + lon)").count()
+    assert spark.read.parquet(str(tmp_path)).count() == complete_towers(spark, sample_dir).count()
 
 
 @pytest.mark.parametrize("command", ["word-count", "cell-cluster --k 3", "cluster-series"])

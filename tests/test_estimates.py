@@ -58,9 +58,11 @@ def test_large_vocabularies_are_estimated_whatever_the_order_and_repeats(spark):
     rows = [(1, word) for word in RARE_WORDS[:40_000]] + [(2, word) for word in RARE_WORDS[20_000:]]
     lines = spark.createDataFrame(rows, "day int, line string")
     again = lines.union(lines.selectExpr("day", "upper(line)")).repartition(3)
-    first, second = (rows_of(vocabulary_growth(daily_sketches(x)).drop("n_words")) for x in (lines, again))
+    first, second = (
+        rows_of(vocabulary_growth(daily_sketches(text)).drop("n_words")) for text in (lines, again)
+    )
     assert first == second
-    assert np.array(first) == pytest.approx(np.array([(1, 40_000, 40_000), (2, 45_536, 65_536)]), rel=0.05)
+    assert np.allclose(first, [(1, 40_000, 40_000), (2, 45_536, 65_536)], rtol=0.05)
 
 
 @pytest.mark.parametrize("folder", ["larger_sample_dir", "awkward_dir"])

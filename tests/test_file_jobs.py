@@ -1,4 +1,4 @@
-"""The file-to-file jobs. All input lines, the corrupted ones included, are made up for the tests."""
+"""The file-to-file jobs. All input lines, corrupted ones included, are made up for the tests."""
 
 import gzip
 from itertools import product
@@ -23,7 +23,7 @@ def tower(radio, net, cell, lon, lat):
 
 @pytest.fixture
 def exports(tmp_path):
-    seeds = [tower("LTE", 1, 100, 13, 52), tower("LTE", 2, 200, 14, 53), tower("LTE", 1, 300, 20, 60)]
+    seeds = [tower("LTE", *seed) for seed in [(1, 100, 13, 52), (2, 200, 14, 53), (1, 300, 20, 60)]]
     near = [tower("GSM", 1, 1, 13, 52.25), tower("UMTS", 1, 2, 13.5, 52.25)]
     far = [tower("GSM", 2, 3, 14, 53.25), "cut,short", tower('"LTE"', 1, 4, 14.5, 53.25)]
     return write_files(tmp_path / "in", a=[tower_csv.HEADER, *near, *seeds], b=["", *far])
@@ -35,7 +35,7 @@ def output(tmp_path):
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
-    files = {"a": [f"a{i}" if i % 7 else "" for i in range(3_000)], "b": [], "c": ["c" * 9_000, "é"]}
+    files = {"a": [f"a{i}" if i % 7 else "" for i in range(3000)], "b": [], "c": ["c" * 9000, "é"]}
     write_files(tmp_path, **files)
     (tmp_path / "d.gz").write_bytes(gzip.compress(b"one\r\ntwo"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
@@ -104,12 +104,15 @@ def test_clustering_replaces_its_output_with_one_file(spark, tmp_path, exports):
     ],
 )
 def test_clustering_options(spark, exports, options, labels):
-    assert dict(cell_cluster.run(spark, exports, **options)["lon", "cluster_id"].collect()) == labels
+    assert_rows(cell_cluster.run(spark, exports, **options)["lon", "cluster_id"], labels.items())
 
 
 @pytest.mark.parametrize(
     "options",
-    [{"mnc": "1;x"}, {"mnc": "1,6"}, {"mnc": [1.5]}, {"k": 0}, {"iterations": 0}, {"parallelism": 0}],
+    [
+        *[{"mnc": mnc} for mnc in ("1;x", "1,6", [1.5])],
+        *[{name: 0} for name in ("k", "iterations", "parallelism")],
+    ],
 )
 def test_clustering_refuses_bad_options(spark, exports, options):
     with pytest.raises(ValueError, match=min(options)):
@@ -121,8 +124,8 @@ def test_labelled_points_survive_their_files_to_the_bit(spark, output):
     frame = spark.createDataFrame(points * 10, cluster_csv.COLUMNS)
     cluster_csv.write(frame, output, parallelism=3)
     assert len(read_parts(output)) == 3
-    assert repr(rows_of(cluster_csv.read(spark, output))) == repr(rows_of(frame))
-    assert repr(rows_of(cluster_csv.scan(spark, output)[cluster_csv.COLUMNS])) == repr(rows_of(frame))
+    for read in (cluster_csv.read, cluster_csv.scan):
+        assert repr(rows_of(read(spark, output)[cluster_csv.COLUMNS])) == repr(rows_of(frame))
 
 
 def test_series_follow_the_order_of_the_files(spark, tmp_path, output):
@@ -151,7 +154,8 @@ def test_ingest_keeps_every_line_in_the_table_or_the_quarantine(spark, tmp_path,
         "bad_lat": tower("GSM", 1, 1, 13, ""),
     }
     valid = [",junk, 1,1,+2,,NaN,5e1", tower(" LTE", 3, 4, 999, -1) + ",extra"]
-    exports = write_files(tmp_path / "in", a=[valid[1], valid[0], *faults.values()], b=["", valid[1]])
+    files = {"a": [valid[1], valid[0], *faults.values()], "b": ["", valid[1]]}
+    exports = write_files(tmp_path / "in", **files)
     quarantine = str(tmp_path / "quarantine")
     invalid = [("a", line_no, *fault) for line_no, fault in enumerate(faults.items(), start=3)]
     for _ in range(2):

@@ -13,14 +13,14 @@ from lexmast.functions.sums import steady_mean
 from lexmast.functions.text import first_word, last_word, words
 from lexmast.operators.words import count_unicode_words
 from tests.comparing import assert_rows
-from tests.made_up import INF, NAN
+from tests.made_up import INF, NAN, at
 
 WORDS = {
     "Well, Prince, don't-stop 1812": "well prince don t stop",
     "Natásha Straße": "nat sha stra e",
     "a_b x2y": "a b x y",
     "  the THE": "the the",
-    "İstanbul 5K TITLE": "i stanbul k title",
+    "İstanbul 5\u212a TITLE": "i stanbul k title",
     "📖": "",
     "": "",
 }
@@ -32,10 +32,8 @@ def texts(spark, values):
 
 def test_words_are_runs_of_ascii_letters_after_full_lower_casing(spark):
     found = texts(spark, WORDS).select("line", words("line"), first_word("line"), last_word("line"))
-    assert_rows(
-        found,
-        [(line, text.split(), text.split(" ")[0], text.split(" ")[-1]) for line, text in WORDS.items()],
-    )
+    ends = {line: (text.split(" ")[0], text.split(" ")[-1]) for line, text in WORDS.items()}
+    assert_rows(found, [(line, text.split(), *ends[line]) for line, text in WORDS.items()])
 
 
 def test_words_ignore_the_locale_of_the_jvm(spark):
@@ -49,7 +47,9 @@ def test_words_ignore_the_locale_of_the_jvm(spark):
 
 
 def test_unicode_words_are_those_of_the_normalized_line(spark):
-    lines = ["Brén brén BRÉN", "a≠b ≮c", "ﬁn STRAßE so­ft ΟΔΟΣ. 𐐀x_y", "⫝̸"]
+    lines = ["Brén brén BRÉN", "ﬁn STRAßE so­ft ΟΔΟΣ. 𐐀x_y"]
+    # Symbols that swallow a following mark, and one that sheds a mark.
+    lines += ["a≠b ≮c", "⫝̸"]
     expected = Counter(
         "".join(run)
         for line in lines
@@ -70,14 +70,15 @@ def test_numbers_are_read_strictly(spark):
         ("1.5E-1", None, 0.15),
         ("NaN", None, NAN),
         ("-Infinity", None, -INF),
-        *[(text, None, None) for text in ["", "nan", "inf", "1d", "0x1p3", "\t1", "1 ", "٣", None]],
     ]
+    unreadable = ["", "nan", "inf", "1d", "0x1p3", "\t1", "1 ", "٣", None]
+    cases += [(text, None, None) for text in unreadable]
     fields = texts(spark, [case[0] for case in cases])
     assert_rows(fields.select("line", parse_int(fields.line), parse_double(fields.line)), cases)
 
 
 def test_utc_date_turns_at_utc_midnight(spark):
-    instants = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(2024, 3, 1, 23, tzinfo=UTC)]
+    instants = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), at(1, 23)]
     rows = spark.createDataFrame([(instant,) for instant in instants], "instant timestamp")
     assert_rows(rows.select(utc_date("instant")), [(date(1969, 12, 31),), (date(2024, 3, 1),)])
 

@@ -11,10 +11,10 @@ from tests.made_up import INF, NAN
 
 # Seeds and centers are (id, lon); points are longitudes. All latitudes are 0.
 CASES = {
-    "equal ids compete, then merge": ([(7, 0), (7, 10), (8, 4)], [0, 4, 10], [(7, 5), (8, 4)], [8, 8, 7]),
+    "equal ids merge": ([(7, 0), (7, 10), (8, 4)], [0, 4, 10], [(7, 5), (8, 4)], [8, 8, 7]),
     "the earlier seed wins a tie": ([(9, 0), (3, 2)], [1, 1], [(9, 1)], [9, 9]),
     "later, the lower id wins": ([(9, 0), (3, 5)], [-2, 2, 4], [(9, 0), (3, 4)], [9, 3, 3]),
-    "labels use the final centers": ([(1, 0), (2, 1)], [0, 2, 3, 10], [(1, 0), (2, 5)], [1, 1, 2, 2]),
+    "labels come last": ([(1, 0), (2, 1)], [0, 2, 3, 10], [(1, 0), (2, 5)], [1, 1, 2, 2]),
     "an empty cluster vanishes": ([(1, 0), (2, 99)], [1, 3], [(1, 2)], [1, 1]),
     "no seeds": ([], [1, 3], [(-1, 2)], [-1, -1]),
     "no finite distance": ([(1, NAN), (2, 0)], [1, NAN, INF], [(2, 1), (-1, NAN)], [2, -1, -1]),

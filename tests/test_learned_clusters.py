@@ -51,7 +51,8 @@ def test_free_seeds_rival_a_farthest_first_start(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     positions, error = positions_and_error(spark, data_dir, clustering.kmeans_free_seeds)
     starts = positions[brute_force.farthest_first(positions, 100)]
-    assert error <= 2 * brute_force.squared_error(positions, brute_force.lloyd(positions, starts, 10))
+    yardstick = brute_force.lloyd(positions, starts, 10)
+    assert error <= 2 * brute_force.squared_error(positions, yardstick)
 
 
 @pytest.mark.parametrize("query", [clustering.approx_kmeans, clustering.kmeans_free_seeds])
@@ -104,7 +105,7 @@ def test_children_partition_their_parent(spark, awkward_dir):
             continue
         sizes = [child.n_towers for child in children]
         assert len(children) > 1 and sum(sizes) == node.n_towers
-        assert np.average([child.lat for child in children], weights=sizes) == pytest.approx(node.lat)
+        assert np.average([c.lat for c in children], weights=sizes) == pytest.approx(node.lat)
         assert max(child.max_lon for child in children) == node.max_lon
         assert np.average([c.rms_radius**2 for c in children], weights=sizes) < node.rms_radius**2
 

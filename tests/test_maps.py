@@ -60,7 +60,7 @@ def test_a_region_may_wind_through_many_tiles(spark, squares_per_degree):
     regions = [hairpin, staircase, [(-edge, 5)], [(edge, 5), (edge - 1, 4)]]
     points = [(x / squares_per_degree, y / squares_per_degree) for r in regions for x, y in r] * 2
     points = spark.createDataFrame([*points, (0.0, 1 / squares_per_degree)], ["lon", "lat"])
-    expected = [(*square, 2, *min(region), 2 * len(region)) for region in regions for square in region]
+    expected = [(*square, 2, *min(r), 2 * len(r)) for r in regions for square in r]
     assert_rows(dense_regions(points, squares_per_degree, min_towers=2), expected)
 
 
@@ -71,12 +71,12 @@ def test_the_map_job_numbers_series_as_its_files_hold_them(spark, request, tmp_p
     series = clustering.cluster_map_job(spark, data_dir, csv_path=csv_path).toArrow()
     numbering = ["series_idx", "color_slot"]
     assert_matches_sql(series.drop_columns(numbering), clustering_sql.CLUSTER_EXTENTS, data_dir)
-    written = dict.fromkeys(int(line.split(",")[0]) for part in read_parts(csv_path) for line in part)
+    written = dict.fromkeys(int(line.split(",")[0]) for line in sum(read_parts(csv_path), []))
     expected = [(cluster_id, index, index % 16) for index, cluster_id in enumerate(written)]
     assert_rows(series.select(["cluster_id", *numbering]), expected)
 
 
 def test_the_rand_index_holds_for_trillions_of_items(spark):
-    cells = [(1, 1, 3 * 10**12), (1, 2, 10**12), (2, 1, 10**12), (2, 2, 3 * 10**12)]
-    cells = spark.createDataFrame([(0, *cell) for cell in cells], ["key", "label_a", "label_b", "n"])
+    cells = [(0, a, b, (3 if a == b else 1) * 10**12) for a in (1, 2) for b in (1, 2)]
+    cells = spark.createDataFrame(cells, ["key", "label_a", "label_b", "n"])
     assert_rows(adjusted_rand(cells, ["key"]), [(0, 8 * 10**12, 0.25)])

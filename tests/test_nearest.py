@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lexmast.operators.layout import Layout
 from lexmast.operators.lloyd import Assigner
-from lexmast.operators.nearest import MATCHES, Layout, nearest_sites
+from lexmast.operators.nearest import MATCHES, nearest_sites
 from lexmast.operators.point_blocks import Block
 from lexmast.operators.site_index import NO_SITE, SiteIndex
 from lexmast.plans.inputs import located_towers
@@ -69,7 +70,7 @@ def test_sharing_a_search_between_adjacent_points_changes_nothing(seed, n_center
     layout = Layout(("lat", "lon"), "group", "id", "id")
     block = Block.of(as_table(*scatter(dice, 3_001, n_groups)), layout)
     centers = layout.sites(as_table(*scatter(dice, n_centers, n_groups)))
-    expected = expected_matches((block.groups, block.coords.T), (centers.groups, centers.coords.T), 1)
+    expected = expected_matches(*[(side.groups, side.coords.T) for side in (block, centers)], 1)
     assert list(Assigner(centers).nearest(block)) == [m[0][0] if m else NO_SITE for m in expected]
 
 
@@ -87,6 +88,14 @@ def test_the_join_equals_brute_force(spark, set_limits, broadcast_rows, k, n_gro
     assert matches == expected_matches(points, sites, k, zero_below)
 
 
+def test_sites_that_are_out_of_reach_of_the_whole_sample_are_found(spark, set_limits):
+    set_limits(broadcast_rows=10, task_rows=100)
+    positions = np.column_stack((np.arange(200) * 1e160, np.zeros(200)))
+    rows = spark.createDataFrame(as_table(np.zeros(200, int), positions))
+    joined = nearest_sites(rows, rows, 1, "id").orderBy("id").collect()
+    assert [[match.id for match in row[MATCHES]] for row in joined] == [[i] for i in range(200)]
+
+
 def test_the_approximate_nearest_lte_tower_is_within_its_slack(spark, awkward_dir):
     towers = located_towers(spark, awkward_dir).collect()
     position = {tower.seq: np.array([[tower.lat, tower.lon]]) for tower in towers}
@@ -96,4 +105,4 @@ def test_the_approximate_nearest_lte_tower_is_within_its_slack(spark, awkward_di
     assert sorted(row.seq for row in found) == sorted(t.seq for t in towers if t.radio != "LTE")
     assert 0 < max(detours) <= 0.05
     for row in found:
-        assert row.distance == brute_force.distances(position[row.seq], position[row.lte_seq]).item()
+        assert row.distance == brute_force.distances(position[row.seq], position[row.lte_seq])[0, 0]

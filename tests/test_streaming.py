@@ -71,7 +71,8 @@ def test_a_stream_that_crashes_still_gives_the_batch_answer(spark, tmp_path, nam
 
 def test_late_and_untimed_reports_go_to_the_side_output(spark, tmp_path, centers, deliver):
     job = ClusterActivity(spark, str(tmp_path / "job"), centers)
-    on_time, late, untimed = (1, 9.0, at(2), at(4)), (2, 9.0, at(2), at(4, 1e-6)), (3, 9.0, None, at(4))
+    on_time, late = (1, 9.0, at(2), at(4)), (2, 9.0, at(2), at(4, 1e-6))
+    untimed = (3, 9.0, None, at(4))
     windows = job.run(deliver(on_time, late, late, untimed))
     assert_rows(windows, [(at(2, -back).replace(tzinfo=None), 2, 1, 0) for back in (0, 6, 12, 18)])
     assert_rows(job.late_reports().select("update_id"), [(2,), (3,)])

@@ -9,7 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexmast.jobs import cell_cluster, city_extract, cluster_series, tower_ingest, word_count
+from lexmast.jobs import (
+    cell_cluster,
+    cell_label,
+    city_extract,
+    cluster_series,
+    tower_ingest,
+    word_count,
+)
 from lexmast.plans import clustering, exports, runs, streams, towers, words
 from lexmast.session import build_session
 from lexmast.sources import files
@@ -68,6 +75,11 @@ def _parser():
     sub.add_argument("--iterations", type=int, help="10 by default")
     sub.add_argument("--parallelism", **file_count)
 
+    sub = command("cell-label", cell_label.run, "label the towers of an export with saved centers")
+    sub.add_argument("--centers", dest="centers_path", required=True, help="a Parquet table")
+    sub.add_argument("--mnc", help="label only these networks, like 1;6;78")
+    sub.add_argument("--parallelism", **file_count)
+
     sub = command("cluster-series", cluster_series.run, "turn a clustering result into plot series")
     sub.add_argument("--quarantine", dest="quarantine_path", help="keep malformed lines here")
     sub.add_argument("--header", action="store_true", help="skip the first line of each file")

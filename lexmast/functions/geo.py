@@ -25,9 +25,9 @@ PLANE = Space(("lat", "lon"))
 SPHERE = Space(("x", "y", "z"), unit_length=True)
 
 
-def on_globe() -> Column:
+def on_globe(lat: str = "lat", lon: str = "lon") -> Column:
     """Whether the position is a real one; never true for null or NaN."""
-    return F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
 
 
 def length(d_lat: Column, d_lon: Column) -> Column:
@@ -63,12 +63,18 @@ def grid_square(squares_per_degree: Column | float) -> list[Column]:
     ]
 
 
-def unit_vector() -> dict[str, Column]:
+def unit_vector(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
     """The position in ``SPHERE``, where straight lines rank neighbors as great circles do."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    north, east = F.radians(lat), F.radians(lon)
+    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
 
 
 def chord_to_km(chord: Column) -> Column:
     """The great-circle distance that belongs to a distance in ``SPHERE``; null for null."""
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2))
+
+
+def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
+    """The distance on the globe between two positions of a row."""
+    here, there = unit_vector(lat, lon), unit_vector(other_lat, other_lon)
+    return chord_to_km(F.sqrt(sum((here[axis] - there[axis]) ** 2 for axis in SPHERE.axes)))

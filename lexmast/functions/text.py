@@ -26,13 +26,13 @@ def words(text: Column | str) -> Column:
 
 
 def first_word(text: Column | str) -> Column:
-    """The first of ``words(text)`` or the empty string, found without splitting the whole text."""
-    return F.regexp_extract(lower_case(text), _WORD, 0)
+    """The first of ``words(text)`` or null, found without splitting the whole text."""
+    return F.regexp_substr(lower_case(text), F.lit(_WORD))
 
 
 def last_word(text: Column | str) -> Column:
-    """The last of ``words(text)`` or the empty string, found without splitting the whole text."""
-    return F.reverse(F.regexp_extract(F.reverse(lower_case(text)), _WORD, 0))
+    """The last of ``words(text)`` or null, found without splitting the whole text."""
+    return F.reverse(F.regexp_substr(F.reverse(lower_case(text)), F.lit(_WORD)))
 
 
 def composable_runs(text: Column | str) -> Column:

@@ -18,8 +18,8 @@ from lexmast.operators.words import count_words
 from lexmast.scratch import checkpoint
 
 # Line numbers are cut into passages by dropping this many more bits at each level. A window thus
-# holds at most 2 ** 22 rows, and after the last level a book is one passage.
-_PASSAGE_BITS = (20, 22, 22)
+# holds at most 2 ** 16 rows, and after the last level a book is one passage.
+_PASSAGE_BITS = (16, 16, 16, 16)
 
 
 def word_shares(lines: DataFrame) -> DataFrame:
@@ -123,19 +123,25 @@ def _distinct_lines(lines):
 
 
 def _pairs_across_lines(lines):
-    """Yield the pairs that span a line break: first inside short passages, then between them."""
+    """Yield the pairs that span a line break: first inside short passages, then between them.
+
+    Lines without words stay in, as nulls. A filter would be pushed below the removal of copies, and
+    the text would then be shuffled a second time.
+    """
     pieces = lines.select(
         "book_id",
         # Flipping the sign bit makes the order of line numbers that of unsigned integers.
         F.col("line_no").bitwiseXOR(-(2**63)).alias("position"),
         first_word("line").alias("first"),
         last_word("line").alias("last"),
-    ).where(F.col("first") != "")
+    )
+    in_order = Window.partitionBy("book_id", "passage").orderBy("position")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    worded = F.when(F.isnotnull("first"), F.col("position"))
     for bits in _PASSAGE_BITS:
         pieces = pieces.withColumn("passage", F.shiftrightunsigned("position", bits))
         pieces = pieces.repartition("book_id", "passage")
-        in_order = Window.partitionBy("book_id", "passage").orderBy("position")
-        yield pieces.select(F.lag("last").over(in_order), "first")
+        yield pieces.select(F.last("last", ignorenulls=True).over(earlier), "first")
         pieces = pieces.groupBy("book_id", F.col("passage").alias("position")).agg(
-            F.min_by("first", "position").alias("first"), F.max_by("last", "position").alias("last")
+            F.min_by("first", worded).alias("first"), F.max_by("last", worded).alias("last")
         )

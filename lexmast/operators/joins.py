@@ -39,21 +39,29 @@ def salt_hot_keys(
     The rows of a frequent key are dealt out over several salts, and its partners are repeated for
     each. All other keys get salt 0 and aren't repeated.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    hot_keys = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / settings.rows_per_task(spark)).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"))
-        .limit(settings.max_broadcast_rows(spark))
-    )
+    hot_keys = _hot_keys(rows, keys)
+    is_hot = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # Unlike a random number, this is the same when a lost task is repeated. The partition id
     # separates identical rows.
     own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     rows, partners = (
-        side.join(F.broadcast(hot_keys), keys, "left").withColumn(SALT, salt).drop("_n_salts")
+        side.join(F.broadcast(hot_keys), is_hot, "left").select(*side.columns, salt.alias(SALT))
         for side, salt in ((rows, own_salt), (partners, every_salt))
     )
     return rows, partners
+
+
+def _hot_keys(rows, keys):
+    """The keys that need several tasks; should they exceed the broadcast limit, the hottest."""
+    spark = rows.sparkSession
+    n_salts = F.ceil(F.col("count") / settings.rows_per_task(spark))
+    return checkpoint(
+        rows.groupBy(*keys)
+        .count()
+        .select(F.struct(*keys).alias("_hot"), n_salts.alias("_n_salts"))
+        .where(F.col("_n_salts") > 1)
+        .orderBy(F.desc("_n_salts"))
+        .limit(settings.max_broadcast_rows(spark))
+    )

@@ -16,7 +16,8 @@ from lexmast.operators.joins import lookup
 from lexmast.operators.ranking import number_rows, top_per_group
 from lexmast.scratch import checkpoint
 
-IDENTITY = ("radio", "mcc", "net", "area", "cell")
+AREA = ("mcc", "net", "area")
+IDENTITY = ("radio", *AREA, "cell")
 
 
 def is_lte() -> Column:

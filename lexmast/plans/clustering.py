@@ -14,7 +14,7 @@ from lexmast.operators.kmeans_trace import trace
 from lexmast.operators.plotting import series_extents
 from lexmast.operators.runs import latest_centers, with_centers
 from lexmast.operators.sizing import as_frame, collect_if_small
-from lexmast.operators.towers import is_lte, radio_mix, select_points, select_seeds
+from lexmast.operators.towers import AREA, is_lte, radio_mix, select_points, select_seeds
 from lexmast.plans.inputs import (
     EXPORT_NETWORKS,
     N_SEEDS,
@@ -96,11 +96,10 @@ def kmeans_per_area(
     spark: SparkSession, data_dir: str, k: int = 8, iterations: int = 10
 ) -> DataFrame:
     """The centers of an independent small clustering for every location area of every network."""
-    area = ["mcc", "net", "area"]
-    towers = clean_towers(spark, data_dir).dropna(subset=area)
-    points = select_points(towers).select(*area, "lat", "lon")
-    seeds = select_seeds(towers, k, per=area)
-    return kmeans.fit_many(points, seeds, area, iterations).drop("weight")
+    towers = clean_towers(spark, data_dir).dropna(subset=AREA)
+    points = select_points(towers).select(*AREA, "lat", "lon")
+    seeds = select_seeds(towers, k, per=AREA)
+    return kmeans.fit_many(points, seeds, AREA, iterations).drop("weight")
 
 
 def kmeans_k_sweep(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexmast.jobs import tower_ingest
 from lexmast.jobs.tower_upsert import TowerTable
 from lexmast.operators import coverage, towers
+from lexmast.operators.position_audit import position_faults
 from lexmast.operators.regions import dense_regions
 from lexmast.plans.inputs import (
     EXPORT_NETWORKS,
@@ -65,6 +66,13 @@ def seed_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return towers.seed_id_collisions(clean_towers(spark, data_dir))
 
 
+def tower_position_faults(
+    spark: SparkSession, data_dir: str, stray_km: float = 300.0, pile_areas: int = 10
+) -> DataFrame:
+    """The towers whose position is missing, a placeholder, swapped, impossible or stray."""
+    return position_faults(read_table(spark, data_dir, "towers"), stray_km, pile_areas)
+
+
 def tower_density_grid(
     spark: SparkSession, data_dir: str, zooms: Sequence[int] = (0, 2, 4, 6)
 ) -> DataFrame:

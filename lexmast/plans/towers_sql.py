@@ -73,6 +73,28 @@ FROM towers WHERE {CLEAN} AND {LTE}
 GROUP BY cell HAVING count(*) > 1
 """
 
+TOWER_POSITION_FAULTS = f"""
+WITH homes AS (
+    SELECT mcc, net, area, {{lon: floor(lon) + 0.5, lat: floor(lat) + 0.5}} AS c
+    FROM (SELECT DISTINCT mcc, net, area, lat, lon FROM towers WHERE {ON_GLOBE})
+    GROUP BY mcc, net, area, c
+    QUALIFY row_number() OVER (PARTITION BY mcc, net, area ORDER BY count(*) DESC, c) = 1),
+judged AS (
+    SELECT *, count(DISTINCT (mcc, net, area)) FILTER (mcc + net + area IS NOT NULL)
+                  OVER (PARTITION BY lat, lon) AS n_areas,
+           [CASE WHEN abs(p.lat) <= 90 AND abs(p.lon) <= 180 THEN {GREAT_CIRCLE} <= 300 END
+            FOR p IN [{{lat: lat, lon: lon}}, {{lat: lon, lon: lat}}]] AS near_home
+    FROM towers LEFT JOIN homes USING (mcc, net, area))
+SELECT seq, mcc, net, area, lat, lon,
+       CASE WHEN coalesce(isnan(lat) OR isnan(lon), true) THEN 'missing'
+            WHEN n_areas >= 10 THEN 'placeholder'
+            WHEN near_home[1] THEN NULL
+            WHEN near_home[2] THEN 'swapped'
+            WHEN NOT ({ON_GLOBE}) THEN 'impossible'
+            WHEN c IS NOT NULL THEN 'stray' END AS fault
+FROM judged WHERE fault IS NOT NULL
+"""
+
 TOWER_DENSITY_GRID = f"""
 SELECT zoom, floor(lon * pow(2, zoom))::INT AS grid_x, floor(lat * pow(2, zoom))::INT AS grid_y,
        count(*) FILTER ({LTE}) AS n_lte, count(*) FILTER ({NOT_LTE}) AS n_other

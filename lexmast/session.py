@@ -7,7 +7,6 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Clustering runs one short job per iteration, so the fixed cost of a job matters.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,7 +18,10 @@ def build_session(
 
     Without ``master``, the cluster and its resources are whatever ``spark-submit`` was given.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=_TUNING | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=_TUNING)
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    if master is not None and master.startswith("local"):
+        # This saves about 40 ms per Python task. On a cluster, socket paths can get too long.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+    return builder.config(map=settings or {}).getOrCreate()

@@ -4,6 +4,9 @@ Both are ordinary Spark settings and may be changed on a running session. They c
 is computed, never what it is.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_ROWS = "spark.lexmast.maxBroadcastRows"
@@ -20,6 +23,19 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+@contextmanager
+def defaults(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Within the block, use these Spark settings wherever the session doesn't have its own."""
+    added = [key for key in values if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def require_positive(**values: int | None) -> None:
     """Raise ``ValueError`` naming the first given value that is below 1."""
     for name, value in values.items():

@@ -12,7 +12,7 @@ from lexmast.functions.dates import utc_date
 from lexmast.functions.geo import PLANE, on_globe
 from lexmast.operators import kmeans
 from lexmast.operators.ranking import greatest_per_key
-from lexmast.operators.sizing import collect_small
+from lexmast.operators.sizing import collect_small, task_count
 from lexmast.operators.towers import is_lte
 from lexmast.streaming.towers import ReportJob
 
@@ -40,11 +40,12 @@ class DailyKMeans(ReportJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         table = self._history()
-        days = sorted(row.day for row in batch.select("day").distinct().collect())
-        if not days or table.has_applied(name):
+        sizes = dict(batch.groupBy("day").count().collect())
+        if not sizes or table.has_applied(name):
             return
+        batch = batch.coalesce(task_count(self.spark, sum(sizes.values())))
         states = [self._latest()]
-        for day in days:
+        for day in sorted(sizes):
             states.append(_advance(states[-1], day, batch.where(F.col("day") == day)))
         table.apply(name, self.spark.createDataFrame(pa.concat_tables(states[1:])))
 

@@ -5,12 +5,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lexmast import settings
 from lexmast.sources import files
 from lexmast.sources.stored import Merge, MergedTable
 
 # A batch writes only its own rows; every this many batches, a stored table is rewritten as one.
 _BATCHES_PER_REWRITE = 16
 
+# Vocabularies and the ids of seen rows outgrow the heap, where Spark keeps state by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and results lie together under ``path``.
@@ -43,14 +52,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``1 minute``; without one, end with the input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
-            .start()
         )
+        with settings.defaults(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Process all input that is there now, and return the result."""

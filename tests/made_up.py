@@ -15,10 +15,10 @@ NAN, INF = float("nan"), float("inf")
 
 _TOWNS = [(50.5, 11.25), (50.5, 11.25), (0, 0), (-17, 179.9375), (-17, -179.9375), (89.5, 40)]
 _BAD_POSITIONS = [(NAN, 11.0), (50.0, NAN), (None, 11.0), (None, None), (999.0, 999.0), (INF, 1.0)]
-_WORDS = "the The of null NaN ko'l Brén_x2y brén Kelvin".split()
+_WORDS = "the The of null NaN ko'l Brén_x2y bre\u0301n \u212aelvin".split()
 _WORDS += "İx straße ΟΔΟΣ 𐐀𐐁 a1b — 42 📖".split()
 _NUMBERS = ["", " 7 ", "+6", "1.5", "x", "1e2", "-.5", "5.", "NaN", "nan", "Infinity", "-Infinity"]
-_NUMBERS += ["+Infinity", "1d", "0x1p3", "\t1", '"1"', "٣", 2**31, -(2**31), "1 "]
+_NUMBERS += ["+Infinity", "1d", "0x1p3", "\t1", '"1"', "\u0663", 2**31, -(2**31), "1\u2028"]
 
 
 def at(day: int, hour: float = 0) -> datetime:

@@ -32,8 +32,8 @@ def texts(spark, values):
 
 def test_words_are_runs_of_ascii_letters_after_full_lower_casing(spark):
     found = texts(spark, WORDS).select("line", words("line"), first_word("line"), last_word("line"))
-    ends = {line: (text.split(" ")[0], text.split(" ")[-1]) for line, text in WORDS.items()}
-    assert_rows(found, [(line, text.split(), *ends[line]) for line, text in WORDS.items()])
+    expected = [(line, text.split(), text.split() or [None]) for line, text in WORDS.items()]
+    assert_rows(found, [(line, split, ends[0], ends[-1]) for line, split, ends in expected])
 
 
 def test_words_ignore_the_locale_of_the_jvm(spark):
@@ -47,9 +47,9 @@ def test_words_ignore_the_locale_of_the_jvm(spark):
 
 
 def test_unicode_words_are_those_of_the_normalized_line(spark):
-    lines = ["Brén brén BRÉN", "ﬁn STRAßE so­ft ΟΔΟΣ. 𐐀x_y"]
+    lines = ["Brén bre\u0301n BRE\u0301N", "ﬁn STRAßE so\u00adft ΟΔΟΣ. 𐐀x_y"]
     # Symbols that swallow a following mark, and one that sheds a mark.
-    lines += ["a≠b ≮c", "⫝̸"]
+    lines += ["a=\u0338b <\u0338c", "\u2adc"]
     expected = Counter(
         "".join(run)
         for line in lines
@@ -71,7 +71,7 @@ def test_numbers_are_read_strictly(spark):
         ("NaN", None, NAN),
         ("-Infinity", None, -INF),
     ]
-    unreadable = ["", "nan", "inf", "1d", "0x1p3", "\t1", "1 ", "٣", None]
+    unreadable = ["", "nan", "inf", "1d", "0x1p3", "\t1", "1\u2028", "\u0663", None]
     cases += [(text, None, None) for text in unreadable]
     fields = texts(spark, [case[0] for case in cases])
     assert_rows(fields.select("line", parse_int(fields.line), parse_double(fields.line)), cases)

@@ -28,11 +28,13 @@ def test_lookup_equals_a_plain_join(spark, rows, set_limits, broadcast_rows, how
     assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
 
-def test_only_hot_keys_are_split_and_repeated(rows, set_limits):
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_only_hot_keys_are_split_and_repeated(rows, set_limits, hot_key):
     set_limits(broadcast_rows=5, task_rows=50)
+    rows = rows.replace(0, hot_key, ["key"])
     salted, partners = salt_hot_keys(rows, rows.select("key").distinct(), ["key"])
     assert max(Counter(salted.select("key", SALT).collect()).values()) < 80
-    assert_rows(partners.groupBy("key").count().where("count > 1"), [(0, 6)])
+    assert_rows(partners.groupBy("key").count().where("count > 1"), [(hot_key, 6)])
 
 
 def test_a_group_is_numbered_across_sorted_ranges(spark, rows):

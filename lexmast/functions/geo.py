@@ -74,7 +74,8 @@ def chord_to_km(chord: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2))
 
 
-def great_circle_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
-    """The distance on the globe between two positions of a row."""
-    here, there = unit_vector(lat, lon), unit_vector(other_lat, other_lon)
-    return chord_to_km(F.sqrt(sum((here[axis] - there[axis]) ** 2 for axis in SPHERE.axes)))
+def great_circle_km(here: tuple[str, str], there: tuple[str, str]) -> Column:
+    """The distance on the globe between two pairs of latitude and longitude columns."""
+    north, east = (F.sin(F.radians(F.col(a) - F.col(b)) / 2) for a, b in zip(here, there))
+    narrowing = F.cos(F.radians(here[0])) * F.cos(F.radians(there[0]))
+    return chord_to_km(2 * F.sqrt(north**2 + narrowing * east**2))

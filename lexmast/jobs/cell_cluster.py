@@ -49,7 +49,7 @@ def run(
 
 def parse_networks(mnc: str | Sequence[int] | None) -> list[int]:
     """The codes of a network list; raises ``ValueError`` for one that isn't an integer."""
-    codes = mnc.split(";") if isinstance(mnc, str) else mnc or []
+    codes = mnc.removesuffix(";").split(";") if isinstance(mnc, str) else mnc or []
     if not all(re.fullmatch(r"[+-]?[0-9]+", str(code)) for code in codes):
         raise ValueError(f"mnc must be integers separated by semicolons, like 1;6;78, not {mnc!r}")
     return [int(code) for code in codes]

@@ -46,10 +46,10 @@ def run(
         for centers in kmeans.iterate(points, start, goal - state["iteration"]):
             state |= {"iteration": state["iteration"] + 1, "centers": f"centers/{uuid.uuid4().hex}"}
             _save(spark, centers, f"{state_path}/{state['centers']}")
-            journal.append("iteration", state)
+            journal.append(state)
     if state["iteration"] < goal:
         # The centers have repeated, so they are also those of the very last iteration.
-        journal.append("converged", state | {"iteration": iterations})
+        journal.append(state | {"iteration": iterations})
     return saved_centers()
 
 

@@ -83,7 +83,8 @@ def iterate(
 
     Centers have ``by``, ``cluster_id``, the coordinates, and the ``n_points`` and total ``weight``
     that were averaged. While they are within the broadcast limit, an iteration is one pass over the
-    cached points, with no shuffle of points. Beyond it they stay distributed too.
+    cached points, with no shuffle of points. Beyond it they stay distributed too, until enough of
+    them have merged or vanished.
 
     Args:
         seeds: The starting centers: ``cluster_id``, the coordinates, and optionally ``seq``.
@@ -94,22 +95,35 @@ def iterate(
         space: The coordinate columns of both inputs.
     """
     settings.require_positive(iterations=iterations)
-    spark, seeds = points.sparkSession, collect_if_small(seeds)
-    layout = center_layout(seeds, by, space)
-    points = points.select(*filter(None, [by, weight]), *space.axes)
-
-    if isinstance(seeds, pa.Table):
-        sizes = points.groupBy(*layout.keys).count()
-        n_groups, n_points = sizes.agg(F.count("*"), F.sum("count")).first()
-        # Every clustering may add its own unassigned cluster to the centers.
-        most_centers = seeds.num_rows + n_groups * len(variants)
-        if most_centers <= settings.max_broadcast_rows(spark):
-            blocks = PointBlocks(points, n_points or 0, layout, weight, variants)
-            return _iterate_broadcast(blocks, seeds, iterations, layout, space, most_centers)
+    keys = [by] if by else []
+    points = points.select(*keys, *space.axes, *([weight] if weight else []))
+    n_groups, n_points = points.groupBy(*keys).count().agg(F.count("*"), F.sum("count")).first()
+    # Every clustering may add its own unassigned cluster to the centers.
+    n_clusterings = n_groups * len(variants)
+    room = settings.max_broadcast_rows(points.sparkSession) - n_clusterings
+
+    def fit_in_memory(rows: Rows) -> bool:
+        return isinstance(rows, pa.Table) and len(rows) <= room
+
+    centers, done = collect_if_small(seeds), 0
+    if not fit_in_memory(centers):
+        for moved in _iterate_by_join(points, centers, iterations, by, variants, weight, space):
+            yield moved
+            centers, done = collect_if_small(moved), done + 1
+            if fit_in_memory(centers):
+                break
+        else:
+            return
 
-    if by:
-        points = points.withColumn(by, F.explode(F.array(*[F.col(by) + v for v in variants])))
-    return _iterate_distributed(checkpoint(points), seeds, iterations, by, weight, space)
+    layout, most_centers = center_layout(centers, by, space), len(centers) + n_clusterings
+    sites, schema = layout.sites(centers), lloyd.totals_schema(len(space.axes))
+    with PointBlocks(points, n_points or 0, layout, weight, variants) as blocks:
+        for _ in range(done, iterations):
+            totals = blocks.total(lloyd.Assigner(sites).totals, schema, lloyd.KEYS, most_centers)
+            before, sites = sites, lloyd.means(totals, space)
+            yield _center_rows(sites, totals, layout)
+            if lloyd.unchanged(before, sites):
+                return
 
 
 def fit_many(
@@ -153,18 +167,11 @@ def center_layout(centers: Rows, by: str | None = None, space: Space = PLANE) ->
     return Layout(space.axes, by, "cluster_id", rank)
 
 
-def _iterate_broadcast(blocks, seeds, iterations, layout, space, most_centers):
-    centers, schema = layout.sites(seeds), lloyd.totals_schema(len(space.axes))
-    with blocks:
-        for _ in range(iterations):
-            totals = blocks.total(lloyd.Assigner(centers).totals, schema, lloyd.KEYS, most_centers)
-            before, centers = centers, lloyd.means(totals, space)
-            yield _center_rows(centers, totals, layout)
-            if lloyd.unchanged(before, centers):
-                return
-
-
-def _iterate_distributed(points, centers, iterations, by, weight, space):
+def _iterate_by_join(points, centers, iterations, by, variants, weight, space):
+    """``iterate`` for any number of centers, which are never collected."""
+    if by:
+        points = points.withColumn(by, F.explode(F.array(*[F.col(by) + v for v in variants])))
+    points = checkpoint(points)
     for done in range(iterations):
         before, centers = centers, checkpoint(step(points, centers, by, weight, space))
         yield centers

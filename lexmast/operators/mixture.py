@@ -102,7 +102,7 @@ def fit(points: DataFrame, centers: DataFrame, iterations: int, tolerance: float
     mixture, score = Mixture(ids, sizes / sizes.sum(), *shape), -np.inf
     if not len(ids):
         return mixture
-    with PointBlocks(points, sizes.sum(), kmeans.center_layout(centers)) as blocks:
+    with PointBlocks(points, int(sizes.sum()), kmeans.center_layout(centers)) as blocks:
         for _ in range(iterations):
             moments = blocks.total(mixture.moments, _MOMENT_SCHEMA, ["row"], len(ids))
             mixture = mixture.refit(moments)

@@ -1,5 +1,7 @@
 """Labelled points in the shapes that a plot needs: series, pixels and samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,18 @@ from lexmast.operators.runs import CLUSTER
 N_COLORS = 16
 
 
-def series(points: DataFrame) -> DataFrame:
-    """Number each cluster's points by ``seq``, and the clusters by their first points."""
-    order = ["cluster_id", "seq"]
-    numbered = number_rows(points.select(*order, "lat", "lon"), order, "_row")
-    clusters = numbered.groupBy("cluster_id").agg(
+def series(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Number each cluster's points by ``seq``, and the clusters by their first points.
+
+    Each value of the non-null ``by`` columns is a plot of its own.
+    """
+    cluster = [*by, "cluster_id"]
+    numbered = number_rows(points.select(*cluster, "seq", "lat", "lon"), [*cluster, "seq"], "_row")
+    clusters = numbered.groupBy(*cluster).agg(
         F.min("seq").alias("seq"), F.min("_row").alias("_first_row")
     )
-    return lookup(numbered, _as_series(clusters), ["cluster_id"]).select(
-        "cluster_id",
+    return lookup(numbered, _as_series(clusters, by), cluster).select(
+        *cluster,
         (F.col("_row") - F.col("_first_row") + 1).alias("point_no"),
         "series_idx",
         "color_slot",
@@ -67,10 +72,14 @@ def even_sample(points: DataFrame, size: int) -> DataFrame:
     return picked.select(*points.columns, weight.alias("weight"))
 
 
-def _as_series(clusters):
+def _as_series(clusters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Replace the ``seq`` of each cluster's first point by ``series_idx`` and ``color_slot``."""
+    if by:
+        numbered = number_within(clusters, by, ["seq"], "_place")
+    else:
+        numbered = number_rows(clusters, ["seq"], "_place")
     index = F.col("_place") - 1
-    return number_rows(clusters, ["seq"], "_place").select(
+    return numbered.select(
         *clusters.drop("seq").columns, index.cast("int").alias("series_idx"), _color_slot(index)
     )
 

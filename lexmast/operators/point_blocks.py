@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexmast import settings
 from lexmast.operators.layout import Layout
-from lexmast.operators.sizing import in_blocks, task_count
+from lexmast.operators.sizing import BLOCK_ROWS, in_blocks, task_count
+
+_BLOCKS_PER_TASK = 32
 
 # Shifts and masks that move the low 32 bits of an integer to its even bit positions.
 _BIT_SPREAD = (
@@ -56,12 +58,14 @@ class PointBlocks:
         variants: Sequence[int] = (0,),
     ):
         spark = points.sparkSession
-        self._variants, self._n_tasks = variants, task_count(spark, n_points)
-        if self._n_tasks <= spark.sparkContext.defaultParallelism:
+        cores, n_tasks = spark.sparkContext.defaultParallelism, task_count(spark, n_points)
+        if n_tasks <= cores:
             # With a single wave of tasks, every pass waits for the largest, so even them out once.
-            points = points.repartition(self._n_tasks)
+            points = points.repartition(n_tasks)
         else:
-            points = points.coalesce(self._n_tasks)
+            # A task reads one block at a time, so it can take many. Fewer tasks send fewer sums.
+            n_tasks = max(2 * cores, n_points // (_BLOCKS_PER_TASK * BLOCK_ROWS))
+            points = points.coalesce(n_tasks)
 
         def pack(batches):
             for rows in in_blocks(batches):
@@ -69,6 +73,7 @@ class PointBlocks:
                 yield pa.record_batch(arrays, names=list(Block._fields))
 
         self._packed = points.mapInArrow(pack, "groups binary, weights binary, coords binary")
+        self._variants, self._n_tasks = variants, n_tasks
         self._collect_limit = settings.max_broadcast_rows(spark)
 
     def __enter__(self) -> "PointBlocks":
@@ -93,13 +98,11 @@ class PointBlocks:
         variants = self._variants
 
         def measure_partition(batches):
-            parts = [
-                measure(block._replace(groups=block.groups + variant))
-                for block in _unpack(batches)
-                for variant in variants
-            ]
-            if parts:
-                yield from sum_by(pa.concat_tables(parts), keys).to_batches()
+            so_far = schema.empty_table()
+            for block in _unpack(batches):
+                parts = [measure(block._replace(groups=block.groups + v)) for v in variants]
+                so_far = sum_by(pa.concat_tables([so_far, *parts]), keys)
+            yield from so_far.to_batches()
 
         sums = self._packed.mapInArrow(measure_partition, from_arrow_schema(schema))
         if self._n_tasks * n_keys > self._collect_limit:

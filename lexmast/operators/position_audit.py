@@ -26,7 +26,7 @@ def position_faults(towers: DataFrame, stray_km: float, pile_areas: int) -> Data
     known = lookup(known, _placeholders(towers, pile_areas), ["lat", "lon"], "left")
 
     def is_near_home(lat, lon):
-        near = great_circle_km(lat, lon, "home_lat", "home_lon") <= stray_km
+        near = great_circle_km((lat, lon), ("home_lat", "home_lon")) <= stray_km
         return F.coalesce(on_globe(lat, lon) & near, F.lit(False))
 
     fault = (

@@ -44,14 +44,10 @@ def rms_radius() -> Column:
     return F.sqrt(F.var_pop("lat") + F.var_pop("lon")).alias("rms_radius")
 
 
-def latest_run(points: DataFrame) -> DataFrame:
-    """The points of the run with the greatest id."""
-    return points.where(F.col("run_id") == points.agg(F.max("run_id")).scalar())
-
-
 def latest_centers(points: DataFrame) -> DataFrame:
-    """The centers of the ``latest_run``."""
-    return latest_run(points).groupBy("cluster_id").agg(*mean_position())
+    """The centers of the run with the greatest id."""
+    latest = points.where(F.col("run_id") == points.agg(F.max("run_id")).scalar())
+    return latest.groupBy("cluster_id").agg(*mean_position())
 
 
 def with_centers(points: DataFrame, centers: DataFrame, keys: Sequence[str] = CLUSTER) -> DataFrame:

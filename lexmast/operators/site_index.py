@@ -26,14 +26,15 @@ class SiteIndex:
         leaf_size = max(8, 2 * depth)
         sites = _contenders(groups, coords, depth)
         self._groups, sizes = np.unique(groups[sites], return_counts=True)
+        places = coords.argsort().argsort()
         n_nodes, n_leaves, levels, leaves = len(sizes), 0, [], []
         while len(sizes) or not levels:
             starts = np.cumsum(sizes) - sizes
             node = np.repeat(np.arange(len(sizes)), sizes)
-            low = np.minimum.reduceat(coords[:, sites], starts, axis=1)
-            high = np.maximum.reduceat(coords[:, sites], starts, axis=1)
+            at = coords.take(sites, 1)
+            low, high = np.minimum.reduceat(at, starts, 1), np.maximum.reduceat(at, starts, 1)
             axis = np.argmax(high / 2 - low / 2, axis=0)
-            sites = sites[np.lexsort((coords[axis[node], sites], node))]
+            sites = sites[np.argsort(node << 32 | places[axis[node], sites])]
             cut = coords[axis, sites[starts + sizes // 2]]
 
             # A node's link is its first child, or the complement of its number as a leaf.

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmast.operators.runs import latest_run
 from lexmast.plans.words import word_count
 from lexmast.scratch import new_path
 from lexmast.sources import cluster_csv, word_csv
@@ -36,16 +35,16 @@ def cluster_csv_sink(
     csv_path: str | None = None,
     parallelism: int = ANY_FILE_COUNT,
 ) -> DataFrame:
-    """The latest stored run, exported as ``cluster_id,lat,lon`` files."""
+    """Every stored run, exported as a folder of ``cluster_id,lat,lon`` files."""
     csv_path = csv_path or new_path(spark, "clusters")
-    points = latest_run(read_table(spark, data_dir, "cluster_points"))
-    cluster_csv.write(points, csv_path, parallelism)
-    return cluster_csv.read(spark, csv_path, id_type="long")
+    points = read_table(spark, data_dir, "cluster_points")
+    cluster_csv.write(points, csv_path, parallelism, by=["run_id"])
+    return cluster_csv.read(spark, csv_path, id_type="long", by=["run_id"])
 
 
 def sink_file_count(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
-    """How many files and lines the latest stored run fills when exported by so many writers."""
+    """How many files and lines each stored run fills when it is exported by so many writers."""
     written = cluster_csv_sink(spark, data_dir, parallelism=parallelism)
-    return written.agg(
+    return written.groupBy("run_id").agg(
         F.count_distinct("_metadata.file_name").alias("n_files"), F.count("*").alias("n_lines")
     )

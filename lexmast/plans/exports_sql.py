@@ -1,10 +1,9 @@
 """The rows of the queries in ``exports``, stated in DuckDB SQL."""
 
-from lexmast.plans.inputs_sql import LATEST_RUN
 from lexmast.plans.words_sql import WORD_COUNT
 
 WORD_CSV_SINK = WORD_COUNT
 
 WORD_SORT = f"SELECT *, row_number() OVER (ORDER BY word) AS line_no FROM ({WORD_COUNT})"
 
-CLUSTER_CSV_SINK = f"SELECT cluster_id, lat, lon FROM {LATEST_RUN}"
+CLUSTER_CSV_SINK = "SELECT cluster_id, lat, lon, run_id FROM cluster_points"

@@ -13,8 +13,6 @@ NOT_LTE = "radio IS DISTINCT FROM 'LTE'"
 
 STORED_POINTS = f"(SELECT * FROM cluster_points WHERE {ON_GLOBE})"
 
-LATEST_RUN = "(SELECT * FROM cluster_points QUALIFY run_id = max(run_id) OVER ())"
-
 # The rounding of avg() would break the tie between clusters that lie at one and the same position.
 LATEST_CENTERS = f"""(
     SELECT cluster_id, if(min(lat) = max(lat), min(lat), avg(lat)) AS lat,

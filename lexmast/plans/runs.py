@@ -49,9 +49,9 @@ def cluster_run_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest run as one ordered, colored series of points per cluster."""
-    points = runs.latest_run(read_table(spark, data_dir, "cluster_points"))
-    return plotting.series(points.withColumnRenamed("point_id", "seq"))
+    """Every stored run as one ordered, colored series of points per cluster."""
+    points = read_table(spark, data_dir, "cluster_points").withColumnRenamed("point_id", "seq")
+    return plotting.series(points, by=["run_id"])
 
 
 def cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rows of the queries in ``runs``, stated in DuckDB SQL."""
 
-from lexmast.plans.inputs_sql import LATEST_RUN, PLANAR, STORED_POINTS, without_noise
+from lexmast.plans.inputs_sql import PLANAR, STORED_POINTS, without_noise
 
 _CENTERS = f"""(
     SELECT run_id, cluster_id, avg(lat) AS lat, avg(lon) AS lon
@@ -86,15 +86,16 @@ GROUP BY run_id, cluster_id
 
 
 def series(points: str) -> str:
-    """The plot series of points with ``seq``, ``cluster_id``, ``lat`` and ``lon``."""
+    """The plot series of points with ``run_id``, ``seq``, ``cluster_id``, ``lat`` and ``lon``."""
     return f"""
-    SELECT cluster_id, row_number() OVER (PARTITION BY cluster_id ORDER BY seq) AS point_no,
-           (dense_rank() OVER (ORDER BY first_seq) - 1)::INT AS series_idx,
+    SELECT run_id, cluster_id,
+           row_number() OVER (PARTITION BY run_id, cluster_id ORDER BY seq) AS point_no,
+           (dense_rank() OVER (PARTITION BY run_id ORDER BY first_seq) - 1)::INT AS series_idx,
            series_idx % 16 AS color_slot, lat, lon
-    FROM (SELECT *, min(seq) OVER (PARTITION BY cluster_id) AS first_seq FROM ({points}))"""
+    FROM (SELECT *, min(seq) OVER (PARTITION BY run_id, cluster_id) AS first_seq FROM ({points}))"""
 
 
-CLUSTER_SERIES = series(f"SELECT point_id AS seq, * FROM {LATEST_RUN}")
+CLUSTER_SERIES = series("SELECT point_id AS seq, * FROM cluster_points")
 
 CLUSTER_PLOT_RASTER = f"""
 WITH scaled AS (

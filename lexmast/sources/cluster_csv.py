@@ -1,5 +1,7 @@
 """Clustering results: ``cluster_id,lat,lon`` lines without a header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,19 @@ from lexmast.sources.lines import limit_files, read_numbered_lines
 COLUMNS = ["cluster_id", "lat", "lon"]
 
 
-def write(points: DataFrame, path: str, parallelism: int = 1) -> None:
-    """Write labelled points into at most ``parallelism`` files, replacing earlier output."""
-    limit_files(points.select(*COLUMNS), parallelism).write.csv(path, mode="overwrite")
+def write(points: DataFrame, path: str, parallelism: int = 1, by: Sequence[str] = ()) -> None:
+    """Write labelled points into at most ``parallelism`` files, replacing earlier output.
+
+    With integer ``by`` columns, each of their values gets such a result in a folder of its own.
+    """
+    rows = limit_files(points.select(*COLUMNS, *by), parallelism)
+    rows.write.partitionBy(*by).csv(path, mode="overwrite")
 
 
-def read(spark: SparkSession, path: str, id_type: str = "int") -> DataFrame:
+def read(spark: SparkSession, path: str, id_type: str = "int", by: Sequence[str] = ()) -> DataFrame:
     """The points that ``write`` wrote, in no order. For files of other origin, use ``scan``."""
-    schema = f"cluster_id {id_type}, lat double, lon double"
-    return spark.read.csv(path, schema=schema, mode="FAILFAST")
+    fields = [f"cluster_id {id_type}", "lat double", "lon double", *[f"{key} long" for key in by]]
+    return spark.read.csv(path, schema=", ".join(fields), mode="FAILFAST")
 
 
 def scan(spark: SparkSession, path: str, header: bool = False, id_type: str = "int") -> DataFrame:

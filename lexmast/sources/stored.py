@@ -2,13 +2,12 @@
 
 Data is only ever added: first Parquet files under a new name, then a small journal entry that
 points to them. Whatever a stopped run leaves without an entry is never read. There is one writer
-at a time.
+at a time, and any number of readers.
 """
 
 import json
 import uuid
 from collections.abc import Callable
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,36 +17,46 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class Journal:
-    """A folder of numbered, labelled JSON entries."""
+    """A folder of numbered JSON entries, each of which describes the whole state."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._names = files.list_names(spark, folder, "*.json")
-
-    def latest(self, label: str | None = None) -> dict | None:
-        """The newest complete entry, or the newest with the given label."""
-        for name in reversed(self._names):
-            if label is None or name.endswith(_suffix(label)):
-                try:
-                    return json.loads(files.read_bytes(self._spark, f"{self._folder}/{name}"))
-                except ValueError:
-                    continue
+        numbers = [int(name.split(".")[0]) for name in files.list_names(spark, folder, "*.json")]
+        self._known_length = max(numbers, default=-1) + 1
+
+    def latest(self) -> dict | None:
+        """The newest entry that is intact."""
+        for number in reversed(range(self._length())):
+            try:
+                return json.loads(files.read_bytes(self._spark, self._path(number)))
+            except ValueError:
+                continue
         return None
 
-    def append(self, label: str, entry: dict) -> None:
+    def append(self, entry: dict) -> None:
         """Add an entry after all others."""
-        name = f"{len(self._names):010d}{_suffix(label)}"
-        files.write_bytes(self._spark, f"{self._folder}/{name}", json.dumps(entry).encode())
-        self._names.append(name)
+        files.write_bytes(self._spark, self._path(self._length()), json.dumps(entry).encode())
+
+    def _length(self) -> int:
+        """The number of entries now, found without listing a long journal again."""
+        length = self._known_length
+        while files.exists(self._spark, self._path(length)):
+            length += 1
+        self._known_length = length
+        return length
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
 
 class MergedTable:
-    """A table into which labelled deliveries are merged, each exactly once.
+    """A table into which named deliveries are merged, each exactly once.
 
     Args:
         merge: Reduces rows of the table's schema to one per key, in any order and grouping.
         max_parts: With 1, every delivery rewrites the table. With more, deliveries are stored
             beside it and merged when read, and only every ``max_parts``-th pays for a rewrite.
+        in_sequence: Only the latest delivery can be offered again, so forget the earlier names.
     """
 
     def __init__(
@@ -57,39 +66,36 @@ class MergedTable:
         schema: str,
         merge: Merge,
         max_parts: int = 1,
+        in_sequence: bool = False,
     ):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._merge, self._max_parts = merge, max_parts
-        self._journal = Journal(spark, f"{path}/journal")
+        self._spark, self._schema, self._merge = spark, schema, merge
+        self._max_parts, self._in_sequence = max_parts, in_sequence
+        self._data, self._journal = f"{path}/data", Journal(spark, f"{path}/journal")
 
-    def has_applied(self, label: str) -> bool:
+    def has_applied(self, delivery: str) -> bool:
         """Whether the delivery is part of the table."""
-        return self._journal.latest(label) is not None
+        return delivery in self._state()["applied"]
 
-    def apply(self, label: str, rows: DataFrame) -> None:
-        """Merge a delivery, unless one with this label has been applied."""
-        if self.has_applied(label):
+    def apply(self, delivery: str, rows: DataFrame) -> None:
+        """Merge a delivery's rows, unless one of this name has been applied."""
+        state = self._state()
+        if delivery in state["applied"]:
             return
-        parts, new_part = self._parts(), f"data/{uuid.uuid4().hex}"
+        parts, new_part = state["parts"], uuid.uuid4().hex
         if len(parts) >= self._max_parts:
             rows, parts = self._scan(parts).unionByName(rows), []
-        self._merge(rows).write.parquet(f"{self._path}/{new_part}")
-        self._journal.append(label, {"parts": [*parts, new_part]})
+        self._merge(rows).write.parquet(f"{self._data}/{new_part}")
+        earlier = [] if self._in_sequence else state["applied"]
+        self._journal.append({"parts": [*parts, new_part], "applied": [*earlier, delivery]})
 
     def read(self) -> DataFrame:
         """The table as it stands now; later deliveries don't disturb the result."""
-        self._journal = Journal(self._spark, f"{self._path}/journal")
-        parts = self._parts()
+        parts = self._state()["parts"]
         return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def _parts(self):
-        entry = self._journal.latest()
-        return entry["parts"] if entry else []
+    def _state(self) -> dict:
+        return self._journal.latest() or {"parts": [], "applied": []}
 
-    def _scan(self, parts):
-        paths = [f"{self._path}/{part}" for part in parts]
+    def _scan(self, parts: list[str]) -> DataFrame:
+        paths = [f"{self._data}/{part}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
-
-
-def _suffix(label):
-    return f"@{quote(label, safe='')}.json"

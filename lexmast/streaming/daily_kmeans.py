@@ -1,6 +1,7 @@
 """Centers that follow a stream of tower reports, moving once per day."""
 
 from datetime import date
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from lexmast.operators import kmeans
 from lexmast.operators.ranking import greatest_per_key
 from lexmast.operators.sizing import collect_small, task_count
 from lexmast.operators.towers import is_lte
+from lexmast.sources.stored import MergedTable
 from lexmast.streaming.towers import ReportJob
 
 _SCHEMA = (
@@ -39,15 +41,14 @@ class DailyKMeans(ReportJob):
         return batch.sortWithinPartitions("day")
 
     def store(self, batch: DataFrame, name: str) -> None:
-        table = self._history()
         sizes = dict(batch.groupBy("day").count().collect())
-        if not sizes or table.has_applied(name):
+        if not sizes or self._history.has_applied(name):
             return
         batch = batch.coalesce(task_count(self.spark, sum(sizes.values())))
         states = [self._latest()]
         for day in sorted(sizes):
             states.append(_advance(states[-1], day, batch.where(F.col("day") == day)))
-        table.apply(name, self.spark.createDataFrame(pa.concat_tables(states[1:])))
+        self._history.apply(name, self.spark.createDataFrame(pa.concat_tables(states[1:])))
 
     def result(self) -> DataFrame:
         latest = self._latest().select(["cluster_id", "lat", "lon", "weight"])
@@ -55,16 +56,17 @@ class DailyKMeans(ReportJob):
 
     def history(self) -> DataFrame:
         """The centers as they stood after each day."""
-        return self._history().read().select("day", "cluster_id", "lat", "lon", "weight")
+        return self._history.read().select("day", "cluster_id", "lat", "lon", "weight")
 
-    def _history(self):
+    @cached_property
+    def _history(self) -> MergedTable:
         def heaviest(rows):
             return greatest_per_key(rows, ["day", "cluster_id"], ["weight"])
 
         return self._table("centers", _SCHEMA, heaviest)
 
     def _latest(self) -> pa.Table:
-        stored = self._history().read()
+        stored = self._history.read()
         last_day = stored.agg(F.max("day")).first()[0]
         if last_day is not None:
             return collect_small(stored.where(F.col("day") == last_day), "centers")

@@ -77,7 +77,8 @@ class StreamJob(ABC):
             batch.unpersist()
 
     def _table(self, name: str, schema: str, merge: Merge) -> MergedTable:
-        return MergedTable(self.spark, f"{self.path}/{name}", schema, merge, _BATCHES_PER_REWRITE)
+        path = f"{self.path}/{name}"
+        return MergedTable(self.spark, path, schema, merge, _BATCHES_PER_REWRITE, in_sequence=True)
 
     def _append(self, folder: str, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{folder}/{name}", mode="overwrite")

@@ -1,5 +1,7 @@
 """Matching a stream of tower reports to fixed centers."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from lexmast.operators.ranking import greatest_per_key
 from lexmast.operators.runs import mean_position
 from lexmast.operators.sizing import collect_if_small
 from lexmast.operators.towers import IDENTITY, has_identity, is_lte
+from lexmast.sources.stored import MergedTable
 from lexmast.sources.tables import SCHEMAS
 from lexmast.streaming.job import StreamJob
 
@@ -82,16 +85,17 @@ class ClusterActivity(ReportJob):
             F.lit(1).alias("n_reports"),
             "n_lte",
         )
-        self._activity().apply(name, reports.where(F.isnotnull("cluster_id")))
+        self._activity.apply(name, reports.where(F.isnotnull("cluster_id")))
 
     def result(self) -> DataFrame:
-        return self._activity().read()
+        return self._activity.read()
 
     def late_reports(self) -> DataFrame:
         """The reports that were set aside."""
         return self._appended("late", SCHEMAS["tower_updates"])
 
-    def _activity(self):
+    @cached_property
+    def _activity(self) -> MergedTable:
         def add_up(rows):
             return rows.groupBy("window_start", "cluster_id").agg(
                 F.sum("n_reports").alias("n_reports"), F.sum("n_lte").alias("n_lte")
@@ -112,7 +116,7 @@ class ClusterMembership(ReportJob):
         return reports.select(*IDENTITY, "updated", "update_id", "lat", "lon")
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self._towers().apply(name, nearest_site(batch, self.centers, "cluster_id").drop("distance"))
+        self._towers.apply(name, nearest_site(batch, self.centers, "cluster_id").drop("distance"))
 
     def result(self) -> DataFrame:
         members = self.towers().where(F.isnotnull("cluster_id"))
@@ -120,9 +124,10 @@ class ClusterMembership(ReportJob):
 
     def towers(self) -> DataFrame:
         """One row per tower, with its current position and center."""
-        return self._towers().read()
+        return self._towers.read()
 
-    def _towers(self):
+    @cached_property
+    def _towers(self) -> MergedTable:
         def newest(rows):
             return greatest_per_key(rows, IDENTITY, ["updated", "update_id"])
 

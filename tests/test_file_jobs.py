@@ -1,16 +1,27 @@
 """The file-to-file jobs. All input lines, corrupted ones included, are made up for the tests."""
 
 import gzip
+from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexmast.jobs import cell_cluster, city_extract, cluster_series, tower_ingest, word_count
+from lexmast.jobs import (
+    cell_cluster,
+    cell_label,
+    city_extract,
+    cluster_series,
+    tower_ingest,
+    word_count,
+)
+from lexmast.plans.exports import sink_file_count
 from lexmast.sources import cluster_csv, tower_csv, word_csv
 from lexmast.sources.lines import read_numbered_lines
+from tests import brute_force
 from tests.comparing import assert_rows, rows_of
-from tests.made_up import INF, NAN, read_parts, write_files
+from tests.made_up import INF, NAN, awkward_tables, read_parts, write_files
 
 
 def short_names(rows):
@@ -95,6 +106,24 @@ def test_clustering_replaces_its_output_with_one_file(spark, tmp_path, exports):
     assert sorted(lines) == ["100,52.25,13.0", "100,52.25,13.5", "200,53.25,14.0", "200,53.25,14.5"]
 
 
+def test_clustering_many_files_equals_brute_force(spark, tmp_path, output):
+    positions = np.random.default_rng(5).normal((50, 10), 2, (3_000, 2))
+    is_seed = np.arange(len(positions)) % 4 == 0
+    lines = [
+        tower("LTE" if is_seed[cell] else "GSM", 1, cell, lon, lat)
+        for cell, (lat, lon) in enumerate(positions)
+    ]
+    files = {f"{i:04d}": [tower_csv.HEADER, *lines[i : i + 100]] for i in range(0, len(lines), 100)}
+    exports = write_files(tmp_path / "in", **files)
+    labelled = cell_cluster.run(spark, exports, output, k=60, iterations=15, parallelism=-1)
+
+    points = positions[~is_seed]
+    centers = brute_force.lloyd(points, positions[is_seed][:60], 15)
+    cells = 4 * brute_force.distances(points, centers).argmin(axis=1)
+    assert len(centers) == 60
+    assert_rows(labelled, list(zip(cells.tolist(), *points.T.tolist())))
+
+
 @pytest.mark.parametrize(
     ("options", "labels"),
     [
@@ -128,6 +157,21 @@ def test_labelled_points_survive_their_files_to_the_bit(spark, output):
         assert repr(rows_of(read(spark, output)[cluster_csv.COLUMNS])) == repr(rows_of(frame))
 
 
+@pytest.mark.parametrize("parallelism", [1, 3])
+def test_each_exported_run_has_at_most_so_many_files(spark, awkward_dir, parallelism):
+    sizes = Counter(point["run_id"] for point in awkward_tables()["cluster_points"])
+    expected = [(run_id, min(size, parallelism), size) for run_id, size in sizes.items()]
+    assert_rows(sink_file_count(spark, awkward_dir, parallelism), expected)
+
+
+def test_a_later_export_is_labelled_with_saved_centers(spark, tmp_path, exports, output):
+    centers, saved = [(2**40, 52.0, 13.0), (5, 53.0, 15.0)], str(tmp_path / "centers")
+    spark.createDataFrame(centers, cluster_csv.COLUMNS).write.parquet(saved)
+    expected = [(2**40, 52.25, 13.0), (2**40, 52.25, 13.5), (5, 53.25, 14.5)]
+    for path in (None, output):
+        assert_rows(cell_label.run(spark, exports, saved, path, mnc="1;"), expected)
+
+
 def test_series_follow_the_order_of_the_files(spark, tmp_path, output):
     result = write_files(tmp_path / "in", a=["9,1.0,2.0", " -1 , NaN ,4e0,extra"], b=["9,5,6"])
     expected = [(9, 1, 0, 0, 1.0, 2.0), (-1, 1, 1, 1, NAN, 4.0), (9, 2, 0, 0, 5.0, 6.0)]

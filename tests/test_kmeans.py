@@ -48,11 +48,13 @@ def test_one_iteration_follows_the_rules(spark, set_limits, broadcast_rows):
     assert_rows(kmeans.label(points, fitted, by="case").select("case", "seq", "cluster_id"), labels)
 
 
-def test_iterating_ends_once_the_centers_repeat(spark):
+@pytest.mark.parametrize("broadcast_rows", [1000, 2])
+def test_iterating_ends_once_the_centers_repeat(spark, set_limits, broadcast_rows):
+    set_limits(broadcast_rows, task_rows=1000)
     seeds = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0)], ["cluster_id", "lat", "lon"])
     points = spark.createDataFrame([(0.0, lon) for lon in (0.0, 2.0, 4.0, 12.0)], ["lat", "lon"])
-    history = [centers["lon"].to_pylist() for centers in kmeans.iterate(points, seeds, 500)]
-    assert history == [[0, 6], [1, 8], [2, 12], [2, 12]]
+    history = map(rows_of, kmeans.iterate(points, seeds, 500))
+    assert [[row[2] for row in rows] for rows in history] == [[0, 6], [1, 8], [2, 12], [2, 12]]
 
 
 def test_centers_are_the_same_to_the_bit_in_every_plan(spark, set_limits):
@@ -65,6 +67,16 @@ def test_centers_are_the_same_to_the_bit_in_every_plan(spark, set_limits):
     assert results[1:] == results[:-1]
 
 
+def test_centers_may_shrink_below_the_broadcast_limit_in_mid_fit(spark, set_limits):
+    points = cloud(spark, 300)
+    seeds = first(points, 60).withColumn("cluster_id", points.seq % 20)
+    expected = [rows_of(centers) for centers in kmeans.iterate(points, seeds, 4)]
+    set_limits(broadcast_rows=30, task_rows=500)
+    history = list(kmeans.iterate(points, seeds, 4))
+    assert [isinstance(centers, pa.Table) for centers in history] == [False, True, True, True]
+    assert list(map(rows_of, history)) == expected
+
+
 def test_a_weight_counts_like_that_many_copies(spark):
     points = cloud(spark, 200).selectExpr("*", "int(seq % 4 + 1) AS copies")
     repeated = points.selectExpr("lat", "lon", "explode(sequence(1, copies))")

@@ -66,6 +66,6 @@ def test_query_matches_its_sql_without_any_center(spark, tmp_path, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys() - {"sink_file_count"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
 def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import date
+from itertools import cycle
 
 import pytest
 
@@ -40,11 +41,11 @@ def test_a_table_reads_the_same_before_and_after_its_rewrites(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
 
-    table = MergedTable(spark, str(tmp_path), "key string, n long", add_up, max_parts=2)
-    snapshots = [table.read()]
-    for label in ["a", "b/*", "a", "@a", "c"]:
-        table.apply(label, spark.createDataFrame([("x", 1), ("x", 1)], ["key", "n"]))
-        snapshots.append(table.read())
+    tables = [MergedTable(spark, str(tmp_path), "key string, n long", add_up, 2) for _ in range(2)]
+    snapshots = [tables[0].read()]
+    for delivery, table in zip("abacd", cycle(tables)):
+        table.apply(delivery, spark.createDataFrame([("x", 1), ("x", 1)], ["key", "n"]))
+        snapshots.append(tables[0].read())
     assert [rows_of(rows) for rows in snapshots] == [[], *[[("x", n)] for n in (2, 4, 4, 6, 8)]]
 
 

@@ -6,7 +6,9 @@ import csv
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.jobs import (
@@ -31,11 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = options.pop("job")
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
-    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as refusal:
         print(f"lexmast: {refusal}", file=sys.stderr)
         return _REFUSED
     if "output_path" not in options:
-        csv.writer(sys.stdout, lineterminator="\n").writerows(result.toLocalIterator())
+        with suppress(BrokenPipeError):
+            csv.writer(sys.stdout, lineterminator="\n").writerows(result.toLocalIterator())
     return 0
 
 
@@ -49,7 +52,7 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser():
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexmast")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -106,7 +109,9 @@ def _parser():
     return parser
 
 
-def _query(spark, name, input_path, parameters=()):
+def _query(
+    spark: SparkSession, name: str, input_path: str, parameters: Sequence[tuple] = ()
+) -> DataFrame:
     query, parameters = queries()[name], dict(parameters)
     known = list(inspect.signature(query).parameters)[2:]
     if unknown := parameters.keys() - known:
@@ -114,7 +119,7 @@ def _query(spark, name, input_path, parameters=()):
     return query(spark, input_path, **parameters)
 
 
-def _stored(job):
+def _stored(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Give a job that only returns rows an ``output_path`` for a Parquet table."""
 
     def run(spark, output_path=None, **options):
@@ -126,7 +131,7 @@ def _stored(job):
     return run
 
 
-def _parameter(text):
+def _parameter(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     try:
         return name, ast.literal_eval(value)

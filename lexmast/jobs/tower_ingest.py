@@ -43,7 +43,7 @@ def report_lines(lines: DataFrame) -> DataFrame:
     return _tally(judged.withColumn("outcome", outcome), "file_id")
 
 
-def _tally(lines, file):
+def _tally(lines: DataFrame, file: str) -> DataFrame:
     return lines.groupBy(file, "outcome").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )

@@ -46,7 +46,7 @@ class TowerTable:
         reader = self._spark.read.schema(_RECORD_SCHEMA)
         return reader.parquet(self._quarantine, recursiveFileLookup=True)
 
-    def _merge(self, label, records, from_report):
+    def _merge(self, label: str, records: DataFrame, from_report: bool) -> None:
         if self._table.has_applied(label):
             return
         records = records.withColumn("from_report", F.lit(from_report))
@@ -55,7 +55,7 @@ class TowerTable:
         self._table.apply(label, known)
 
 
-def _newest(records):
+def _newest(records: DataFrame) -> DataFrame:
     details = records.drop(*IDENTITY, *_PRECEDENCE, "in_export").columns
     return (
         records.groupBy(*IDENTITY)

@@ -37,7 +37,7 @@ class WordCountTable:
         return self._table.read()
 
 
-def _add_up(rows):
+def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(
         F.sum("count").alias("count"),
         F.min("first_day").alias("first_day"),

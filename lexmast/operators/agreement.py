@@ -85,12 +85,12 @@ def run_matching(points: DataFrame) -> DataFrame:
     )
 
 
-def _owners(points):
+def _owners(points: DataFrame) -> DataFrame:
     """One row per position and run, with the lowest cluster that holds the position."""
     return points.groupBy("lat", "lon", "run_id").agg(F.min("cluster_id").alias("cluster_id"))
 
 
-def _next_runs(rows):
+def _next_runs(rows: DataFrame) -> DataFrame:
     runs = number_rows(rows.select("run_id").distinct(), ["run_id"], "place")
     successors = runs.select(F.col("run_id").alias("next_run"), (F.col("place") - 1).alias("place"))
     return runs.join(successors, "place").drop("place")

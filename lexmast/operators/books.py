@@ -4,6 +4,7 @@ No step gathers a book in one task, so one book may be a large part of the colle
 agree in ``book_id`` and ``line_no`` are taken to be copies.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -101,11 +102,11 @@ def cluster_books(lines: DataFrame, n_words: int, k: int, iterations: int) -> Da
     )
 
 
-def _counts(lines):
+def _counts(lines: DataFrame) -> DataFrame:
     return checkpoint(count_words(lines, by=["book_id"]))
 
 
-def _common_word_shares(counts, names):
+def _common_word_shares(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per book, its share of the commonest word, the second commonest and so on, as ``names``."""
     totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
     common = [row.word for row in totals.orderBy(F.desc("count"), "word").take(len(names))]
@@ -118,11 +119,11 @@ def _common_word_shares(counts, names):
     return books.selectExpr("book_id", *shares)
 
 
-def _distinct_lines(lines):
+def _distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("book_id", "line_no", "line").where(F.col("line").isNotNull()).distinct()
 
 
-def _pairs_across_lines(lines):
+def _pairs_across_lines(lines: DataFrame) -> Iterator[DataFrame]:
     """Yield the pairs that span a line break: first inside short passages, then between them.
 
     Lines without words stay in, as nulls. A filter would be pushed below the removal of copies, and

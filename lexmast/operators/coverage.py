@@ -72,11 +72,11 @@ def coverage_gaps(towers: DataFrame, reach_km: float) -> DataFrame:
     return matched.where(uncovered).select(*columns)
 
 
-def _lte_towers(towers, *columns):
+def _lte_towers(towers: DataFrame, *columns: str) -> DataFrame:
     return towers.where(is_lte()).select(F.col("seq").alias("lte_seq"), *columns)
 
 
-def _with_network(towers):
+def _with_network(towers: DataFrame) -> DataFrame:
     """The towers of a known network, with its two 32-bit codes packed into ``network``."""
     network = F.shiftleft(F.col("mcc").cast("long"), 32) + F.pmod("net", F.lit(2**32))
     return towers.where(F.isnotnull("mcc") & F.isnotnull("net")).withColumn("network", network)

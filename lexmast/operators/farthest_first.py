@@ -73,5 +73,5 @@ def _traverse(rows: pa.Table, route: np.ndarray, k: int) -> pa.Table:
     )
 
 
-def _positions(rows):
+def _positions(rows: pa.Table) -> np.ndarray:
     return np.array([rows["lat"], rows["lon"]], dtype=np.float64)

@@ -45,7 +45,7 @@ def cluster_tree(points: DataFrame, depth: int, min_split: int, iterations: int)
     )
 
 
-def _describe(members):
+def _describe(members: DataFrame) -> DataFrame:
     return checkpoint(
         members.groupBy("node_id").agg(
             F.count("*").alias("n_towers"),
@@ -58,7 +58,7 @@ def _describe(members):
     )
 
 
-def _child_seeds(parents):
+def _child_seeds(parents: DataFrame) -> DataFrame:
     children = [
         F.struct(
             (F.col("node_id") * 10 + digit).alias("cluster_id"),

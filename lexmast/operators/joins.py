@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from lexmast import settings
-from lexmast.operators.sizing import counted
+from lexmast.operators.sizing import Rows, as_frame, counted
 from lexmast.scratch import checkpoint
 
 SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: Rows, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner or left.
 
     The table is computed once and counted. Within the broadcast limit it is broadcast and ``rows``
     aren't shuffled; beyond it, the join is salted on the keys that are frequent in ``rows``.
     """
-    table, n_keys = counted(table)
-    if n_keys <= settings.max_broadcast_rows(rows.sparkSession):
+    spark = rows.sparkSession
+    table, n_keys = counted(table) if isinstance(table, DataFrame) else (table, len(table))
+    table = as_frame(spark, table)
+    if n_keys <= settings.max_broadcast_rows(spark):
         return rows.join(F.broadcast(table), list(keys), how)
     rows, table = salt_hot_keys(rows, table, keys)
     return rows.join(table, [*keys, SALT], how).drop(SALT)
@@ -53,7 +55,7 @@ def salt_hot_keys(
     return rows, partners
 
 
-def _hot_keys(rows, keys):
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several tasks; should they exceed the broadcast limit, the hottest."""
     spark = rows.sparkSession
     n_salts = F.ceil(F.col("count") / settings.rows_per_task(spark))

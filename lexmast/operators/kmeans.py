@@ -167,7 +167,15 @@ def center_layout(centers: Rows, by: str | None = None, space: Space = PLANE) ->
     return Layout(space.axes, by, "cluster_id", rank)
 
 
-def _iterate_by_join(points, centers, iterations, by, variants, weight, space):
+def _iterate_by_join(
+    points: DataFrame,
+    centers: Rows,
+    iterations: int,
+    by: str | None,
+    variants: Sequence[int],
+    weight: str | None,
+    space: Space,
+) -> Iterator[DataFrame]:
     """``iterate`` for any number of centers, which are never collected."""
     if by:
         points = points.withColumn(by, F.explode(F.array(*[F.col(by) + v for v in variants])))
@@ -179,7 +187,7 @@ def _iterate_by_join(points, centers, iterations, by, variants, weight, space):
             return
 
 
-def _fit_bundles(points, seeds, iterations, n_bundles):
+def _fit_bundles(points: DataFrame, seeds: DataFrame, iterations: int, n_bundles: int) -> DataFrame:
     layout = center_layout(seeds, "_group")
 
     def fit_bundle(point_rows: pa.Table, seed_rows: pa.Table) -> pa.Table:

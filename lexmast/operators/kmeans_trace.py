@@ -1,5 +1,7 @@
 """What each iteration of a clustering achieves."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,7 +49,7 @@ def trace(points: DataFrame, seeds: DataFrame, iterations: int) -> DataFrame:
     )
 
 
-def _replay(block: Block, steps: list[Assigner]):
+def _replay(block: Block, steps: list[Assigner]) -> Iterator[dict]:
     labels = None
     for step in range(1, len(steps)):
         before, labels = labels, steps[step - 1].labels(block)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmast.operators import kmeans, stand_ins
@@ -71,12 +71,12 @@ def cross_validate(points: DataFrame, ks: Sequence[int], iterations: int) -> Dat
     )
 
 
-def _model(k, fold):
-    """The number of the model for a k and a fold, which may be numbers or columns."""
+def _model(k: Column | int, fold: Column | int) -> Column | int:
+    """The number of the model for a k and a fold."""
     return k * _FOLDS + fold % _FOLDS
 
 
-def _judge_held_out(points, centers, ks):
+def _judge_held_out(points: DataFrame, centers: DataFrame, ks: list[int]) -> DataFrame:
     """Points and their summed scores per k, fold, and labels from the two other folds' models."""
     trials = points.withColumn("k", F.explode(F.lit(ks)))
     near, far = (F.get(MATCHES, place)["distance"] for place in (0, 1))
@@ -96,7 +96,7 @@ def _judge_held_out(points, centers, ks):
     )
 
 
-def _seed_models(points, ks):
+def _seed_models(points: DataFrame, ks: list[int]) -> pa.Table:
     seeds = []
     for fold in range(_FOLDS):
         summary = stand_ins.summarize(points.where(F.col("fold") == fold))

@@ -40,7 +40,7 @@ def position_faults(towers: DataFrame, stray_km: float, pile_areas: int) -> Data
     return known.select(*towers.columns, fault.alias("fault")).where(F.isnotnull("fault"))
 
 
-def _area_homes(towers):
+def _area_homes(towers: DataFrame) -> DataFrame:
     """Per area, the middle of the square with most of its distinct positions."""
     positions = towers.where(on_globe()).select(*AREA, "lat", "lon").dropna().distinct()
     squares = positions.groupBy(*AREA, *grid_square(1)).count()
@@ -49,7 +49,7 @@ def _area_homes(towers):
     )
 
 
-def _placeholders(towers, pile_areas):
+def _placeholders(towers: DataFrame, pile_areas: int) -> DataFrame:
     return (
         towers.groupBy("lat", "lon")
         .agg((F.count_distinct(*AREA) >= pile_areas).alias("is_placeholder"))

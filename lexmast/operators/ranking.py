@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +37,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    starts = chunk_starts(ranges, ["_range"], name)
-    shifts = starts.select("_range", (F.col("rows_before") + 1 - F.col("first_id")).alias("_shift"))
-    return ranges.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    return number_chunks(ranges, ["_range"], name).drop("_range")
 
 
 def number_within(
@@ -57,15 +56,27 @@ def number_within(
     )
 
 
-def chunk_starts(rows: DataFrame, chunk: Sequence[str], row_id: str) -> DataFrame:
-    """Per chunk, its lowest ``row_id`` as ``first_id``, and the ``rows_before`` it in chunk order.
+def number_chunks(
+    rows: DataFrame, chunk: Sequence[str], name: str, restarting: str | None = None
+) -> DataFrame:
+    """Turn ``name``, which is consecutive within each chunk, into a number from 1 over all chunks.
+
+    The rows must be stored, and aren't shuffled. A chunk is a partition or a file split, so the
+    list of chunks that is collected here is no longer than the one that Spark itself keeps.
 
-    A chunk is a partition or a file split, so the result is no longer than Spark's list of those.
+    Args:
+        chunk: The columns that name a chunk, and give the chunks' order.
+        restarting: A second number to add, which restarts with each value of ``chunk[0]``.
     """
-    earlier = Window.orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.groupBy(*chunk)
-        .agg(F.min(row_id).alias("first_id"), F.count("*").alias("n_rows"))
-        .withColumn("rows_before", F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)))
-        .drop("n_rows")
+    chunks = rows.groupBy(*chunk).agg(F.min(name).alias("first"), F.count("*").alias("n_rows"))
+    chunks = chunks.toArrow().sort_by([(column, "ascending") for column in chunk])
+    sizes = chunks["n_rows"].to_numpy()
+    before = np.cumsum(sizes) - sizes
+    first_alike = pc.index_in(chunks[chunk[0]], chunks[chunk[0]]).to_numpy()
+    offsets = pa.table(
+        {column: chunks[column] for column in chunk}
+        | {"_shift": before + 1 - chunks["first"].to_numpy(), "_restart": before[first_alike]}
     )
+    number = F.col(name) + F.col("_shift")
+    numbers = {name: number} | ({restarting: number - F.col("_restart")} if restarting else {})
+    return lookup(rows, offsets, chunk).withColumns(numbers).drop("_shift", "_restart")

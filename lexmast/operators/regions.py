@@ -51,7 +51,7 @@ def dense_regions(points: DataFrame, squares_per_degree: int, min_towers: int) -
     )
 
 
-def _join_within_tiles(squares, joined_bits, tile_bits):
+def _join_within_tiles(squares: DataFrame, joined_bits: int, tile_bits: int) -> DataFrame:
     """Merge regions that touch inside a tile, across the seams of the tiles joined before."""
     square, neighbor = F.col("square"), F.col("neighbor")
     neighbors = F.explode(F.array(*[square + step for step in _NEIGHBOR_STEPS]))

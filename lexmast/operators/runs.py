@@ -12,7 +12,7 @@ from lexmast.functions.geo import NOISE, distance_to, without_noise
 from lexmast.functions.sums import steady_mean
 from lexmast.operators.joins import lookup
 from lexmast.operators.nearest import MATCHES, nearest_sites
-from lexmast.operators.sizing import as_frame, collect_if_small
+from lexmast.scratch import checkpoint
 
 CLUSTER = ("run_id", "cluster_id")
 
@@ -119,18 +119,17 @@ def quality(points: DataFrame) -> DataFrame:
     )
 
 
-def _centers(points, *more):
-    centers = points.groupBy(*CLUSTER).agg(*mean_position(), *more)
-    return as_frame(points.sparkSession, collect_if_small(centers))
+def _centers(points: DataFrame, *more: Column) -> DataFrame:
+    return checkpoint(points.groupBy(*CLUSTER).agg(*mean_position(), *more))
 
 
-def _with_distance(points, centers):
+def _with_distance(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Add each point's ``distance`` to its own center."""
     distance = distance_to("center_lat", "center_lon")
     return with_centers(points, centers).withColumn("distance", distance)
 
 
-def _with_nearest_other(rows, centers):
+def _with_nearest_other(rows: DataFrame, centers: DataFrame) -> DataFrame:
     """Add ``other``, the match to the run's nearest center that isn't the row's own."""
     matched = nearest_sites(rows, centers, 2, "cluster_id", by="run_id", zero_below=NOISE)
     others = F.filter(MATCHES, lambda match: match["id"] != F.col("cluster_id"))

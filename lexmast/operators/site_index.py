@@ -1,10 +1,12 @@
 """The search that a task runs to match a batch of points to the sites it holds.
 
 Coordinates are arrays of shape (axes, rows). Every point and site has an integer group, and a point
-only sees the sites of its own group.
+only sees the sites of its own group. All trees are built, and all points searched, together and
+level by level, so there is no Python loop over rows.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,57 +16,49 @@ _POINTS_AT_ONCE = 8_192
 _PAIRS_AT_ONCE = 200_000
 _LARGEST_FINITE = np.finfo(np.float64).max
 
+ArrayPair = tuple[np.ndarray, np.ndarray]
+
+
+class _Nodes(NamedTuple):
+    """Tree nodes, the roots first. Each has a box, and is halved at ``cut`` on one ``axis``.
+
+    ``link`` is the first of a node's two adjacent children, or the complement of its leaf number.
+    """
+
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    link: np.ndarray
+
 
 class SiteIndex:
-    """One k-d tree per group, which finds up to ``depth`` nearest sites exactly.
+    """One k-d tree per group, which finds up to ``max_k`` nearest sites exactly.
 
     Sites are named by their row number, and the lower one wins a tie. Only finite distances count.
     """
 
-    def __init__(self, groups: np.ndarray, coords: np.ndarray, depth: int = 1):
-        # Halving stops at this size, so every node below a root holds at least `depth` sites.
-        leaf_size = max(8, 2 * depth)
-        sites = _contenders(groups, coords, depth)
+    def __init__(self, groups: np.ndarray, coords: np.ndarray, max_k: int = 1):
+        sites = _contenders(groups, coords, max_k)
         self._groups, sizes = np.unique(groups[sites], return_counts=True)
-        places = coords.argsort().argsort()
-        n_nodes, n_leaves, levels, leaves = len(sizes), 0, [], []
-        while len(sizes) or not levels:
-            starts = np.cumsum(sizes) - sizes
-            node = np.repeat(np.arange(len(sizes)), sizes)
-            at = coords.take(sites, 1)
-            low, high = np.minimum.reduceat(at, starts, 1), np.maximum.reduceat(at, starts, 1)
-            axis = np.argmax(high / 2 - low / 2, axis=0)
-            sites = sites[np.argsort(node << 32 | places[axis[node], sites])]
-            cut = coords[axis, sites[starts + sizes // 2]]
-
-            # A node's link is its first child, or the complement of its number as a leaf.
-            split = sizes > leaf_size
-            first_child = n_nodes + 2 * (np.cumsum(split) - 1)
-            link = np.where(split, first_child, ~(n_leaves + np.cumsum(~split) - 1))
-            levels.append((sizes, low, high, axis, cut, link))
-            members = np.full((np.sum(~split), leaf_size), NO_SITE)
-            members[np.arange(leaf_size) < sizes[~split, None]] = sites[~split[node]]
-            leaves.append(members)
-
-            sites = sites[split[node]]
-            sizes = np.column_stack((sizes // 2, sizes - sizes // 2))[split].ravel()
-            n_nodes, n_leaves = n_nodes + len(sizes), n_leaves + len(members)
-        self._size, self._low, self._high, self._axis, self._cut, self._link = (
-            np.concatenate(parts, axis=-1) for parts in zip(*levels)
-        )
-        self._height, self._n_sites = len(levels), len(groups)
+        # With this leaf size, every node below a root holds at least max_k sites.
+        levels, leaves = _halve(coords, sites, sizes, leaf_size=max(8, 2 * max_k))
+        self._nodes = _Nodes(*(np.concatenate(field, axis=-1) for field in zip(*levels)))
         self._leaves = np.concatenate(leaves)
         self._leaf_coords = np.where(self._leaves == NO_SITE, np.inf, coords.take(self._leaves, 1))
+        self._height, self._n_sites, self._max_k = len(levels), len(groups), max_k
 
     def nearest(
         self, groups: np.ndarray, coords: np.ndarray, k: int = 1, zero_below: float = 0.0
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> ArrayPair:
         """Sites and distances of shape (k, points), nearest first, padded with NO_SITE and inf.
 
         Distances under ``zero_below`` count as 0, and so tie with each other.
         """
-        sites = np.full((k, len(groups)), NO_SITE)
-        distances = np.full((k, len(groups)), np.inf)
+        if k > self._max_k:
+            raise ValueError(f"this index finds at most {self._max_k} sites per point")
+        sites, distances = _no_matches(k, len(groups))
         rows, roots = self._roots(groups, coords)
         with np.errstate(over="ignore"):
             for start in range(0, len(rows), _POINTS_AT_ONCE):
@@ -80,81 +74,87 @@ class SiteIndex:
         leaf_of_site[NO_SITE] = NO_SITE
         return leaf_of_site[self.nearest(groups, coords)[0][0]]
 
-    def leaves_within(
-        self, groups: np.ndarray, coords: np.ndarray, reach: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_within(self, groups: np.ndarray, coords: np.ndarray, reach: np.ndarray) -> ArrayPair:
         """Pairs of a point's row and a leaf whose box is within that point's reach."""
         with np.errstate(over="ignore"):
-            found = list(self._walk(coords, *self._roots(groups, coords), reach, tighten=False))
+            found = list(self._walk(coords, self._roots(groups, coords), reach))
         return tuple(np.concatenate([np.empty((2, 0), int), *found], axis=1))
 
     def subtrees(self, max_sites: int) -> np.ndarray:
         """For each leaf, the top of the largest subtree around it with at most so many sites."""
-        top = np.arange(len(self._link))
-        parents = np.flatnonzero((self._link >= 0) & (self._size <= max_sites))
-        left = self._link[parents]
+        size, link = self._nodes.size, self._nodes.link
+        top, parents = np.arange(len(link)), np.flatnonzero((link >= 0) & (size <= max_sites))
         for _ in range(self._height):
-            top[left] = top[left + 1] = top[parents]
-        return top[self._link < 0]
+            top[link[parents]] = top[link[parents] + 1] = top[parents]
+        return top[link < 0]
 
     def resize_leaves(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         """Give leaves new boxes, for an index over a sample that stands for many more sites."""
-        nodes = np.flatnonzero(self._link < 0)[leaves]
-        self._low[:, nodes], self._high[:, nodes] = low, high
-        parents = np.flatnonzero(self._link >= 0)
-        left = self._link[parents]
+        lows, highs, link = self._nodes.low, self._nodes.high, self._nodes.link
+        resized, is_parent, left = np.flatnonzero(link < 0)[leaves], link >= 0, link[link >= 0]
+        lows[:, resized], highs[:, resized] = low, high
         for _ in range(self._height):
-            self._low[:, parents] = np.minimum(self._low[:, left], self._low[:, left + 1])
-            self._high[:, parents] = np.maximum(self._high[:, left], self._high[:, left + 1])
+            lows[:, is_parent] = np.minimum(lows[:, left], lows[:, left + 1])
+            highs[:, is_parent] = np.maximum(highs[:, left], highs[:, left + 1])
 
-    def _roots(self, groups, coords):
+    def _roots(self, groups: np.ndarray, coords: np.ndarray) -> ArrayPair:
         """The rows of the points that can have a site at all, and their trees."""
         rows = np.flatnonzero(np.isin(groups, self._groups) & np.isfinite(coords).all(axis=0))
         return rows, np.searchsorted(self._groups, groups[rows])
 
-    def _search(self, coords, roots, k, zero_below):
+    def _search(self, coords: np.ndarray, roots: np.ndarray, k: int, noise: float) -> ArrayPair:
         """Bound each point's reach by the leaf it falls into, then visit all leaves within it."""
-        points, nodes = np.arange(len(roots)), roots
+        tree, points, nodes = self._nodes, np.arange(len(roots)), roots
         for _ in range(self._height - 1):
-            link = self._link[nodes]
-            beyond = coords[self._axis[nodes], points] >= self._cut[nodes]
+            link, beyond = tree.link[nodes], coords[tree.axis[nodes], points] >= tree.cut[nodes]
             nodes = np.where(link < 0, nodes, link + beyond)
-        at_home = self._leaf_distances(coords, points, ~self._link[nodes])
-        reach = np.clip(np.sort(at_home, axis=1)[:, k - 1], zero_below, _LARGEST_FINITE)
+        at_home = self._leaf_distances(coords, points, ~tree.link[nodes])
+        reach = np.clip(np.sort(at_home, axis=1)[:, k - 1], noise, _LARGEST_FINITE)
 
-        best = np.full((k, len(roots)), NO_SITE), np.full((k, len(roots)), np.inf)
-        for rows, leaves in self._walk(coords, points, roots, reach, True, zero_below):
+        best = _no_matches(k, len(points))
+        for rows, leaves in self._walk(coords, (points, roots), reach, shrink_to=noise):
             distances = self._leaf_distances(coords, rows, leaves)
             pair, slot = np.nonzero(distances <= reach[rows, None])
             distances = distances[pair, slot]
-            distances[distances < zero_below] = 0.0
-            _keep_best(*best, rows[pair], self._leaves[leaves[pair], slot], distances)
+            distances[distances < noise] = 0.0
+            _keep_best(best, rows[pair], self._leaves[leaves[pair], slot], distances)
         return best
 
-    def _walk(self, coords, rows, nodes, reach, tighten, least_reach=0.0) -> Iterator[tuple]:
-        """Yield batches of (row, leaf) pairs within reach, holding few pairs at a time."""
-        pending = [(rows, nodes)]
+    def _walk(
+        self,
+        coords: np.ndarray,
+        starts: ArrayPair,
+        reach: np.ndarray,
+        shrink_to: float | None = None,
+    ) -> Iterator[ArrayPair]:
+        """From (row, root) pairs, yield the (row, leaf) pairs within reach, a batch at a time.
+
+        With ``shrink_to``, a reach may be lowered, but not below that value, to the far corner of
+        any box. This helps points far from all sites, whose first reach is loose.
+        """
+        tree, pending = self._nodes, [starts]
         while pending:
             rows, nodes = pending.pop()
-            link = self._link[nodes]
+            link = tree.link[nodes]
             is_leaf = link < 0
             if is_leaf.any():
                 yield rows[is_leaf], ~link[is_leaf]
                 rows, link = rows[~is_leaf], link[~is_leaf]
             rows, nodes = np.concatenate((rows, rows)), np.concatenate((link, link + 1))
             at = coords.take(rows, 1)
-            below, above = self._low.take(nodes, 1) - at, at - self._high.take(nodes, 1)
-            if tighten and len(rows) > 4 * len(reach):
-                # Points far from all sites start with a loose reach; a box's far corner limits it.
+            below, above = tree.low.take(nodes, 1) - at, at - tree.high.take(nodes, 1)
+            if shrink_to is not None and len(rows) > 4 * len(reach):
                 far_corner = norm(np.minimum(below, above))
-                np.minimum.at(reach, rows, np.maximum(far_corner, least_reach))
+                np.minimum.at(reach, rows, np.maximum(far_corner, shrink_to))
             gap = norm(np.maximum(np.maximum(below, above), 0.0))
             near = np.flatnonzero(gap <= reach[rows])
             for start in range(0, len(near), _PAIRS_AT_ONCE):
                 part = near[start : start + _PAIRS_AT_ONCE]
                 pending.append((rows[part], nodes[part]))
 
-    def _leaf_distances(self, coords, rows, leaves):
+    def _leaf_distances(
+        self, coords: np.ndarray, rows: np.ndarray, leaves: np.ndarray
+    ) -> np.ndarray:
         return norm(self._leaf_coords.take(leaves, 1) - coords.take(rows, 1)[:, :, None])
 
 
@@ -166,22 +166,53 @@ def norm(steps: np.ndarray) -> np.ndarray:
     return np.sqrt(total, out=total)
 
 
-def _contenders(groups, coords, depth):
-    """The finite sites in group order, less those behind ``depth`` others at the same position."""
+def _contenders(groups: np.ndarray, coords: np.ndarray, k: int) -> np.ndarray:
+    """The finite sites in group order, less those behind ``k`` others at the same position."""
     sites = np.flatnonzero(np.isfinite(coords).all(axis=0))
     sites = sites[np.lexsort((*coords[:, sites], groups[sites]))]
-    later, earlier = sites[depth:], sites[:-depth]
+    later, earlier = sites[k:], sites[:-k]
     hidden = (groups[later] == groups[earlier]) & (coords[:, later] == coords[:, earlier]).all(0)
-    return np.concatenate((sites[:depth], later[~hidden]))
-
-
-def _keep_best(best_sites, best_distances, rows, sites, distances):
-    """Merge candidates into each point's list of nearest sites, in place."""
-    k, n_points = best_sites.shape
+    return np.concatenate((sites[:k], later[~hidden]))
+
+
+def _halve(
+    coords: np.ndarray, sites: np.ndarray, sizes: np.ndarray, leaf_size: int
+) -> tuple[list[_Nodes], list[np.ndarray]]:
+    """Halve runs of sites along their widest axes; return each level's nodes and leaves' sites."""
+    places = coords.argsort().argsort()
+    n_nodes, n_leaves, levels, leaves = len(sizes), 0, [], []
+    while len(sizes) or not levels:
+        starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        at = coords.take(sites, 1)
+        low, high = np.minimum.reduceat(at, starts, 1), np.maximum.reduceat(at, starts, 1)
+        axis = np.argmax(high / 2 - low / 2, axis=0)
+        sites = sites[np.argsort(node << 32 | places[axis[node], sites])]
+        cut = coords[axis, sites[starts + sizes // 2]]
+
+        split = sizes > leaf_size
+        first_child = n_nodes + 2 * (np.cumsum(split) - 1)
+        link = np.where(split, first_child, ~(n_leaves + np.cumsum(~split) - 1))
+        levels.append(_Nodes(sizes, low, high, axis, cut, link))
+        members = np.full((np.sum(~split), leaf_size), NO_SITE)
+        members[np.arange(leaf_size) < sizes[~split, None]] = sites[~split[node]]
+        leaves.append(members)
+
+        sites = sites[split[node]]
+        sizes = np.column_stack((sizes // 2, sizes - sizes // 2))[split].ravel()
+        n_nodes, n_leaves = n_nodes + len(sizes), n_leaves + len(members)
+    return levels, leaves
+
+
+def _no_matches(k: int, n_points: int) -> ArrayPair:
+    return np.full((k, n_points), NO_SITE), np.full((k, n_points), np.inf)
+
+
+def _keep_best(best: ArrayPair, rows: np.ndarray, sites: np.ndarray, distances: np.ndarray) -> None:
+    """Merge candidates into each point's ``best`` sites and distances, in place."""
+    k, n_points = best[0].shape
     rows = np.concatenate((np.tile(np.arange(n_points), k), rows))
-    sites = np.concatenate((best_sites.ravel(), sites))
-    distances = np.concatenate((best_distances.ravel(), distances))
-    for winners, least in zip(best_sites, best_distances):
+    sites, distances = np.append(best[0], sites), np.append(best[1], distances)
+    for winners, least in zip(*best):
         least[:], winners[:] = np.inf, np.iinfo(winners.dtype).max
         np.minimum.at(least, rows, distances)
         tied = np.flatnonzero(distances == least[rows])

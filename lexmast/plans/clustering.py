@@ -13,7 +13,7 @@ from lexmast.operators.hierarchy import cluster_tree
 from lexmast.operators.kmeans_trace import trace
 from lexmast.operators.plotting import series_extents
 from lexmast.operators.runs import latest_centers, with_centers
-from lexmast.operators.sizing import as_frame, collect_if_small
+from lexmast.operators.sizing import Rows, as_frame, collect_if_small
 from lexmast.operators.towers import AREA, is_lte, radio_mix, select_points, select_seeds
 from lexmast.plans.inputs import (
     EXPORT_NETWORKS,
@@ -255,11 +255,11 @@ def tower_soft_clusters(
     )
 
 
-def _all_points(spark, data_dir):
+def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_points(located_towers(spark, data_dir)).select("seq", "lat", "lon")
 
 
-def _labels_and_centers(points, centers):
+def _labels_and_centers(points: DataFrame, centers: Rows) -> DataFrame:
     centers = collect_if_small(centers)
     labelled = kmeans.label(points, centers)
     located = with_centers(labelled, as_frame(points.sparkSession, centers), ["cluster_id"])

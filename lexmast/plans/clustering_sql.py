@@ -14,13 +14,13 @@ from lexmast.plans.inputs_sql import (
 )
 
 
-def _points(where, group="0", weight="1"):
+def _points(where: str, group: str = "0", weight: str = "1") -> str:
     return f"""
     SELECT {group} AS grp, seq, radio, mcc, net, lat, lon, {weight} AS weight
     FROM towers WHERE {where} AND {NOT_LTE}"""
 
 
-def _seeds(where, k=500, group="0"):
+def _seeds(where: str, k: int | str = 500, group: str = "0") -> str:
     return f"""
     SELECT * FROM (SELECT {group} AS grp, seq, cell AS cluster_id, lat, lon
                    FROM towers WHERE {where} AND {LTE})

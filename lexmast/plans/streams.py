@@ -8,7 +8,7 @@ from lexmast.plans.inputs import N_SEEDS, located_towers, stored_points
 from lexmast.scratch import new_path
 from lexmast.sources.tables import stream_table
 from lexmast.streaming.daily_kmeans import DailyKMeans
-from lexmast.streaming.towers import ClusterActivity, ClusterMembership, ReportLabels
+from lexmast.streaming.towers import ClusterActivity, ClusterMembership, ReportJob, ReportLabels
 from lexmast.streaming.words import DailyTopWords, RunningWordCount
 
 
@@ -54,7 +54,9 @@ def stream_kmeans_daily(
     return _around_lte_towers(DailyKMeans, spark, data_dir, path, k)
 
 
-def _around_lte_towers(job_type, spark, data_dir, path, k):
+def _around_lte_towers(
+    job_type: type[ReportJob], spark: SparkSession, data_dir: str, path: str | None, k: int
+) -> DataFrame:
     """Run a job whose centers are the first k LTE towers, named by their ``seq``."""
     centers = select_seeds(located_towers(spark, data_dir), k, id_from="seq")
     job = job_type(spark, path or new_path(spark, "reports"), centers)

@@ -126,5 +126,5 @@ def approx_frequent_words(
     return word_sketches.frequent_words(book_lines(spark, data_dir), share, error)
 
 
-def _midnight(day):
+def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)

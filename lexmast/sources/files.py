@@ -3,6 +3,7 @@
 import uuid
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -62,11 +63,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def _resolve(spark, path):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _qualified(spark, path):
+def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString()

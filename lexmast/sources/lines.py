@@ -2,11 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmast.operators.joins import lookup
-from lexmast.operators.ranking import chunk_starts
+from lexmast.operators.ranking import number_chunks
 from lexmast.scratch import stash
 
 # The value of ``parallelism`` that leaves the number of output files to Spark.
@@ -31,24 +30,15 @@ def read_numbered_lines(
         parse: Runs before the stash, to replace ``line`` by smaller columns. It must keep all rows
             and all other columns.
     """
-    split = ["file", "_split_start"]
     lines = read_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_id"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("seq"),
         "line",
     )
     lines = stash(parse(lines), "lines")
-    starts = chunk_starts(lines, split, "_id").withColumn(
-        "rows_before_file", F.min("rows_before").over(Window.partitionBy("file"))
-    )
-    seq = F.col("rows_before") + F.col("_id") - F.col("first_id") + 1
-    return lookup(lines, starts, split).select(
-        seq.alias("seq"),
-        "file",
-        (seq - F.col("rows_before_file")).alias("line_no"),
-        *lines.drop(*split, "_id").columns,
-    )
+    numbered = number_chunks(lines, ["file", "_split"], "seq", restarting="line_no")
+    return numbered.select("seq", "file", "line_no", *lines.drop("seq", "file", "_split").columns)
 
 
 def require_file_count(parallelism: int) -> None:

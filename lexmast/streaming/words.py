@@ -57,6 +57,6 @@ class DailyTopWords(StreamJob):
         return self._leaders.read().select("day", "place", "word", "count")
 
 
-def _latest_counts(rows):
+def _latest_counts(rows: DataFrame) -> DataFrame:
     """Of several stored versions of a growing count, the greatest is the latest."""
     return rows.groupBy(*rows.drop("count").columns).agg(F.max("count").alias("count"))

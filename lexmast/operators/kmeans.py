@@ -24,7 +24,14 @@ from lexmast.operators.joins import cogroup, lookup
 from lexmast.operators.layout import Layout, Sites
 from lexmast.operators.nearest import nearest_site
 from lexmast.operators.point_blocks import Block, PointBlocks
-from lexmast.operators.sizing import Rows, as_frame, bundle_count, collect_if_small, collect_small
+from lexmast.operators.sizing import (
+    Rows,
+    as_frame,
+    bundle_count,
+    collect_if_small,
+    collect_small,
+    task_count,
+)
 from lexmast.scratch import checkpoint
 
 
@@ -132,7 +139,7 @@ def fit_many(
     """Fit a separate planar clustering for each of very many groups, named by non-null ``keys``.
 
     Small groups are bundled, and one task runs all iterations for a bundle after a single shuffle.
-    Groups too large for that are fitted together by ``fit``, which spreads them over all tasks.
+    Groups beyond one task's fair share go to ``fit`` together, which spreads them over all tasks.
     """
     settings.require_positive(iterations=iterations)
     spark = points.sparkSession
@@ -144,12 +151,13 @@ def fit_many(
         .withColumn("_group", F.monotonically_increasing_id())
     )
     points, seeds = (lookup(side, groups, keys).drop(*keys) for side in (points, seeds))
-    is_large = F.col("_size") > settings.rows_per_task(spark)
-    n_rows, n_large = groups.agg(F.sum("_size"), F.count_if(is_large)).first()
+    n_rows, largest = (n or 0 for n in groups.agg(F.sum("_size"), F.max("_size")).first())
+    fair_share = n_rows // task_count(spark, n_rows)
+    is_large = F.col("_size") > fair_share
 
-    n_bundles = bundle_count(spark, n_rows or 0)
+    n_bundles = bundle_count(spark, n_rows)
     centers = _fit_bundles(points.where(~is_large), seeds.where(~is_large), iterations, n_bundles)
-    if n_large:
+    if largest > fair_share:
         large = fit(points.where(is_large), seeds.where(is_large), iterations, by="_group")
         centers = centers.unionByName(large)
     return centers.join(groups, "_group").select(*keys, *centers.drop("_group").columns)

@@ -12,6 +12,7 @@ from lexmast.functions.geo import NOISE, distance_to, without_noise
 from lexmast.functions.sums import steady_mean
 from lexmast.operators.joins import lookup
 from lexmast.operators.nearest import MATCHES, nearest_sites
+from lexmast.operators.sizing import in_long_tasks
 from lexmast.scratch import checkpoint
 
 CLUSTER = ("run_id", "cluster_id")
@@ -81,7 +82,7 @@ def radius_quantiles(points: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per cluster, estimates ``radius_<percent>`` of the radii that hold those shares of it."""
     radii = F.percentile_approx("distance", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        _with_distance(points, _centers(points))
+        _with_distance(in_long_tasks(points), _centers(points))
         .groupBy(*CLUSTER)
         .agg(
             F.count("*").alias("n_points"),

@@ -12,12 +12,16 @@ from lexmast.scratch import checkpoint
 # Rows that are either known to be within the broadcast limit (a table) or not (a DataFrame).
 Rows = pa.Table | DataFrame
 
-# Rows that a Python task works on at once.
+# A Python task works on a block of this many rows at once, or of fewer if they are wide.
 BLOCK_ROWS = 250_000
+_BLOCK_BYTES = 32 * 2**20
 
 # Below this many rows, starting a Python task costs more than its work.
 _MIN_TASK_ROWS = 15_000
 
+# One task can still merge this many sketches or top lists quickly.
+_LONG_TASKS = 10_000
+
 
 def counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``frame`` once; return the stored result and its number of rows."""
@@ -52,6 +56,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_long_tasks(scan: DataFrame) -> DataFrame:
+    """Read a huge scan in fewer tasks, for a step in which one task merges a result from each."""
+    return scan.coalesce(max(_LONG_TASKS, 2 * scan.sparkSession.sparkContext.defaultParallelism))
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """How many Python tasks ``n_rows`` rows are worth."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_TASK_ROWS))
@@ -64,13 +73,13 @@ def bundle_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup a task's Arrow batches into non-empty tables of about ``BLOCK_ROWS`` rows."""
-    pending, n_rows = [], 0
+    """Regroup a task's batches into non-empty tables of about one block."""
+    pending, n_rows, n_bytes = [], 0, 0
     for batch in batches:
         pending.append(batch)
-        n_rows += batch.num_rows
-        if n_rows >= BLOCK_ROWS:
+        n_rows, n_bytes = n_rows + batch.num_rows, n_bytes + batch.nbytes
+        if n_rows >= BLOCK_ROWS or n_bytes >= _BLOCK_BYTES:
             yield pa.Table.from_batches(pending)
-            pending, n_rows = [], 0
+            pending, n_rows, n_bytes = [], 0, 0
     if n_rows:
         yield pa.Table.from_batches(pending)

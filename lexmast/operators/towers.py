@@ -14,6 +14,7 @@ from lexmast import settings
 from lexmast.functions.geo import grid_square, length
 from lexmast.operators.joins import lookup
 from lexmast.operators.ranking import number_rows, top_per_group
+from lexmast.operators.sizing import in_long_tasks
 from lexmast.scratch import checkpoint
 
 AREA = ("mcc", "net", "area")
@@ -66,7 +67,7 @@ def select_seeds(
     if per:
         return top_per_group(seeds, per, ["seq"], k).drop("place")
     if k <= settings.max_broadcast_rows(towers.sparkSession):
-        return seeds.orderBy("seq").limit(k)
+        return in_long_tasks(seeds).orderBy("seq").limit(k)
     # A limit would gather all k rows in one task.
     return number_rows(seeds, ["seq"], "_place").where(F.col("_place") <= k).drop("_place")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmast.functions.text import words
+from lexmast.operators.sizing import in_long_tasks
 from lexmast.scratch import checkpoint
 
 # A sketch keeps the 2 ** 14 lowest word hashes: 128 KiB, for a standard error of 0.8%.
@@ -22,7 +23,8 @@ def daily_sketches(lines: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of words, not on their order or on how often they occur.
     """
     return (
-        lines.select("day", F.explode(words("line")).alias("word"))
+        in_long_tasks(lines)
+        .select("day", F.explode(words("line")).alias("word"))
         .groupBy("day")
         .agg(
             F.count("*").alias("n_words"),
@@ -66,7 +68,8 @@ def frequent_words(lines: DataFrame, share: float, error: float) -> DataFrame:
         yield pa.record_batch([[None], [n_seen]], schema=_COUNTERS)
 
     sums = checkpoint(
-        lines.select(words("line").alias("words"))
+        in_long_tasks(lines)
+        .select(words("line").alias("words"))
         .mapInArrow(summarize, "word string, estimate long")
         .groupBy("word")
         .agg(F.sum("estimate").alias("estimate"))

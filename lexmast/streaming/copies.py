@@ -1,0 +1,28 @@
+"""Dropping the rows of a stream that are delivered more than once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lexmast.operators.sizing import in_blocks
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str], disorder: str | None = None) -> DataFrame:
+    """Keep one of the rows with equal ``keys``, which are taken to be alike in all columns.
+
+    Args:
+        disorder: By default every key is remembered, which is right for any order of arrival. For
+            a stream that is never more than this, such as ``2 days``, out of ``landed_at`` order,
+            older keys are forgotten.
+    """
+
+    def distinct_per_block(batches):
+        for rows in in_blocks(batches):
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    # On a stream, Spark shuffles every copy, so a flood of one row would pile up in one task.
+    thinned = stream.mapInArrow(distinct_per_block, stream.schema)
+    if disorder is None:
+        return thinned.dropDuplicates(list(keys))
+    return thinned.withWatermark("landed_at", disorder).dropDuplicates([*keys, "landed_at"])

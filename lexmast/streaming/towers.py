@@ -15,16 +15,14 @@ from lexmast.operators.sizing import collect_if_small
 from lexmast.operators.towers import IDENTITY, has_identity, is_lte
 from lexmast.sources.stored import MergedTable
 from lexmast.sources.tables import SCHEMAS
+from lexmast.streaming.copies import drop_copies
 from lexmast.streaming.job import StreamJob
 
 
 class ReportJob(StreamJob):
     """A job over tower reports and ``centers``, which have ``cluster_id``, ``lat`` and ``lon``.
 
-    Args:
-        disorder: By default every ``update_id`` is remembered, which is right for any order of
-            arrival. For a feed that is never more than this, such as ``2 days``, out of
-            ``landed_at`` order, older ids are forgotten.
+    With ``disorder``, old report ids are forgotten; see ``drop_copies``.
     """
 
     def __init__(
@@ -35,10 +33,7 @@ class ReportJob(StreamJob):
 
     def each_report_once(self, reports: DataFrame) -> DataFrame:
         """Drop repeated deliveries of an ``update_id``."""
-        if self._disorder is None:
-            return reports.dropDuplicates(["update_id"])
-        recent = reports.withWatermark("landed_at", self._disorder)
-        return recent.dropDuplicates(["update_id", "landed_at"])
+        return drop_copies(reports, ["update_id"], self._disorder)
 
 
 class ReportLabels(ReportJob):

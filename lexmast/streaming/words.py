@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexmast.functions.dates import utc_date
 from lexmast.operators.ranking import top_per_group
 from lexmast.operators.words import count_words
+from lexmast.streaming.copies import drop_copies
 from lexmast.streaming.job import StreamJob
 
 
@@ -48,7 +49,7 @@ class DailyTopWords(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = stream.select("book_id", "line_no", "line", utc_date("scanned_at").alias("day"))
-        return count_words(lines.dropna().dropDuplicates(["book_id", "line_no"]), by=["day"])
+        return count_words(drop_copies(lines.dropna(), ["book_id", "line_no"]), by=["day"])
 
     def store(self, batch: DataFrame, name: str) -> None:
         self._leaders.apply(name, batch.withColumn("place", F.lit(None)))

@@ -19,12 +19,14 @@ _RECORD_SCHEMA = f"{TOWER_FIELDS}, from_report boolean, source_id long"
 class TowerTable:
     """The merged towers. Each keeps its winner's precedence, so batching and order don't matter.
 
-    A stop in mid-merge leaves the previous table readable.
+    A stop in mid-merge leaves the previous table readable. ``max_parts`` trades cheaper merges for
+    dearer reads; see ``MergedTable``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
         self._spark, self._quarantine = spark, f"{path}/quarantine"
-        self._table = MergedTable(spark, path, f"{_RECORD_SCHEMA}, in_export boolean", _newest)
+        schema = f"{_RECORD_SCHEMA}, in_export boolean"
+        self._table = MergedTable(spark, path, schema, _newest, max_parts)
 
     def load_export(self, towers: DataFrame) -> None:
         """Merge the export, unless that has been done."""

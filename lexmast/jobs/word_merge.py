@@ -9,11 +9,14 @@ from lexmast.sources.stored import MergedTable
 
 
 class WordCountTable:
-    """Each word's ``count``, and the ``first_day`` and ``last_day`` on which it landed."""
+    """Each word's ``count``, and the ``first_day`` and ``last_day`` on which it landed.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``max_parts`` trades cheaper merges for dearer reads; see ``MergedTable``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
         schema = "word string, count long, first_day date, last_day date"
-        self._table = MergedTable(spark, path, schema, _add_up)
+        self._table = MergedTable(spark, path, schema, _add_up, max_parts)
 
     def add(self, delivery: str, lines: DataFrame) -> None:
         """Merge rows of ``line`` and ``landed_at``, unless a delivery of this name is applied.

@@ -14,9 +14,12 @@ NOT_LTE = "radio IS DISTINCT FROM 'LTE'"
 STORED_POINTS = f"(SELECT * FROM cluster_points WHERE {ON_GLOBE})"
 
 # The rounding of avg() would break the tie between clusters that lie at one and the same position.
+MEAN_POSITION = """
+    if(min(lat) = max(lat), min(lat), avg(lat)) AS lat,
+    if(min(lon) = max(lon), min(lon), avg(lon)) AS lon"""
+
 LATEST_CENTERS = f"""(
-    SELECT cluster_id, if(min(lat) = max(lat), min(lat), avg(lat)) AS lat,
-                       if(min(lon) = max(lon), min(lon), avg(lon)) AS lon
+    SELECT cluster_id, {MEAN_POSITION}
     FROM (SELECT * FROM {STORED_POINTS} QUALIFY run_id = max(run_id) OVER ())
     GROUP BY cluster_id)"""
 

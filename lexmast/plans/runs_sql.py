@@ -1,10 +1,9 @@
 """The rows of the queries in ``runs``, stated in DuckDB SQL."""
 
-from lexmast.plans.inputs_sql import PLANAR, STORED_POINTS, without_noise
+from lexmast.plans.inputs_sql import MEAN_POSITION, PLANAR, STORED_POINTS, without_noise
 
 _CENTERS = f"""(
-    SELECT run_id, cluster_id, avg(lat) AS lat, avg(lon) AS lon
-    FROM {STORED_POINTS} GROUP BY ALL)"""
+    SELECT run_id, cluster_id, {MEAN_POSITION} FROM {STORED_POINTS} GROUP BY ALL)"""
 
 _OWNERS = f"""(
     SELECT run_id, lat, lon, min(cluster_id) AS cluster_id FROM {STORED_POINTS} GROUP BY ALL)"""

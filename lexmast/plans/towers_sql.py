@@ -86,7 +86,7 @@ judged AS (
             FOR p IN [{{lat: lat, lon: lon}}, {{lat: lon, lon: lat}}]] AS near_home
     FROM towers LEFT JOIN homes USING (mcc, net, area))
 SELECT seq, mcc, net, area, lat, lon,
-       CASE WHEN coalesce(isnan(lat) OR isnan(lon), true) THEN 'missing'
+       CASE WHEN coalesce(isnan(abs(lat) + abs(lon)), true) THEN 'missing'
             WHEN n_areas >= 10 THEN 'placeholder'
             WHEN near_home[1] THEN NULL
             WHEN near_home[2] THEN 'swapped'

@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: Rows, keys: Sequence[str], how: str = "inner"
     table = as_frame(spark, table)
     if n_keys <= settings.max_broadcast_rows(spark):
         return rows.join(F.broadcast(table), list(keys), how)
-    rows, table = salt_hot_keys(rows, table, keys)
+    rows, table = salt_hot_keys(rows, table, keys, settings.rows_per_task(spark))
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 
 
@@ -34,14 +34,14 @@ def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCog
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str]
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``SALT`` to both sides so that each key and salt has about one task's worth of ``rows``.
+    """Add ``SALT`` to both sides so that no key and salt has much over ``rows_per_salt`` rows.
 
     The rows of a frequent key are dealt out over several salts, and its partners are repeated for
     each. All other keys get salt 0 and aren't repeated.
     """
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = _hot_keys(rows, keys, rows_per_salt)
     is_hot = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # Unlike a random number, this is the same when a lost task is repeated. The partition id
@@ -55,15 +55,14 @@ def salt_hot_keys(
     return rows, partners
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several tasks; should they exceed the broadcast limit, the hottest."""
-    spark = rows.sparkSession
-    n_salts = F.ceil(F.col("count") / settings.rows_per_task(spark))
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The keys that need several salts; should they exceed the broadcast limit, the hottest."""
+    n_salts = F.ceil(F.col("count") / rows_per_salt)
     return checkpoint(
         rows.groupBy(*keys)
         .count()
         .select(F.struct(*keys).alias("_hot"), n_salts.alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"))
-        .limit(settings.max_broadcast_rows(spark))
+        .limit(settings.max_broadcast_rows(rows.sparkSession))
     )

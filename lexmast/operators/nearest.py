@@ -103,14 +103,16 @@ class _Search(NamedTuple):
 
 
 def _search_by_tile(points: DataFrame, sites: DataFrame, search: _Search) -> DataFrame:
-    sites, tiles_in_reach = _cut_into_tiles(sites, search)
+    sites, tiles_in_reach, tile_size = _cut_into_tiles(sites, search)
     routed = checkpoint(
         points.withColumns({"_point": F.monotonically_increasing_id(), "_tiles": tiles_in_reach})
     )
     visits = routed.select(
         "*", (F.size("_tiles") > 1).alias("_on_border"), F.explode("_tiles").alias("_tile")
     ).drop("_tiles")
-    visits, sites = salt_hot_keys(visits, sites, [*search.layout.keys, "_tile"])
+    # Each salt gets a copy of the tile, so it should bring more points than the tile has sites.
+    per_salt = max(settings.rows_per_task(points.sparkSession), 2 * tile_size)
+    visits, sites = salt_hot_keys(visits, sites, [*search.layout.keys, "_tile"], per_salt)
 
     inland = _search_each_tile(visits.where(~F.col("_on_border")), sites, search)
     best_of_all_tiles = F.slice(F.sort_array(F.flatten(F.collect_list(MATCHES))), 1, search.k)
@@ -122,8 +124,8 @@ def _search_by_tile(points: DataFrame, sites: DataFrame, search: _Search) -> Dat
     return inland.select(*points.columns, MATCHES).union(border.drop("_point"))
 
 
-def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Column]:
-    """The sites with their ``_tile``, and the array of tiles that a point has to visit.
+def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Column, int]:
+    """The sites with their ``_tile``, the tiles that a point has to visit, and a tile's usual size.
 
     The map is an index over a sample. Every site joins the leaf of its nearest sampled site and
     stretches that leaf's box. A tile is a subtree, so tiles are small where sites are dense.
@@ -158,7 +160,8 @@ def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Colum
     )
     leaves, *bounds = (column.to_numpy() for column in boxes.toArrow().columns)
     tile_map.resize_leaves(leaves, *np.split(np.array(bounds), 2))
-    return sites.drop("_leaf"), _per_position(tiles_in_reach, "array<long>", layout)
+    tile_size = n_sites // max(1, len(np.unique(tile_of_leaf)))
+    return sites.drop("_leaf"), _per_position(tiles_in_reach, "array<long>", layout), tile_size
 
 
 def _contenders(sites: DataFrame, layout: Layout, k: int) -> DataFrame:

@@ -25,12 +25,9 @@ STAND_INS = 2_000
 _SCHEMA = pa.schema([(name, pa.float64()) for name in ("weight", "lat", "lon")])
 _SUMMARIES_PER_MERGE = 64
 _STARTS = 3
-_TRIALS_PER_SEED = 8
+_TRIALS_PER_SEED = 12
 _ITERATIONS = 30
 
-# A cell whose variance is below this holds a single position.
-_ROUNDING_VARIANCE = 1e-17
-
 
 def summarize(points: DataFrame, size: int = STAND_INS) -> pa.Table:
     """At most ``size`` stand-ins: the means of compact cells, with their ``weight`` in points."""
@@ -75,14 +72,17 @@ def _condense(rows: pa.Table, size: int) -> pa.Table:
         means = np.array([np.bincount(cell, weights * values) for values in coords]) / mass
         offsets = coords - means.take(cell, 1)
         errors = np.array([np.bincount(cell, weights * offset**2) for offset in offsets])
-        loss = np.where(errors.max(0) > mass * _ROUNDING_VARIANCE, errors.max(0), 0.0)
+        is_upper = offsets[errors.argmax(0)[cell], every_row] > 0
+        # A cell at a single position has all its rows on one side, whatever its rounding error.
+        upper_mass = np.bincount(cell, weights * is_upper)
+        loss = np.where((upper_mass > 0) & (upper_mass < mass), errors.max(0), 0.0)
         worst = np.argsort(-loss, kind="stable")[: size - len(mass)]
         worst = worst[loss[worst] > loss.max() / 8]
         if not len(worst):
             return pa.table([mass, *means], schema=_SCHEMA)
         upper_half = np.arange(len(mass))
         upper_half[worst] = len(mass) + np.arange(len(worst))
-        cell = np.where(offsets[errors.argmax(0)[cell], every_row] > 0, upper_half[cell], cell)
+        cell = np.where(is_upper, upper_half[cell], cell)
 
 
 def _spread_seeds(block: Block, k: int, random: np.random.Generator) -> Sites:

@@ -7,6 +7,7 @@ from lexmast.plans.inputs import complete_towers
 from lexmast.sources import tower_csv
 from tests.made_up import read_parts, write_files
 
+# A made-up export, with one line corrupted for the test.
 EXPORT = [tower_csv.HEADER, "LTE,,2,,7,,1,1", "GSM,,1,,1,,2,3", "GSM,,5,,1,,-4,5", "junk"]
 
 

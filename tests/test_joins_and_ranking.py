@@ -29,10 +29,9 @@ def test_lookup_equals_a_plain_join(spark, rows, set_limits, broadcast_rows, how
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_only_hot_keys_are_split_and_repeated(rows, set_limits, hot_key):
-    set_limits(broadcast_rows=5, task_rows=50)
+def test_only_hot_keys_are_split_and_repeated(rows, hot_key):
     rows = rows.replace(0, hot_key, ["key"])
-    salted, partners = salt_hot_keys(rows, rows.select("key").distinct(), ["key"])
+    salted, partners = salt_hot_keys(rows, rows.select("key").distinct(), ["key"], 50)
     assert max(Counter(salted.select("key", SALT).collect()).values()) < 80
     assert_rows(partners.groupBy("key").count().where("count > 1"), [(hot_key, 6)])
 

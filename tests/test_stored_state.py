@@ -11,7 +11,7 @@ from lexmast.jobs.tower_upsert import TowerTable
 from lexmast.jobs.word_merge import WordCountTable
 from lexmast.operators import kmeans
 from lexmast.operators.towers import has_identity, select_points, select_seeds
-from lexmast.plans import towers_sql
+from lexmast.plans import towers_sql, words, words_sql
 from lexmast.plans.inputs import clean_towers
 from lexmast.sources.stored import Journal, MergedTable
 from lexmast.sources.tables import read_table
@@ -49,6 +49,14 @@ def test_a_table_reads_the_same_before_and_after_its_rewrites(spark, tmp_path):
     assert [rows_of(rows) for rows in snapshots] == [[], *[[("x", n)] for n in (2, 4, 4, 6, 8)]]
 
 
+@pytest.mark.parametrize("query", [words.word_counts_by_book, words.word_index])
+def test_a_stored_result_replaces_the_earlier_one(spark, sample_dir, awkward_dir, tmp_path, query):
+    for data_dir in (sample_dir, awkward_dir):
+        query(spark, data_dir, table_path=str(tmp_path))
+    sql = getattr(words_sql, query.__name__.upper())
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), sql, awkward_dir)
+
+
 def test_a_delivery_of_text_is_counted_once_despite_a_stop(spark, tmp_path):
     def lines(text, day):
         return spark.createDataFrame([(text, at(day, 23))], "line string, landed_at timestamp")
@@ -103,6 +111,7 @@ def test_a_resumed_fit_repeats_nothing_and_equals_an_unbroken_one(tmp_path, fit_
 
 def test_a_half_written_state_is_ignored(tmp_path, fit_inputs):
     resumable_kmeans.run(*fit_inputs, str(tmp_path), 4, {}, stop_after=2)
+    # The damage is made up for the test: the newest entry is cut short.
     newest = max(tmp_path.glob("journal/*.json"))
     newest.write_bytes(newest.read_bytes()[:20])
     resumed = resumable_kmeans.run(*fit_inputs, str(tmp_path), 4, {})

@@ -20,18 +20,10 @@ from lexmast import settings
 from lexmast.functions.geo import PLANE, Space
 from lexmast.functions.sums import steady_mean
 from lexmast.operators import lloyd
-from lexmast.operators.joins import cogroup, lookup
-from lexmast.operators.layout import Layout, Sites
+from lexmast.operators.layout import Layout
 from lexmast.operators.nearest import nearest_site
-from lexmast.operators.point_blocks import Block, PointBlocks
-from lexmast.operators.sizing import (
-    Rows,
-    as_frame,
-    bundle_count,
-    collect_if_small,
-    collect_small,
-    task_count,
-)
+from lexmast.operators.point_blocks import PointBlocks
+from lexmast.operators.sizing import Rows, as_frame, collect_if_small
 from lexmast.scratch import checkpoint
 
 
@@ -128,47 +120,11 @@ def iterate(
         for _ in range(done, iterations):
             totals = blocks.total(lloyd.Assigner(sites).totals, schema, lloyd.KEYS, most_centers)
             before, sites = sites, lloyd.means(totals, space)
-            yield _center_rows(sites, totals, layout)
+            yield lloyd.center_rows(sites, totals, layout)
             if lloyd.unchanged(before, sites):
                 return
 
 
-def fit_many(
-    points: DataFrame, seeds: DataFrame, keys: Sequence[str], iterations: int = 10
-) -> DataFrame:
-    """Fit a separate planar clustering for each of very many groups, named by non-null ``keys``.
-
-    Small groups are bundled, and one task runs all iterations for a bundle after a single shuffle.
-    Groups beyond one task's fair share go to ``fit`` together, which spreads them over all tasks.
-    """
-    settings.require_positive(iterations=iterations)
-    spark = points.sparkSession
-    groups = checkpoint(
-        points.select(*keys)
-        .union(seeds.select(*keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_group", F.monotonically_increasing_id())
-    )
-    points, seeds = (lookup(side, groups, keys).drop(*keys) for side in (points, seeds))
-    n_rows, largest = (n or 0 for n in groups.agg(F.sum("_size"), F.max("_size")).first())
-    fair_share = n_rows // task_count(spark, n_rows)
-    is_large = F.col("_size") > fair_share
-
-    n_bundles = bundle_count(spark, n_rows)
-    centers = _fit_bundles(points.where(~is_large), seeds.where(~is_large), iterations, n_bundles)
-    if largest > fair_share:
-        large = fit(points.where(is_large), seeds.where(is_large), iterations, by="_group")
-        centers = centers.unionByName(large)
-    return centers.join(groups, "_group").select(*keys, *centers.drop("_group").columns)
-
-
-def same_seeds_for(groups: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Seeds for a grouped fit in which each row of ``groups`` starts from the same few seeds."""
-    seeds = as_frame(groups.sparkSession, collect_small(seeds, "seeds"))
-    return groups.select("*", F.inline(seeds.agg(F.collect_list(F.struct("*"))).scalar()))
-
-
 def center_layout(centers: Rows, by: str | None = None, space: Space = PLANE) -> Layout:
     """The layout of seeds or centers; ties go by ``seq`` if they have it, else by id."""
     rank = "seq" if "seq" in centers.schema.names else "cluster_id"
@@ -193,30 +149,3 @@ def _iterate_by_join(
         yield centers
         if done and centers.exceptAll(before).isEmpty():
             return
-
-
-def _fit_bundles(points: DataFrame, seeds: DataFrame, iterations: int, n_bundles: int) -> DataFrame:
-    layout = center_layout(seeds, "_group")
-
-    def fit_bundle(point_rows: pa.Table, seed_rows: pa.Table) -> pa.Table:
-        block, starts = Block.of(point_rows, layout), layout.sites(seed_rows)
-        return _center_rows(*lloyd.fit_block(block, starts, iterations, PLANE), layout)
-
-    bundle = F.pmod(F.xxhash64("_group"), F.lit(n_bundles)).alias("_bundle")
-    points = points.select("_group", *PLANE.axes, bundle)
-    return cogroup(points, seeds.select("*", bundle), ["_bundle"]).applyInArrow(
-        fit_bundle,
-        "_group long, cluster_id long, lat double, lon double, n_points long, weight long",
-    )
-
-
-def _center_rows(centers: Sites, totals: pa.Table, layout: Layout) -> pa.Table:
-    return pa.table(
-        {
-            **{key: centers.groups for key in layout.keys},
-            "cluster_id": centers.ids,
-            **dict(zip(layout.axes, centers.coords)),
-            "n_points": totals["n_points"],
-            "weight": totals["weight"],
-        }
-    )

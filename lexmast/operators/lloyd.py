@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from lexmast.functions.geo import Space
 from lexmast.functions.sums import COARSE_SHIFT
-from lexmast.operators.layout import Sites
+from lexmast.operators.layout import Layout, Sites
 from lexmast.operators.point_blocks import Block, sum_by
 from lexmast.operators.site_index import NO_SITE, SiteIndex, norm
 
@@ -117,6 +117,19 @@ def unchanged(before: Sites, after: Sites) -> bool:
     )
 
 
+def center_rows(centers: Sites, totals: pa.Table, layout: Layout) -> pa.Table:
+    """The centers as a table, with the ``n_points`` and ``weight`` that they came from."""
+    return pa.table(
+        {
+            **{key: centers.groups for key in layout.keys},
+            "cluster_id": centers.ids,
+            **dict(zip(layout.axes, centers.coords)),
+            "n_points": totals["n_points"],
+            "weight": totals["weight"],
+        }
+    )
+
+
 def fit_block(block: Block, seeds: Sites, iterations: int, space: Space) -> tuple[Sites, pa.Table]:
     """The last centers and totals of a fit whose groups lie wholly inside one block."""
     centers = seeds

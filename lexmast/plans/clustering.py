@@ -10,6 +10,7 @@ from lexmast.jobs import resumable_kmeans
 from lexmast.operators import kmeans, mixture, model_choice, stand_ins
 from lexmast.operators.farthest_first import farthest_first
 from lexmast.operators.hierarchy import cluster_tree
+from lexmast.operators.kmeans_groups import fit_per_group, same_seeds_for
 from lexmast.operators.kmeans_trace import trace
 from lexmast.operators.plotting import series_extents
 from lexmast.operators.runs import latest_centers, with_centers
@@ -87,7 +88,7 @@ def kmeans_per_network(
     """Labels from one clustering per network code, all from the same seeds in the same passes."""
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("seq", "net", "lat", "lon")
-    seeds = kmeans.same_seeds_for(points.select("net").distinct(), select_seeds(towers, k))
+    seeds = same_seeds_for(points.select("net").distinct(), select_seeds(towers, k))
     centers = kmeans.fit(points, seeds, iterations, by="net")
     return kmeans.label(points, centers, by="net").select("seq", "net", "cluster_id")
 
@@ -99,7 +100,7 @@ def kmeans_per_area(
     towers = clean_towers(spark, data_dir).dropna(subset=AREA)
     points = select_points(towers).select(*AREA, "lat", "lon")
     seeds = select_seeds(towers, k, per=AREA)
-    return kmeans.fit_many(points, seeds, AREA, iterations).drop("weight")
+    return fit_per_group(points, seeds, AREA, iterations).drop("weight")
 
 
 def kmeans_k_sweep(

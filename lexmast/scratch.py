@@ -7,13 +7,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_checkpoints: WeakSet[DataFrame] = WeakSet()
+_CHECKPOINT_MARK = "_lexmast_checkpoint"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +31,11 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, unless it has none to cut."""
-    if frame in _checkpoints or frame.isLocal():
+    if _CHECKPOINT_MARK in vars(frame) or frame.isLocal():
         return frame
     shared_folder(frame.sparkSession)
     stored = frame.checkpoint()
-    _checkpoints.add(stored)
+    setattr(stored, _CHECKPOINT_MARK, True)
     return stored
 
 

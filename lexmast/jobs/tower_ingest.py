@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast.operators.joins import lookup
-from lexmast.operators.ranking import number_rows
 from lexmast.sources import files, tower_csv
 from lexmast.sources.tables import replace_table
 
@@ -21,11 +20,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, quarantine_path:
     lines, outcome = tower_csv.scan(spark, input_path), F.col("outcome")
     invalid = lines.where(~outcome.isin(tower_csv.OK, tower_csv.SKIPPED_HEADER))
     replace_table(invalid.select("file", "line_no", "outcome", "line"), quarantine_path)
-    valid = lines.where(outcome == tower_csv.OK).select(
-        F.col("seq").alias("_line"), "file", *tower_csv.COLUMNS
-    )
-    towers = number_rows(valid, ["_line"], "seq").select("seq", "file", *tower_csv.COLUMNS)
-    return replace_table(towers, output_path)
+    return replace_table(tower_csv.ranked_towers(lines), output_path)
 
 
 def report_files(spark: SparkSession, input_path: str) -> DataFrame:

@@ -94,7 +94,7 @@ def pair_counts(lines: DataFrame) -> DataFrame:
 def cluster_books(lines: DataFrame, n_words: int, k: int, iterations: int) -> DataFrame:
     """Cluster books by their use of the ``n_words`` commonest words, from the first ``k`` books."""
     space = Space(tuple(f"share{place}" for place in range(n_words)))
-    vectors = checkpoint(_common_word_shares(_counts(lines), space.axes))
+    vectors = checkpoint(_common_word_shares(lines, space.axes))
     seeds = vectors.orderBy("book_id").limit(k).withColumnRenamed("book_id", "cluster_id")
     centers = kmeans.fit(vectors, seeds, iterations, space=space)
     return kmeans.label(vectors, centers, space=space).select(
@@ -106,14 +106,25 @@ def _counts(lines: DataFrame) -> DataFrame:
     return checkpoint(count_words(lines, by=["book_id"]))
 
 
-def _common_word_shares(counts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per book, its share of the commonest word, the second commonest and so on, as ``names``."""
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    common = [row.word for row in totals.orderBy(F.desc("count"), "word").take(len(names))]
+def _common_word_shares(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per book, its share of the commonest word, the second commonest and so on, as ``names``.
+
+    Reading the text twice is cheaper than shuffling every book's vocabulary: the second pass counts
+    all other words together, under place 0.
+    """
+    leaders = count_words(lines).orderBy(F.desc("count"), "word").take(len(names))
+    common = [row.word for row in leaders]
     place = F.array_position(F.lit(common).cast("array<string>"), F.col("word"))
-    entry = F.when(F.col("word").isin(common), F.struct(place, "count"))
-    books = counts.groupBy("book_id").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("counts"), F.sum("count").alias("length")
+    books = (
+        lines.select("book_id", F.explode(words("line")).alias("word"))
+        .groupBy("book_id", F.when(F.col("word").isin(common), F.col("word")).alias("word"))
+        .count()
+        .withColumn("entry", F.struct(F.coalesce(place, F.lit(0)), "count"))
+        .groupBy("book_id")
+        .agg(
+            F.map_from_entries(F.collect_list("entry")).alias("counts"),
+            F.sum("count").alias("length"),
+        )
     )
     shares = [f"coalesce(counts[{i}], 0) / length AS {name}" for i, name in enumerate(names, 1)]
     return books.selectExpr("book_id", *shares)

@@ -68,14 +68,16 @@ def number_chunks(
         chunk: The columns that name a chunk, and give the chunks' order.
         restarting: A second number to add, which restarts with each value of ``chunk[0]``.
     """
-    chunks = rows.groupBy(*chunk).agg(F.min(name).alias("first"), F.count("*").alias("n_rows"))
-    chunks = chunks.toArrow().sort_by([(column, "ascending") for column in chunk])
-    sizes = chunks["n_rows"].to_numpy()
-    before = np.cumsum(sizes) - sizes
+    chunks = rows.groupBy(*chunk).agg(F.min(name), F.max(name), F.count("*")).toArrow()
+    chunks = chunks.sort_by([(column, "ascending") for column in chunk])
+    first, last, size = (column.to_numpy() for column in chunks.columns[-3:])
+    if np.any(last - first + 1 != size):
+        raise RuntimeError(f"{name} is not consecutive within each chunk")
+    before = np.cumsum(size) - size
     first_alike = pc.index_in(chunks[chunk[0]], chunks[chunk[0]]).to_numpy()
     offsets = pa.table(
         {column: chunks[column] for column in chunk}
-        | {"_shift": before + 1 - chunks["first"].to_numpy(), "_restart": before[first_alike]}
+        | {"_shift": before + 1 - first, "_restart": before[first_alike]}
     )
     number = F.col(name) + F.col("_shift")
     numbers = {name: number} | ({restarting: number - F.col("_restart")} if restarting else {})

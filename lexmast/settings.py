@@ -1,7 +1,7 @@
-"""The two size limits that decide between in-memory and partitioned plans.
+"""Settings and argument checks.
 
-Both are ordinary Spark settings and may be changed on a running session. They change how a result
-is computed, never what it is.
+Two size limits decide between in-memory and partitioned plans. Both are ordinary Spark settings and
+may be changed on a running session. They change how a result is computed, never what it is.
 """
 
 from collections.abc import Iterator

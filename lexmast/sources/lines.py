@@ -5,12 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.operators.ranking import number_chunks
 from lexmast.scratch import stash
 
 # The value of ``parallelism`` that leaves the number of output files to Spark.
 ANY_FILE_COUNT = -1
 
+# The columns that name the part of a file which one task has read.
+SPLIT = ("file", "split_start")
+
+# Spark rates opening a file like reading 4 MB. Parsing is much slower than reading, so among many
+# small files that rating would leave a large one to a single task.
+_CHEAP_OPENS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row from a UTF-8 file, a pattern, or all files below a folder."""
@@ -20,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(
     spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:
-    """Lines with their ``file``, their ``line_no`` in it, and ``seq`` over all files in name order.
+    """Lines with their ``SPLIT``, ``line_no`` in the file, and ``seq`` over all files by name.
 
     Both numbers start at 1. Nothing is sorted or shuffled to get them: each file split numbers its
     own lines, and the counts of the earlier splits are added afterwards. The text is read once and
@@ -32,13 +40,13 @@ def read_numbered_lines(
     """
     lines = read_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("seq"),
         "line",
     )
-    lines = stash(parse(lines), "lines")
-    numbered = number_chunks(lines, ["file", "_split"], "seq", restarting="line_no")
-    return numbered.select("seq", "file", "line_no", *lines.drop("seq", "file", "_split").columns)
+    with settings.defaults(spark, _CHEAP_OPENS):
+        lines = stash(parse(lines), "lines")
+    return number_chunks(lines, SPLIT, "seq", restarting="line_no")
 
 
 def require_file_count(parallelism: int) -> None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast.functions.fields import parse_double, parse_int
-from lexmast.sources.lines import ANY_FILE_COUNT, limit_files, read_numbered_lines
+from lexmast.operators.ranking import number_chunks
+from lexmast.sources.lines import ANY_FILE_COUNT, SPLIT, limit_files, read_numbered_lines
 
 HEADER = (
     "radio,mcc,net,area,cell,unit,lon,lat,range_m,samples,changeable,created,updated,avg_signal"
@@ -55,7 +56,12 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def parse(lines):
-        return parse_lines(lines).withColumn("line", F.when(F.col("outcome") != OK, F.col("line")))
+        is_valid = F.col("outcome") == OK
+        # The id advances only where it is evaluated, so it counts a split's valid lines.
+        valid_no = F.when(is_valid, F.monotonically_increasing_id())
+        return parse_lines(lines).withColumns(
+            {"line": F.when(~is_valid, F.col("line")), "_valid_no": valid_no}
+        )
 
     outcome = F.when(F.col("line_no") == 1, SKIPPED_HEADER).otherwise(F.col("outcome"))
     return read_numbered_lines(spark, path, parse).withColumn("outcome", outcome)
@@ -66,6 +72,12 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return scan(spark, path).where(F.col("outcome") == OK).select("seq", *COLUMNS)
 
 
+def ranked_towers(scanned: DataFrame) -> DataFrame:
+    """The towers of a ``scan`` with their ``file``, and a ``seq`` from 1 that has no gaps."""
+    ranked = number_chunks(scanned.where(F.col("outcome") == OK), SPLIT, "_valid_no")
+    return ranked.select(F.col("_valid_no").alias("seq"), "file", *COLUMNS)
+
+
 def write_lines(lines: DataFrame, path: str, parallelism: int = ANY_FILE_COUNT) -> None:
     """Write each ``line`` unchanged, under ``HEADER`` in every file, replacing earlier output."""
     rows = limit_files(lines.select(F.col("line").alias(HEADER)), parallelism)

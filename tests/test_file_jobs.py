@@ -57,7 +57,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     files["d.gz"] = ["one", "two"]
     expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
     expected = [(seq, *line) for seq, line in enumerate(expected, start=1)]
-    assert_rows(lines.transform(short_names), expected)
+    assert_rows(short_names(lines)["seq", "file", "line_no", "line"], expected)
 
 
 def test_word_counts_go_to_one_sorted_file(spark, tmp_path, output):

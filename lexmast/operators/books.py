@@ -91,6 +91,21 @@ def pair_counts(lines: DataFrame) -> DataFrame:
     return pairs.dropna().groupBy("word", "next_word").count()
 
 
+def collocations(pairs: DataFrame, min_count: int) -> DataFrame:
+    """The ``pair_counts`` of at least ``min_count``, with their pointwise mutual information.
+
+    ``pmi`` is the natural log of how much more often the pair occurs than it would by chance. Rarer
+    pairs count towards that chance but get no score, which would be mostly noise.
+    """
+    pairs = checkpoint(pairs)
+    scored = pairs.where(F.col("count") >= min_count)
+    for side in ("word", "next_word"):
+        totals = pairs.groupBy(side).agg(F.sum("count").alias(f"n_{side}"))
+        scored = lookup(scored, totals.where(F.col(f"n_{side}") >= min_count), [side])
+    by_chance = F.col("n_word") / pairs.agg(F.sum("count")).scalar() * F.col("n_next_word")
+    return scored.select(*pairs.columns, F.log(F.col("count") / by_chance).alias("pmi"))
+
+
 def cluster_books(lines: DataFrame, n_words: int, k: int, iterations: int) -> DataFrame:
     """Cluster books by their use of the ``n_words`` commonest words, from the first ``k`` books."""
     space = Space(tuple(f"share{place}" for place in range(n_words)))

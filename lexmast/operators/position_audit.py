@@ -1,19 +1,18 @@
-"""Finding the tower positions that would mislead a clustering.
-
-The towers of a location area lie close together, so the area tells where a tower should be.
-"""
+"""Finding the tower positions that would mislead a clustering."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import great_circle_km, grid_square, on_globe
 from lexmast.operators.joins import lookup
-from lexmast.operators.ranking import top_per_group
-from lexmast.operators.towers import AREA
+from lexmast.operators.ranking import number_rows, top_per_group
+from lexmast.operators.towers import AREA, IDENTITY, has_identity
 
 
 def position_faults(towers: DataFrame, stray_km: float, pile_areas: int) -> DataFrame:
-    """The towers with a doubtful position, and the first ``fault`` that applies:
+    """The towers with a doubtful position, judged by where the rest of their area lies.
+
+    The ``fault`` is the first that applies:
 
     - missing: a coordinate is null or NaN;
     - placeholder: towers of at least ``pile_areas`` areas claim this very position;
@@ -40,6 +39,28 @@ def position_faults(towers: DataFrame, stray_km: float, pile_areas: int) -> Data
     return known.select(*towers.columns, fault.alias("fault")).where(F.isnotnull("fault"))
 
 
+def position_jumps(reports: DataFrame, jump_km: float) -> DataFrame:
+    """The reports that put a tower over ``jump_km`` from where its previous report had it.
+
+    Reports are numbered in sorted ranges and joined to the number before. Unlike a window per
+    tower, this spreads a tower that is reported very often over many tasks.
+    """
+    order = [*IDENTITY, "updated", "update_id"]
+    usable = reports.where(has_identity() & on_globe() & F.isnotnull("updated"))
+    numbered = number_rows(usable.select(*order, "lat", "lon").distinct(), order, "place")
+    previous = numbered.select(
+        *IDENTITY,
+        (F.col("place") + 1).alias("place"),
+        *[F.col(name).alias(f"previous_{name}") for name in ("update_id", "lat", "lon")],
+    )
+    distance = great_circle_km(("lat", "lon"), ("previous_lat", "previous_lon"))
+    return (
+        numbered.join(previous, [*IDENTITY, "place"])
+        .select(*IDENTITY, "update_id", "previous_update_id", distance.alias("distance_km"))
+        .where(F.col("distance_km") > jump_km)
+    )
+
+
 def _area_homes(towers: DataFrame) -> DataFrame:
     """Per area, the middle of the square with most of its distinct positions."""
     positions = towers.where(on_globe()).select(*AREA, "lat", "lon").dropna().distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexmast.jobs import tower_ingest
 from lexmast.jobs.tower_upsert import TowerTable
 from lexmast.operators import coverage, towers
-from lexmast.operators.position_audit import position_faults
+from lexmast.operators.position_audit import position_faults, position_jumps
 from lexmast.operators.regions import dense_regions
 from lexmast.plans.inputs import (
     EXPORT_NETWORKS,
@@ -73,6 +73,11 @@ def tower_position_faults(
     return position_faults(read_table(spark, data_dir, "towers"), stray_km, pile_areas)
 
 
+def tower_position_jumps(spark: SparkSession, data_dir: str, jump_km: float = 35.0) -> DataFrame:
+    """The reports that move a tower farther than a cell reaches: relocations, or errors."""
+    return position_jumps(read_table(spark, data_dir, "tower_updates"), jump_km)
+
+
 def tower_density_grid(
     spark: SparkSession, data_dir: str, zooms: Sequence[int] = (0, 2, 4, 6)
 ) -> DataFrame:

@@ -95,6 +95,16 @@ SELECT seq, mcc, net, area, lat, lon,
 FROM judged WHERE fault IS NOT NULL
 """
 
+TOWER_POSITION_JUMPS = f"""
+SELECT radio, mcc, net, area, cell, update_id, c.update_id AS previous_update_id,
+       {GREAT_CIRCLE} AS distance_km
+FROM (SELECT *, lag({{update_id: update_id, lat: lat, lon: lon}})
+                    OVER (PARTITION BY radio, mcc, net, area, cell ORDER BY updated, update_id) AS c
+      FROM (SELECT DISTINCT * FROM tower_updates)
+      WHERE {ON_GLOBE} AND COLUMNS('^(radio|mcc|net|area|cell|updated)$') IS NOT NULL) p
+WHERE c IS NOT NULL AND distance_km > 35
+"""
+
 TOWER_DENSITY_GRID = f"""
 SELECT zoom, floor(lon * pow(2, zoom))::INT AS grid_x, floor(lat * pow(2, zoom))::INT AS grid_y,
        count(*) FILTER ({LTE}) AS n_lte, count(*) FILTER ({NOT_LTE}) AS n_other

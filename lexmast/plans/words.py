@@ -91,6 +91,11 @@ def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.pair_counts(read_table(spark, data_dir, "book_lines"))
 
 
+def word_collocations(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """How strongly recurring pairs of words belong together, which brings out names and phrases."""
+    return books.collocations(word_pair_counts(spark, data_dir), min_count)
+
+
 def word_count_merge(
     spark: SparkSession,
     data_dir: str,

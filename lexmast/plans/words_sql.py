@@ -134,6 +134,13 @@ WHERE next_word IS NOT NULL
 GROUP BY word, next_word
 """
 
+WORD_COLLOCATIONS = f"""
+SELECT *, ln(count * sum(count) OVER () / sum(count) OVER (PARTITION BY word)
+                                        / sum(count) OVER (PARTITION BY next_word)) AS pmi
+FROM ({WORD_PAIR_COUNTS})
+QUALIFY count >= 5
+"""
+
 WORD_COUNT_MERGE = f"""
 SELECT word, count(*) AS count,
        min({utc("landed_at")})::DATE AS first_day, max({utc("landed_at")})::DATE AS last_day

@@ -4,6 +4,7 @@ import argparse
 import ast
 import csv
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code. Without ``--output``, the rows are printed as CSV."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lexmast").setLevel(logging.INFO)
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as refusal:
@@ -76,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--mnc", help="cluster only these networks, like 1;6;78")
     sub.add_argument("--k", type=int, help="start from the first k LTE towers instead of all")
     sub.add_argument("--iterations", type=int, help="10 by default")
+    sub.add_argument("--centers", dest="centers_path", help="also store the final centers here")
     sub.add_argument("--parallelism", **file_count)
 
     sub = command("cell-label", cell_label.run, "label the towers of an export with saved centers")

@@ -11,6 +11,7 @@ from lexmast.operators import kmeans
 from lexmast.operators.towers import select_points, select_seeds
 from lexmast.sources import cluster_csv, files, tower_csv
 from lexmast.sources.lines import require_file_count
+from lexmast.sources.tables import replace_table
 
 
 def run(
@@ -21,6 +22,7 @@ def run(
     k: int | None = None,
     iterations: int = 10,
     parallelism: int = 1,
+    centers_path: str | None = None,
 ) -> DataFrame:
     """Label every point with its cluster's cell; return the rows as written, or just return them.
 
@@ -30,16 +32,19 @@ def run(
         k: Start from the first k LTE towers only. By default every one is a seed.
         parallelism: The most output files; -1 leaves their number to Spark. It doesn't limit the
             clustering, which always uses the whole cluster.
+        centers_path: Also store the final centers there, as a Parquet table for ``cell_label``.
     """
     networks = parse_networks(mnc)
     settings.require_positive(k=k, iterations=iterations)
     require_file_count(parallelism)
     files.require_input(spark, input_path)
-    files.require_apart(spark, input_path, output_path)
+    files.require_apart(spark, input_path, output_path, centers_path)
 
     towers = tower_csv.read(spark, input_path)
     points = select_points(towers, networks).select("lat", "lon")
     centers = kmeans.fit(points, select_seeds(towers, k), iterations)
+    if centers_path:
+        replace_table(centers, centers_path)
     labelled = kmeans.label(points, centers).select(F.col("cluster_id").cast("int"), "lat", "lon")
     if not output_path:
         return labelled

@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
@@ -9,6 +10,8 @@ from lexmast import settings
 from lexmast.operators.sizing import Rows, as_frame, counted
 from lexmast.scratch import checkpoint
 
+_log = logging.getLogger(__name__)
+
 SALT = "_salt"
 
 
@@ -23,6 +26,7 @@ def lookup(rows: DataFrame, table: Rows, keys: Sequence[str], how: str = "inner"
     table = as_frame(spark, table)
     if n_keys <= settings.max_broadcast_rows(spark):
         return rows.join(F.broadcast(table), list(keys), how)
+    _log.info("%d values of %s are too many to broadcast, so rows are shuffled", n_keys, keys)
     rows, table = salt_hot_keys(rows, table, keys, settings.rows_per_task(spark))
     return rows.join(table, [*keys, SALT], how).drop(SALT)
 

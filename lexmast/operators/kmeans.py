@@ -9,6 +9,7 @@ the cluster ``UNASSIGNED``, which is averaged like the others. Ties go to the se
 A fit ends early only when an iteration reproduces its centers exactly, never on a tolerance.
 """
 
+import logging
 from collections import deque
 from collections.abc import Iterator, Sequence
 
@@ -26,6 +27,8 @@ from lexmast.operators.point_blocks import PointBlocks
 from lexmast.operators.sizing import Rows, as_frame, collect_if_small
 from lexmast.scratch import checkpoint
 
+_log = logging.getLogger(__name__)
+
 
 def fit(points: DataFrame, seeds: Rows, iterations: int = 10, **options) -> DataFrame:
     """The centers after ``iterations`` iterations; ``iterate`` describes options and columns."""
@@ -117,11 +120,13 @@ def iterate(
     layout, most_centers = center_layout(centers, by, space), len(centers) + n_clusterings
     sites, schema = layout.sites(centers), lloyd.totals_schema(len(space.axes))
     with PointBlocks(points, n_points or 0, layout, weight, variants) as blocks:
-        for _ in range(done, iterations):
+        for iteration in range(done + 1, iterations + 1):
             totals = blocks.total(lloyd.Assigner(sites).totals, schema, lloyd.KEYS, most_centers)
             before, sites = sites, lloyd.means(totals, space)
+            _log.info("iteration %d leaves %d centers", iteration, len(sites.ids))
             yield lloyd.center_rows(sites, totals, layout)
             if lloyd.unchanged(before, sites):
+                _log.info("the centers have stopped moving")
                 return
 
 
@@ -144,8 +149,9 @@ def _iterate_by_join(
     if by:
         points = points.withColumn(by, F.explode(F.array(*[F.col(by) + v for v in variants])))
     points = checkpoint(points)
-    for done in range(iterations):
+    for iteration in range(1, iterations + 1):
         before, centers = centers, checkpoint(step(points, centers, by, weight, space))
+        _log.info("iteration %d kept its centers distributed", iteration)
         yield centers
-        if done and centers.exceptAll(before).isEmpty():
+        if iteration > 1 and centers.exceptAll(before).isEmpty():
             return

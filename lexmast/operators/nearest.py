@@ -5,6 +5,7 @@ the sites are cut into tiles of about equal size, and each point visits only the
 one of its nearest sites; for most points that is one. Both ways give the same rows.
 """
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from lexmast.operators.site_index import NO_SITE, SiteIndex
 from lexmast.operators.sizing import Rows, bundle_count, collect_if_small, counted
 from lexmast.scratch import checkpoint
 
+_log = logging.getLogger(__name__)
+
 MATCHES = "matches"
 
 # With the fields in this order, sorting matches puts the best first.
@@ -161,6 +164,7 @@ def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Colum
     leaves, *bounds = (column.to_numpy() for column in boxes.toArrow().columns)
     tile_map.resize_leaves(leaves, *np.split(np.array(bounds), 2))
     tile_size = n_sites // max(1, len(np.unique(tile_of_leaf)))
+    _log.info("%d sites are searched in tiles of about %d", n_sites, tile_size)
     return sites.drop("_leaf"), _per_position(tiles_in_reach, "array<long>", layout), tile_size
 
 

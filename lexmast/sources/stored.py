@@ -6,6 +6,7 @@ at a time, and any number of readers.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.sources import files
 
+_log = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -80,6 +83,7 @@ class MergedTable:
         """Merge a delivery's rows, unless one of this name has been applied."""
         state = self._state()
         if delivery in state["applied"]:
+            _log.info("%s has the delivery %s already", self._data, delivery)
             return
         parts, new_part = state["parts"], uuid.uuid4().hex
         if len(parts) >= self._max_parts:

@@ -17,15 +17,17 @@ def test_rows_are_printed_without_an_output(spark, tmp_path, capsys):
 
 
 def test_commands_can_be_chained_through_their_files(spark, tmp_path, capsys):
-    exports, city, clusters = write_files(tmp_path / "in", a=EXPORT), tmp_path / "a", tmp_path / "b"
+    exports = write_files(tmp_path / "exports", a=EXPORT)
+    city, clusters, centers = (tmp_path / name for name in ("city", "clusters", "centers"))
     for command in (
         f"city-extract --input {exports} --output {city} --box 0 9 -9 9",
-        f"cell-cluster --input {city} --output {clusters} --mnc 1;6 --k 5 --iterations 2",
+        f"cell-cluster --input {city} --output {clusters} --mnc 1;6 --k 5 --centers {centers}",
         f"cluster-series --input {clusters}",
+        f"cell-label --input {exports} --centers {centers} --mnc 5",
     ):
         assert main(command.split()) == 0
     assert read_parts(clusters) == [["7,3.0,2.0"]]
-    assert capsys.readouterr().out == "7,1,0,0,3.0,2.0\n"
+    assert capsys.readouterr().out.split() == ["7,1,0,0,3.0,2.0", "7,5.0,-4.0"]
 
 
 def test_a_query_takes_parameters(spark, sample_dir, tmp_path):

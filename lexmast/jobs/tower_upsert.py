@@ -49,7 +49,7 @@ class TowerTable:
         return reader.parquet(self._quarantine, recursiveFileLookup=True)
 
     def _merge(self, label: str, records: DataFrame, from_report: bool) -> None:
-        if self._table.has_applied(label):
+        if label in self._table.deliveries():
             return
         records = records.withColumn("from_report", F.lit(from_report))
         replace_table(records.where(~has_identity()), f"{self._quarantine}/{quote(label, safe='')}")

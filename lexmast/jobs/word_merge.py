@@ -31,9 +31,9 @@ class WordCountTable:
         )
         self._table.apply(delivery, occurrences)
 
-    def has_applied(self, delivery: str) -> bool:
-        """Whether the delivery is part of the counts."""
-        return self._table.has_applied(delivery)
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that are counted, oldest first."""
+        return self._table.deliveries()
 
     def read(self) -> DataFrame:
         """The counts of all applied deliveries."""

@@ -34,7 +34,11 @@ _NOISE_KM = 1e-6
 
 
 def nearest_center(spark: SparkSession, data_dir: str, k: int | None = N_SEEDS) -> DataFrame:
-    """Every non-LTE tower with the nearest of the first k LTE towers."""
+    """Every non-LTE tower with the nearest of the first k LTE towers.
+
+    A row has ``seq``, the LTE tower's cell as ``cluster_id``, and the ``distance``; -1 and null
+    where no distance is finite.
+    """
     towers = complete_towers(spark, data_dir)
     points = select_points(towers).select("seq", "lat", "lon")
     return kmeans.label(points, select_seeds(towers, k)).drop("lat", "lon")
@@ -47,7 +51,11 @@ def kmeans_centers(
     k: int | None = N_SEEDS,
     iterations: int = 10,
 ) -> DataFrame:
-    """The centers of a seeded clustering."""
+    """The centers of a seeded clustering.
+
+    A row has ``cluster_id``, ``lat``, ``lon``, and the ``n_points`` averaged in the last iteration.
+    As in the file job, NaN and impossible coordinates take part.
+    """
     towers = complete_towers(spark, data_dir)
     centers = kmeans.fit(select_points(towers, networks), select_seeds(towers, k), iterations)
     return centers.drop("weight")
@@ -60,7 +68,11 @@ def kmeans_weighted(
     k: int | None = N_SEEDS,
     iterations: int = 10,
 ) -> DataFrame:
-    """Centers on which a tower pulls in proportion to its number of measurements."""
+    """Centers on which a tower pulls in proportion to its number of measurements.
+
+    Towers with few measurements are poorly located, so they count less, but at least once. The
+    columns are those of ``kmeans_centers``, and the total ``weight``.
+    """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers, networks).withColumn("weight", F.greatest("samples", F.lit(1)))
     return kmeans.fit(points, select_seeds(towers, k), iterations, weight="weight")
@@ -73,7 +85,11 @@ def kmeans_great_circle(
     k: int | None = N_SEEDS,
     iterations: int = 10,
 ) -> DataFrame:
-    """Labels from a clustering by true distance on the globe, where longitude 180 is no border."""
+    """Labels from a clustering by true distance on the globe, where longitude 180 is no border.
+
+    Plain degrees overstate east-west distances away from the equator. A row has ``seq``,
+    ``cluster_id`` and ``distance_km``.
+    """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers, networks).withColumns(unit_vector()).select("seq", *SPHERE.axes)
     seeds = select_seeds(towers, k).withColumns(unit_vector())
@@ -85,7 +101,11 @@ def kmeans_great_circle(
 def kmeans_per_network(
     spark: SparkSession, data_dir: str, k: int = N_SEEDS, iterations: int = 10
 ) -> DataFrame:
-    """Labels from one clustering per network code, all from the same seeds in the same passes."""
+    """Labels from one clustering per network code, all from the same seeds in the same passes.
+
+    It replaces one job per code, with the same labels. A row has ``seq``, ``net`` and
+    ``cluster_id``.
+    """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("seq", "net", "lat", "lon")
     seeds = same_seeds_for(points.select("net").distinct(), select_seeds(towers, k))
@@ -96,7 +116,11 @@ def kmeans_per_network(
 def kmeans_per_area(
     spark: SparkSession, data_dir: str, k: int = 8, iterations: int = 10
 ) -> DataFrame:
-    """The centers of an independent small clustering for every location area of every network."""
+    """The centers of an independent small clustering for every location area of every network.
+
+    An area starts from its own first k LTE towers. A row has ``mcc``, ``net``, ``area`` and the
+    columns of ``kmeans_centers``; an area without LTE has the one center -1.
+    """
     towers = clean_towers(spark, data_dir).dropna(subset=AREA)
     points = select_points(towers).select(*AREA, "lat", "lon")
     seeds = select_seeds(towers, k, per=AREA)
@@ -110,7 +134,11 @@ def kmeans_k_sweep(
     ks: Sequence[int] = (100, 500, 1000),
     iterations: int = 100,
 ) -> DataFrame:
-    """How well the same towers are clustered from different numbers of seeds."""
+    """How well the same towers are clustered from different numbers of seeds.
+
+    A row has ``k``, the ``n_clusters`` that are left, the size of the ``largest``, and ``sse``, the
+    sum of squared distances to the centers.
+    """
     towers = clean_towers(spark, data_dir)
     seeds = select_seeds(towers, max(ks))
     return model_choice.sweep(select_points(towers, networks), seeds, ks, iterations)
@@ -123,7 +151,11 @@ def kmeans_round_trace(
     k: int = N_SEEDS,
     iterations: int = 100,
 ) -> DataFrame:
-    """A clustering's progress in each iteration, to see how many it needs."""
+    """A clustering's progress in each iteration, to see how many it needs.
+
+    A row has the iteration as ``round_no``, ``n_centers``, the ``n_moved`` points that changed
+    cluster, and ``sse``, the sum of squared distances to the new centers.
+    """
     towers = clean_towers(spark, data_dir)
     steps = trace(select_points(towers, networks), select_seeds(towers, k), iterations)
     return steps.withColumnRenamed("iteration", "round_no")
@@ -138,7 +170,11 @@ def kmeans_resume(
     state_path: str | None = None,
     pause_after: int = 3,
 ) -> DataFrame:
-    """The centers of a long clustering that is stopped once and resumed from its saved state."""
+    """The centers of a long clustering that is stopped once and resumed from its saved state.
+
+    The columns are those of ``kmeans_centers``. With the same ``state_path``, it also goes on after
+    a crash.
+    """
     towers = clean_towers(spark, data_dir)
     job = (
         select_points(towers, networks),
@@ -157,7 +193,11 @@ def kmeans_warm_start(
     networks: Sequence[int] = EXPORT_NETWORKS,
     iterations: int = 10,
 ) -> DataFrame:
-    """The latest stored clustering refreshed on the current towers, with each center's shift."""
+    """The latest stored clustering refreshed on the current towers, with each center's shift.
+
+    Cluster ids stay valid for whoever uses them. A row has the columns of ``kmeans_centers`` and
+    the ``shift`` in degrees; a vanished cluster has no points and no position.
+    """
     starts = collect_if_small(latest_centers(stored_points(spark, data_dir)))
     points = select_points(located_towers(spark, data_dir), networks)
     centers = kmeans.fit(points, starts, iterations)
@@ -174,7 +214,11 @@ def kmeans_warm_start(
 def cluster_radio_mix(
     spark: SparkSession, data_dir: str, k: int | None = N_SEEDS, iterations: int = 10
 ) -> DataFrame:
-    """Each cluster of all networks' towers, broken down by radio technology."""
+    """Each cluster of all networks' towers, broken down by radio technology.
+
+    It shows where older radios still dominate. A row has ``cluster_id``, ``radio``, ``n_points``,
+    ``n_networks`` and the radio's ``share`` of the cluster.
+    """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("radio", "mcc", "net", "lat", "lon")
     centers = kmeans.fit(points, select_seeds(towers, k), iterations)
@@ -189,7 +233,11 @@ def cluster_map_job(
     iterations: int = 10,
     csv_path: str | None = None,
 ) -> DataFrame:
-    """Each plot series' size, extent and color, from the CSV files that a clustering writes."""
+    """Each plot series' size, extent and color, from the CSV files that a clustering writes.
+
+    A row has ``cluster_id``, ``n_points``, the box around them, ``series_idx`` in order of first
+    appearance in the files, and ``color_slot``.
+    """
     towers, csv_path = clean_towers(spark, data_dir), csv_path or new_path(spark, "clusters")
     points = select_points(towers, networks).select("lat", "lon")
     centers = kmeans.fit(points, select_seeds(towers, k), iterations)
@@ -198,13 +246,21 @@ def cluster_map_job(
 
 
 def farthest_first_seeds(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """Well-spread LTE towers, as starting centers in place of the first ones in the export."""
+    """Well-spread LTE towers, as starting centers in place of the first ones in the export.
+
+    A row has ``pick_no``, the tower's ``seq``, ``cell`` and position, and its ``distance`` from the
+    nearest earlier pick.
+    """
     candidates = clean_towers(spark, data_dir).where(is_lte())
     return farthest_first(candidates.select("seq", "cell", "lat", "lon"), k)
 
 
 def approx_kmeans(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """Labels from centers fitted on a small summary: one pass to summarize, and one to label."""
+    """Labels from centers fitted on a small summary: one pass to summarize, and one to label.
+
+    It gives up a little quality to avoid iterating over all towers. A row has ``seq``,
+    ``cluster_id``, ``center_lat`` and ``center_lon``.
+    """
     points = _all_points(spark, data_dir)
     return _labels_and_centers(points, stand_ins.fit_summary(stand_ins.summarize(points), k))
 
@@ -216,7 +272,11 @@ def kmeans_free_seeds(
     iterations: int = 10,
     centers_path: str | None = None,
 ) -> DataFrame:
-    """Labels from centers that are learned on all points without LTE seeds, and saved for reuse."""
+    """Labels from centers that are learned on all points without LTE seeds, and saved for reuse.
+
+    It starts from the centers of ``approx_kmeans`` and has the same columns. The job ``cell_label``
+    applies the saved centers to later exports.
+    """
     points = _all_points(spark, data_dir)
     centers = kmeans.fit(points, stand_ins.fit_summary(stand_ins.summarize(points), k), iterations)
     saved = replace_table(centers, centers_path or new_path(spark, "centers"))
@@ -229,21 +289,32 @@ def cluster_count_choice(
     ks: Sequence[int] = (4, 6, 8, 12, 16, 32, 64, 128),
     iterations: int = 10,
 ) -> DataFrame:
-    """Quality and stability of several values of k on held-out towers, and the best of them."""
+    """Quality and stability of several values of k on held-out towers, and the best of them.
+
+    There is one row per ``k``; ``model_choice.cross_validate`` explains its scores.
+    """
     return model_choice.cross_validate(_all_points(spark, data_dir), ks, iterations)
 
 
 def cluster_hierarchy(
     spark: SparkSession, data_dir: str, depth: int = 4, min_split: int = 50, iterations: int = 10
 ) -> DataFrame:
-    """All towers as a tree of nested clusters, from countries to neighborhoods."""
+    """All towers as a tree of nested clusters, from countries to neighborhoods.
+
+    A map draws the nodes of the ``level`` that suits its zoom. A row has ``parent_id``,
+    ``node_id``, ``n_towers``, the center, ``rms_radius`` and the box.
+    """
     return cluster_tree(located_towers(spark, data_dir), depth, min_split, iterations)
 
 
 def tower_soft_clusters(
     spark: SparkSession, data_dir: str, k: int = 32, iterations: int = 20
 ) -> DataFrame:
-    """Each tower's probabilities of belonging to overlapping ellipses grown from LTE seeds."""
+    """Each tower's probabilities of belonging to overlapping ellipses grown from LTE seeds.
+
+    A row has ``seq``, the likeliest ``cluster_id`` with its ``probability``, and all
+    ``memberships``. A low probability marks a tower between clusters.
+    """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("seq", "lat", "lon")
     fitted = mixture.fit(points, kmeans.fit(points, select_seeds(towers, k)), iterations)

@@ -14,56 +14,95 @@ def cluster_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored cluster's size, coordinate sums and center."""
+    """Each stored cluster's size, coordinate sums and center.
+
+    Results hold only labelled points, so this recovers their centers. A row has ``run_id``,
+    ``cluster_id``, ``n_points``, ``sum_lat``, ``sum_lon``, ``lat`` and ``lon``; NaN carries over.
+    """
     return runs.cluster_means(read_table(spark, data_dir, "cluster_points"))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored cluster's size, radius and nearest neighboring cluster."""
+    """Each stored cluster's size, radius and nearest neighboring cluster.
+
+    A cluster whose ``rms_radius`` or ``max_radius`` is large beside its ``neighbor_distance`` isn't
+    well separated from the cluster ``neighbor_id``.
+    """
     return runs.profile(stored_points(spark, data_dir))
 
 
 def approx_cluster_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the radii that hold half and 95% of each stored cluster."""
+    """Estimates of the radii that hold half and 95% of each stored cluster.
+
+    Unlike the greatest distance, ``radius_50`` and ``radius_95`` aren't inflated by a few strays.
+    """
     return runs.radius_quantiles(stored_points(spark, data_dir), (50, 95))
 
 
 def cluster_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
-    """The points unusually far from their center, which are often misplaced towers."""
+    """The points unusually far from their center, which are often misplaced towers.
+
+    A row has ``point_id``, its cluster, its ``distance``, and the cluster's ``rms_radius``.
+    """
     return runs.outliers(stored_points(spark, data_dir), factor)
 
 
 def cluster_run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for every stored run, which also show whether it had converged."""
+    """Scores for every stored run, which also show whether it had converged.
+
+    A row has ``run_id``, ``n_points``, ``n_clusters``, ``sse``, ``n_misplaced`` and ``silhouette``.
+    Only a run without misplaced points would survive another iteration unchanged.
+    """
     return runs.quality(stored_points(spark, data_dir))
 
 
 def cluster_run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far every two runs group the same positions alike."""
+    """How far every two runs group the same positions alike.
+
+    A row has ``run_a``, ``run_b``, their ``n_shared`` positions and ``adjusted_rand``, which is 1
+    for equal groupings and about 0 for unrelated ones.
+    """
     return agreement.run_agreement(stored_points(spark, data_dir))
 
 
 def cluster_run_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each cluster persists, splits or disappears in the next run."""
+    """Whether each cluster persists, splits or disappears in the next run.
+
+    A row has the cluster's ``n_positions``, the ``n_successors`` that take any of them, and the
+    ``match_id`` that takes most, with its ``n_matched``.
+    """
     return agreement.run_matching(stored_points(spark, data_dir))
 
 
 def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored run as one ordered, colored series of points per cluster."""
+    """Every stored run as one ordered, colored series of points per cluster.
+
+    A row has the cluster, ``point_no``, ``series_idx``, ``color_slot``, ``lat`` and ``lon``.
+    """
     points = read_table(spark, data_dir, "cluster_points").withColumnRenamed("point_id", "seq")
     return plotting.series(points, by=["run_id"])
 
 
 def cluster_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corners of each cluster's convex outline, for drawing a map without its points."""
+    """The corners of each cluster's convex outline, for drawing a map without its points.
+
+    A row has the cluster, ``corner_no``, and ``x`` and ``y`` in millionths of a degree.
+    """
     return convex_outlines(stored_points(spark, data_dir), runs.CLUSTER)
 
 
 def cluster_plot_raster(spark: SparkSession, data_dir: str, side: int = 1024) -> DataFrame:
-    """Each run's scatter plot as pixels, for results too large to draw point by point."""
+    """Each run's scatter plot as pixels, for results too large to draw point by point.
+
+    A row has ``run_id``, ``x``, ``y``, the pixel's ``n_points``, and the ``cluster_id`` and
+    ``color_slot`` that end up on top.
+    """
     return plotting.raster(stored_points(spark, data_dir), side)
 
 
 def cluster_plot_sample(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    """A few evenly spaced points of every cluster, so that small ones show as well as large."""
+    """A few evenly spaced points of every cluster, so that small ones show as well as large.
+
+    Each kept point has a ``weight``, the number of points that it stands for.
+    """
     return plotting.even_sample(stored_points(spark, data_dir), size)

@@ -13,7 +13,10 @@ from lexmast.streaming.words import DailyTopWords, RunningWordCount
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Word counts that are kept current while text keeps arriving."""
+    """Word counts that are kept current while text keeps arriving.
+
+    The rows are those that ``word_count`` gives for all lines so far.
+    """
     job = RunningWordCount(spark, path or new_path(spark, "running-counts"))
     return job.run(stream_table(spark, data_dir, "book_lines"))
 
@@ -21,13 +24,20 @@ def stream_word_count(spark: SparkSession, data_dir: str, path: str | None = Non
 def stream_daily_top_words(
     spark: SparkSession, data_dir: str, path: str | None = None, n: int = 10
 ) -> DataFrame:
-    """Each day's most frequent words, kept current despite late and repeated lines."""
+    """Each day's most frequent words, kept current despite late and repeated lines.
+
+    A row has the UTC ``day`` of scanning, ``place``, ``word`` and ``count``.
+    """
     job = DailyTopWords(spark, path or new_path(spark, "daily-top-words"), n)
     return job.run(stream_table(spark, data_dir, "book_lines"))
 
 
 def stream_nearest_center(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Every arriving report, labelled with its nearest cluster of the latest stored run."""
+    """Every arriving report, labelled with its nearest cluster of the latest stored run.
+
+    A row has ``update_id``, ``cluster_id`` and ``distance``; -1 and null without a real position.
+    Reports about LTE towers are left out.
+    """
     centers = latest_centers(stored_points(spark, data_dir))
     job = ReportLabels(spark, path or new_path(spark, "report-labels"), centers)
     return job.run(stream_table(spark, data_dir, "tower_updates"))
@@ -36,21 +46,31 @@ def stream_nearest_center(spark: SparkSession, data_dir: str, path: str | None =
 def stream_cluster_activity(
     spark: SparkSession, data_dir: str, path: str | None = None, k: int = N_SEEDS
 ) -> DataFrame:
-    """Reports around each center in sliding 24-hour windows."""
+    """Reports around each center in sliding 24-hour windows.
+
+    It shows where the network is changing. A row has ``window_start``, ``center_seq``,
+    ``n_reports`` and ``n_lte``.
+    """
     return _around_lte_towers(ClusterActivity, spark, data_dir, path, k)
 
 
 def stream_cluster_membership(
     spark: SparkSession, data_dir: str, path: str | None = None, k: int = N_SEEDS
 ) -> DataFrame:
-    """Each center's current towers and their mean position, as towers appear and move."""
+    """Each center's current towers and their mean position, as towers appear and move.
+
+    A row has ``center_seq``, ``n_towers``, ``lat`` and ``lon``.
+    """
     return _around_lte_towers(ClusterMembership, spark, data_dir, path, k)
 
 
 def stream_kmeans_daily(
     spark: SparkSession, data_dir: str, path: str | None = None, k: int = N_SEEDS
 ) -> DataFrame:
-    """Centers that follow the reports day by day, without revisiting older ones."""
+    """Centers that follow the reports day by day, without revisiting older ones.
+
+    A row has ``center_seq``, ``lat``, ``lon``, and the ``weight`` that the center has gathered.
+    """
     return _around_lte_towers(DailyKMeans, spark, data_dir, path, k)
 
 

@@ -52,55 +52,90 @@ def tower_split(
     networks: Sequence[int] = EXPORT_NETWORKS,
     k: int | None = N_SEEDS,
 ) -> DataFrame:
-    """Both inputs of a run, its seeds and its points, in one table."""
+    """Both inputs of a run, its seeds and its points, in one table.
+
+    A row has ``seq``, ``role``, ``cluster_id`` (null for points), ``lat`` and ``lon``. An empty
+    network list keeps all points, and without ``k`` every LTE tower is a seed.
+    """
     return towers.split(complete_towers(spark, data_dir), networks, k)
 
 
 def tower_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeds and points per network and country, for choosing a run's networks and k."""
+    """Seeds and points per network and country, for choosing a run's networks and k.
+
+    ``scope`` is network, country or all. ``n_lte_cells`` is the number of distinct seed ids, and so
+    the most clusters that those seeds can give.
+    """
     return towers.network_summary(read_table(spark, data_dir, "towers"))
 
 
 def seed_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell numbers of several LTE towers, whose clusters would merge after one iteration."""
+    """The cell numbers of several LTE towers, whose clusters would merge after one iteration.
+
+    A row has ``cell``, ``n_towers``, ``n_networks``, ``first_seq`` and the ``span`` of their box in
+    degrees. The wider the span, the farther the merged center lands from all of them.
+    """
     return towers.seed_id_collisions(clean_towers(spark, data_dir))
 
 
 def tower_position_faults(
     spark: SparkSession, data_dir: str, stray_km: float = 300.0, pile_areas: int = 10
 ) -> DataFrame:
-    """The towers whose position is missing, a placeholder, swapped, impossible or stray."""
+    """The towers whose position is missing, a placeholder, swapped, impossible or stray.
+
+    A row has the tower's ``seq``, area and position, and its ``fault``. Leaving these towers out
+    keeps them from pulling centers away or forming clusters of their own.
+    """
     return position_faults(read_table(spark, data_dir, "towers"), stray_km, pile_areas)
 
 
 def tower_position_jumps(spark: SparkSession, data_dir: str, jump_km: float = 35.0) -> DataFrame:
-    """The reports that move a tower farther than a cell reaches: relocations, or errors."""
+    """The reports that move a tower farther than a cell reaches: relocations, or errors.
+
+    A row has the tower's identity, ``update_id``, ``previous_update_id`` and ``distance_km``.
+    """
     return position_jumps(read_table(spark, data_dir, "tower_updates"), jump_km)
 
 
 def tower_density_grid(
     spark: SparkSession, data_dir: str, zooms: Sequence[int] = (0, 2, 4, 6)
 ) -> DataFrame:
-    """LTE and other towers per map square, at several zoom levels."""
+    """LTE and other towers per map square, at several zoom levels.
+
+    It shows where seeds and points lie without drawing each. A row has ``zoom``, ``grid_x``,
+    ``grid_y``, ``n_lte`` and ``n_other``.
+    """
     return towers.density_grid(located_towers(spark, data_dir), zooms)
 
 
 def tower_dense_regions(
     spark: SparkSession, data_dir: str, squares_per_degree: int = 32, min_towers: int = 5
 ) -> DataFrame:
-    """Built-up regions of any shape, found from tower density alone."""
+    """Built-up regions of any shape, found from tower density alone.
+
+    It needs neither k nor seeds. Each dense square has its ``n_towers``, its region's lowest square
+    as ``region_x`` and ``region_y``, and ``region_towers``.
+    """
     return dense_regions(located_towers(spark, data_dir), squares_per_degree, min_towers)
 
 
 def tower_csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each raw export the clustering job drops, and why."""
+    """How many lines of each raw export the clustering job drops, and why.
+
+    A row has ``file_id``, an ``outcome`` as in ``tower_csv.parse_lines`` or header, ``n_lines``,
+    and the ``first_line_no`` at which to look.
+    """
     return tower_ingest.report_lines(read_table(spark, data_dir, "tower_lines"))
 
 
 def tower_upsert(
     spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: str = "feed"
 ) -> DataFrame:
-    """One current record per tower, after merging the feed of reports into the export."""
+    """One current record per tower, after merging the feed of reports into the export.
+
+    The newest record wins, and ``outcome`` tells whether a tower was inserted, updated or kept. The
+    stored table has all fields; see ``TowerTable``. Name each new feed as a new ``delivery``.
+    """
     table = TowerTable(spark, table_path or new_path(spark, "towers"))
     table.load_export(read_table(spark, data_dir, "towers"))
     table.apply_updates(delivery, read_table(spark, data_dir, "tower_updates"))
@@ -108,25 +143,44 @@ def tower_upsert(
 
 
 def nearest_lte_tower(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest of all LTE towers to every other tower."""
+    """The nearest of all LTE towers to every other tower.
+
+    A row has ``seq``, ``lte_seq`` and the planar ``distance`` in degrees, however far that is. Ties
+    go to the lowest ``seq``.
+    """
     return coverage.nearest_lte(located_towers(spark, data_dir))
 
 
 def approx_nearest_lte(spark: SparkSession, data_dir: str, slack: float = 0.005) -> DataFrame:
-    """For every other tower, an LTE tower at most a little farther away than the nearest."""
+    """For every other tower, an LTE tower at most a little farther away than the nearest.
+
+    The columns are those of ``nearest_lte_tower``. The ``slack``, in degrees, lets it search far
+    fewer towers in dense cities.
+    """
     return coverage.nearest_lte(located_towers(spark, data_dir), slack)
 
 
 def nearest_three_lte(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every other tower, the three nearest LTE towers of its own network."""
+    """For every other tower, the three nearest LTE towers of its own network.
+
+    These are its candidates for a handover. A row has ``seq``, ``place``, ``lte_seq`` and
+    ``distance``; networks with fewer LTE towers give fewer rows.
+    """
     return coverage.nearest_lte_in_network(located_towers(spark, data_dir), 3)
 
 
 def lte_tower_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many towers of its network each LTE tower would take over."""
+    """How many towers of its network each LTE tower would take over.
+
+    A row has ``lte_seq``, ``n_points``, their ``samples`` as a measure of use, and
+    ``max_distance``. Idle towers are listed too.
+    """
     return coverage.lte_load(located_towers(spark, data_dir))
 
 
 def lte_coverage_gaps(spark: SparkSession, data_dir: str, reach_km: float = 10.0) -> DataFrame:
-    """The other towers that no LTE tower of their own network reaches."""
+    """The other towers that no LTE tower of their own network reaches.
+
+    Reach is measured on the globe. A row has ``seq``, ``mcc``, ``net``, ``lat`` and ``lon``.
+    """
     return coverage.coverage_gaps(located_towers(spark, data_dir), reach_km)

@@ -14,7 +14,11 @@ from lexmast.sources.tables import read_table, replace_table
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per word of the books, with its place in its line."""
+    """One row per word of the books, with its place in its line.
+
+    The base for analyses that need word order. A row has ``book_id``, ``line_no``, ``word_no`` and
+    ``word``; a line that was delivered twice gives its words twice.
+    """
     return words.tokenize(book_lines(spark, data_dir).select("book_id", "line_no", "line"))
 
 
@@ -24,32 +28,56 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts for any script, keeping accented words whole."""
+    """Word counts for any script, keeping accented words whole.
+
+    Use it where the a-z rule of ``word_count`` would cut words apart. A row has ``word`` and
+    ``count``.
+    """
     return words.count_unicode_words(book_lines(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The most frequent words, and how much of the text they cover."""
+    """The most frequent words, and how much of the text they cover.
+
+    A row has ``place``, ``word``, ``count``, the word's ``share`` of all words, and the share
+    ``covered`` down to this place. Equal counts rank alphabetically.
+    """
     return words.top_words(word_count(spark, data_dir), n)
 
 
 def word_frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words occur once, twice and so on, and what each minimum count would keep."""
+    """How many words occur once, twice and so on, and what each minimum count would keep.
+
+    Per ``frequency``, it gives ``n_words`` with that count, ``n_words_at_least`` with that count or
+    more, and the share of the text ``covered`` by the latter.
+    """
     return words.frequency_spectrum(word_count(spark, data_dir))
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The most frequent words of each language of the documents."""
+    """The most frequent words of each language of the documents.
+
+    A row has ``lang``, ``place``, ``word``, ``count`` and ``n_docs``, which shows whether a word is
+    widespread or comes from a few documents. Null is a language of its own.
+    """
     return words.top_words_per_group(documents(spark, data_dir), "text", "lang", n)
 
 
 def word_zipf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How steeply frequency falls with rank in each language of the documents."""
+    """How steeply frequency falls with rank in each language of the documents.
+
+    Natural text has a ``slope`` near -1 on log scales. A row also has ``lang``, ``n_distinct``,
+    ``intercept`` and ``r_squared``; the fit is null where all counts are equal.
+    """
     return words.zipf_fit(words.count_words(documents(spark, data_dir), "text", ["lang"]), "lang")
 
 
 def word_count_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's counts in the books and in the documents, and how much it favors the books."""
+    """Each word's counts in the books and in the documents, and how much it favors the books.
+
+    A ``ratio`` above 1 marks a word typical of the books. One is added to ``book_count`` and
+    ``doc_count`` first, so words missing on one side get a ratio too.
+    """
     texts = documents(spark, data_dir).withColumnRenamed("text", "line")
     compared = words.compare_collections(book_lines(spark, data_dir), texts)
     return compared.toDF("word", "book_count", "doc_count", "ratio")
@@ -58,41 +86,67 @@ def word_count_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts_by_book(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Every book's word counts, stored as one table in place of an earlier one."""
+    """Every book's word counts, stored as one table in place of an earlier one.
+
+    A row has ``book_id``, ``word``, ``count``, and the word's ``share`` of that book.
+    """
     shares = books.word_shares(book_lines(spark, data_dir))
     return replace_table(shares, table_path or new_path(spark, "book-counts"))
 
 
 def book_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's length, vocabulary size, once-only words and most frequent word."""
+    """Each book's length, vocabulary size, once-only words and most frequent word.
+
+    A row has ``book_id``, ``n_lines``, ``n_words``, ``n_distinct``, ``n_once``, ``top_word`` and
+    ``mean_length``. Books without words are listed too, which exposes failed scans.
+    """
     return books.vocabulary_profile(book_lines(spark, data_dir))
 
 
 def book_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The words that best set each book apart from the others."""
+    """The words that best set each book apart from the others.
+
+    A row has ``book_id``, ``place``, ``word``, ``count`` and ``score``, which is the count times
+    the log of all books over the books with this word.
+    """
     return books.keywords(book_lines(spark, data_dir), n)
 
 
 def book_clusters(
     spark: SparkSession, data_dir: str, n_words: int = 100, k: int = 8, iterations: int = 10
 ) -> DataFrame:
-    """Books grouped by how they use the commonest words."""
+    """Books grouped by how they use the commonest words.
+
+    Those words reflect style more than subject. Each book with any word gets the ``cluster_id`` of
+    the book that seeded its cluster, and its ``distance`` from the center.
+    """
     return books.cluster_books(book_lines(spark, data_dir), n_words, k, iterations)
 
 
 def word_index(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """A stored index from every word to its books and its first occurrence."""
+    """A stored index from every word to its books and its first occurrence.
+
+    A row has ``word``, the ``n_lines`` that hold it, all its ``book_ids`` in ascending order, and
+    its ``first_line_no`` in the first of them. Repeated lines count once.
+    """
     index = books.word_index(read_table(spark, data_dir, "book_lines"))
     return replace_table(index, table_path or new_path(spark, "word-index"))
 
 
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word follows each other one."""
+    """How often each word follows each other one.
+
+    A book is read as one sequence, so wrapping its lines differently changes nothing. A row has
+    ``word``, ``next_word`` and ``count``. Repeated lines count once.
+    """
     return books.pair_counts(read_table(spark, data_dir, "book_lines"))
 
 
 def word_collocations(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
-    """How strongly recurring pairs of words belong together, which brings out names and phrases."""
+    """How strongly recurring pairs of words belong together, which brings out names and phrases.
+
+    A row has ``word``, ``next_word``, ``count`` and ``pmi``, which is 0 for a chance pairing.
+    """
     return books.collocations(word_pair_counts(spark, data_dir), min_count)
 
 
@@ -102,11 +156,18 @@ def word_count_merge(
     table_path: str | None = None,
     daily_from: str = "2024-03-29",
 ) -> DataFrame:
-    """Stored counts that start with the text before a date, and take in each later day in turn."""
+    """Stored counts that start with the text before a date, and take in each later day in turn.
+
+    Days go by ``landed_at`` in UTC, and must be complete. Run again with the same ``table_path``,
+    it counts only days that it hasn't seen. A row has ``word``, ``count``, ``first_day`` and
+    ``last_day``.
+    """
     lines, landed_at = book_lines(spark, data_dir), F.col("landed_at")
     table = WordCountTable(spark, table_path or new_path(spark, "word-counts"))
-    cutoff = _midnight(date.fromisoformat(daily_from))
-    table.add(f"before-{daily_from}", lines.where(landed_at < cutoff))
+    cutoff, first_delivery = _midnight(date.fromisoformat(daily_from)), f"before-{daily_from}"
+    if (applied := table.deliveries()) and applied[0] != first_delivery:
+        raise ValueError(f"the table began with {applied[0]}, so days would be counted twice")
+    table.add(first_delivery, lines.where(landed_at < cutoff))
     later = lines.where(landed_at >= cutoff).select(utc_date("landed_at"))
     for (day,) in sorted(later.distinct().collect()):
         start, end = _midnight(day), _midnight(day + timedelta(days=1))
@@ -117,7 +178,11 @@ def word_count_merge(
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, sketch_path: str | None = None
 ) -> DataFrame:
-    """Each day's vocabulary and its growth, estimated from one small stored sketch per day."""
+    """Each day's vocabulary and its growth, estimated from one small stored sketch per day.
+
+    A row has the UTC ``day`` of landing, its exact ``n_words``, and the estimates ``distinct_day``
+    and ``distinct_so_far``.
+    """
     lines = book_lines(spark, data_dir).withColumn("day", utc_date("landed_at"))
     sketches = word_sketches.daily_sketches(lines)
     stored = replace_table(sketches, sketch_path or new_path(spark, "vocabulary-sketches"))
@@ -127,7 +192,11 @@ def approx_vocabulary_size(
 def approx_frequent_words(
     spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0002
 ) -> DataFrame:
-    """The words that make up at least a given share of the books, found in fixed memory."""
+    """The words that make up at least a given share of the books, found in fixed memory.
+
+    A row has ``word``, an ``estimate`` of its count, and the exact ``total`` of all words. Words
+    short of the share by less than ``error`` may appear too.
+    """
     return word_sketches.frequent_words(book_lines(spark, data_dir), share, error)
 
 

@@ -75,9 +75,9 @@ class MergedTable:
         self._max_parts, self._in_sequence = max_parts, in_sequence
         self._data, self._journal = f"{path}/data", Journal(spark, f"{path}/journal")
 
-    def has_applied(self, delivery: str) -> bool:
-        """Whether the delivery is part of the table."""
-        return delivery in self._state()["applied"]
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that are part of the table, oldest first."""
+        return self._state()["applied"]
 
     def apply(self, delivery: str, rows: DataFrame) -> None:
         """Merge a delivery's rows, unless one of this name has been applied."""

@@ -42,7 +42,7 @@ class DailyKMeans(ReportJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         sizes = dict(batch.groupBy("day").count().collect())
-        if not sizes or self._history.has_applied(name):
+        if not sizes or name in self._history.deliveries():
             return
         batch = batch.coalesce(task_count(self.spark, sum(sizes.values())))
         states = [self._latest()]

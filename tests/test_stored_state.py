@@ -66,7 +66,7 @@ def test_a_delivery_of_text_is_counted_once_despite_a_stop(spark, tmp_path):
         WordCountTable(spark, str(tmp_path)).add("first", lines("both new", 1))
 
     table = WordCountTable(spark, str(tmp_path))
-    assert table.has_applied("second") and not table.has_applied("first")
+    assert table.deliveries() == ["second"]
     assert_rows(table.read()["word", "count"], [("old", 1), ("both", 1)])
     for _ in range(2):
         table.add("first", lines("both new", 1))
@@ -74,6 +74,14 @@ def test_a_delivery_of_text_is_counted_once_despite_a_stop(spark, tmp_path):
     assert_rows(table.read(), [("old", 1, two, two), ("both", 2, one, two), ("new", 1, one, one)])
 
 
+def test_merging_the_same_days_again_changes_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        counts = words.word_count_merge(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(counts, words_sql.WORD_COUNT_MERGE, awkward_dir)
+    with pytest.raises(ValueError, match="counted twice"):
+        words.word_count_merge(spark, awkward_dir, str(tmp_path), daily_from="2024-03-15")
+
+
 def test_tower_reports_merge_alike_in_any_batches_and_despite_a_stop(spark, awkward_dir, tmp_path):
     export, reports = (read_table(spark, awkward_dir, name) for name in ("towers", "tower_updates"))
     table = TowerTable(spark, str(tmp_path))

@@ -10,6 +10,7 @@ from lexmast.sources.tables import SCHEMAS, stream_folder, table_path
 from lexmast.streaming.daily_kmeans import DailyKMeans
 from lexmast.streaming.job import StreamJob
 from lexmast.streaming.towers import ClusterActivity, ClusterMembership, ReportLabels
+from lexmast.streaming.words import RunningWordCount
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import at
@@ -101,6 +102,23 @@ def test_a_feed_of_bounded_disorder_needs_only_bounded_state(spark, tmp_path, ce
     assert_rows(job.result(), [*[(i, 1, 1.0) for i in range(5)], (9, 2, 1.0)])
 
 
+def test_a_flood_of_one_report_is_thinned_before_the_shuffle(spark, tmp_path, centers, deliver):
+    job = ReportLabels(spark, str(tmp_path / "job"), centers)
+    query = job.start(deliver(*[(1, 1.0, at(1), at(1))] * 30_000))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert_rows(job.result(), [(1, 1, 1.0)])
+
+
+def test_counts_stay_right_across_rewrites_of_the_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lexmast.streaming.job._BATCHES_PER_REWRITE", 2)
+    for number, line in enumerate(["a b", "b", None, "c a", "a"]):
+        made_up.write_table(tmp_path / f"feed/{number}.parquet", "book_lines", [{"line": line}])
+    lines = stream_folder(spark, str(tmp_path / "feed"), "book_lines", files_per_batch=1)
+    counts = RunningWordCount(spark, str(tmp_path / "job")).run(lines)
+    assert_rows(counts, [("a", 3), ("b", 2), ("c", 1)])
+
+
 def test_centers_are_stored_per_day_and_days_may_not_go_back(spark, tmp_path, centers, deliver):
     job = DailyKMeans(spark, str(tmp_path / "job"), centers)
     job.run(deliver((1, 4.0, None, at(2, 1))))

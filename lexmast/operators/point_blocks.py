@@ -14,6 +14,10 @@ from lexmast.operators.layout import Layout
 from lexmast.operators.sizing import BLOCK_ROWS, in_blocks, task_count
 
 _BLOCKS_PER_TASK = 32
+_PACKED_SCHEMA = "size long, groups binary, weights binary, coords binary"
+
+# Sending blocks one by one lets Python work on one while the JVM prepares the next.
+_ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 # Shifts and masks that move the low 32 bits of an integer to its even bit positions.
 _BIT_SPREAD = (
@@ -69,10 +73,9 @@ class PointBlocks:
 
         def pack(batches):
             for rows in in_blocks(batches):
-                arrays = [[array.tobytes()] for array in Block.of(rows, layout, weight)]
-                yield pa.record_batch(arrays, names=list(Block._fields))
+                yield _pack(Block.of(rows, layout, weight))
 
-        self._packed = points.mapInArrow(pack, "groups binary, weights binary, coords binary")
+        self._packed = points.mapInArrow(pack, _PACKED_SCHEMA)
         self._variants, self._n_tasks = variants, n_tasks
         self._collect_limit = settings.max_broadcast_rows(spark)
 
@@ -108,7 +111,8 @@ class PointBlocks:
         if self._n_tasks * n_keys > self._collect_limit:
             values = [name for name in schema.names if name not in keys]
             sums = sums.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in values])
-        return sum_by(sums.toArrow(), keys)
+        with settings.defaults(sums.sparkSession, _ONE_BLOCK_PER_BATCH):
+            return sum_by(sums.toArrow(), keys)
 
 
 def sum_by(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
@@ -127,12 +131,21 @@ def sum_by(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
     )
 
 
+def _pack(block: Block) -> pa.RecordBatch:
+    """A block as one row. Every pass has to move it, so a constant is stored only once."""
+    groups, weights = (values[:1] if np.ptp(values) == 0 else values for values in block[:2])
+    fields = [len(block.groups), groups.tobytes(), weights.tobytes(), block.coords.tobytes()]
+    return pa.record_batch([[field] for field in fields], names=["size", *Block._fields])
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for groups, weights, coords in zip(*batch.columns):
-            groups = np.frombuffer(groups.as_buffer(), dtype=np.int64)
-            coords = np.frombuffer(coords.as_buffer()).reshape(-1, len(groups))
-            yield Block(groups, np.frombuffer(weights.as_buffer()), coords)
+        for size, groups, weights, coords in zip(*batch.columns):
+            yield Block(
+                np.broadcast_to(np.frombuffer(groups.as_buffer(), np.int64), size.as_py()),
+                np.broadcast_to(np.frombuffer(weights.as_buffer()), size.as_py()),
+                np.frombuffer(coords.as_buffer()).reshape(-1, size.as_py()),
+            )
 
 
 def _z_order(coords: np.ndarray) -> np.ndarray:

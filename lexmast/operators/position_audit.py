@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import great_circle_km, grid_square, on_globe
 from lexmast.operators.joins import lookup
-from lexmast.operators.ranking import number_rows, top_per_group
+from lexmast.operators.ranking import number_rows
 from lexmast.operators.towers import AREA, IDENTITY, has_identity
 
 
@@ -19,10 +19,13 @@ def position_faults(towers: DataFrame, stray_km: float, pile_areas: int) -> Data
     - swapped: it is impossible or stray, but would be neither with lat and lon exchanged;
     - impossible: it isn't on the globe;
     - stray: it is over ``stray_km`` from the middle of its area's fullest one-degree square.
+
+    Placeholders have no say in which square that is. Where two squares are equally full, nothing
+    tells which is right, so no tower of that area is called stray or swapped.
     """
     towers = towers.select("seq", *AREA, "lat", "lon")
-    known = lookup(towers, _area_homes(towers), AREA, "left")
-    known = lookup(known, _placeholders(towers, pile_areas), ["lat", "lon"], "left")
+    known = lookup(towers, _placeholders(towers, pile_areas), ["lat", "lon"], "left")
+    known = lookup(known, _area_homes(known.where(F.isnull("is_placeholder"))), AREA, "left")
 
     def is_near_home(lat, lon):
         near = great_circle_km((lat, lon), ("home_lat", "home_lon")) <= stray_km
@@ -62,11 +65,20 @@ def position_jumps(reports: DataFrame, jump_km: float) -> DataFrame:
 
 
 def _area_homes(towers: DataFrame) -> DataFrame:
-    """Per area, the middle of the square with most of its distinct positions."""
+    """Per area, the middle of the one square with most of its distinct positions, if any."""
     positions = towers.where(on_globe()).select(*AREA, "lat", "lon").dropna().distinct()
     squares = positions.groupBy(*AREA, *grid_square(1)).count()
-    return top_per_group(squares, AREA, [F.desc("count"), "grid_x", "grid_y"], 1).select(
-        *AREA, (F.col("grid_y") + 0.5).alias("home_lat"), (F.col("grid_x") + 0.5).alias("home_lon")
+    first = F.min(F.struct(-F.col("count"), "grid_x", "grid_y")).alias("first")
+    last = F.max(F.struct("count", "grid_x", "grid_y")).alias("last")
+    return (
+        squares.groupBy(*AREA)
+        .agg(first, last)
+        .where("first.grid_x = last.grid_x AND first.grid_y = last.grid_y")
+        .select(
+            *AREA,
+            (F.col("first.grid_y") + 0.5).alias("home_lat"),
+            (F.col("first.grid_x") + 0.5).alias("home_lon"),
+        )
     )
 
 

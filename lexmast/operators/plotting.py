@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmast.functions.geo import extent
@@ -12,6 +12,10 @@ from lexmast.operators.runs import CLUSTER
 
 N_COLORS = 16
 
+# For sampling, a cluster's ids are cut into ranges of about so many points, or into so many ranges.
+_POINTS_PER_RANGE = 32
+_MAX_RANGES = 4_096
+
 
 def series(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number each cluster's points by ``seq``, and the clusters by their first points.
@@ -63,12 +67,35 @@ def raster(points: DataFrame, side: int) -> DataFrame:
 
 
 def even_sample(points: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` points per cluster, evenly spaced by ``point_id`` and weighted to its size."""
-    numbered = number_within(points, CLUSTER, ["point_id"], "_place")
-    # Pick i has i * n div size points before it. Only the first pick that reaches a row can hit it.
-    first_pick = f"((_place - 1) * {size} + group_size - 1) div group_size"
-    picked = numbered.where(f"({first_pick}) * group_size div {size} = _place - 1")
-    weight = F.col("group_size") / F.least("group_size", F.lit(size))
+    """Up to ``size`` points per cluster, evenly spaced by ``point_id`` and weighted to its size.
+
+    Points are first counted per range of ``point_id``. Only the ranges with a pick are then sorted.
+    """
+
+    def first_pick_from(n_before):
+        # Pick i has i * n div size points before it.
+        return F.expr(f"(({n_before}) * {size} + _n - 1) div _n * _n div {size}")
+
+    span = F.max("point_id").cast("decimal(20)") - F.min("point_id") + 1
+    n_ranges = F.least(F.ceil(F.count("*") / _POINTS_PER_RANGE), F.lit(_MAX_RANGES))
+    clusters = points.groupBy(*CLUSTER).agg(
+        F.count("*").alias("_n"),
+        F.least(F.floor(F.log2(span / n_ranges)), F.lit(63)).cast("int").alias("_bits"),
+    )
+    ranged = lookup(points, clusters, CLUSTER).withColumn("_part", F.expr("point_id >> _bits"))
+
+    part, so_far = [*CLUSTER, "_part"], Window.partitionBy(*CLUSTER).orderBy("_part")
+    with_picks = (
+        ranged.groupBy(*part, "_n")
+        .count()
+        .withColumn("_before", F.sum("count").over(so_far) - F.col("count"))
+        .where(first_pick_from("_before") < F.col("_before") + F.col("count"))
+        .select(*part, "_before")
+    )
+    numbered = number_within(lookup(ranged, with_picks, part), part, ["point_id"], "_place")
+    n_before = "_before + _place - 1"
+    weight = F.col("_n") / F.least("_n", F.lit(size))
+    picked = numbered.where(first_pick_from(n_before) == F.expr(n_before))
     return picked.select(*points.columns, weight.alias("weight"))
 
 

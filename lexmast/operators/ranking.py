@@ -1,6 +1,6 @@
 """Row numbers and top-n lists that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,26 @@ from pyspark.sql import functions as F
 from lexmast.operators.joins import lookup
 from lexmast.scratch import checkpoint
 
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
     """The first ``n`` rows of every group, with their ``place`` from 1.
 
-    Spark applies a limit on a row number before the shuffle too, so each task sends at most ``n``
-    rows per group, however large the group is.
+    Spark applies a small limit on a row number before the shuffle too, so each task sends at most
+    ``n`` rows per group, however large the group is. For a larger one, that step is spelled out.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
+
+    def first_of(candidates, group):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= n)
+
+    if n > int(rows.sparkSession.conf.get(_EARLY_LIMIT)):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = first_of(by_task, [*keys, "_task"]).drop("_task")
+    return first_of(rows, keys)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -56,6 +65,28 @@ def number_within(
     )
 
 
+def count_so_far(condition: Column, chunk: Sequence[str]) -> Column:
+    """How many rows of its chunk, up to and including this one, meet the non-null condition.
+
+    A chunk's rows must pass through one task in a run, as those of a file split do. Spark has no
+    such count without a shuffle, so two numbers per row go through Python.
+    """
+
+    @F.arrow_udf("long")
+    def running(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, carried = None, 0
+        for batch in batches:
+            is_met, chunks = map(np.asarray, batch)
+            totals = carried + np.cumsum(is_met)
+            is_first = np.append(chunks[0] != current, chunks[1:] != chunks[:-1])
+            counts = totals - np.maximum.accumulate((totals - is_met) * is_first)
+            current, carried = chunks[-1], counts[-1]
+            yield pa.array(counts)
+
+    # Marked so that Spark moves no filter in front of it.
+    return running.asNondeterministic()(condition, F.xxhash64(*chunk))
+
+
 def number_chunks(
     rows: DataFrame, chunk: Sequence[str], name: str, restarting: str | None = None
 ) -> DataFrame:

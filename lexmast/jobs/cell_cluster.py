@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lexmast import settings
 from lexmast.operators import kmeans
-from lexmast.operators.towers import select_points, select_seeds
+from lexmast.operators.ranking import number_rows
+from lexmast.operators.towers import is_lte, select_points, select_seeds
 from lexmast.sources import cluster_csv, files, tower_csv
-from lexmast.sources.lines import require_file_count
+from lexmast.sources.lines import require_file_count, stash_parsed
 from lexmast.sources.tables import replace_table
 
 
@@ -40,9 +41,10 @@ def run(
     files.require_input(spark, input_path)
     files.require_apart(spark, input_path, output_path, centers_path)
 
-    towers = tower_csv.read(spark, input_path)
-    points = select_points(towers, networks).select("lat", "lon")
-    centers = kmeans.fit(points, select_seeds(towers, k), iterations)
+    towers = _stash_points_and_seeds(tower_csv.read_unnumbered(spark, input_path), networks)
+    points = select_points(towers).select("lat", "lon")
+    seeds = number_rows(select_seeds(towers, k).withColumnRenamed("seq", "place"), ["place"], "seq")
+    centers = kmeans.fit(points, seeds.drop("place"), iterations)
     if centers_path:
         replace_table(centers, centers_path)
     labelled = kmeans.label(points, centers).select(F.col("cluster_id").cast("int"), "lat", "lon")
@@ -58,3 +60,11 @@ def parse_networks(mnc: str | Sequence[int] | None) -> list[int]:
     if not all(re.fullmatch(r"[+-]?[0-9]+", str(code)) for code in codes):
         raise ValueError(f"mnc must be integers separated by semicolons, like 1;6;78, not {mnc!r}")
     return [int(code) for code in codes]
+
+
+def _stash_points_and_seeds(towers: DataFrame, networks: list[int]) -> DataFrame:
+    """Store just the towers that take part. Only seeds need their place in the input."""
+    if networks:
+        towers = towers.where(is_lte() | F.col("net").isin(networks))
+    of_seeds = [F.when(is_lte(), F.col(name)).alias(name) for name in ("seq", "radio", "cell")]
+    return stash_parsed(towers.select(*of_seeds, "lat", "lon"))

@@ -26,7 +26,8 @@ def run(
         files.require_input(spark, path)
     files.require_apart(spark, input_path, centers_path, output_path)
 
-    points = select_points(tower_csv.read(spark, input_path), networks).select("lat", "lon")
+    towers = tower_csv.read_unnumbered(spark, input_path)
+    points = select_points(towers, networks).select("lat", "lon")
     labelled = kmeans.label(points, spark.read.parquet(centers_path)).select(*cluster_csv.COLUMNS)
     if not output_path:
         return labelled

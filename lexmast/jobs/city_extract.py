@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast.sources import files, tower_csv
-from lexmast.sources.lines import ANY_FILE_COUNT, read_lines, read_numbered_lines
+from lexmast.sources.lines import ANY_FILE_COUNT, read_below_headers, read_lines
 
 
 class Box(NamedTuple):
@@ -32,12 +32,7 @@ def run(
     files.require_input(spark, input_path)
     files.require_apart(spark, input_path, output_path)
 
-    def blank_outside(lines):
-        inside = F.col("lat").between(*box[:2]) & F.col("lon").between(*box[2:])
-        parsed = tower_csv.parse_lines(lines)
-        return parsed.withColumn("line", F.when(inside, F.col("line"))).select(*lines.columns)
-
-    lines = read_numbered_lines(spark, input_path, blank_outside)
-    kept = lines.where(F.isnotnull("line") & (F.col("line_no") > 1))
+    lines = tower_csv.parse_lines(read_below_headers(spark, input_path))
+    kept = lines.where(F.col("lat").between(*box[:2]) & F.col("lon").between(*box[2:]))
     tower_csv.write_lines(kept.select("line").hint("rebalance"), output_path, parallelism)
     return read_lines(spark, output_path).where(F.col("line") != tower_csv.HEADER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast import settings
-from lexmast.operators.ranking import number_chunks
+from lexmast.operators.ranking import count_so_far, number_chunks
 from lexmast.scratch import stash
 
 # The value of ``parallelism`` that leaves the number of output files to Spark.
@@ -38,15 +38,21 @@ def read_numbered_lines(
         parse: Runs before the stash, to replace ``line`` by smaller columns. It must keep all rows
             and all other columns.
     """
-    lines = read_lines(spark, path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("seq"),
-        "line",
-    )
-    with settings.defaults(spark, _CHEAP_OPENS):
-        lines = stash(parse(lines), "lines")
-    return number_chunks(lines, SPLIT, "seq", restarting="line_no")
+    lines = _read_splits(spark, path).withColumn("seq", F.monotonically_increasing_id())
+    return number_chunks(stash_parsed(parse(lines)), SPLIT, "seq", restarting="line_no")
+
+
+def read_below_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` but a file's first, in one lazy scan; ``seq`` is a struct in input order."""
+    lines = _read_splits(spark, path).withColumn("line_in_split", count_so_far(F.lit(True), SPLIT))
+    is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
+    return lines.where(~is_header).select(F.struct(*SPLIT, "line_in_split").alias("seq"), "line")
+
+
+def stash_parsed(rows: DataFrame) -> DataFrame:
+    """Store what has been parsed from text files, so that they are read only once."""
+    with settings.defaults(rows.sparkSession, _CHEAP_OPENS):
+        return stash(rows, "lines")
 
 
 def require_file_count(parallelism: int) -> None:
@@ -62,3 +68,11 @@ def limit_files(rows: DataFrame, parallelism: int) -> DataFrame:
     """
     require_file_count(parallelism)
     return rows if parallelism == ANY_FILE_COUNT else rows.repartition(parallelism)
+
+
+def _read_splits(spark: SparkSession, path: str) -> DataFrame:
+    return read_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        "line",
+    )

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast.functions.fields import parse_double, parse_int
-from lexmast.operators.ranking import number_chunks
-from lexmast.sources.lines import ANY_FILE_COUNT, SPLIT, limit_files, read_numbered_lines
+from lexmast.operators.ranking import count_so_far, number_chunks
+from lexmast.sources.lines import (
+    ANY_FILE_COUNT,
+    SPLIT,
+    limit_files,
+    read_below_headers,
+    read_numbered_lines,
+)
 
 HEADER = (
     "radio,mcc,net,area,cell,unit,lon,lat,range_m,samples,changeable,created,updated,avg_signal"
@@ -57,10 +63,8 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(lines):
         is_valid = F.col("outcome") == OK
-        # The id advances only where it is evaluated, so it counts a split's valid lines.
-        valid_no = F.when(is_valid, F.monotonically_increasing_id())
         return parse_lines(lines).withColumns(
-            {"line": F.when(~is_valid, F.col("line")), "_valid_no": valid_no}
+            {"line": F.when(~is_valid, F.col("line")), "_valid_no": count_so_far(is_valid, SPLIT)}
         )
 
     outcome = F.when(F.col("line_no") == 1, SKIPPED_HEADER).otherwise(F.col("outcome"))
@@ -68,10 +72,18 @@ def scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The towers of the exports, with ``seq`` rising in input order; invalid lines are dropped."""
+    """The towers of the exports, with their line's number as ``seq``; invalid lines are dropped."""
     return scan(spark, path).where(F.col("outcome") == OK).select("seq", *COLUMNS)
 
 
+def read_unnumbered(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read``, but in one lazy scan that stores nothing; ``seq`` only sorts like a number."""
+    lines = parse_lines(read_below_headers(spark, path))
+    tower = F.when(F.col("outcome") == OK, F.array(F.struct(*COLUMNS)))
+    # Unlike a filter, this keeps Spark from parsing a line again for each condition on its fields.
+    return lines.select("seq", F.inline(tower))
+
+
 def ranked_towers(scanned: DataFrame) -> DataFrame:
     """The towers of a ``scan`` with their ``file``, and a ``seq`` from 1 that has no gaps."""
     ranked = number_chunks(scanned.where(F.col("outcome") == OK), SPLIT, "_valid_no")

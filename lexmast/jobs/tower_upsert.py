@@ -1,69 +1,20 @@
 """One current record per tower, from an export and the reports that follow it."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmast.operators.towers import IDENTITY, has_identity
-from lexmast.sources.stored import MergedTable
-from lexmast.sources.tables import TOWER_FIELDS, replace_table
-
-_EXPORT = "export"
-
-# The newest record wins; then a report over the export; then the greater update_id or seq.
-_PRECEDENCE = ("updated", "from_report", "source_id")
-_RECORD_SCHEMA = f"{TOWER_FIELDS}, from_report boolean, source_id long"
-
-
-class TowerTable:
-    """The merged towers. Each keeps its winner's precedence, so batching and order don't matter.
+from lexmast.jobs.tower_records import BOOKKEEPING, TowerRecords
+from lexmast.operators.towers import IDENTITY
 
-    A stop in mid-merge leaves the previous table readable. ``max_parts`` trades cheaper merges for
-    dearer reads; see ``MergedTable``.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
-        self._spark, self._quarantine = spark, f"{path}/quarantine"
-        schema = f"{_RECORD_SCHEMA}, in_export boolean"
-        self._table = MergedTable(spark, path, schema, _newest, max_parts)
+class TowerTable(TowerRecords):
+    """The newest record of every tower that has a full identity."""
 
-    def load_export(self, towers: DataFrame) -> None:
-        """Merge the export, unless that has been done."""
-        self._merge(_EXPORT, towers.withColumnRenamed("seq", "source_id"), from_report=False)
-
-    def apply_updates(self, delivery: str, updates: DataFrame) -> None:
-        """Merge reports, unless a delivery of this name is applied."""
-        records = updates.withColumnRenamed("update_id", "source_id").drop("landed_at")
-        self._merge(f"updates-{delivery}", records, from_report=True)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, IDENTITY)
 
     def read(self) -> DataFrame:
         """All 14 fields of every tower, and its ``outcome``: inserted, updated or kept."""
         outcome = F.when(~F.col("in_export"), "inserted").when(F.col("from_report"), "updated")
-        towers = self._table.read().withColumn("outcome", outcome.otherwise("kept"))
-        return towers.drop("from_report", "source_id", "in_export")
-
-    def read_quarantine(self) -> DataFrame:
-        """The rows that were set aside for lacking part of a tower's identity."""
-        reader = self._spark.read.schema(_RECORD_SCHEMA)
-        return reader.parquet(self._quarantine, recursiveFileLookup=True)
-
-    def _merge(self, label: str, records: DataFrame, from_report: bool) -> None:
-        if label in self._table.deliveries():
-            return
-        records = records.withColumn("from_report", F.lit(from_report))
-        replace_table(records.where(~has_identity()), f"{self._quarantine}/{quote(label, safe='')}")
-        known = records.where(has_identity()).withColumn("in_export", F.lit(not from_report))
-        self._table.apply(label, known)
-
-
-def _newest(records: DataFrame) -> DataFrame:
-    details = records.drop(*IDENTITY, *_PRECEDENCE, "in_export").columns
-    return (
-        records.groupBy(*IDENTITY)
-        .agg(
-            F.max(F.struct(*_PRECEDENCE, *details)).alias("winner"),
-            F.max("in_export").alias("in_export"),
-        )
-        .select(*IDENTITY, "winner.*", "in_export")
-    )
+        towers = self.stored.read().withColumn("outcome", outcome.otherwise("kept"))
+        return towers.drop(*BOOKKEEPING)

@@ -9,35 +9,47 @@ from lexmast.sources.stored import MergedTable
 
 
 class WordCountTable:
-    """Each word's ``count``, and the ``first_day`` and ``last_day`` on which it landed.
+    """Each word's ``count``, and the ``first_day`` and ``last_day`` on which it landed."""
 
-    ``max_parts`` trades cheaper merges for dearer reads; see ``MergedTable``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+    def __init__(self, spark: SparkSession, path: str):
         schema = "word string, count long, first_day date, last_day date"
-        self._table = MergedTable(spark, path, schema, _add_up, max_parts)
+        self.stored = MergedTable(spark, path, schema, ["word"], _add_up)
 
     def add(self, delivery: str, lines: DataFrame) -> None:
-        """Merge rows of ``line`` and ``landed_at``, unless a delivery of this name is applied.
+        """Merge those of a delivery's rows of ``line`` and ``landed_at`` that aren't counted yet.
 
-        A stop in mid-merge leaves the previous table, and the delivery can be offered again.
+        A delivery can be offered again, after a stop in mid-merge or because it has grown. The rows
+        that landed after its last counted one are then added. If its earlier rows have changed in
+        number, nothing tells which of them are new, and ``ValueError`` is raised.
         """
-        occurrences = lines.select(utc_date("landed_at").alias("day"), "line").select(
-            F.explode(words("line")).alias("word"),
-            F.lit(1).alias("count"),
-            F.col("day").alias("first_day"),
-            F.col("day").alias("last_day"),
-        )
-        self._table.apply(delivery, occurrences)
+        landed = F.unix_micros("landed_at")
+        n_counted, counted_until = self.stored.notes().get(delivery, (0, None))
+        is_new = F.lit(True) if counted_until is None else landed > counted_until
+        n_lines, n_new, latest = lines.agg(F.count("*"), F.count_if(is_new), F.max(landed)).first()
+        if n_lines - n_new not in (0, n_counted):
+            raise ValueError(
+                f"{n_counted} lines of {delivery} are counted, but {n_lines - n_new} are that old"
+            )
+        if n_new or delivery not in self.deliveries():
+            new_lines = lines.where(is_new).select(utc_date("landed_at").alias("day"), "line")
+            occurrences = new_lines.select(
+                F.explode(words("line")).alias("word"),
+                F.lit(1).alias("count"),
+                F.col("day").alias("first_day"),
+                F.col("day").alias("last_day"),
+            )
+            n_counted += n_new
+            self.stored.apply(
+                f"{delivery}:{n_counted}", occurrences, {delivery: (n_counted, latest)}
+            )
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that are counted, oldest first."""
-        return self._table.deliveries()
+        return list(self.stored.notes())
 
     def read(self) -> DataFrame:
         """The counts of all applied deliveries."""
-        return self._table.read()
+        return self.stored.read()
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

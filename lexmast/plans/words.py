@@ -158,9 +158,9 @@ def word_count_merge(
 ) -> DataFrame:
     """Stored counts that start with the text before a date, and take in each later day in turn.
 
-    Days go by ``landed_at`` in UTC, and must be complete. Run again with the same ``table_path``,
-    it counts only days that it hasn't seen. A row has ``word``, ``count``, ``first_day`` and
-    ``last_day``.
+    Days go by ``landed_at`` in UTC. Run again with the same ``table_path``, it counts only the
+    lines that have landed since, also in a day that it has seen. A row has ``word``, ``count``,
+    ``first_day`` and ``last_day``.
     """
     lines, landed_at = book_lines(spark, data_dir), F.col("landed_at")
     table = WordCountTable(spark, table_path or new_path(spark, "word-counts"))

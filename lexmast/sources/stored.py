@@ -1,17 +1,22 @@
 """State that survives a stop at any moment.
 
-Data is only ever added: first Parquet files under a new name, then a small journal entry that
+A change only adds data: first Parquet files under a new name, then a small journal entry that
 points to them. Whatever a stopped run leaves without an entry is never read. There is one writer
 at a time, and any number of readers.
 """
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexmast import settings
+from lexmast.operators.joins import lookup
 from lexmast.sources import files
 
 _log = logging.getLogger(__name__)
@@ -55,10 +60,13 @@ class Journal:
 class MergedTable:
     """A table into which named deliveries are merged, each exactly once.
 
+    A delivery is reduced and stored as a part of its own, so it costs what its own rows cost. Parts
+    are rewritten as one when ``fan_in`` of about the same size have gathered. A row is thus
+    rewritten only a few times, and a large part never for the sake of small ones.
+
     Args:
-        merge: Reduces rows of the table's schema to one per key, in any order and grouping.
-        max_parts: With 1, every delivery rewrites the table. With more, deliveries are stored
-            beside it and merged when read, and only every ``max_parts``-th pays for a rewrite.
+        keys: Non-null columns; ``merge`` combines only rows that agree in them.
+        merge: Reduces rows of the table's schema, with the same outcome in any order and grouping.
         in_sequence: Only the latest delivery can be offered again, so forget the earlier names.
     """
 
@@ -67,39 +75,95 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         merge: Merge,
-        max_parts: int = 1,
+        fan_in: int = 8,
         in_sequence: bool = False,
     ):
-        self._spark, self._schema, self._merge = spark, schema, merge
-        self._max_parts, self._in_sequence = max_parts, in_sequence
+        self._spark, self._schema, self._keys, self._merge = spark, schema, list(keys), merge
+        self._fan_in, self._in_sequence = fan_in, in_sequence
         self._data, self._journal = f"{path}/data", Journal(spark, f"{path}/journal")
+        self._own_parts: set[str] = set()
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that are part of the table, oldest first."""
         return self._state()["applied"]
 
-    def apply(self, delivery: str, rows: DataFrame) -> None:
-        """Merge a delivery's rows, unless one of this name has been applied."""
+    def notes(self) -> dict:
+        """What the deliveries so far have recorded; a later value replaces an earlier one."""
+        return self._state()["notes"]
+
+    def apply(self, delivery: str, rows: DataFrame, notes: dict | None = None) -> None:
+        """Merge a delivery's rows and JSON ``notes``, unless one of this name has been applied."""
         state = self._state()
         if delivery in state["applied"]:
             _log.info("%s has the delivery %s already", self._data, delivery)
             return
-        parts, new_part = state["parts"], uuid.uuid4().hex
-        if len(parts) >= self._max_parts:
-            rows, parts = self._scan(parts).unionByName(rows), []
-        self._merge(rows).write.parquet(f"{self._data}/{new_part}")
-        earlier = [] if self._in_sequence else state["applied"]
-        self._journal.append({"parts": [*parts, new_part], "applied": [*earlier, delivery]})
-
-    def read(self) -> DataFrame:
-        """The table as it stands now; later deliveries don't disturb the result."""
+        parts = state["parts"] | self._write(rows)
+        while peers := self._due_for_rewrite(parts):
+            others = {part: n_rows for part, n_rows in parts.items() if part not in peers}
+            parts = others | self._write(self._scan(peers))
+        applied = [delivery] if self._in_sequence else [*state["applied"], delivery]
+        notes = state["notes"] | (notes or {})
+        self._journal.append({"parts": parts, "applied": applied, "notes": notes})
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or its rows with the distinct keys in ``only``.
+
+        Later deliveries don't disturb the result. While the other parts are small, only the rows of
+        the largest that share a key with them are shuffled.
+        """
         parts = self._state()["parts"]
-        return self._merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        if only is not None and parts:
+            return self._merge(lookup(self._scan(parts), only.select(self._keys), self._keys))
+        if len(parts) <= 1:
+            return self._scan(parts)
+        *smaller, largest = sorted(parts, key=parts.get)
+        base, recent = self._scan([largest]), self._scan(smaller)
+        if sum(map(parts.get, smaller)) > settings.max_broadcast_rows(self._spark):
+            return self._merge(self._scan(parts)).select(base.columns)
+        keys = F.broadcast(recent.select(self._keys))
+        touched = self._merge(base.join(keys, self._keys, "semi").unionByName(recent))
+        return base.join(keys, self._keys, "anti").unionByName(touched).select(base.columns)
+
+    def compact(self) -> None:
+        """Rewrite the table as one part, which makes reading it a plain scan."""
+        state = self._state()
+        if len(state["parts"]) > 1:
+            self._journal.append(state | {"parts": self._write(self._scan(state["parts"]))})
+
+    def retire(self) -> list[str]:
+        """Delete the superseded parts that this object wrote; earlier reads then stop working.
+
+        Returns the folders of those that other runs wrote, which are left for the caller to judge.
+        """
+        superseded = {*files.list_names(self._spark, self._data, "*")} - {*self._state()["parts"]}
+        for part in self._own_parts & superseded:
+            files.delete_folder(self._spark, f"{self._data}/{part}")
+        return sorted(f"{self._data}/{part}" for part in superseded - self._own_parts)
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Store the merged rows as a new part; return its name with its number of rows."""
+        part = uuid.uuid4().hex
+        self._merge(rows).write.parquet(f"{self._data}/{part}")
+        self._own_parts.add(part)
+        return {part: self._scan([part]).count()}
+
+    def _due_for_rewrite(self, parts: dict[str, int]) -> list[str]:
+        by_size = defaultdict(list)
+        for part, n_rows in parts.items():
+            by_size[int(math.log(n_rows or 1, self._fan_in))].append(part)
+        return next((peers for peers in by_size.values() if len(peers) >= self._fan_in), [])
 
     def _state(self) -> dict:
-        return self._journal.latest() or {"parts": [], "applied": []}
+        return self._journal.latest() or {"parts": {}, "applied": [], "notes": {}}
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self._data}/{part}" for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name for a delivery that follows from its rows alone, whatever their order."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"

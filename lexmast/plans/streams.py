@@ -36,7 +36,7 @@ def stream_nearest_center(spark: SparkSession, data_dir: str, path: str | None =
     """Every arriving report, labelled with its nearest cluster of the latest stored run.
 
     A row has ``update_id``, ``cluster_id`` and ``distance``; -1 and null without a real position.
-    Reports about LTE towers are left out.
+    Reports about LTE towers are left out. A restart keeps the centers of the first start.
     """
     centers = latest_centers(stored_points(spark, data_dir))
     job = ReportLabels(spark, path or new_path(spark, "report-labels"), centers)
@@ -79,6 +79,6 @@ def _around_lte_towers(
 ) -> DataFrame:
     """Run a job whose centers are the first k LTE towers, named by their ``seq``."""
     centers = select_seeds(located_towers(spark, data_dir), k, id_from="seq")
-    job = job_type(spark, path or new_path(spark, "reports"), centers)
+    job = job_type(spark, path or new_path(spark, "reports"), centers, {"k": k})
     result = job.run(stream_table(spark, data_dir, "tower_updates"))
     return result.withColumnRenamed("cluster_id", "center_seq")

@@ -1,7 +1,8 @@
 """Settings and argument checks.
 
-Two size limits decide between in-memory and partitioned plans. Both are ordinary Spark settings and
-may be changed on a running session. They change how a result is computed, never what it is.
+Size limits decide between in-memory and partitioned plans, and cut streams into batches. They are
+ordinary Spark settings and may be changed on a running session. They change how a result is
+computed, never what it is.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_ROWS = "spark.lexmast.maxBroadcastRows"
 ROWS_PER_TASK = "spark.lexmast.rowsPerTask"
+BYTES_PER_BATCH = "spark.lexmast.bytesPerBatch"
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -23,6 +25,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """The most input that a stream takes at once, but at least a file; 256 MB a core if unset."""
+    by_cores = 2**28 * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BYTES_PER_BATCH, str(by_cores)))
+
+
 @contextmanager
 def defaults(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Within the block, use these Spark settings wherever the session doesn't have its own."""

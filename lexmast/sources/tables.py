@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmast import settings
+
 TOWER_FIELDS = (
     "radio string, mcc int, net int, area long, cell long, unit int, lon double, lat double, "
     "range_m int, samples int, changeable int, created timestamp, updated timestamp, avg_signal int"
@@ -39,11 +41,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def stream_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, oldest first, with a table's schema."""
+    """Stream the Parquet files that arrive in ``folder``, oldest first, with a table's schema.
+
+    A backlog comes in batches of ``files_per_batch``, or else of ``settings.bytes_per_batch``.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", settings.bytes_per_batch(spark)).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,95 +1,98 @@
 """Centers that follow a stream of tower reports, moving once per day."""
 
-from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.functions.dates import utc_date
 from lexmast.functions.geo import PLANE, on_globe
-from lexmast.operators import kmeans
+from lexmast.functions.sums import steady_mean
+from lexmast.operators.nearest import nearest_site
 from lexmast.operators.ranking import greatest_per_key
-from lexmast.operators.sizing import collect_small, task_count
+from lexmast.operators.sizing import Rows, as_frame, collect_if_small, counted
 from lexmast.operators.towers import is_lte
+from lexmast.scratch import checkpoint
 from lexmast.sources.stored import MergedTable
 from lexmast.streaming.towers import ReportJob
 
-_SCHEMA = (
-    "day date, cluster_id long, weight long, "
-    "lat double, morning_lat double, lon double, morning_lon double"
-)
+_CENTER = ["cluster_id", *PLANE.axes, "weight"]
+_HISTORY = "day date, cluster_id long, lat double, lon double, weight long, batch string"
+_POINTS = "lat double, lon double, batch string, day date"
 
 
 class DailyKMeans(ReportJob):
     """Each center is the mean of its start, which has weight 1, and all points that ever joined it.
 
-    Points join the nearest center as it stood before their day of landing. That morning position is
-    stored too, so a day may span batches. Days must arrive in order, and the centers must be within
-    the broadcast limit.
+    Points join the nearest center as it stood before their day of landing. They are kept by day,
+    and a batch goes through the days from its earliest one on. So files may come in any order, and
+    while they come in order, no earlier day is read again.
     """
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        points = stream.where(on_globe() & ~is_lte()).select("update_id", "landed_at", "lat", "lon")
-        return self.each_report_once(points).select(utc_date("landed_at").alias("day"), *PLANE.axes)
-
-    def arrange(self, batch: DataFrame) -> DataFrame:
-        # The cache can then skip all other days while it is scanned for one.
-        return batch.sortWithinPartitions("day")
+        day = utc_date("landed_at").alias("day")
+        return stream.where(on_globe() & ~is_lte()).select("update_id", day, *PLANE.axes)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        sizes = dict(batch.groupBy("day").count().collect())
-        if not sizes or name in self._history.deliveries():
+        first_day = batch.agg(F.min("day")).first()[0]
+        if first_day is None:
             return
-        batch = batch.coalesce(task_count(self.spark, sum(sizes.values())))
-        states = [self._latest()]
-        for day in sorted(sizes):
-            states.append(_advance(states[-1], day, batch.where(F.col("day") == day)))
-        self._history.apply(name, self.spark.createDataFrame(pa.concat_tables(states[1:])))
+        by_day = batch.drop("update_id").hint("rebalance", "day").write.partitionBy("day")
+        by_day.parquet(f"{self.path}/points/batch={name}", mode="overwrite")
+        points = self.spark.read.schema(_POINTS).parquet(f"{self.path}/points")
+        days = points.where(F.col("day") >= first_day).select("day").distinct()
+
+        centers, k = counted(self._last_of(self.history().where(F.col("day") < first_day)))
+        centers = collect_if_small(centers)
+        days_at_once = max(1, settings.max_broadcast_rows(self.spark) // (k or 1))
+        for some_days in batched(sorted(row.day for row in days.collect()), days_at_once):
+            states = []
+            for day in some_days:
+                centers = _advance(centers, points.where(F.col("day") == day))
+                stamp = {"day": F.lit(day), "batch": F.lit(name)}
+                states.append(as_frame(self.spark, centers).withColumns(stamp))
+            self._history.apply(f"{name}:{day}", reduce(DataFrame.unionByName, states))
 
     def result(self) -> DataFrame:
-        latest = self._latest().select(["cluster_id", "lat", "lon", "weight"])
-        return self.spark.createDataFrame(latest)
+        return self._last_of(self.history())
 
     def history(self) -> DataFrame:
         """The centers as they stood after each day."""
-        return self._history.read().select("day", "cluster_id", "lat", "lon", "weight")
+        return self._history.read().select("day", *_CENTER)
 
     @cached_property
     def _history(self) -> MergedTable:
-        def heaviest(rows):
-            return greatest_per_key(rows, ["day", "cluster_id"], ["weight"])
+        keys = ["day", "cluster_id"]
+
+        def latest(rows):
+            return greatest_per_key(rows, keys, ["batch"])
 
-        return self._table("centers", _SCHEMA, heaviest)
+        return self._table("centers", _HISTORY, keys, latest)
 
-    def _latest(self) -> pa.Table:
-        stored = self._history.read()
-        last_day = stored.agg(F.max("day")).first()[0]
+    def _last_of(self, history: DataFrame) -> DataFrame:
+        last_day = history.agg(F.max("day")).first()[0]
         if last_day is not None:
-            return collect_small(stored.where(F.col("day") == last_day), "centers")
-        start = collect_small(self.centers, "centers")
-        start = start.append_column("day", [pa.nulls(len(start), pa.date32())])
-        return start.append_column("weight", [pa.repeat(1, len(start))])
-
-
-def _advance(state: pa.Table, day: date, points: DataFrame) -> pa.Table:
-    """The centers after more points of ``day`` have joined them."""
-    ids, last_day = state["cluster_id"], pc.max(state["day"]).as_py()
-    if last_day is not None and day < last_day:
-        raise ValueError(f"reports that landed on {day} arrived after those of {last_day}")
-    morning = {axis: state[f"morning_{axis}" if day == last_day else axis] for axis in PLANE.axes}
-
-    joined = kmeans.step(points, pa.table({"cluster_id": ids} | morning)).toArrow()
-    joined = joined.take(pc.index_in(ids, joined["cluster_id"]))
-    gained = joined["n_points"].fill_null(0).to_numpy()
-    weight = state["weight"].to_numpy() + gained
-
-    columns = {"day": pa.repeat(day, len(state)), "cluster_id": ids, "weight": weight}
-    for axis in PLANE.axes:
-        before = state[axis].to_numpy()
-        columns[axis] = before + np.nan_to_num(joined[axis].to_numpy() - before) * gained / weight
-        columns[f"morning_{axis}"] = morning[axis]
-    return pa.table(columns)
+            return history.where(F.col("day") == last_day).select(_CENTER)
+        return _weighing_one(as_frame(self.spark, self.centers))
+
+
+def _advance(centers: Rows, points: DataFrame) -> Rows:
+    """The centers after a day's points have joined them. Their number stays the same."""
+    joined = nearest_site(points.select(*PLANE.axes), centers, "cluster_id")
+    moved = (
+        _weighing_one(joined.dropna(subset="cluster_id"))
+        .unionByName(as_frame(points.sparkSession, centers))
+        .groupBy("cluster_id")
+        .agg(
+            *[steady_mean(axis, "weight").alias(axis) for axis in PLANE.axes],
+            F.sum("weight").alias("weight"),
+        )
+    )
+    return moved.toArrow() if isinstance(centers, pa.Table) else checkpoint(moved)
+
+
+def _weighing_one(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("weight", F.lit(1).cast("long")).select(_CENTER)

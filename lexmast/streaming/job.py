@@ -1,18 +1,22 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmast import settings
+from lexmast.operators.joins import lookup
 from lexmast.sources import files
 from lexmast.sources.stored import Merge, MergedTable
 
-# A batch writes only its own rows; every this many batches, a stored table is rewritten as one.
+# A batch writes only its own rows; this many parts of like size are then rewritten as one.
 _BATCHES_PER_REWRITE = 16
 
-# Vocabularies and the ids of seen rows outgrow the heap, where Spark keeps state by default.
+# Vocabularies outgrow the heap, where Spark keeps state by default.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,9 +30,14 @@ class StreamJob(ABC):
 
     After a stop, Spark repeats the unfinished batch under the same number. Whatever a job stores is
     named by that number, so the repeat neither loses nor doubles a row.
+
+    Attributes:
+        copy_keys: Non-null long columns of the transformed stream. Rows that agree in them are
+            copies, and only one is stored, however far apart they arrive.
     """
 
     output_mode = "append"
+    copy_keys: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -37,10 +46,6 @@ class StreamJob(ABC):
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    def arrange(self, batch: DataFrame) -> DataFrame:
-        """Lay out a batch before it is cached for ``store``."""
-        return batch
-
     @abstractmethod
     def store(self, batch: DataFrame, name: str) -> None:
         """Store one batch of the transformed stream; doing so again must change nothing."""
@@ -68,17 +73,28 @@ class StreamJob(ABC):
         return self.result()
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
-        batch = self.arrange(batch)
-        try:
-            # Spark's own state advances as the batch is computed, so compute all of it, once.
-            batch.persist().count()
-            self.store(batch, f"batch-{number:010d}")
-        finally:
-            batch.unpersist()
-
-    def _table(self, name: str, schema: str, merge: Merge) -> MergedTable:
-        path = f"{self.path}/{name}"
-        return MergedTable(self.spark, path, schema, merge, _BATCHES_PER_REWRITE, in_sequence=True)
+        name = f"batch-{number:010d}"
+        if self.copy_keys:
+            self._store_unseen(batch, name)
+        else:
+            with _computed_once(batch):
+                self.store(batch, name)
+
+    def _store_unseen(self, batch: DataFrame, name: str) -> None:
+        """Copies within the batch are thinned before the shuffle; earlier keys aren't shuffled."""
+        keys = list(self.copy_keys)
+        schema = ", ".join(f"{key} long" for key in keys)
+        seen = self._table("seen", schema, keys, lambda distinct_keys: distinct_keys)
+        if name not in seen.deliveries():
+            with _computed_once(batch.dropDuplicates(keys)) as distinct:
+                earlier = seen.read(only=distinct).withColumn("_seen", F.lit(True))
+                new = lookup(distinct, earlier, keys, "left").where(F.isnull("_seen")).drop("_seen")
+                self.store(new, name)
+                seen.apply(name, new.select(keys))
+
+    def _table(self, name: str, schema: str, keys: Sequence[str], merge: Merge) -> MergedTable:
+        path, fan_in = f"{self.path}/{name}", _BATCHES_PER_REWRITE
+        return MergedTable(self.spark, path, schema, keys, merge, fan_in, in_sequence=True)
 
     def _append(self, folder: str, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{folder}/{name}", mode="overwrite")
@@ -87,3 +103,13 @@ class StreamJob(ABC):
         path = f"{self.path}/{folder}"
         paths = [path] if files.exists(self.spark, path) else []
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+@contextmanager
+def _computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    try:
+        # Spark's own state advances as the batch is computed, so compute all of it.
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()

@@ -1,5 +1,7 @@
 """Matching a stream of tower reports to fixed centers."""
 
+import json
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +15,45 @@ from lexmast.operators.ranking import greatest_per_key
 from lexmast.operators.runs import mean_position
 from lexmast.operators.sizing import collect_if_small
 from lexmast.operators.towers import IDENTITY, has_identity, is_lte
-from lexmast.sources.stored import MergedTable
+from lexmast.sources.stored import Journal, MergedTable
 from lexmast.sources.tables import SCHEMAS
-from lexmast.streaming.copies import drop_copies
 from lexmast.streaming.job import StreamJob
 
 
 class ReportJob(StreamJob):
     """A job over tower reports and ``centers``, which have ``cluster_id``, ``lat`` and ``lon``.
 
-    With ``disorder``, old report ids are forgotten; see ``drop_copies``.
+    The centers are stored at the first start, and later starts use those, so that all results under
+    one path refer to the same centers.
+
+    Args:
+        parameters: What the centers were chosen by, as JSON values. A later start with other
+            parameters is refused.
     """
 
+    copy_keys = ("update_id",)
+
     def __init__(
-        self, spark: SparkSession, path: str, centers: DataFrame, disorder: str | None = None
+        self, spark: SparkSession, path: str, centers: DataFrame, parameters: dict | None = None
     ):
         super().__init__(spark, path)
-        self.centers, self._disorder = collect_if_small(centers), disorder
-
-    def each_report_once(self, reports: DataFrame) -> DataFrame:
-        """Drop repeated deliveries of an ``update_id``."""
-        return drop_copies(reports, ["update_id"], self._disorder)
+        journal, parameters = Journal(spark, f"{path}/start"), json.loads(json.dumps(parameters))
+        if (start := journal.latest()) is None:
+            start = {"parameters": parameters, "centers": f"start/{uuid.uuid4().hex}"}
+            centers = centers.withColumn("cluster_id", F.col("cluster_id").cast("long"))
+            centers.write.parquet(f"{path}/{start['centers']}")
+            journal.append(start)
+        if start["parameters"] != parameters:
+            raise ValueError(f"{path} holds a run with {start['parameters']}, not {parameters}")
+        self.centers = collect_if_small(spark.read.parquet(f"{path}/{start['centers']}"))
 
 
 class ReportLabels(ReportJob):
     """Appends every non-LTE report's nearest center to the folder ``labels``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        reports = stream.where(~is_lte()).select(
-            "update_id", "landed_at", F.when(on_globe(), F.col("lat")).alias("lat"), "lon"
-        )
-        return self.each_report_once(reports)
+        real_lat = F.when(on_globe(), F.col("lat")).alias("lat")
+        return stream.where(~is_lte()).select("update_id", real_lat, "lon")
 
     def store(self, batch: DataFrame, name: str) -> None:
         labels = kmeans.label(batch, self.centers).select(
@@ -65,7 +75,7 @@ class ClusterActivity(ReportJob):
     window, slide, max_delay_hours = "24 hours", "6 hours", 48
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.each_report_once(stream.where(on_globe()))
+        return stream.where(on_globe())
 
     def store(self, batch: DataFrame, name: str) -> None:
         delay = F.unix_micros("landed_at") - F.unix_micros("updated")
@@ -97,7 +107,7 @@ class ClusterActivity(ReportJob):
             )
 
         schema = "window_start timestamp, cluster_id long, n_reports long, n_lte long"
-        return self._table("activity", schema, add_up)
+        return self._table("activity", schema, ["window_start", "cluster_id"], add_up)
 
 
 class ClusterMembership(ReportJob):
@@ -106,6 +116,8 @@ class ClusterMembership(ReportJob):
     The newest report wins in the stored table itself, so repeated and stale ones need no state.
     """
 
+    copy_keys = ()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(on_globe() & has_identity() & ~is_lte())
         return reports.select(*IDENTITY, "updated", "update_id", "lat", "lon")
@@ -130,4 +142,4 @@ class ClusterMembership(ReportJob):
             "radio string, mcc int, net int, area long, cell long, "
             "updated timestamp, update_id long, lat double, lon double, cluster_id long"
         )
-        return self._table("towers", schema, newest)
+        return self._table("towers", schema, IDENTITY, newest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexmast.functions.dates import utc_date
 from lexmast.operators.ranking import top_per_group
 from lexmast.operators.words import count_words
-from lexmast.streaming.copies import drop_copies
+from lexmast.scratch import checkpoint
 from lexmast.streaming.job import StreamJob
 
 
@@ -17,7 +17,7 @@ class RunningWordCount(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._counts = self._table("counts", "word string, count long", _latest_counts)
+        self._counts = self._table("counts", "word string, count long", ["word"], _latest_counts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return count_words(stream)
@@ -36,7 +36,7 @@ class DailyTopWords(StreamJob):
     day's new leaders are among its old leaders and the words that the batch changed.
     """
 
-    output_mode = "update"
+    copy_keys = ("book_id", "line_no")
 
     def __init__(self, spark: SparkSession, path: str, n: int = 10):
         super().__init__(spark, path)
@@ -45,14 +45,21 @@ class DailyTopWords(StreamJob):
             counts = _latest_counts(rows.drop("place"))
             return top_per_group(counts, ["day"], [F.desc("count"), "word"], n)
 
-        self._leaders = self._table("top", "day date, word string, count long, place int", leaders)
+        def add_up(rows):
+            return rows.groupBy("day", "word").agg(F.sum("count").alias("count"))
+
+        schema = "day date, word string, count long"
+        self._counts = self._table("counts", schema, ["day", "word"], add_up)
+        self._leaders = self._table("top", f"{schema}, place int", ["day"], leaders)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = stream.select("book_id", "line_no", "line", utc_date("scanned_at").alias("day"))
-        return count_words(drop_copies(lines.dropna(), ["book_id", "line_no"]), by=["day"])
+        day = utc_date("scanned_at").alias("day")
+        return stream.select(*self.copy_keys, "line", day).dropna()
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self._leaders.apply(name, batch.withColumn("place", F.lit(None)))
+        gains = checkpoint(count_words(batch, by=["day"]))
+        self._counts.apply(name, gains)
+        self._leaders.apply(name, self._counts.read(only=gains))
 
     def result(self) -> DataFrame:
         return self._leaders.read().select("day", "place", "word", "count")

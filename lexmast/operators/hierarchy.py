@@ -1,70 +1,90 @@
 """A tree of nested clusters, built from the top. One grouped fit splits all nodes of a level."""
 
 from functools import reduce
-from itertools import product
+from itertools import count, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmast.functions.geo import NOISE, extent
+from lexmast.functions.geo import NOISE, extent, grid_square
 from lexmast.operators import kmeans
 from lexmast.operators.joins import lookup
 from lexmast.operators.runs import mean_position, rms_radius
 from lexmast.scratch import checkpoint
 
-# A node's children start on this grid around its center, in standard deviations of lat and lon.
-_SEED_GRID = list(product((-1, 0, 1), repeat=2))
+# A node's longer side is cut into this many squares, so a level zooms in about as many times.
+_SQUARES_PER_SIDE = 3
 
-_ROOT = 1
-_MAX_DEPTH = 18
 
+class Tree(NamedTuple):
+    """The ``nodes``, each named by ``level`` and ``node_id``, and each point's ``seq`` and leaf."""
 
-def cluster_tree(points: DataFrame, depth: int, min_split: int, iterations: int) -> DataFrame:
-    """One row per node, with its size, center, radius and box; children partition their parent.
+    nodes: DataFrame
+    leaves: DataFrame
 
-    The root has ``level`` 0 and ``node_id`` 1, and each of up to nine children appends a digit to
-    its parent's id. A node is split unless it has fewer than ``min_split`` points, lies at a single
-    position, or is at level ``depth``.
-    """
-    if not 0 <= depth <= _MAX_DEPTH:
-        raise ValueError(f"depth must be from 0 to {_MAX_DEPTH}, not {depth}")
-    members = points.select("lat", "lon", F.lit(_ROOT).cast("long").alias("node_id"))
-    levels = [_describe(members)]
-    for _ in range(depth):
-        parents = levels[-1].where((F.col("n_towers") >= min_split) & (F.col("rms_radius") > NOISE))
-        members = lookup(members, parents.select("node_id"), ["node_id"])
-        centers = kmeans.fit(members, _child_seeds(parents), iterations, by="node_id")
-        labelled = kmeans.label(members, centers, by="node_id")
-        members = checkpoint(labelled.select("lat", "lon", F.col("cluster_id").alias("node_id")))
-        levels.append(_describe(members))
-    nodes = reduce(DataFrame.union, levels).drop("sd_lat", "sd_lon")
-    return nodes.select(
-        (F.length(F.col("node_id").cast("string")) - 1).alias("level"),
-        F.expr("nullif(node_id div 10, 0)").alias("parent_id"),
-        "*",
-    )
 
+def cluster_tree(
+    points: DataFrame, country_degrees: float, min_split: int, min_radius: float, iterations: int
+) -> Tree:
+    """Split until every leaf has fewer than ``min_split`` points or an RMS ``min_radius`` at most.
 
-def _describe(members: DataFrame) -> DataFrame:
-    return checkpoint(
-        members.groupBy("node_id").agg(
-            F.count("*").alias("n_towers"),
-            *mean_position(),
-            rms_radius(),
-            *extent(),
-            F.stddev_pop("lat").alias("sd_lat"),
-            F.stddev_pop("lon").alias("sd_lon"),
+    Children partition their parent. Those of the root, at level 0, start from the density peaks of
+    a map with squares of ``country_degrees``, so there are as many as the points have regions.
+    Below that, a child starts in each part of its parent's box that holds points.
+    """
+    root = {"parent_id": F.lit(None).cast("long"), "node_id": F.lit(0).cast("long")}
+    members, levels = points.select("seq", "lat", "lon").withColumns(root), []
+    is_leaf = (F.col("n_towers") < min_split) | (F.col("rms_radius") <= max(min_radius, NOISE))
+    for number in count():
+        level = F.lit(number).alias("level")
+        nodes = checkpoint(
+            members.groupBy("parent_id", "node_id")
+            .agg(F.count("*").alias("n_towers"), *mean_position(), rms_radius(), *extent())
+            .select(level, "*", is_leaf.alias("is_leaf"))
         )
+        boxes = nodes.select("node_id", "is_leaf", "min_lat", "max_lat", "min_lon", "max_lon")
+        members = lookup(members, boxes, ["node_id"])
+        levels.append((nodes, members.where("is_leaf").select("seq", level, "node_id")))
+        if nodes.where(~F.col("is_leaf")).isEmpty():
+            return Tree(*(reduce(DataFrame.union, parts) for parts in zip(*levels)))
+
+        members = members.where(~F.col("is_leaf"))
+        seeds = _occupied_parts(members) if number else _density_peaks(members, country_degrees)
+        members = members.select("seq", "lat", "lon", "node_id")
+        centers = kmeans.fit(members, seeds, iterations, by="node_id")
+        labelled = kmeans.label(members, centers, by="node_id").drop("distance")
+        members = checkpoint(labelled.toDF("seq", "lat", "lon", "parent_id", "node_id"))
+
+
+def _seed_per_square(members: DataFrame, square: list) -> DataFrame:
+    """A seed at the mean of each square's points. Its id, their lowest, is unique in the level."""
+    return members.groupBy("node_id", *square).agg(
+        F.count("*").alias("n"), F.min("seq").alias("cluster_id"), *mean_position()
     )
 
 
-def _child_seeds(parents: DataFrame) -> DataFrame:
-    children = [
-        F.struct(
-            (F.col("node_id") * 10 + digit).alias("cluster_id"),
-            (F.col("lat") + north * F.col("sd_lat")).alias("lat"),
-            (F.col("lon") + east * F.col("sd_lon")).alias("lon"),
-        )
-        for digit, (north, east) in enumerate(_SEED_GRID, start=1)
+def _occupied_parts(members: DataFrame) -> DataFrame:
+    side = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
+    steps = [(F.col(axis) - F.col(f"min_{axis}")) / side for axis in ("lat", "lon")]
+    square = [
+        F.least(F.floor(step * _SQUARES_PER_SIDE), F.lit(_SQUARES_PER_SIDE - 1)) for step in steps
     ]
-    return parents.select("node_id", F.inline(F.array(*children)))
+    return _seed_per_square(members, square).select("node_id", "cluster_id", "lat", "lon")
+
+
+def _density_peaks(members: DataFrame, degrees: float) -> DataFrame:
+    """The seeds of the squares that hold more points than all eight around them."""
+    squares = _seed_per_square(members, grid_square(1 / degrees))
+    steps = [
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in product((-1, 0, 1), repeat=2)
+    ]
+    seed = F.struct("n", "cluster_id", "node_id", "lat", "lon")
+    is_own = (F.col("x") == 0) & (F.col("y") == 0)
+    return (
+        squares.select("*", F.inline(F.array(*steps)))
+        .groupBy(F.col("grid_x") + F.col("x"), F.col("grid_y") + F.col("y"))
+        .agg(F.max(seed).alias("fullest"), F.max_by(is_own, seed).alias("is_peak"))
+        .where("is_peak")
+        .select("fullest.*")
+    )

@@ -12,7 +12,8 @@ from lexmast.operators import kmeans
 from lexmast.operators.joins import cogroup, lookup
 from lexmast.operators.lloyd import center_rows, fit_block
 from lexmast.operators.point_blocks import Block
-from lexmast.operators.sizing import as_frame, bundle_count, collect_small, task_count
+from lexmast.operators.ranking import number_rows
+from lexmast.operators.sizing import bundle_count, counted, task_count
 from lexmast.scratch import checkpoint
 
 _GROUP = "_group"
@@ -46,9 +47,10 @@ def fit_per_group(
 
 
 def same_seeds_for(groups: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Seeds for a grouped fit in which each row of ``groups`` starts from the same few seeds."""
-    seeds = as_frame(groups.sparkSession, collect_small(seeds, "seeds"))
-    return groups.select("*", F.inline(seeds.agg(F.collect_list(F.struct("*"))).scalar()))
+    """Seeds for a grouped fit in which each of the distinct ``groups`` starts from them all."""
+    groups, n_groups = counted(number_rows(groups, groups.columns, _GROUP))
+    copies = seeds.withColumn(_GROUP, F.explode(F.sequence(F.lit(1), F.lit(n_groups).cast("long"))))
+    return lookup(copies, groups, [_GROUP]).drop(_GROUP)
 
 
 def _fit_bundles(

@@ -1,6 +1,7 @@
 """What each iteration of a clustering achieves."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,56 +9,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast import settings
+from lexmast.functions.geo import distance_to
 from lexmast.operators import kmeans
 from lexmast.operators.lloyd import Assigner
 from lexmast.operators.point_blocks import Block
-from lexmast.operators.sizing import collect_small, in_blocks
+from lexmast.operators.runs import with_centers
+from lexmast.operators.sizing import Rows, as_frame, collect_if_small, in_blocks
+
+_MEASURES = "n_centers long, n_moved long, sse double"
 
 
 def trace(points: DataFrame, seeds: DataFrame, iterations: int) -> DataFrame:
     """Per ``iteration``: ``n_centers`` after it, ``n_moved`` points, and ``sse`` to the new means.
 
-    The fit runs first and keeps only its centers. One more pass then replays all iterations for
-    each block of points, so labels are never stored or joined. The centers of all iterations
-    together must be within the broadcast limit.
+    The fit keeps only its centers. One more pass replays as many iterations as the broadcast limit
+    has room for, so labels are never stored. Centers beyond the limit are replayed by joins.
     """
-    history = [collect_small(seeds, "seeds")]
-    for centers in kmeans.iterate(points, history[0], iterations):
-        history.append(collect_small(centers, "centers"))
-        if sum(map(len, history)) > settings.max_broadcast_rows(points.sparkSession):
-            raise ValueError(f"the trace's centers exceed {settings.MAX_BROADCAST_ROWS}")
-    layout = kmeans.center_layout(seeds)
-    steps = [Assigner(kmeans.center_layout(rows).sites(rows)) for rows in history]
-
-    def replay(batches):
-        for rows in in_blocks(batches):
-            yield pa.RecordBatch.from_pylist(list(_replay(Block.of(rows, layout), steps)))
+    spark, points = points.sparkSession, points.select("lat", "lon")
 
-    measured = (
-        points.select(*layout.axes)
-        .mapInArrow(replay, "step long, n_centers long, n_moved long, sse double")
-        .groupBy("step", "n_centers")
-        .agg(F.sum("n_moved").alias("n_moved"), F.sum("sse").alias("sse"))
-    )
+    def fit_in_memory(history):
+        tables = [rows for rows in history if rows is not None]
+        is_collected = all(isinstance(rows, pa.Table) for rows in tables)
+        return is_collected and sum(map(len, tables)) <= settings.max_broadcast_rows(spark)
+
+    def measure(history):
+        return (_replay if fit_in_memory(history) else _measure_by_join)(points, history)
+
+    # An iteration is measured from the centers after it and after the two before it.
+    steps, history = [], [None, collect_if_small(seeds)]
+    for centers in kmeans.iterate(points, history[-1], iterations):
+        if len(history) > 2 and not fit_in_memory([*history, centers]):
+            steps, history = steps + measure(history), history[-2:]
+        history.append(centers)
+    steps += measure(history)
     # Once the centers repeat, all remaining iterations are alike and move nothing.
-    stands_until = F.when(F.col("step") == len(steps) - 1, iterations).otherwise(F.col("step"))
-    return measured.withColumn("iteration", F.explode(F.sequence("step", stands_until))).select(
-        F.col("iteration").cast("int"),
-        "n_centers",
-        F.when(F.col("iteration") == F.col("step"), F.col("n_moved")).otherwise(0).alias("n_moved"),
-        "sse",
+    steps += [(n_centers, 0, sse) for n_centers, _, sse in steps[-1:]] * (iterations - len(steps))
+    rows = [(iteration, *step) for iteration, step in enumerate(steps, start=1)]
+    return spark.createDataFrame(rows, f"iteration int, {_MEASURES}")
+
+
+def _replay(points: DataFrame, history: list[pa.Table | None]) -> list[tuple]:
+    layout = kmeans.center_layout(history[-1])
+    first, *later = (
+        None if rows is None else Assigner(kmeans.center_layout(rows).sites(rows))
+        for rows in history
     )
 
+    def replay_block(block: Block) -> Iterator[dict]:
+        labels = first.labels(block) if first else None
+        for step, (assigner, moved) in enumerate(pairwise(later)):
+            before, labels, means = labels, assigner.labels(block), moved.centers
+            offsets = block.coords - means.coords.take(np.searchsorted(means.ids, labels), 1)
+            yield {
+                "step": step,
+                "n_centers": len(means.ids),
+                "n_moved": len(labels) if before is None else np.count_nonzero(labels != before),
+                "sse": np.sum(offsets * offsets),
+            }
+
+    def replay_partition(batches):
+        for rows in in_blocks(batches):
+            yield pa.RecordBatch.from_pylist(list(replay_block(Block.of(rows, layout))))
+
+    steps = points.mapInArrow(replay_partition, f"step long, {_MEASURES}")
+    totals = steps.groupBy("step", "n_centers").sum("n_moved", "sse")
+    return [row[1:] for row in sorted(totals.collect())]
+
 
-def _replay(block: Block, steps: list[Assigner]) -> Iterator[dict]:
-    labels = None
-    for step in range(1, len(steps)):
-        before, labels = labels, steps[step - 1].labels(block)
-        means = steps[step].centers
-        offsets = block.coords - means.coords.take(np.searchsorted(means.ids, labels), 1)
-        yield {
-            "step": step,
-            "n_centers": len(means.ids),
-            "n_moved": len(labels) if before is None else np.count_nonzero(labels != before),
-            "sse": np.sum(offsets * offsets),
-        }
+def _measure_by_join(points: DataFrame, history: list[Rows | None]) -> list[tuple]:
+    earlier, centers, means = history
+    if earlier is None:
+        points = points.withColumn("before", F.lit(None).cast("long"))
+    else:
+        points = kmeans.label(points, earlier).selectExpr("lat", "lon", "cluster_id AS before")
+    means = as_frame(points.sparkSession, means)
+    labelled = with_centers(kmeans.label(points, centers), means, ["cluster_id"])
+    step = labelled.agg(
+        F.count_distinct("cluster_id").alias("n_centers"),
+        F.count_if(~F.col("before").eqNullSafe(F.col("cluster_id"))),
+        F.sum(distance_to("center_lat", "center_lon") ** 2),
+    )
+    return step.where(F.col("n_centers") > 0).collect()

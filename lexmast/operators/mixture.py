@@ -3,18 +3,23 @@
 Spark ML's mixture can't start from given centers or keep their ids, which is the point here.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexmast import settings
 from lexmast.operators import kmeans
 from lexmast.operators.layout import as_lists
-from lexmast.operators.point_blocks import Block, PointBlocks
-from lexmast.operators.sizing import collect_small
+from lexmast.operators.point_blocks import PointBlocks, z_order
+from lexmast.operators.ranking import number_rows
+from lexmast.operators.sizing import Rows, as_frame, collect_if_small, counted, in_blocks
+from lexmast.scratch import checkpoint, stash
 
 # Added to both variances, so that a cluster of one position keeps a width of about 100 m.
 _MIN_VARIANCE = 1e-6
@@ -22,13 +27,22 @@ _MIN_VARIANCE = 1e-6
 # A cluster that holds less than this many points in all is dropped.
 _MIN_MASS = 1e-6
 
-_DENSITIES_AT_ONCE = 65_536
+# So many adjacent points share a list of ellipses. An ellipse is left off if its log density is
+# provably so far below another's for all of them, which is beyond the precision of a double.
+_RUN_LENGTH = 512
+_NEGLIGIBLE = 50.0
+
 _MOMENTS = ("mass", "lat", "lon", "lat_lat", "lat_lon", "lon_lon", "log_likelihood")
 _MOMENT_SCHEMA = pa.schema([("row", pa.int64()), *[(name, pa.float64()) for name in _MOMENTS]])
+_MEMBERSHIPS = "array<struct<cluster_id: long, probability: double>>"
+
 
+class Ellipses(NamedTuple):
+    """Some or all of a mixture: one array per parameter, with one entry per cluster.
 
-class Mixture(NamedTuple):
-    """One array per parameter, with one entry per cluster."""
+    Where a method takes ``densities``, they are the points' log densities under the whole mixture.
+    Without them, these ellipses are taken to be the whole.
+    """
 
     cluster_id: np.ndarray
     share: np.ndarray
@@ -38,89 +52,196 @@ class Mixture(NamedTuple):
     covariance: np.ndarray
     var_lon: np.ndarray
 
-    def memberships(self, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities of shape (clusters, points), and each point's log density."""
-        _, share, lat, lon, var_lat, covariance, var_lon = (values[:, None] for values in self)
-        d_lat, d_lon = coords[0] - lat, coords[1] - lon
-        determinant = var_lat * var_lon - covariance**2
-        spread = (var_lon * d_lat - 2 * covariance * d_lon) * d_lat + var_lat * d_lon**2
-        scores = np.log(share / (2 * np.pi * np.sqrt(determinant))) - spread / (2 * determinant)
-        peak = scores.max(axis=0)
-        odds = np.exp(scores - peak)
-        total = odds.sum(axis=0)
-        return odds / total, peak + np.log(total)
-
-    def moments(self, block: Block) -> pa.Table:
-        """Per cluster, a block's sums weighted by membership and taken about the current center."""
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Ellipses":
+        """From a table with these columns."""
+        return cls(*(column.to_numpy() for column in rows.select(cls._fields).columns))
+
+    def moments(self, coords: np.ndarray, densities: np.ndarray | None = None) -> pa.Table:
+        """Per cluster, the sums weighted by membership and taken about the current center."""
         sums = np.zeros((len(_MOMENTS), len(self.share)))
-        step = max(1, _DENSITIES_AT_ONCE // len(self.share))
-        for start in range(0, len(block.groups), step):
-            coords = block.coords[:, start : start + step]
-            held, log_density = self.memberships(coords)
-            d_lat, d_lon = coords[0] - self.lat[:, None], coords[1] - self.lon[:, None]
-            terms = (1.0, d_lat, d_lon, d_lat**2, d_lat * d_lon, d_lon**2, log_density)
-            sums += [np.sum(held * term, axis=1) for term in terms]
+        for run, rows, held, density in self._by_run(coords, densities):
+            d_lat = coords[0, run] - self.lat[rows, None]
+            d_lon = coords[1, run] - self.lon[rows, None]
+            terms = (1.0, d_lat, d_lon, d_lat**2, d_lat * d_lon, d_lon**2, density)
+            sums[:, rows] += [np.sum(held * term, axis=1) for term in terms]
         return pa.table([np.arange(len(self.share)), *sums], schema=_MOMENT_SCHEMA)
 
-    def refit(self, moments: pa.Table) -> "Mixture":
-        """The most likely mixture given the complete ``moments``."""
+    def refit(self, moments: pa.Table, n_points: int) -> tuple[pa.Table, float]:
+        """The likeliest ellipses given all ``moments``, and their part of the mean log density."""
         alive = moments.filter(moments["mass"].to_numpy() > _MIN_MASS)
-        row, mass, *sums, _ = (column.to_numpy() for column in alive.columns)
+        row, mass, *sums, log_likelihood = (column.to_numpy() for column in alive.columns)
         d_lat, d_lon, lat_lat, lat_lon, lon_lon = np.array(sums) / mass
-        return Mixture(
+        refitted = Ellipses(
             self.cluster_id[row],
-            mass / mass.sum(),
+            mass / n_points,
             self.lat[row] + d_lat,
             self.lon[row] + d_lon,
             lat_lat - d_lat**2 + _MIN_VARIANCE,
             lat_lon - d_lat * d_lon,
             lon_lon - d_lon**2 + _MIN_VARIANCE,
         )
-
-
-def fit(points: DataFrame, centers: DataFrame, iterations: int, tolerance: float = 1e-3) -> Mixture:
-    """Fit a mixture that starts from the points nearest to each of the ``centers``.
+        return pa.table(refitted._asdict()), log_likelihood.sum() / n_points
+
+    def log_density(self) -> Column:
+        """The log of what these ellipses add to each point's density."""
+
+        @F.arrow_udf("double")
+        def compute(lat: pa.Array, lon: pa.Array) -> pa.Array:
+            densities = np.empty(len(lat))
+            for run, _, _, density in self._by_run(np.array([lat, lon])):
+                densities[run] = density
+            return pa.array(densities)
+
+        return compute("lat", "lon")
+
+    def memberships(self, min_probability: float, *densities: str) -> Column:
+        """Each point's likeliest of these ellipses, and the others with ``min_probability``."""
+
+        @F.arrow_udf(_MEMBERSHIPS)
+        def compute(*columns: pa.Array) -> pa.Array:
+            values, found = np.array(columns), []
+            for run, rows, held, _ in self._by_run(values[:2], *values[2:]):
+                row, point = np.nonzero(
+                    held >= np.minimum(held.max(axis=0), min_probability).clip(1e-300)
+                )
+                found.append((run[point], self.cluster_id[rows[row]], held[row, point]))
+            point, ids, chances = map(np.concatenate, zip(*found))
+            order = np.argsort(point)
+            fields = {"cluster_id": ids[order], "probability": chances[order]}
+            return as_lists(np.bincount(point, minlength=values.shape[1]), fields)
+
+        return compute("lat", "lon", *densities)
+
+    def _by_run(
+        self, coords: np.ndarray, densities: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of points, each with the ellipses that matter, its memberships and log densities."""
+        determinant = self.var_lat * self.var_lon - self.covariance**2
+        height = np.log(self.share / (2 * np.pi * np.sqrt(determinant)))
+        # One degree is at most this many standard deviations, in any direction.
+        steepness = np.sqrt((self.var_lat + self.var_lon) / determinant)
+
+        def squared_deviations(rows, at):
+            _, _, lat, lon, var_lat, covariance, var_lon = (values[rows, None] for values in self)
+            d_lat, d_lon = at[0] - lat, at[1] - lon
+            spread = (var_lon * d_lat - 2 * covariance * d_lon) * d_lat + var_lat * d_lon**2
+            return spread / determinant[rows, None]
+
+        order = np.argsort(z_order(coords), kind="stable")
+        for start in range(0, len(order), _RUN_LENGTH):
+            run = order[start : start + _RUN_LENGTH]
+            at = coords[:, run]
+            middle = at.mean(axis=1, keepdims=True)
+            slack = steepness * np.hypot(*(at - middle)).max()
+            away = np.sqrt(squared_deviations(slice(None), middle)[:, 0])
+            at_most = height - np.maximum(away - slack, 0) ** 2 / 2
+            rows = np.flatnonzero(at_most >= np.max(height - (away + slack) ** 2 / 2) - _NEGLIGIBLE)
+            scores = height[rows, None] - squared_deviations(rows, at) / 2
+            density = _log_sum_exp(scores) if densities is None else densities[run]
+            yield run, rows, np.exp(scores - density), density
+
+
+def fit(
+    points: DataFrame, centers: DataFrame, iterations: int, tolerance: float = 1e-3
+) -> DataFrame:
+    """The ``Ellipses`` of a mixture that starts from the points nearest to each of the ``centers``.
 
     It ends early when the mean log density gains less than ``tolerance``. Positions must be finite.
+    Ellipses beyond the broadcast limit are sent to the points slice by slice.
     """
     settings.require_positive(iterations=iterations)
     points = points.select("lat", "lon")
-    start = (
-        kmeans.label(points, centers)
-        .groupBy("cluster_id")
-        .agg(
-            F.count("*"),
-            F.avg("lat"),
-            F.avg("lon"),
-            F.var_pop("lat") + _MIN_VARIANCE,
-            F.covar_pop("lat", "lon"),
-            F.var_pop("lon") + _MIN_VARIANCE,
-        )
+    n_points = points.count()
+    start = kmeans.label(points, centers).groupBy("cluster_id").agg(
+        F.count("*") / max(n_points, 1),
+        F.avg("lat"),
+        F.avg("lon"),
+        F.var_pop("lat") + _MIN_VARIANCE,
+        F.covar_pop("lat", "lon"),
+        F.var_pop("lon") + _MIN_VARIANCE,
     )
-    start = collect_small(start, "clusters").sort_by("cluster_id")
-    ids, sizes, *shape = (column.to_numpy() for column in start.columns)
-    mixture, score = Mixture(ids, sizes / sizes.sum(), *shape), -np.inf
-    if not len(ids):
-        return mixture
-    with PointBlocks(points, int(sizes.sum()), kmeans.center_layout(centers)) as blocks:
-        for _ in range(iterations):
-            moments = blocks.total(mixture.moments, _MOMENT_SCHEMA, ["row"], len(ids))
-            mixture = mixture.refit(moments)
-            before, score = score, moments["log_likelihood"].to_numpy().sum() / sizes.sum()
+    model, score = collect_if_small(start.toDF(*Ellipses._fields)), -np.inf
+    with PointBlocks(points, n_points, kmeans.center_layout(centers)) as blocks:
+        for _ in range(iterations if n_points else 0):
+            before = score
+            if isinstance(model, pa.Table):
+                model, score = _step(blocks, Ellipses.of(model), n_points)
+            else:
+                model, score = _step_by_slice(points, model, n_points)
             if score - before < tolerance:
                 break
-    return mixture
+    return as_frame(points.sparkSession, model)
+
+
+def with_memberships(points: DataFrame, ellipses: Rows, min_probability: float = 0.01) -> DataFrame:
+    """Add ``memberships``, likeliest first, and the ``rest`` of the probability.
+
+    The likeliest ``cluster_id`` is always listed, and any other whose ``probability`` reaches
+    ``min_probability``. So a list's length doesn't grow with the number of ellipses.
+    """
+    columns, ellipses = points.columns, collect_if_small(ellipses)
+    if isinstance(ellipses, pa.Table):
+        points = points.withColumn("_found", Ellipses.of(ellipses).memberships(min_probability))
+    else:
+        points = _with_density(points, ellipses).withColumn("_found", F.array().cast(_MEMBERSHIPS))
+        for part in _slices(ellipses):
+            more = part.memberships(min_probability, "_density")
+            points = checkpoint(points.withColumn("_found", F.concat("_found", more)))
+
+    def likelier_first(a, b):
+        a, b = (F.struct(-each["probability"], each["cluster_id"]) for each in (a, b))
+        return (a > b).cast("int") - (a < b).cast("int")
+
+    ranked = F.array_sort("_found", likelier_first)
+    listed = F.filter(ranked, lambda m, place: (place == 0) | (m["probability"] >= min_probability))
+    rest = F.aggregate("memberships", F.lit(1.0), lambda left, m: left - m["probability"])
+    points = points.select(*columns, listed.alias("memberships"))
+    return points.withColumn("rest", F.greatest(rest, F.lit(0.0)))
+
+
+def _step(blocks: PointBlocks, ellipses: Ellipses, n_points: int) -> tuple[pa.Table, float]:
+    def measure(block):
+        return ellipses.moments(block.coords)
+
+    moments = blocks.total(measure, _MOMENT_SCHEMA, ["row"], len(ellipses.share))
+    return ellipses.refit(moments, n_points)
+
+
+def _step_by_slice(points: DataFrame, model: DataFrame, n_points: int) -> tuple[Rows, float]:
+    points = _with_density(points, model)
+
+    def refit(part):
+        def measure(batches):
+            for rows in in_blocks(batches):
+                *coords, densities = np.array(rows.columns)
+                yield from part.moments(np.array(coords), densities).to_batches()
+
+        moments = points.mapInArrow(measure, from_arrow_schema(_MOMENT_SCHEMA))
+        totals = moments.groupBy("row").sum(*_MOMENTS).toDF(*_MOMENT_SCHEMA.names)
+        refitted, score = part.refit(totals.toArrow(), n_points)
+        return stash(as_frame(points.sparkSession, refitted), "ellipses"), score
+
+    parts, scores = zip(*map(refit, _slices(model)))
+    return collect_if_small(reduce(DataFrame.union, parts)), sum(scores)
+
+
+def _with_density(points: DataFrame, model: DataFrame) -> DataFrame:
+    points = points.withColumn("_density", F.lit(-np.inf))
+    for part in _slices(model):
+        so_far, more = F.col("_density"), part.log_density()
+        total = F.greatest(so_far, more) + F.log1p(F.exp(-F.abs(so_far - more)))
+        points = checkpoint(points.withColumn("_density", total))
+    return points
 
 
-def with_memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``memberships``: each ``cluster_id`` with a non-zero ``probability``, likeliest first."""
+def _slices(model: DataFrame) -> Iterator[Ellipses]:
+    size = settings.max_broadcast_rows(model.sparkSession)
+    numbered, n_ellipses = counted(number_rows(model, ["cluster_id"], "_place"))
+    for done in range(0, n_ellipses, size):
+        yield Ellipses.of(numbered.where(F.col("_place").between(done + 1, done + size)).toArrow())
 
-    def memberships(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        held = mixture.memberships(np.array([lat, lon]))[0].T
-        order = np.argsort(-held, axis=1, kind="stable")
-        held = np.take_along_axis(held, order, axis=1)
-        fields = {"cluster_id": mixture.cluster_id[order[held > 0]], "probability": held[held > 0]}
-        return as_lists(np.count_nonzero(held, axis=1), fields)
 
-    column = F.arrow_udf(memberships, "array<struct<cluster_id: long, probability: double>>")
-    return points.withColumn("memberships", column("lat", "lon"))
+def _log_sum_exp(scores: np.ndarray) -> np.ndarray:
+    peak = scores.max(axis=0)
+    return peak + np.log(np.exp(scores - peak).sum(axis=0))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmast.operators import kmeans, stand_ins
+from lexmast.operators import kmeans, seeding, stand_ins
 from lexmast.operators.agreement import adjusted_rand
 from lexmast.operators.nearest import MATCHES, nearest_sites
 from lexmast.operators.ranking import top_per_group
@@ -97,9 +97,9 @@ def _judge_held_out(points: DataFrame, centers: DataFrame, ks: list[int]) -> Dat
 
 
 def _seed_models(points: DataFrame, ks: list[int]) -> pa.Table:
-    seeds = []
+    seeds, drawn = [], seeding.candidates(points, max(ks), by="fold")
     for fold in range(_FOLDS):
-        summary = stand_ins.summarize(points.where(F.col("fold") == fold))
+        summary = drawn.where(F.col("fold") == fold).toArrow()
         for k in ks:
             centers = stand_ins.fit_summary(summary, k, random_seed=(k, fold))
             model = pa.repeat(_model(k, fold), centers.num_rows)

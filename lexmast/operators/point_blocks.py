@@ -41,7 +41,7 @@ class Block(NamedTuple):
         """The rows by group and along a space-filling curve, so that neighbors are adjacent."""
         groups, coords = layout.locate(rows)
         weights = rows[weight].to_numpy().astype(np.float64) if weight else np.ones(len(groups))
-        order = np.lexsort((_z_order(coords), groups))
+        order = np.lexsort((z_order(coords), groups))
         return Block(groups[order], weights[order], coords.take(order, 1))
 
 
@@ -148,7 +148,8 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def _z_order(coords: np.ndarray) -> np.ndarray:
+def z_order(coords: np.ndarray) -> np.ndarray:
+    """Each point's place along a space-filling curve."""
     bits = ((np.nan_to_num(coords[:2]).clip(-255, 255) + 256) * 2**22).astype(np.int64)
     for shift, mask in _BIT_SPREAD:
         bits = (bits | bits << shift) & mask

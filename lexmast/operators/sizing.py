@@ -37,14 +37,6 @@ def collect_if_small(rows: Rows) -> Rows:
     return frame.toArrow() if n_rows <= settings.max_broadcast_rows(frame.sparkSession) else frame
 
 
-def collect_small(rows: Rows, what: str) -> pa.Table:
-    """The rows as an Arrow table, for inputs whose size a parameter fixes; fails over the limit."""
-    rows = collect_if_small(rows)
-    if not isinstance(rows, pa.Table):
-        raise ValueError(f"there are more {what} than {settings.MAX_BROADCAST_ROWS} allows")
-    return rows
-
-
 def as_frame(spark: SparkSession, rows: Rows) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(rows) if isinstance(rows, pa.Table) else rows

@@ -17,19 +17,29 @@ from lexmast.functions.geo import PLANE
 from lexmast.operators.layout import Sites
 from lexmast.operators.lloyd import fit_block
 from lexmast.operators.point_blocks import Block
-from lexmast.operators.site_index import norm
+from lexmast.operators.site_index import SiteIndex, norm
 from lexmast.operators.sizing import counted, in_blocks
 
-STAND_INS = 2_000
+# A summary has at least so many stand-ins, and so many for each center that it is to give.
+_MIN_STAND_INS = 2_000
+_STAND_INS_PER_CENTER = 8
 
 _SCHEMA = pa.schema([(name, pa.float64()) for name in ("weight", "lat", "lon")])
 _SUMMARIES_PER_MERGE = 64
-_STARTS = 3
 _TRIALS_PER_SEED = 12
 _ITERATIONS = 30
 
+# The luck of a start evens out among many centers, so beyond so many, one start is enough.
+_STARTS = 3
+_FEW_CENTERS = 128
+
+
+def size_for(k: int) -> int:
+    """How many stand-ins it takes to fit ``k`` centers well."""
+    return max(_MIN_STAND_INS, _STAND_INS_PER_CENTER * k)
 
-def summarize(points: DataFrame, size: int = STAND_INS) -> pa.Table:
+
+def summarize(points: DataFrame, size: int) -> pa.Table:
     """At most ``size`` stand-ins: the means of compact cells, with their ``weight`` in points."""
 
     def reduce_partition(batches):
@@ -49,17 +59,17 @@ def summarize(points: DataFrame, size: int = STAND_INS) -> pa.Table:
 
 
 def fit_summary(summary: pa.Table, k: int, random_seed: int | Sequence[int] = 0) -> pa.Table:
-    """At most ``k`` centers for the stand-ins: the best of a few greedy k-means++ starts."""
+    """``k`` centers for weighted positions, or one for each, from greedy k-means++ starts."""
     settings.require_positive(k=k)
-    weights, *coords = np.array(summary.columns)
+    summary = summary.sort_by([(axis, "ascending") for axis in PLANE.axes])
+    weights, *coords = np.array(summary.select(_SCHEMA.names).columns)
     block = Block(np.zeros(len(weights), dtype=np.int64), weights, np.array(coords))
     random = np.random.default_rng(random_seed)
     fits = [
         fit_block(block, _spread_seeds(block, k, random), _ITERATIONS, PLANE)[0]
-        for _ in range(_STARTS)
+        for _ in range(_STARTS if k <= _FEW_CENTERS else 1)
     ]
-    gaps = [_squared_distances(fit.coords, block).min(axis=0, initial=np.inf) for fit in fits]
-    best = fits[np.argmin(gaps @ weights)]
+    best = min(fits, key=lambda centers: _squared_error(centers, block))
     return pa.table({"cluster_id": best.ids, "lat": best.coords[0], "lon": best.coords[1]})
 
 
@@ -98,5 +108,10 @@ def _spread_seeds(block: Block, k: int, random: np.random.Generator) -> Sites:
     return Sites(np.zeros_like(ids), ids, ids, block.coords[:, chosen])
 
 
+def _squared_error(centers: Sites, block: Block) -> float:
+    _, (gaps,) = SiteIndex(centers.groups, centers.coords).nearest(block.groups, block.coords)
+    return gaps**2 @ block.weights
+
+
 def _squared_distances(centers: np.ndarray, block: Block) -> np.ndarray:
     return norm(centers[:, :, None] - block.coords[:, None, :]) ** 2

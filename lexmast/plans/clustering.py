@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexmast.functions.geo import SPHERE, chord_to_km, distance_to, unit_vector, without_noise
 from lexmast.jobs import resumable_kmeans
-from lexmast.operators import kmeans, mixture, model_choice, stand_ins
+from lexmast.operators import kmeans, mixture, model_choice, seeding, stand_ins
 from lexmast.operators.farthest_first import farthest_first
 from lexmast.operators.hierarchy import cluster_tree
 from lexmast.operators.kmeans_groups import fit_per_group, same_seeds_for
@@ -262,7 +262,8 @@ def approx_kmeans(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     ``cluster_id``, ``center_lat`` and ``center_lon``.
     """
     points = _all_points(spark, data_dir)
-    return _labels_and_centers(points, stand_ins.fit_summary(stand_ins.summarize(points), k))
+    summary = stand_ins.summarize(points, stand_ins.size_for(k))
+    return _labels_and_centers(points, stand_ins.fit_summary(summary, k))
 
 
 def kmeans_free_seeds(
@@ -274,11 +275,12 @@ def kmeans_free_seeds(
 ) -> DataFrame:
     """Labels from centers that are learned on all points without LTE seeds, and saved for reuse.
 
-    It starts from the centers of ``approx_kmeans`` and has the same columns. The job ``cell_label``
-    applies the saved centers to later exports.
+    It starts from ``k`` centers that k-means|| draws from all points, and has the columns of
+    ``approx_kmeans``. The job ``cell_label`` applies the saved centers to later exports.
     """
     points = _all_points(spark, data_dir)
-    centers = kmeans.fit(points, stand_ins.fit_summary(stand_ins.summarize(points), k), iterations)
+    seeds = stand_ins.fit_summary(seeding.candidates(points, k).toArrow(), k)
+    centers = kmeans.fit(points, seeds, iterations)
     saved = replace_table(centers, centers_path or new_path(spark, "centers"))
     return _labels_and_centers(points, saved)
 
@@ -286,7 +288,7 @@ def kmeans_free_seeds(
 def cluster_count_choice(
     spark: SparkSession,
     data_dir: str,
-    ks: Sequence[int] = (4, 6, 8, 12, 16, 32, 64, 128),
+    ks: Sequence[int] = (4, 5, 6, 7, 8, 16, 32, 100, 500, 1000),
     iterations: int = 10,
 ) -> DataFrame:
     """Quality and stability of several values of k on held-out towers, and the best of them.
@@ -297,33 +299,51 @@ def cluster_count_choice(
 
 
 def cluster_hierarchy(
-    spark: SparkSession, data_dir: str, depth: int = 4, min_split: int = 50, iterations: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    country_degrees: float = 5.0,
+    min_split: int = 50,
+    min_radius: float = 0.005,
+    iterations: int = 3,
+    leaves_path: str | None = None,
 ) -> DataFrame:
     """All towers as a tree of nested clusters, from countries to neighborhoods.
 
-    A map draws the nodes of the ``level`` that suits its zoom. A row has ``parent_id``,
-    ``node_id``, ``n_towers``, the center, ``rms_radius`` and the box.
+    A map draws the nodes of the ``level`` that suits its zoom, and the leaves above it. A row has
+    ``parent_id``, ``node_id``, ``n_towers``, the center, ``rms_radius``, the box and ``is_leaf``.
+    Each tower's leaf is stored at ``leaves_path``. See ``hierarchy.cluster_tree`` for the rules.
     """
-    return cluster_tree(located_towers(spark, data_dir), depth, min_split, iterations)
+    towers = located_towers(spark, data_dir)
+    tree = cluster_tree(towers, country_degrees, min_split, min_radius, iterations)
+    replace_table(tree.leaves, leaves_path or new_path(spark, "leaves"))
+    return tree.nodes
 
 
 def tower_soft_clusters(
-    spark: SparkSession, data_dir: str, k: int = 32, iterations: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 32,
+    iterations: int = 20,
+    min_probability: float = 0.01,
+    ellipses_path: str | None = None,
 ) -> DataFrame:
     """Each tower's probabilities of belonging to overlapping ellipses grown from LTE seeds.
 
-    A row has ``seq``, the likeliest ``cluster_id`` with its ``probability``, and all
-    ``memberships``. A low probability marks a tower between clusters.
+    A row has ``seq``, the likeliest ``cluster_id`` with its ``probability``, the ``memberships`` of
+    at least ``min_probability``, and the ``rest`` that all others add up to. A low probability
+    marks a tower between clusters. The ellipses are stored at ``ellipses_path``.
     """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("seq", "lat", "lon")
     fitted = mixture.fit(points, kmeans.fit(points, select_seeds(towers, k)), iterations)
+    ellipses = replace_table(fitted, ellipses_path or new_path(spark, "ellipses"))
     likeliest = F.get("memberships", 0)
-    return mixture.with_memberships(points, fitted).select(
+    return mixture.with_memberships(points, ellipses, min_probability).select(
         "seq",
         likeliest["cluster_id"].alias("cluster_id"),
         likeliest["probability"].alias("probability"),
         "memberships",
+        "rest",
     )
 
 

@@ -2,12 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmast.functions.dates import utc_date
 from lexmast.functions.geo import SPHERE, chord_to_km, grid_square, unit_vector
 from lexmast.operators.nearest import MATCHES, nearest_site, nearest_sites
 from lexmast.operators.towers import is_lte, select_points
+from lexmast.scratch import checkpoint
 
 
 def nearest_lte(towers: DataFrame, slack: float = 0.0) -> DataFrame:
@@ -29,7 +31,7 @@ def nearest_lte(towers: DataFrame, slack: float = 0.0) -> DataFrame:
 
 def nearest_lte_in_network(towers: DataFrame, k: int) -> DataFrame:
     """For every other tower, one row for each of the ``k`` nearest LTE towers of its network."""
-    towers = _with_network(towers)
+    towers = with_network(towers)
     points = select_points(towers).select("seq", "network", "lat", "lon")
     sites = _lte_towers(towers, "network", "lat", "lon")
     return (
@@ -46,7 +48,7 @@ def nearest_lte_in_network(towers: DataFrame, k: int) -> DataFrame:
 
 def lte_load(towers: DataFrame) -> DataFrame:
     """For every LTE tower, the other towers of its network to which it is the nearest."""
-    towers = _with_network(towers)
+    towers = with_network(towers)
     points = select_points(towers).select("network", "lat", "lon", "samples")
     sites = _lte_towers(towers, "network", "lat", "lon")
     load = (
@@ -63,7 +65,7 @@ def lte_load(towers: DataFrame) -> DataFrame:
 
 def coverage_gaps(towers: DataFrame, reach_km: float) -> DataFrame:
     """The other towers with no LTE tower of their network within ``reach_km`` on the globe."""
-    towers = _with_network(towers).withColumns(unit_vector())
+    towers = with_network(towers).withColumns(unit_vector())
     columns = ["seq", "mcc", "net", "lat", "lon"]
     points = select_points(towers).select(*columns, "network", *SPHERE.axes)
     sites = _lte_towers(towers, "network", *SPHERE.axes)
@@ -72,11 +74,55 @@ def coverage_gaps(towers: DataFrame, reach_km: float) -> DataFrame:
     return matched.where(uncovered).select(*columns)
 
 
-def _lte_towers(towers: DataFrame, *columns: str) -> DataFrame:
-    return towers.where(is_lte()).select(F.col("seq").alias("lte_seq"), *columns)
+def rollout_timeline(towers: DataFrame, reach_km: float) -> DataFrame:
+    """Per network and UTC year: the LTE and other towers so far, and the others within LTE reach.
 
+    The year in which a tower is first reached is found by bisection, one bit per nearest-neighbor
+    join, so no tower is repeated for each year.
+    """
+    towers = with_network(towers).dropna(subset="created").withColumns(unit_vector())
+    towers = towers.withColumn("year", F.year(utc_date("created")))
+    first, last = (year or 0 for year in towers.agg(F.min("year"), F.max("year")).first())
+    points = select_points(towers).select("mcc", "net", "network", "year", *SPHERE.axes)
+    # No LTE tower reaches a point in the first ``wait`` years.
+    points = points.withColumn("wait", F.lit(0))
+    for bit in reversed(range((last - first + 1).bit_length())):
+        asked, built = (
+            F.xxhash64("network", F.shiftright(years, bit)).alias("period")
+            for years in (F.col("wait"), F.col("year") - first)
+        )
+        sites = _lte_towers(towers, built, *SPHERE.axes)
+        matched = nearest_site(
+            points.select("*", asked), sites, "lte_seq", by="period", space=SPHERE
+        )
+        longer = F.when(chord_to_km(F.col("distance")) <= reach_km, 0).otherwise(2**bit)
+        points = checkpoint(
+            matched.withColumn("wait", F.col("wait") + longer).select(points.columns)
+        )
 
-def _with_network(towers: DataFrame) -> DataFrame:
+    reached = points.withColumn("year", F.greatest("year", first + F.col("wait")))
+    every_year = F.explode(F.sequence(F.min("year"), F.lit(last))).alias("year")
+    events = (
+        towers.select(
+            "mcc", "net", "year", F.when(is_lte(), "lte").otherwise("points").alias("kind")
+        )
+        .union(reached.where(F.col("year") <= last).select("mcc", "net", "year", F.lit("covered")))
+        .unionByName(towers.groupBy("mcc", "net").agg(every_year), allowMissingColumns=True)
+    )
+    so_far = Window.partitionBy("mcc", "net").orderBy("year")
+    return events.groupBy("mcc", "net", "year").agg(
+        *[
+            F.sum(F.count_if(F.col("kind") == kind)).over(so_far).alias(f"n_{kind}")
+            for kind in ("lte", "points", "covered")
+        ]
+    )
+
+
+def with_network(towers: DataFrame) -> DataFrame:
     """The towers of a known network, with its two 32-bit codes packed into ``network``."""
     network = F.shiftleft(F.col("mcc").cast("long"), 32) + F.pmod("net", F.lit(2**32))
     return towers.where(F.isnotnull("mcc") & F.isnotnull("net")).withColumn("network", network)
+
+
+def _lte_towers(towers: DataFrame, *columns: Column | str) -> DataFrame:
+    return towers.where(is_lte()).select(F.col("seq").alias("lte_seq"), *columns)

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lexmast.jobs import tower_ingest
+from lexmast.jobs.tower_history import TowerHistory
 from lexmast.jobs.tower_upsert import TowerTable
 from lexmast.operators import coverage, towers
+from lexmast.operators.coverage_map import coverage_map
 from lexmast.operators.position_audit import position_faults, position_jumps
 from lexmast.operators.regions import dense_regions
+from lexmast.operators.upgrade_plan import upgrade_plan
 from lexmast.plans.inputs import (
     EXPORT_NETWORKS,
     N_SEEDS,
@@ -17,7 +20,7 @@ from lexmast.plans.inputs import (
     located_towers,
 )
 from lexmast.scratch import new_path
-from lexmast.sources.tables import read_table
+from lexmast.sources.tables import read_table, replace_table
 
 
 def network_filter(
@@ -128,17 +131,16 @@ def tower_csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tower_ingest.report_lines(read_table(spark, data_dir, "tower_lines"))
 
 
-def tower_upsert(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, delivery: str = "feed"
-) -> DataFrame:
+def tower_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """One current record per tower, after merging the feed of reports into the export.
 
     The newest record wins, and ``outcome`` tells whether a tower was inserted, updated or kept. The
-    stored table has all fields; see ``TowerTable``. Name each new feed as a new ``delivery``.
+    stored table has all fields; see ``TowerTable``. Run again with the same ``table_path``, it
+    merges whichever of the two tables has changed.
     """
     table = TowerTable(spark, table_path or new_path(spark, "towers"))
     table.load_export(read_table(spark, data_dir, "towers"))
-    table.apply_updates(delivery, read_table(spark, data_dir, "tower_updates"))
+    table.apply_updates(read_table(spark, data_dir, "tower_updates"))
     return table.read().select(*towers.IDENTITY, "lon", "lat", "samples", "updated", "outcome")
 
 
@@ -184,3 +186,49 @@ def lte_coverage_gaps(spark: SparkSession, data_dir: str, reach_km: float = 10.0
     Reach is measured on the globe. A row has ``seq``, ``mcc``, ``net``, ``lat`` and ``lon``.
     """
     return coverage.coverage_gaps(located_towers(spark, data_dir), reach_km)
+
+
+def lte_upgrade_plan(spark: SparkSession, data_dir: str, reach_km: float = 10.0) -> DataFrame:
+    """The towers that each network should upgrade, most useful first, until LTE reaches them all.
+
+    A row has ``mcc``, ``net``, ``pick_no``, the tower's ``seq`` and position, the ``n_closed`` of
+    the ``lte_coverage_gaps`` that it reaches first, and the network's ``n_left`` after it.
+    """
+    return upgrade_plan(lte_coverage_gaps(spark, data_dir, reach_km), reach_km)
+
+
+def lte_rollout_timeline(spark: SparkSession, data_dir: str, reach_km: float = 10.0) -> DataFrame:
+    """How each network's LTE coverage grew, year by year from its first tower on.
+
+    A row has ``mcc``, ``net``, ``year``, the ``n_lte`` and ``n_points`` other towers created by
+    then, and the ``n_covered`` of those that an LTE tower of the network reached.
+    """
+    return coverage.rollout_timeline(located_towers(spark, data_dir), reach_km)
+
+
+def tower_coverage_map(
+    spark: SparkSession, data_dir: str, squares_per_degree: int = 64
+) -> DataFrame:
+    """The ground that each network reaches, by every tower's own estimated range.
+
+    A row has ``mcc``, ``net``, ``grid_x``, ``grid_y``, and the ``n_lte`` and ``n_other`` towers
+    that reach the square's middle. Squares with other towers but no LTE are where to build.
+    """
+    return coverage_map(located_towers(spark, data_dir), squares_per_degree)
+
+
+def tower_history_job(
+    spark: SparkSession, data_dir: str, table_path: str | None = None
+) -> DataFrame:
+    """Every version of every tower in the export and the feed, with the time that it held.
+
+    A row has the tower's identity, ``valid_from``, ``valid_to`` (null for the current version), its
+    position and ``samples``. The folder ``versions`` under ``table_path`` has them with all fields.
+    ``TowerHistory`` opens the same path, to add reports or to give the towers as of an instant.
+    """
+    table_path = table_path or new_path(spark, "tower-history")
+    history = TowerHistory(spark, table_path)
+    history.load_export(read_table(spark, data_dir, "towers"))
+    history.apply_updates(read_table(spark, data_dir, "tower_updates"))
+    versions = replace_table(history.versions(), f"{table_path}/versions")
+    return versions.select(*towers.IDENTITY, "valid_from", "valid_to", "lon", "lat", "samples")

@@ -74,17 +74,20 @@ GROUP BY cell HAVING count(*) > 1
 """
 
 TOWER_POSITION_FAULTS = f"""
-WITH homes AS (
+WITH piled AS (
+    SELECT *, count(DISTINCT (mcc, net, area)) FILTER (mcc + net + area IS NOT NULL)
+                  OVER (PARTITION BY lat, lon) AS n_areas
+    FROM towers),
+homes AS (
     SELECT mcc, net, area, {{lon: floor(lon) + 0.5, lat: floor(lat) + 0.5}} AS c
-    FROM (SELECT DISTINCT mcc, net, area, lat, lon FROM towers WHERE {ON_GLOBE})
+    FROM (SELECT DISTINCT mcc, net, area, lat, lon FROM piled WHERE {ON_GLOBE} AND n_areas < 10)
     GROUP BY mcc, net, area, c
-    QUALIFY row_number() OVER (PARTITION BY mcc, net, area ORDER BY count(*) DESC, c) = 1),
+    QUALIFY count(*) OVER (PARTITION BY mcc, net, area ORDER BY count(*) DESC) = 1),
 judged AS (
-    SELECT *, count(DISTINCT (mcc, net, area)) FILTER (mcc + net + area IS NOT NULL)
-                  OVER (PARTITION BY lat, lon) AS n_areas,
+    SELECT *,
            [CASE WHEN abs(p.lat) <= 90 AND abs(p.lon) <= 180 THEN {GREAT_CIRCLE} <= 300 END
             FOR p IN [{{lat: lat, lon: lon}}, {{lat: lon, lon: lat}}]] AS near_home
-    FROM towers LEFT JOIN homes USING (mcc, net, area))
+    FROM piled LEFT JOIN homes USING (mcc, net, area))
 SELECT seq, mcc, net, area, lat, lon,
        CASE WHEN coalesce(isnan(abs(lat) + abs(lon)), true) THEN 'missing'
             WHEN n_areas >= 10 THEN 'placeholder'
@@ -180,3 +183,33 @@ FROM {_OTHERS} p
 ANTI JOIN {_LTE_TOWERS} c ON c.mcc = p.mcc AND c.net = p.net AND {GREAT_CIRCLE} <= 10
 WHERE mcc IS NOT NULL AND net IS NOT NULL
 """
+
+LTE_ROLLOUT_TIMELINE = f"""
+WITH used AS (
+    SELECT *, year({utc("created")}) AS since FROM towers
+    WHERE {ON_GLOBE} AND mcc IS NOT NULL AND net IS NOT NULL AND created IS NOT NULL),
+reached AS (
+    SELECT p.seq, min(c.since) AS reached_since
+    FROM used p JOIN used c ON c.mcc = p.mcc AND c.net = p.net AND c.{LTE} AND {GREAT_CIRCLE} <= 10
+    GROUP BY p.seq)
+SELECT mcc, net, year::INT AS year, count(*) FILTER ({LTE}) AS n_lte,
+       count(*) FILTER ({NOT_LTE}) AS n_points,
+       count(*) FILTER ({NOT_LTE} AND reached_since <= year) AS n_covered
+FROM (SELECT *, unnest(range(since, (SELECT max(since) FROM used) + 1)) AS year
+      FROM used LEFT JOIN reached USING (seq))
+GROUP BY ALL
+"""
+
+TOWER_HISTORY_JOB = f"""
+SELECT radio, mcc, net, area, cell, {utc("updated")} AS valid_from,
+       lead(valid_from) OVER (PARTITION BY radio, mcc, net, area, cell
+                              ORDER BY updated) AS valid_to,
+       lon, lat, samples
+FROM (SELECT *
+      FROM (SELECT *, seq AS id, false AS is_update FROM towers
+            UNION ALL BY NAME
+            SELECT *, update_id AS id, true AS is_update FROM tower_updates)
+      WHERE COLUMNS('^(radio|mcc|net|area|cell|updated)$') IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY radio, mcc, net, area, cell, updated
+                                 ORDER BY is_update DESC, id DESC) = 1)
+"""

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.ui.retainedStages": "100000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, to show that no result depends on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -27,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -15,6 +15,7 @@ NAN, INF = float("nan"), float("inf")
 
 _TOWNS = [(50.5, 11.25), (50.5, 11.25), (0, 0), (-17, 179.9375), (-17, -179.9375), (89.5, 40)]
 _BAD_POSITIONS = [(NAN, 11.0), (50.0, NAN), (None, 11.0), (None, None), (999.0, 999.0), (INF, 1.0)]
+_CREATED = [None, *(datetime(year, 12, 31, 23, tzinfo=UTC) for year in (1990, 2012, 2013, 2021))]
 _WORDS = "the The of null NaN ko'l Brén_x2y bre\u0301n \u212aelvin".split()
 _WORDS += "İx straße ΟΔΟΣ 𐐀𐐁 a1b — 42 📖".split()
 _NUMBERS = ["", " 7 ", "+6", "1.5", "x", "1e2", "-.5", "5.", "NaN", "nan", "Infinity", "-Infinity"]
@@ -58,7 +59,10 @@ def awkward_tables() -> dict[str, list[dict]]:
     """Every table, with nulls, NaN, copies, exact ties, hot keys, and ids that are far apart."""
     dice = random.Random(7)
     return {
-        "towers": [{"seq": seq, **_tower(dice)} for seq in _ids(dice, 400)],
+        "towers": [
+            {"seq": seq, "created": _CREATED[seq % len(_CREATED)], **_tower(dice)}
+            for seq in _ids(dice, 400)
+        ],
         "tower_updates": _with_copies(dice, [_report(dice, i) for i in _ids(dice, 200)]),
         "book_lines": _with_copies(dice, _book_lines(dice)),
         "documents": [

@@ -18,10 +18,11 @@ from lexmast.jobs import (
 )
 from lexmast.plans.exports import sink_file_count
 from lexmast.sources import cluster_csv, tower_csv, word_csv
-from lexmast.sources.lines import read_numbered_lines
+from lexmast.sources.lines import read_below_headers, read_numbered_lines
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import INF, NAN, awkward_tables, read_parts, write_files
+from tests.traffic import rows_moved
 
 
 def short_names(rows):
@@ -52,12 +53,34 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
     try:
         lines = read_numbered_lines(spark, str(tmp_path))
+        bodies = sorted(read_below_headers(spark, str(tmp_path)).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     files["d.gz"] = ["one", "two"]
     expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
     expected = [(seq, *line) for seq, line in enumerate(expected, start=1)]
     assert_rows(short_names(lines)["seq", "file", "line_no", "line"], expected)
+    assert [row.line for row in bodies] == [line for name in files for line in files[name][1:]]
+
+
+def test_exports_are_scanned_once_and_no_line_is_shuffled(spark, tmp_path, set_limits):
+    seeds = [tower("LTE", 1, cell, cell, 50) for cell in range(3)]
+    points = [tower("GSM", n % 100, 1, n % 100, 50) for n in range(1_000)]
+    lines = {f"f{n:02}": [tower_csv.HEADER, *seeds, *points] for n in range(12)}
+    exports, centers = write_files(tmp_path / "in", **lines), str(tmp_path / "centers")
+    n_lines = 12 * 1_004
+    set_limits(broadcast_rows=10, task_rows=1_000)
+
+    with rows_moved(spark) as moved:
+        labelled = cell_cluster.run(spark, exports, mnc=[1], k=3, centers_path=centers)
+        assert len(labelled.collect()) == 120
+    assert moved["read"] < 1.1 * n_lines and max(moved["written"], moved["shuffled"]) < 200
+    with rows_moved(spark) as moved:
+        assert len(cell_label.run(spark, exports, centers).collect()) == 12_000
+    assert moved["read"] < n_lines + 10 and moved["written"] == 0 and moved["shuffled"] < 10
+    with rows_moved(spark) as moved:
+        city_extract.run(spark, exports, str(tmp_path / "city"), (49, 51, 7, 7))
+    assert (moved["read"], moved["written"]) == (n_lines, 120)
 
 
 def test_word_counts_go_to_one_sorted_file(spark, tmp_path, output):

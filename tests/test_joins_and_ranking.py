@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmast.operators.joins import SALT, lookup, salt_hot_keys
-from lexmast.operators.ranking import number_within
-from lexmast.operators.sizing import collect_if_small, collect_small
+from lexmast.operators.ranking import number_within, top_per_group
+from lexmast.operators.sizing import collect_if_small
 from tests.comparing import assert_rows
+from tests.traffic import rows_moved
 
 
 @pytest.fixture
@@ -53,5 +54,11 @@ def test_nothing_over_the_limit_is_collected(spark, set_limits):
     set_limits(broadcast_rows=10, task_rows=50)
     assert isinstance(collect_if_small(spark.range(10)), pa.Table)
     assert isinstance(collect_if_small(spark.range(11)), DataFrame)
-    with pytest.raises(ValueError, match="maxBroadcastRows"):
-        collect_small(spark.range(11), "rows")
+
+
+def test_a_long_top_list_is_cut_before_its_group_meets_in_one_task(spark):
+    rows = spark.range(30_000, numPartitions=3).withColumn("key", F.col("id") % 1)
+    with rows_moved(spark) as moved:
+        top = top_per_group(rows, ["key"], [F.desc("id")], 1_500).collect()
+    assert sorted(top) == sorted((30_000 - place, 0, place) for place in range(1, 1_501))
+    assert moved["shuffled"] == 30_000 + 3 * 1_500

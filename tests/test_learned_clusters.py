@@ -4,13 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lexmast.operators import mixture, model_choice, stand_ins
+from lexmast.operators import kmeans, mixture, stand_ins
 from lexmast.operators.farthest_first import farthest_first
-from lexmast.operators.hierarchy import cluster_tree
 from lexmast.operators.towers import select_points
 from lexmast.plans import clustering
 from lexmast.plans.inputs import clean_towers, located_towers
 from tests import brute_force, made_up
+from tests.comparing import assert_rows, rows_of
 
 TOWNS = np.array([(50.0, 10.0), (40.0, -3.0), (60.0, 25.0), (-20.0, -55.0), (35.0, 30.0)])
 
@@ -25,6 +25,15 @@ def around_towns(n):
     return TOWNS[dice.integers(0, len(TOWNS), n)] + dice.normal(0, 0.3, (n, 2))
 
 
+def folder_of(path, positions, n_lte=0):
+    towers = [
+        {"seq": seq, "radio": "LTE" if seq < n_lte else "GSM", "net": 1, "cell": seq}
+        | {"lat": lat, "lon": lon}
+        for seq, (lat, lon) in enumerate(positions.tolist())
+    ]
+    return made_up.write_folder(path / "data", towers=towers)
+
+
 def positions_and_error(spark, data_dir, query):
     """Check that every point is labelled with its nearest of at most 100 centers."""
     points = select_points(located_towers(spark, data_dir)).toArrow().sort_by("seq")
@@ -84,24 +93,55 @@ def test_farthest_first_is_exact_across_partitions(spark, lattice):
     assert [pick.seq for pick in picks] == brute_force.farthest_first(positions, 25)
 
 
-def test_cross_validation_finds_the_planted_number_of_clusters(spark):
-    scores = model_choice.cross_validate(frame(spark, around_towns(1_500)), (2, 3, 5, 9, 20), 5)
+@pytest.mark.parametrize(
+    ("query", "options", "n_seeds"),
+    [
+        (clustering.kmeans_free_seeds, {"k": 3_000}, 3_000),
+        (clustering.cluster_count_choice, {"ks": [3_000]}, 9_000),
+    ],
+)
+def test_a_fit_starts_from_as_many_centers_as_asked(
+    spark, tmp_path, monkeypatch, query, options, n_seeds
+):
+    def stop_at_fit(points, seeds, *_, **__):
+        raise InterruptedError(len(seeds.group_by(["lat", "lon"]).aggregate([])))
+
+    monkeypatch.setattr(kmeans, "fit", stop_at_fit)
+    with pytest.raises(InterruptedError, match=f"^{n_seeds}$"):
+        query(spark, folder_of(tmp_path, around_towns(10_000)), **options)
+
+
+def test_cross_validation_finds_the_planted_number_of_clusters(spark, tmp_path):
+    scores = clustering.cluster_count_choice(spark, folder_of(tmp_path, around_towns(1_500)))
     scores = scores.orderBy("k").collect()
+    assert {100, 500, 1_000} < {row.k for row in scores}
     (best,) = [row for row in scores if row.chosen]
     assert (best.k, best.n_held_out, best.stability) == (5, 1_500, 1.0)
     assert best.held_out_error == pytest.approx(2 * 0.3**2, rel=0.1)
     assert scores == sorted(scores, key=lambda row: -row.held_out_error)
 
 
-def test_children_partition_their_parent(spark, awkward_dir):
-    towers = located_towers(spark, awkward_dir)
-    nodes = cluster_tree(towers, depth=2, min_split=70, iterations=3).collect()
+def test_planted_countries_are_the_first_level_and_each_tower_has_a_leaf(spark, tmp_path):
+    positions, leaves_path = around_towns(2_000), str(tmp_path / "leaves")
+    nodes = clustering.cluster_hierarchy(
+        spark, folder_of(tmp_path, positions), leaves_path=leaves_path
+    )
+    planted = np.bincount(brute_force.distances(positions, TOWNS).argmin(axis=1))
+    assert sorted(node.n_towers for node in nodes.where("level = 1").collect()) == sorted(planted)
+    leaves = spark.read.parquet(leaves_path)
+    assert sorted(row.seq for row in leaves.collect()) == list(range(2_000))
+    sizes = nodes.where("is_leaf")["level", "node_id", "n_towers"]
+    assert_rows(leaves.groupBy("level", "node_id").count(), rows_of(sizes))
+
+
+def test_children_partition_their_parent_until_none_can_be_split(spark, awkward_dir):
+    nodes = clustering.cluster_hierarchy(spark, awkward_dir).collect()
     (root,) = [node for node in nodes if node.parent_id is None]
-    assert root.n_towers == towers.count()
+    assert root.n_towers == located_towers(spark, awkward_dir).count()
     for node in nodes:
-        children = [child for child in nodes if child.parent_id == node.node_id]
-        if node.level == 2 or node.n_towers < 70:
-            assert not children
+        children = [c for c in nodes if (c.level - 1, c.parent_id) == (node.level, node.node_id)]
+        assert node.is_leaf == (node.n_towers < 50 or node.rms_radius <= 0.005) == (not children)
+        if node.is_leaf:
             continue
         sizes = [child.n_towers for child in children]
         assert len(children) > 1 and sum(sizes) == node.n_towers
@@ -119,8 +159,9 @@ def test_the_mixture_recovers_planted_ellipses_and_labels_held_out_points(spark)
 
     seeds = spark.createDataFrame([(11, 0.0, 1.0), (22, 2.0, -2.0)], ["cluster_id", "lat", "lon"])
     fitted = mixture.fit(frame(spark, draw(2_000)), seeds, 50)
-    assert fitted.share == pytest.approx([0.75, 0.25], abs=0.02)
-    assert fitted.covariance == pytest.approx([0.9, 0], abs=0.06)
+    ellipses = mixture.Ellipses.of(fitted.orderBy("cluster_id").toArrow())
+    assert ellipses.share == pytest.approx([0.75, 0.25], abs=0.02)
+    assert ellipses.covariance == pytest.approx([0.9, 0], abs=0.06)
 
     held_out = mixture.with_memberships(frame(spark, draw(250)), fitted).collect()
     hits = [row.memberships[0].cluster_id == (11 if row.seq < 750 else 22) for row in held_out]
@@ -135,5 +176,31 @@ def test_every_tower_gets_probabilities_that_add_up(spark, awkward_dir):
     assert len(rows) == select_points(towers).count()
     for row in rows:
         ids, probabilities = zip(*row.memberships)
-        assert sum(probabilities) == pytest.approx(1)
+        assert sum(probabilities) + row.rest == pytest.approx(1)
         assert row.probability == max(probabilities) and set(ids) <= cells
+
+
+def test_memberships_are_those_of_the_stored_ellipses_under_any_limit(spark, tmp_path, set_limits):
+    positions, path = around_towns(4_000), str(tmp_path / "ellipses")
+    data_dir = folder_of(tmp_path, positions, n_lte=32)
+    found = clustering.tower_soft_clusters(spark, data_dir, iterations=2, ellipses_path=path)
+    stored = spark.read.parquet(path).collect()
+    densities = []
+    for _, share, lat, lon, var_lat, covariance, var_lon in stored:
+        spread = np.array([[var_lat, covariance], [covariance, var_lon]])
+        offsets = positions[32:] - (lat, lon)
+        deviations = np.sum(offsets @ np.linalg.inv(spread) * offsets, axis=1)
+        densities.append(share * np.exp(-deviations / 2) / np.sqrt(np.linalg.det(spread)))
+    chances = densities / np.sum(densities, axis=0)
+    expected = [
+        (32 + point, stored[row].cluster_id, float(chances[row, point]))
+        for row, point in np.argwhere(chances >= 0.01).tolist()
+    ]
+    assert len(expected) < 4 * len(positions)
+    assert_rows(found.selectExpr("seq", "inline(memberships)"), expected)
+
+    points = frame(spark, positions).where("seq >= 32")
+    centers = kmeans.fit(points, frame(spark, positions[:32]).toDF("cluster_id", "lat", "lon"))
+    set_limits(broadcast_rows=20, task_rows=4_000)
+    in_slices = mixture.with_memberships(points, mixture.fit(points, centers, 2))
+    assert_rows(in_slices.selectExpr("seq", "inline(memberships)"), expected)

@@ -5,7 +5,7 @@ import pytest
 from lexmast.cli import queries
 from lexmast.plans import clustering_sql, exports_sql, runs_sql, streams_sql, towers_sql, words_sql
 from tests import made_up
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 QUERIES = queries()
 SQL = {
@@ -34,6 +34,8 @@ def test_query_matches_its_sql(spark, request, name, folder):
         "cluster_profile",
         "cluster_plot_sample",
         "stream_cluster_activity",
+        "stream_kmeans_daily",
+        "tower_upsert",
     ],
 )
 def test_query_matches_its_sql_beyond_the_broadcast_limit(spark, awkward_dir, set_limits, name):
@@ -41,6 +43,18 @@ def test_query_matches_its_sql_beyond_the_broadcast_limit(spark, awkward_dir, se
     assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "k", "iterations"),
+    [("kmeans_round_trace", 500, 3), ("kmeans_round_trace", 5, 6), ("kmeans_per_network", 500, 1)],
+)
+def test_a_fit_is_the_same_beyond_the_broadcast_limit(
+    spark, awkward_dir, set_limits, name, k, iterations
+):
+    expected = rows_of(QUERIES[name](spark, awkward_dir, k=k, iterations=iterations))
+    set_limits(broadcast_rows=20, task_rows=400)
+    assert_rows(QUERIES[name](spark, awkward_dir, k=k, iterations=iterations), expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,16 +7,19 @@ from itertools import cycle
 import pytest
 
 from lexmast.jobs import resumable_kmeans
+from lexmast.jobs.tower_history import TowerHistory
 from lexmast.jobs.tower_upsert import TowerTable
 from lexmast.jobs.word_merge import WordCountTable
 from lexmast.operators import kmeans
 from lexmast.operators.towers import has_identity, select_points, select_seeds
-from lexmast.plans import towers_sql, words, words_sql
+from lexmast.plans import towers, towers_sql, words, words_sql
 from lexmast.plans.inputs import clean_towers
 from lexmast.sources.stored import Journal, MergedTable
 from lexmast.sources.tables import read_table
+from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.made_up import at
+from tests.traffic import rows_moved
 
 
 @contextmanager
@@ -33,15 +36,45 @@ def stopped_before_commit():
 
 @pytest.fixture
 def fit_inputs(spark, sample_dir):
-    towers = clean_towers(spark, sample_dir)
-    return select_points(towers), select_seeds(towers, 30)
+    clean = clean_towers(spark, sample_dir)
+    return select_points(clean), select_seeds(clean, 30)
 
 
-def test_a_table_reads_the_same_before_and_after_its_rewrites(spark, tmp_path):
+def counters(spark, path, fan_in=2):
     def add_up(rows):
         return rows.groupBy("key").sum("n").toDF("key", "n")
 
-    tables = [MergedTable(spark, str(tmp_path), "key string, n long", add_up, 2) for _ in range(2)]
+    return MergedTable(spark, str(path), "key string, n long", ["key"], add_up, fan_in)
+
+
+def ones(spark, n):
+    return spark.range(n).selectExpr("string(id) AS key", "1L AS n")
+
+
+def test_a_small_delivery_neither_shuffles_nor_rewrites_the_table(spark, tmp_path):
+    table = counters(spark, tmp_path)
+    table.apply("base", ones(spark, 50_000))
+    with rows_moved(spark) as moved:
+        for delivery in "abc":
+            table.apply(delivery, ones(spark, 10))
+        rows = table.read().toArrow()
+    assert moved["shuffled"] < 200 and moved["written"] < 100
+    assert len(rows) == 50_000 and sum(rows["n"].to_pylist()) == 50_030
+
+
+def test_only_its_own_superseded_parts_are_retired(spark, tmp_path):
+    counters(spark, tmp_path).apply("earlier run", ones(spark, 100))
+    (foreign,) = (tmp_path / "data").iterdir()
+    table = counters(spark, tmp_path)
+    table.apply("this run", ones(spark, 1))
+    table.compact()
+    assert table.retire() == [str(foreign)]
+    assert len(list((tmp_path / "data").iterdir())) == 2 and foreign.exists()
+    assert table.read().groupBy().sum("n").first()[0] == 101
+
+
+def test_a_table_reads_the_same_before_and_after_its_rewrites(spark, tmp_path):
+    tables = [counters(spark, tmp_path) for _ in range(2)]
     snapshots = [tables[0].read()]
     for delivery, table in zip("abacd", cycle(tables)):
         table.apply(delivery, spark.createDataFrame([("x", 1), ("x", 1)], ["key", "n"]))
@@ -82,18 +115,60 @@ def test_merging_the_same_days_again_changes_nothing(spark, awkward_dir, tmp_pat
         words.word_count_merge(spark, awkward_dir, str(tmp_path), daily_from="2024-03-15")
 
 
+def test_a_day_that_grows_between_runs_is_counted_whole_or_refused(spark, tmp_path):
+    def run(lines):
+        rows = [{"line": line, "landed_at": landed_at} for line, landed_at in lines]
+        data_dir = made_up.write_folder(tmp_path / f"data{len(lines)}", book_lines=rows)
+        counts = words.word_count_merge(spark, data_dir, str(tmp_path / "table"))
+        assert_matches_sql(counts, words_sql.WORD_COUNT_MERGE, data_dir)
+
+    lines = [("old", at(2)), ("morning", at(30, 8)), ("old evening", at(30, 20)), ("more", at(3))]
+    run(lines[:2])
+    run(lines)
+    with pytest.raises(ValueError, match="2 lines of 2024-03-30 are counted, but 3"):
+        run([*lines, ("backdated", at(30, 9))])
+
+
+def test_a_second_feed_is_merged_without_being_named(spark, tmp_path):
+    tower = {"radio": "GSM", "mcc": 1, "net": 1, "area": 1, "cell": 1}
+    for day in (2, 3):
+        data_dir = made_up.write_folder(
+            tmp_path / f"data{day}",
+            towers=[tower | {"seq": 1, "lat": 1.0, "updated": at(1)}],
+            tower_updates=[tower | {"update_id": day, "lat": float(day), "updated": at(day)}],
+        )
+        merged = towers.tower_upsert(spark, data_dir, str(tmp_path / "table"))
+        assert_rows(merged["lat", "outcome"], [(float(day), "updated")])
+
+
+def test_a_late_report_splits_the_period_it_falls_in(spark, tmp_path):
+    tower = {"radio": "GSM", "mcc": 1, "net": 1, "area": 1, "cell": 1}
+    reports = [tower | {"update_id": n, "samples": n, "updated": at(n)} for n in (9, 1, 5)]
+    data_dir = made_up.write_folder(tmp_path / "data", tower_updates=[*reports, tower])
+    feed, history = read_table(spark, data_dir, "tower_updates"), TowerHistory(
+        spark, str(tmp_path / "t")
+    )
+    for delivery, samples_then in (("update_id <> 5", 1), ("true", 5)):
+        history.apply_updates(feed.where(delivery))
+        assert [row.samples for row in history.as_of(at(5)).collect()] == [samples_then]
+    first, fifth, ninth = (at(day).replace(tzinfo=None) for day in (1, 5, 9))
+    periods = history.versions()["valid_from", "valid_to"]
+    assert_rows(periods, [(first, fifth), (fifth, ninth), (ninth, None)])
+    assert history.as_of(at(1, -1)).count() == 0 and history.read_quarantine().count() == 1
+
+
 def test_tower_reports_merge_alike_in_any_batches_and_despite_a_stop(spark, awkward_dir, tmp_path):
     export, reports = (read_table(spark, awkward_dir, name) for name in ("towers", "tower_updates"))
     table = TowerTable(spark, str(tmp_path))
     table.load_export(export)
     exported = repr(rows_of(table.read()))
     with stopped_before_commit():
-        table.apply_updates("high", reports.where("update_id >= 20"))
+        table.apply_updates(reports.where("update_id >= 20"))
     table = TowerTable(spark, str(tmp_path))
     assert repr(rows_of(table.read())) == exported
 
-    table.apply_updates("high", reports.where("update_id >= 20"))
-    table.apply_updates("low", reports.where("update_id < 20"))
+    table.apply_updates(reports.where("update_id >= 20"))
+    table.apply_updates(reports.where("update_id < 20"))
     merged = table.read()
     assert merged.columns == [*export.columns[1:], "outcome"]
     stated = run_sql(towers_sql.TOWER_UPSERT, awkward_dir).column_names
@@ -101,7 +176,7 @@ def test_tower_reports_merge_alike_in_any_batches_and_despite_a_stop(spark, awkw
     nameless = sum(rows.where(~has_identity()).count() for rows in (export, reports))
     assert table.read_quarantine().count() == nameless > 0
 
-    table.apply_updates("all again", reports)
+    table.apply_updates(reports)
     assert_rows(table.read(), rows_of(merged))
 
 

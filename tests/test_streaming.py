@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lexmast import settings
 from lexmast.plans import streams, streams_sql
 from lexmast.sources.tables import SCHEMAS, stream_folder, table_path
 from lexmast.streaming.daily_kmeans import DailyKMeans
@@ -14,6 +15,7 @@ from lexmast.streaming.words import RunningWordCount
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import at
+from tests.traffic import rows_moved
 
 STREAMED_TABLES = {
     "stream_word_count": "book_lines",
@@ -51,8 +53,6 @@ def test_a_stream_that_crashes_still_gives_the_batch_answer(spark, tmp_path, nam
     for table in SCHEMAS.keys() - {streamed}:
         made_up.write_table(table_path(data_dir, table), table, tables[table])
     rows = tables[streamed]
-    if name == "stream_kmeans_daily":
-        rows.sort(key=lambda row: row["landed_at"])
 
     def deliver_and_run(third):
         part = rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3]
@@ -92,22 +92,42 @@ def test_a_tower_moves_between_centers_but_not_back_in_time(spark, tmp_path, cen
     assert_rows(job.towers()["update_id", "cluster_id"], [(2, 2)])
 
 
-def test_a_feed_of_bounded_disorder_needs_only_bounded_state(spark, tmp_path, centers, deliver):
-    job = ReportLabels(spark, str(tmp_path / "job"), centers, disorder="1 day")
-    old, recent = [(i, 1.0, at(1), at(1)) for i in range(5)], (9, 9.0, at(9), at(9))
-    job.run(deliver(*old, recent))
-    query = job.start(deliver(recent))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert_rows(job.result(), [*[(i, 1, 1.0) for i in range(5)], (9, 2, 1.0)])
+def test_a_backlog_in_mixed_day_order_runs_in_several_batches(spark, tmp_path):
+    data_dir, tables = str(tmp_path / "data"), made_up.awkward_tables()
+    for table in SCHEMAS:
+        for part in range(3):
+            path = f"{table_path(data_dir, table)}/{part}.parquet"
+            made_up.write_table(path, table, tables[table][part::3])
+    with settings.defaults(spark, {settings.BYTES_PER_BATCH: "1"}):
+        centers = streams.stream_kmeans_daily(spark, data_dir, str(tmp_path / "job"))
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
+    assert_matches_sql(centers, streams_sql.STREAM_KMEANS_DAILY, data_dir)
+    with pytest.raises(ValueError, match="holds a run with"):
+        streams.stream_kmeans_daily(spark, data_dir, str(tmp_path / "job"), k=7)
+
+
+def test_a_restart_keeps_its_centers_and_takes_reports_of_any_age(
+    spark, tmp_path, centers, deliver
+):
+    recent, old = (1, 1.0, at(9), at(9)), (2, 1.0, at(1), at(1))
+    ReportLabels(spark, str(tmp_path / "job"), centers).run(deliver(recent))
+    others = centers.replace(1, 100, ["cluster_id"])
+    labels = ReportLabels(spark, str(tmp_path / "job"), others).run(deliver(old, recent))
+    assert_rows(labels, [(1, 1, 1.0), (2, 1, 1.0)])
 
 
 def test_a_flood_of_one_report_is_thinned_before_the_shuffle(spark, tmp_path, centers, deliver):
-    job = ReportLabels(spark, str(tmp_path / "job"), centers)
-    query = job.start(deliver(*[(1, 1.0, at(1), at(1))] * 30_000))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
-    assert_rows(job.result(), [(1, 1, 1.0)])
+    shuffled = []
+
+    class Watched(ReportLabels):
+        def _store_batch(self, batch, number):
+            with rows_moved(spark) as moved:
+                super()._store_batch(batch, number)
+            shuffled.append(moved["shuffled"])
+
+    job = Watched(spark, str(tmp_path / "job"), centers)
+    assert_rows(job.run(deliver(*[(1, 1.0, at(1), at(1))] * 30_000)), [(1, 1, 1.0)])
+    assert 0 < sum(shuffled) < 100
 
 
 def test_counts_stay_right_across_rewrites_of_the_stored_table(spark, tmp_path, monkeypatch):
@@ -119,7 +139,7 @@ def test_counts_stay_right_across_rewrites_of_the_stored_table(spark, tmp_path,
     assert_rows(counts, [("a", 3), ("b", 2), ("c", 1)])
 
 
-def test_centers_are_stored_per_day_and_days_may_not_go_back(spark, tmp_path, centers, deliver):
+def test_centers_are_stored_per_day_and_follow_a_late_day(spark, tmp_path, centers, deliver):
     job = DailyKMeans(spark, str(tmp_path / "job"), centers)
     job.run(deliver((1, 4.0, None, at(2, 1))))
     # The second report is nearer to where center 1 has moved, but center 2 was nearer that morning.
@@ -129,5 +149,6 @@ def test_centers_are_stored_per_day_and_days_may_not_go_back(spark, tmp_path, ce
         job.history().drop("lat"),
         [(second, 1, 2.0, 2), (second, 2, 7.75, 2), (third, 1, 2.75, 3), (third, 2, 7.75, 2)],
     )
-    with pytest.raises(StreamingQueryException, match="landed on 2024-03-01 arrived after"):
-        job.run(deliver((4, 1.0, None, at(1))))
+    # Had this come first, center 1 would have stood at 2 on the second, and taken both its reports.
+    final = job.run(deliver((4, 4.0, None, at(1))))
+    assert_rows(final.drop("lat"), [(1, 3.55, 5), (2, 10.0, 1)])

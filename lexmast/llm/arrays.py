@@ -24,7 +24,7 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices whose sizes add up to less than ``limit``, not counting their last item."""
+    """Consecutive slices whose sizes, without the last of each, add up to under ``limit``."""
     portion = bounds_of(sizes)[:-1] // limit
     starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
     return (slice(*ends) for ends in pairwise([*starts, len(sizes)]))

@@ -40,13 +40,15 @@ class Snippet(NamedTuple):
 
 
 def encode(snippets: Iterable[Snippet]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ASCII codes, and each snippet's bounds. A long value takes rows until it is covered."""
+    """Rows of ASCII codes, and each snippet's bounds. A long value takes several rows."""
     rows, counts, margin = [], [], _KERNEL // 2
     for before, value, after in snippets:
         before = before[-BEFORE_CHARS:].rjust(BEFORE_CHARS + margin, "\0")
         after = after[:AFTER_CHARS].ljust(AFTER_CHARS + margin, "\0")
         last = max(len(value) - _VALUE_CHARS, 0)
-        parts = [value[start : start + _VALUE_CHARS] for start in [*range(0, last, _VALUE_CHARS), last]]
+        parts = [
+            value[start : start + _VALUE_CHARS] for start in [*range(0, last, _VALUE_CHARS), last]
+        ]
         rows += [before + part.ljust(_VALUE_CHARS, "\0") + after for part in parts]
         counts.append(len(parts))
     codes = np.frombuffer("".join(rows).encode("ascii", "replace"), np.uint8)
@@ -120,7 +122,7 @@ class Network:
             d_embedded[:, shift : shift + _AFTER.stop] += d_tap
         by_axis = d_embedded.reshape(-1, _EMBEDDING).T
         return {
-            "embedding": np.column_stack([np.bincount(codes.ravel(), d, _N_CODES) for d in by_axis]),
+            "embedding": np.transpose([np.bincount(codes.ravel(), d, _N_CODES) for d in by_axis]),
             "filters": patches.T @ d_responses,
             "filter_bias": d_responses.sum(axis=0),
             "hidden": pooled.T @ d_hidden,
@@ -137,7 +139,8 @@ class Network:
         peaks = [responses[:, zone].max(axis=1) for zone in _ZONES]
         pooled = np.hstack([*peaks, responses[:, _VALUE].mean(axis=1)])
         hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
-        return patches, responses, pooled, hidden, hidden @ weights["output"] + weights["output_bias"]
+        logits = hidden @ weights["output"] + weights["output_bias"]
+        return patches, responses, pooled, hidden, logits
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def forward_backward(
         for before, start, n in zip(steps.tolist(), steps[1:].tolist(), n_running[1:].tolist())
     ]
 
-    emitted = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)).take(words, axis=0)
+    emitted = np.exp(scores - scores.max(axis=1, keepdims=True)).take(words, axis=0)
     passing, summing = np.exp(transitions), np.ones_like(transitions)
     forward, backward = emitted / (emitted @ summing), np.ones_like(emitted)
     for before, now in moves:
@@ -71,7 +71,7 @@ def forward_backward(
 
 
 class Trainer:
-    """Raises a model's conditional log-likelihood by AdaGrad steps on batches of labelled chains."""
+    """Raises a model's conditional likelihood by AdaGrad steps on batches of labelled chains."""
 
     def __init__(self, model: ChainModel, rate: float = 0.1, transition_rate: float = 0.5):
         self._model, self._rate, self._transition_rate = model, rate, transition_rate

@@ -22,8 +22,8 @@ def report(
     A word is hit if it lies in an occurrence of ``window_words`` consecutive words of an item, or
     of a whole shorter item. A document is contaminated if any word is hit, and ``min_percent`` of
     them or more are. Null and empty texts have no words, on either side. Repeated documents get a
-    row each, and repeated items count once. An item without ``item_id`` hits words but isn't listed.
-    An empty benchmark contaminates nothing.
+    row each, and repeated items count once. An item without ``item_id`` hits words but isn't
+    listed. An empty benchmark contaminates nothing.
     """
     earlier = Window.partitionBy(_ROW).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.col("end") - F.greatest("start", F.max("end").over(earlier))

@@ -2,9 +2,10 @@
 
 Unit vectors with a cosine of ``c`` or more are at most ``epsilon = sqrt(2 - 2c)`` apart, and no
 projection moves them further apart. They are sorted by their cells in a grid of that width on the
-leading principal dimensions. Two intervals of this sequence are joined by splitting them and joining
-the parts, except where the parts' bounding boxes are more than epsilon apart. Spark runs this
-recursion down to pairs of blocks, and a task continues it for one pair down to small matrix products.
+leading principal dimensions. Two intervals of this sequence are joined by splitting them and
+joining the parts, except where the parts' bounding boxes are more than epsilon apart. Spark runs
+this recursion down to pairs of blocks, and a task continues it for one pair down to small matrix
+products.
 
 The more of their variance the vectors have in a few dimensions, the more is skipped. If they are
 spread evenly over many, nothing can be, and the work grows with the square of their number.
@@ -68,9 +69,10 @@ def find(
 
     ``n_links`` counts the other vectors whose ``embedding`` has at least ``min_cosine`` with its
     own, in double precision. ``component_id`` is the lowest id that links lead to, and that vector
-    is ``kept``. A vector links with nothing if it is null, empty or zero, or has a null or non-finite
-    component, and never with one of another length. Rows that repeat a ``vec_id`` are one vector,
-    the greatest if they differ. Rows without one are left out, and an empty table gives no rows.
+    is ``kept``. A vector links with nothing if it is null, empty or zero, or has a null or
+    non-finite component, and never with one of another length. Rows that repeat a ``vec_id`` are
+    one vector, the greatest if they differ. Rows without one are left out, and an empty table gives
+    no rows.
     """
     settings.require_positive(grid_dimensions=grid_dimensions, block_vectors=block_vectors)
     if not -1 <= min_cosine <= 1:
@@ -93,8 +95,12 @@ def find(
         "originals",
     )
     width = originals.agg(F.max(F.size("embedding"))).first()[0] or 1
-    grid = Grid(_principal_axes(originals, min(width, _COVARIANCE_WIDTH), grid_dimensions), min_cosine)
-    blocks = in_grid_order(originals, grid, min(block_vectors, math.ceil(_BLOCK_COMPONENTS / width)))
+    grid = Grid(
+        _principal_axes(originals, min(width, _COVARIANCE_WIDTH), grid_dimensions), min_cosine
+    )
+    blocks = in_grid_order(
+        originals, grid, min(block_vectors, math.ceil(_BLOCK_COMPONENTS / width))
+    )
     found = stash(_join_blocks(blocks, near_blocks(blocks, grid), grid), "links")
 
     n_near = found.groupBy(F.col("first").alias("original")).agg(F.sum("n_near").alias("n_near"))
@@ -110,7 +116,7 @@ def find(
 
 
 def in_grid_order(originals: DataFrame, grid: Grid, block_vectors: int) -> DataFrame:
-    """Add each vector's ``length``, projected ``point``, and ``place`` and ``block`` in the order."""
+    """Add each vector's ``length`` and ``point``, and its ``place`` and ``block`` in the order."""
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
@@ -136,7 +142,9 @@ def near_blocks(blocks: DataFrame, grid: Grid) -> DataFrame:
         )
 
     def gap(axis):
-        low_a, high_a, low_b, high_b = (F.col(f"{end}_{side}")[axis] for side in "ab" for end in ("low", "high"))
+        low_a, high_a, low_b, high_b = (
+            F.col(f"{end}_{side}")[axis] for side in "ab" for end in ("low", "high")
+        )
         return F.greatest(low_a - high_b, low_b - high_a, F.lit(0.0))
 
     boxes = checkpoint(boxes_of(blocks, F.col("block"), "point", "point"))
@@ -150,21 +158,23 @@ def near_blocks(blocks: DataFrame, grid: Grid) -> DataFrame:
             named = intervals.toDF("length", side, f"low_{side}", f"high_{side}")
             pairs = pairs.withColumn(side, parts).join(named, ["length", side])
         is_near = sum(gap(axis) ** 2 for axis in axes) <= grid.squared_epsilon
-        pairs = checkpoint(pairs.where((F.col("a") <= F.col("b")) & is_near).select("length", "a", "b"))
+        pairs = checkpoint(
+            pairs.where((F.col("a") <= F.col("b")) & is_near).select("length", "a", "b")
+        )
     return pairs
 
 
 def _join_blocks(blocks: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
-    """Per pair of blocks, each linked vector with ``n_near`` and the lowest one it reaches there."""
+    """Per pair of blocks, each linked vector with ``n_near`` and the lowest that it reaches."""
 
     def join_pair(rows: pa.Table) -> pa.Table:
         return _join_pair(rows.sort_by("place"), grid)
 
-    partner = F.inline(
-        F.array_distinct(
-            F.array(*[F.struct(F.col(x).alias("block"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
-        )
-    )
+    both_ways = [
+        F.struct(F.col(own).alias("block"), F.col(other).alias("other"))
+        for own, other in ("ab", "ba")
+    ]
+    partner = F.inline(F.array_distinct(F.array(*both_ways)))
     return (
         blocks.join(pairs.select("length", partner), ["length", "block"])
         .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
@@ -219,7 +229,7 @@ def _near_leaves(
 
 
 def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
-    """The leading eigenvectors of the covariance of all unit vectors' first ``width`` components."""
+    """The leading principal axes of all unit vectors, within their first ``width`` components."""
 
     def moments(batches):
         total = np.zeros((width + 1, width + 1))

@@ -56,7 +56,7 @@ class Lexicon(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A fitted model. It takes one megabyte per language, and its lexicon is bounded by the sample."""
+    """A fitted model: a megabyte per language, and a lexicon that the sample's size bounds."""
 
     languages: list[str]
     lexicon: Lexicon
@@ -72,7 +72,7 @@ class LanguageModel(NamedTuple):
         return self._apply(self._summarize, text, "lang string, score double, n_switches long")
 
     def label_words(self, text: Column | str) -> Column:
-        """An array with each lowered ``word``, its likeliest ``lang`` and that one's ``probability``."""
+        """An array of each lowered ``word``, its likeliest ``lang`` and that ``probability``."""
         word_type = "struct<word: string, lang: string, probability: double>"
         return self._apply(self._list_words, text, f"array<{word_type}>")
 
@@ -143,7 +143,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose text is in one of the ``languages``, by default any that the model knows."""
     verdict = model.identify("text")
-    is_wanted = verdict["lang"] != UNDETERMINED if languages is None else verdict["lang"].isin(languages)
+    is_wanted = verdict["lang"].isin(languages) if languages else verdict["lang"] != UNDETERMINED
     return documents.where(is_wanted & (verdict["score"] >= min_score))
 
 
@@ -170,7 +170,8 @@ def _split(texts: pa.Array | pa.ChunkedArray) -> tuple[Words, np.ndarray]:
     vocabulary = pc.utf8_lower(vocabulary.view(pa.string()))
     is_word = np.asarray(pc.match_substring_regex(vocabulary, r"\pL"))[entries]
     lines = bounds_of(is_word)[lines]
-    return Words(vocabulary, entries[is_word], lines[np.searchsorted(line_bounds, text_bounds)]), lines
+    bounds = lines[np.searchsorted(line_bounds, text_bounds)]
+    return Words(vocabulary, entries[is_word], bounds), lines
 
 
 def _features(vocabulary: pa.Array, lexicon: Lexicon) -> Features:

@@ -2,8 +2,8 @@
 
 A document matches a template if it contains enough of the template's three-word shingles. Texts are
 cut into windows that overlap by two words, so each of their shingles lies whole in one window. A
-window's word pairs are MinHashed into bands and looked up among the bands of the templates' shingles.
-The templates that this retrieves are then verified against the whole text.
+window's word pairs are MinHashed into bands and looked up among the bands of the templates'
+shingles. The templates that this retrieves are then verified against the whole text.
 
 Windows are short because notices are: "all rights reserved" is one shingle, and it must still make
 up enough of a window to collide with it.
@@ -107,15 +107,18 @@ def matches(
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(number), *map(F.lit, row)) for number, row in enumerate(templates)])
+    rows = F.array(
+        *[F.struct(F.lit(number), *map(F.lit, row)) for number, row in enumerate(templates)]
+    )
     table = spark.range(1, numPartitions=1).select(F.inline(rows))
     table = table.toDF("template", *Template._fields).withColumn("words", _words("text"))
     shingles = F.array_distinct(_shingles("words")).alias("shingles")
-    return checkpoint(table.where(F.size("words") >= SHINGLE_WORDS).select("template", "license", "family", shingles))
+    usable = table.where(F.size("words") >= SHINGLE_WORDS)
+    return checkpoint(usable.select("template", "license", "family", shingles))
 
 
 def _retrieve(documents: DataFrame, known: DataFrame, banding: Banding) -> DataFrame:
-    """For each ``doc_id``, the ``templates`` with a shingle that a colliding window really holds."""
+    """Per ``doc_id``, the ``templates`` with a shingle that a colliding window really holds."""
     shingles = known.select("template", F.explode("shingles").alias("shingle"))
     index = (
         _with_bands(shingles.withColumn("window", F.split("shingle", " ")), SHINGLE_WORDS, banding)
@@ -124,7 +127,7 @@ def _retrieve(documents: DataFrame, known: DataFrame, banding: Banding) -> DataF
     )
 
     size, stride = banding.window_words, banding.window_words - SHINGLE_WORDS + 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)), F.lit(stride))
+    starts = _shingle_starts("words", stride)
     window = F.explode(F.transform(starts, lambda start: F.slice("words", start, size)))
     windows = documents.withColumn("words", _words("text")).select("doc_id", window.alias("window"))
 
@@ -140,7 +143,7 @@ def _retrieve(documents: DataFrame, known: DataFrame, banding: Banding) -> DataF
 
 
 def _with_bands(rows: DataFrame, n_words: int, banding: Banding) -> DataFrame:
-    """Replace ``window`` by the hashes of its word pairs, and repeat the row for each ``band`` key."""
+    """Replace ``window`` by the hashes of its word pairs, and repeat the row for each ``band``."""
     pairs = {
         name: F.xxhash64(F.get("window", place), F.get("window", place + 1)).bitwiseAND(_HASH_MASK)
         for place, name in enumerate(_pair_names(n_words))
@@ -169,6 +172,13 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(lower_case(F.col(text)), r"[^\p{L}\p{N}]+"), "")
 
 
+def _shingle_starts(words: str, stride: int) -> Column:
+    last = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(stride))
+
+
 def _shingles(words: str) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " "))
+    def shingle(start):
+        return F.array_join(F.slice(words, start, SHINGLE_WORDS), " ")
+
+    return F.transform(_shingle_starts(words, 1), shingle)

@@ -29,7 +29,9 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     # Blanks after each text complete its shingle if it is short.
     hashes = hash_strings(words.vocabulary)[words.entries]
     spaced = np.insert(hashes, np.repeat(words.bounds[1:], gap), 0)
-    shingles = reduce(chain, (spaced[shift : len(spaced) - gap + shift] for shift in range(n_words)))
+    shingles = reduce(
+        chain, (spaced[shift : len(spaced) - gap + shift] for shift in range(n_words))
+    )
     sizes = np.maximum(counts - gap, counts > 0)
     shingles = shingles[expand(bounds_of(counts + gap)[:-1], sizes)]
 
@@ -59,8 +61,8 @@ class MultiIndex(NamedTuple):
     """Keys such that any two signatures that differ in at most ``radius`` symbols share one.
 
     A signature is cut into ``n_chunks`` chunks. By the pigeonhole principle, two signatures within
-    the radius have a chunk with at most ``chunk_errors`` differences. Each way to place these errors
-    in a chunk is a probe, and its key is a hash of the chunk's other symbols.
+    the radius have a chunk with at most ``chunk_errors`` differences. Each way to place these
+    errors in a chunk is a probe, and its key is a hash of the chunk's other symbols.
     """
 
     n_chunks: int = 20
@@ -106,7 +108,7 @@ class MultiIndex(NamedTuple):
         return reduce(chain, (signed[:, positions] for positions in probes.T), salts).view(np.int64)
 
     def first_probes(self, agreement: np.ndarray) -> np.ndarray:
-        """Given where pairs of signatures agree: the first probe they share, or -1 if too distant."""
+        """From where pairs of signatures agree: their first shared probe, or -1 if too distant."""
         first = np.full(len(agreement), -1)
         close = np.flatnonzero(np.count_nonzero(agreement, axis=1) >= self.n_symbols - self.radius)
         if len(close):

@@ -48,8 +48,9 @@ class Packer:
     """Packs every whole text, followed by ``end_id``.
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
-    Every row is a document, repeated or not; a null ``doc_id`` comes first. Of equally good cuts the
-    later wins. An empty table gives no sequences. ``sequence_id`` rises in corpus order, with gaps.
+    Every row is a document, repeated or not; a null ``doc_id`` comes first. Of equally good cuts
+    the later wins. An empty table gives no sequences. ``sequence_id`` rises in corpus order, with
+    gaps.
 
     Args:
         stretch_tokens: Cuts are optimal within stretches of whole documents of about this size,

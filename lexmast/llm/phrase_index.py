@@ -82,8 +82,8 @@ class PhraseIndex:
         Args:
             window_words: Search every run of so many words of an item, or all of a shorter item. By
                 default, an item is one phrase.
-            slop: How many other words may stand between a phrase's words in all. With 0, matches are
-                exact; otherwise they are the shortest stretches that hold the words in order.
+            slop: How many other words may stand between a phrase's words in all. With 0, matches
+                are exact; otherwise they are the shortest stretches that hold the words in order.
         """
         settings.require_positive(window_words=window_words, batch_bytes=batch_bytes)
         if slop < 0:
@@ -234,4 +234,6 @@ def _merge_touching(spans: np.ndarray) -> np.ndarray:
     is_first = np.ones(len(item), bool)
     is_first[1:] = (base + start)[1:] > np.maximum.accumulate(base + end)[:-1]
     firsts = np.flatnonzero(is_first)
-    return np.array([item[firsts], document[firsts], start[firsts], np.maximum.reduceat(end, firsts)])
+    return np.array(
+        [item[firsts], document[firsts], start[firsts], np.maximum.reduceat(end, firsts)]
+    )

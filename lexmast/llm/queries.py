@@ -63,7 +63,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFr
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Each document's ``score`` and verdict; the labels of a third are ``held_out`` from learning."""
+    """Each document's ``score`` and verdict; a third are ``held_out`` from learning."""
     documents, held_out = read(spark, data_dir, "documents"), in_fold(3, 1)
     score = toxicity.fit(documents, read(spark, data_dir, "labels").where(~held_out)).score("text")
     return documents.select(

@@ -70,7 +70,9 @@ def decode(block: bytes) -> np.ndarray:
         raise DamagedBlock("a block of token ids does not match its checksum")
     checksum, n_ids, n_lanes, n_symbols, table_bytes = struct.unpack_from(_HEADER, body)
     body = body[struct.calcsize(_HEADER) :]
-    gaps, lane_sizes = np.split(np.frombuffer(zlib.decompress(body[:table_bytes]), "<u4"), [n_symbols])
+    gaps, lane_sizes = np.split(
+        np.frombuffer(zlib.decompress(body[:table_bytes]), "<u4"), [n_symbols]
+    )
     ids = np.empty(0, "<u4")
     if n_lanes:
         words = np.frombuffer(body[table_bytes:], "<u4")
@@ -90,7 +92,7 @@ def _number_symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Guesser:
-    """For each context, the symbol expected next. Misses wear its trust down until it is replaced."""
+    """The symbol expected after each context. Misses wear its trust down until it is replaced."""
 
     def __init__(self, n_contexts: int):
         self._guesses = np.zeros(n_contexts, np.int32)
@@ -107,7 +109,7 @@ class _Guesser:
 
 
 class _Mixture:
-    """The model of a block. Each step is ``predict``, then ``find`` when decoding, then ``take``."""
+    """The model of a block. A step is ``predict``, then ``find`` when decoding, then ``take``."""
 
     def __init__(self, n_symbols: int, n_lanes: int):
         self._share_bits = min(n_symbols.bit_length() + 4, _MAX_SHARE_BITS)
@@ -144,10 +146,11 @@ class _Mixture:
         return self._symbol_at.take((targets - passed1 - passed2) // base)
 
     def take(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of each symbol's interval, out of ``2 ** bits``; then learn from it."""
+        """The start and size of each symbol's interval out of ``2 ** bits``; then learn from it."""
         (base, bonus1, bonus2), one, two = self._weights, self._order1.guess, self._order2.guess
         hit1, hit2, places = one == symbols, two == symbols, symbols.astype(np.int64)
-        starts = self._below.take(places) * base + bonus1 * (one < symbols) + bonus2 * (two < symbols)
+        bonuses_below = bonus1 * (one < symbols) + bonus2 * (two < symbols)
+        starts = self._below.take(places) * base + bonuses_below
         sizes = self._shares.take(places) * base + bonus1 * hit1 + bonus2 * hit2
 
         self._order1.learn(symbols, hit1)
@@ -171,7 +174,7 @@ class _Mixture:
 
 
 def _apportion(counts: np.ndarray, bits: int) -> np.ndarray:
-    """Positive integers that follow the counts along the first axis and sum to under ``2 ** bits``."""
+    """Positive integers in proportion to each column of counts, summing to under ``2 ** bits``."""
     smoothed = 8 * counts + 1
     return (1 + smoothed * (2**bits - 1 - len(counts)) // smoothed.sum(axis=0)).astype(np.uint32)
 

@@ -78,7 +78,8 @@ def generate(prose: Sequence[str], n: int, seed: int = 0) -> Iterator[tuple[Snip
             value = _harmless(random, random.choice([_WORDS, own_words]))
         opening, closing = random.choice(frames).split("{}")
         before, after = random.choices(prose, k=2)
-        yield Snippet(f"{before} {opening}".lstrip(), value, f"{closing} {after}".rstrip()), is_secret
+        before, after = f"{before} {opening}".lstrip(), f"{closing} {after}".rstrip()
+        yield Snippet(before, value, after), is_secret
 
 
 def _is_plain(word: str) -> bool:
@@ -92,12 +93,15 @@ def _drawn(random: Random, alphabet: str, shortest: int, longest: int) -> str:
 def _ambiguous(random: Random) -> str:
     """A value of which only the surroundings tell what it is."""
     alphabet = random.choice([_HEX, _HEX.upper(), string.ascii_lowercase + string.digits])
-    return _drawn(random, alphabet, 12, 44) if random.random() < 0.8 else _drawn(random, _BASE62, 12, 18)
+    shape = (alphabet, 12, 44) if random.random() < 0.8 else (_BASE62, 12, 18)
+    return _drawn(random, *shape)
 
 
 def _harmless(random: Random, vocabulary: Sequence[str]) -> str:
     words = random.choices(vocabulary, k=random.randint(2, 6))
-    number, digits = random.randrange(10 ** random.randint(1, 4)), _drawn(random, string.digits, 12, 19)
+    number, digits = random.randrange(10 ** random.randint(1, 4)), _drawn(
+        random, string.digits, 12, 19
+    )
     titled = "".join(word.title() for word in words)
     return random.choice(
         [

@@ -2,7 +2,8 @@
 
 The rules' matches are always findings. Any other long token that isn't a plain word is a candidate.
 The network scores every match and candidate together with its surroundings, and a candidate is a
-finding if its calibrated score reaches a threshold that keeps a required recall on held-out secrets.
+finding if its calibrated score reaches a threshold that keeps a required recall on held-out
+secrets.
 """
 
 import re
@@ -64,7 +65,9 @@ _TOKEN = re.compile("[A-Za-z0-9][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9]={0,2}")
 _UNLIKE_A_WORD = re.compile("[0-9]|[a-z][A-Z]")
 
 # Numbers, and names with one short number in them, such as hosts and mailboxes.
-_PLAINLY_HARMLESS = re.compile("[0-9./-]+|[A-Z]?[a-z._-]+[0-9]{1,4}[a-z._-]*|[A-Z._-]+[0-9]{1,4}[A-Z._-]*")
+_PLAINLY_HARMLESS = re.compile(
+    "[0-9./-]+|[A-Z]?[a-z._-]+[0-9]{1,4}[a-z._-]*|[A-Z._-]+[0-9]{1,4}[A-Z._-]*"
+)
 
 # An example with a longer value is left out of the sample, which bounds the sample's bytes.
 _MAX_EXAMPLE_CHARS = 512
@@ -99,10 +102,11 @@ class Detector(NamedTuple):
         return sigmoid(np.polyval(self.calibration, self.network.logits(snippets)))
 
     def findings(self, text: Column | str) -> Column:
-        """An array with the ``kind``, ``start``, ``end`` and ``score`` of all that a whole text holds.
+        """An array with ``kind``, ``start``, ``end`` and ``score`` of each finding in a whole text.
 
-        Places count code points, end exclusive. Findings are ordered by start and then as ``KINDS``,
-        and those of different kinds may overlap. A null or empty text has an empty array.
+        Places count code points, end exclusive. Findings are ordered by start and then as
+        ``KINDS``, and those of different kinds may overlap. A null or empty text has an empty
+        array.
         """
         return map_texts(
             lambda texts: pa.array(self._find(texts), _FINDINGS), text, from_arrow_type(_FINDINGS)
@@ -176,7 +180,8 @@ def starter_examples(
     harmless. Generated examples of other formats are set into the same documents' prose.
     """
     documents = documents.select("doc_id", "text")
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents).distinct()
+    shuffled = documents.select("doc_id").orderBy(F.xxhash64("doc_id"))
+    chosen = shuffled.limit(max_documents).distinct()
     sample = stash(lookup(documents, chosen, ["doc_id"]).select("text").dropna(), "sample")
     example_type = from_arrow_type(_EXAMPLES)
     by_rule = sample.select(F.inline(map_texts(_label_by_rule, "text", example_type)))
@@ -185,7 +190,9 @@ def starter_examples(
     prose = sample.select(middle.alias("prose")).distinct().orderBy("prose").limit(max_documents)
     generated = generate(prose.toArrow()["prose"].to_pylist(), n_generated)
     rows = pa.array([(*snippet, label) for snippet, label in generated], _EXAMPLES.value_type)
-    return by_rule.unionByName(sample.sparkSession.createDataFrame(pa.Table.from_struct_array(rows)))
+    return by_rule.unionByName(
+        sample.sparkSession.createDataFrame(pa.Table.from_struct_array(rows))
+    )
 
 
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, _Span, Snippet]]:
@@ -213,7 +220,8 @@ def _other_candidates(text: str, matched: list[_Span]) -> list[_Span]:
     return [
         _Span(LEARNED, *token.span())
         for token in _TOKEN.finditer(text)
-        if _UNLIKE_A_WORD.search(token[0]) and reach[bisect_right(starts, token.start())] < token.end()
+        if _UNLIKE_A_WORD.search(token[0])
+        and reach[bisect_right(starts, token.start())] < token.end()
     ]
 
 

@@ -1,8 +1,8 @@
 """Token totals by source, language and tokenizer version, kept current by signed deltas.
 
-A batch of changes becomes ledger entries: a negative one takes back what was counted for a document,
-and a positive one counts its new text. The batch's entries are then added to the stored totals. So a
-batch tokenizes only its own texts, and a delete needs only the id.
+A batch of changes becomes ledger entries: a negative one takes back what was counted for a
+document, and a positive one counts its new text. The batch's entries are then added to the stored
+totals. So a batch tokenizes only its own texts, and a delete needs only the id.
 
 Files are only added. A batch takes effect with its journal entry, and a batch id that is in the
 journal is skipped, so a batch can be offered again after a failure at any point.
@@ -32,7 +32,7 @@ _ENTRIES = f"doc_id long, {_TOTALS}"
 
 
 class TokenRollup:
-    """The totals stored under ``path``. There is one writer at a time, and any number of readers."""
+    """The totals stored under ``path``, for one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
@@ -74,7 +74,9 @@ class TokenRollup:
         ledger = self._scan(state["ledger"], _ENTRIES)
         entries = self._store(self._entries(ledger, upserts, tokenizers, deletes), "ledger")
         delta = self._scan([entries], _TOTALS)
-        totals = self._store(_net(self._scan(state["totals"], _TOTALS).unionByName(delta), GROUP), "totals")
+        totals = self._store(
+            _net(self._scan(state["totals"], _TOTALS).unionByName(delta), GROUP), "totals"
+        )
         self._journal.append(
             {
                 "batches": [*state["batches"], batch_id],
@@ -125,7 +127,9 @@ class TokenRollup:
 def _count(documents: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     """A positive entry for each document and tokenizer. Texts are counted before any shuffle."""
     counts = [
-        F.struct(F.lit(each.version).alias("tokenizer_version"), each.count("text").alias("n_tokens"))
+        F.struct(
+            F.lit(each.version).alias("tokenizer_version"), each.count("text").alias("n_tokens")
+        )
         for each in tokenizers
     ]
     entries = documents.dropna(subset="doc_id").select(

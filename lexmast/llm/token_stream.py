@@ -54,7 +54,9 @@ def _seams(documents: DataFrame, shard_bytes: int) -> np.ndarray:
     Shards are made larger where there would be more of them than may be broadcast.
     """
     sizes = documents.dropna(subset="doc_id").groupBy("doc_id").agg(F.sum(text_weight()).alias("n"))
-    sizes = checkpoint(sizes.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
+    sizes = checkpoint(
+        sizes.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id())
+    )
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).toArrow().sort_by("part")
     *before, total = bounds_of(parts["n"].to_numpy()).tolist()
     most = settings.max_broadcast_rows(documents.sparkSession)

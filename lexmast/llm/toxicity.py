@@ -1,8 +1,8 @@
 """Toxicity scores by logistic regression on hashed word n-grams, fitted with FTRL-proximal.
 
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). All
-labelled documents take part: they are dealt into shards of bounded size, each shard runs the learner
-in a task, and the weights are averaged. The L1 term leaves most of them exactly zero.
+labelled documents take part: they are dealt into shards of bounded size, each shard runs the
+learner in a task, and the weights are averaged. The L1 term leaves most of them exactly zero.
 """
 
 import math
@@ -52,12 +52,12 @@ class Learner(NamedTuple):
     epochs: int = 8
 
     def weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """The weights that minimize the regularized loss so far; zero where the pull is within L1."""
+        """The weights with the least regularized loss so far; zero where the pull is within L1."""
         beyond = np.minimum(np.maximum(pull, -self.l1), self.l1) - pull
         return beyond / ((self.beta + root) / self.alpha + self.l2)
 
     def fit(self, examples: list[np.ndarray], labels: list[int], n_features: int) -> np.ndarray:
-        """The weights after learning from one example at a time; each lists its distinct features."""
+        """The weights after learning from one example at a time, given as its distinct features."""
         pulls, roots = np.zeros((2, n_features), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
@@ -85,7 +85,9 @@ class ToxicityModel(NamedTuple):
         weights = np.zeros(2**_FEATURE_BITS, np.float32)
         weights[self.features] = self.weights
         occurrences = _occurrences(texts)
-        features, bounds = _distinct(occurrences[(weights != 0)[_feature_of(occurrences)]], len(texts))
+        features, bounds = _distinct(
+            occurrences[(weights != 0)[_feature_of(occurrences)]], len(texts)
+        )
         return pa.array(sigmoid(np.bincount(owners(bounds), weights[features], len(texts))))
 
 
@@ -98,7 +100,8 @@ def fit(
     """Learn from the whole text of every document whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Null labels and null ids are ignored, and of conflicting labels the 1 counts. A repeated
-    document is learned from as often as it comes. Without any labelled document, all scores are 0.5.
+    document is learned from as often as it comes. Without any labelled document, all scores are
+    0.5.
     """
     settings.require_positive(shard_bytes=shard_bytes, epochs=learner.epochs)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))

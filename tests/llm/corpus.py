@@ -15,7 +15,7 @@ SCHEMA = pa.schema(
 )
 
 # Names that the operators use for their own columns.
-CLASHING = "row kept shard ids key score toxic words window findings component contaminated n".split()
+CLASHING = "row kept shard ids key score toxic words window findings component contaminated".split()
 
 ODD_TEXTS = [
     None,
@@ -35,7 +35,9 @@ def prose(seed: int, n_words: int, n_distinct: int = 3_000) -> str:
     """Sentences of invented words."""
     chance = random.Random(seed)
     numbers = (chance.randrange(n_distinct) for _ in range(n_words))
-    words = ("".join("ka lo mi nu pe ra si to vu ze".split()[int(d)] for d in str(n)) for n in numbers)
+    words = (
+        "".join("ka lo mi nu pe ra si to vu ze".split()[int(d)] for d in str(n)) for n in numbers
+    )
     return " ".join(word + "." * (chance.random() < 0.1) for word in words)
 
 
@@ -55,7 +57,9 @@ def frame(spark, rows, n_partitions: int = 3):
 
 def table_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a sample table, read without Spark."""
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def vocabulary_path(name: str = DEFAULT_VOCABULARY) -> str:

@@ -24,7 +24,9 @@ def test_forward_backward_sums_over_all_labellings():
     for start, end in pairwise(bounds):
         paths = np.array(list(product(range(3), repeat=end - start)), int)
         words = np.arange(start, end)
-        weights = np.exp(scores[words, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        weights = np.exp(
+            scores[words, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        )
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[words, path] += chance
             np.add.at(flows, (path[:-1], path[1:]), chance)
@@ -74,28 +76,38 @@ def test_only_texts_without_a_letter_are_undetermined(spark, language_model):
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [([], "und"), ([(1, "no label"), (2, None, "aa")], "und"), ([(*r, "aa") for r in corpus.odd_rows()], "aa")],
+    [
+        ([], "und"),
+        ([(1, "no label"), (2, None, "aa")], "und"),
+        ([(*row, "aa") for row in corpus.odd_rows()], "aa"),
+    ],
 )
 def test_learning_languages_from_odd_rows(spark, rows, expected):
     model = language.fit(corpus.frame(spark, rows))
-    assert corpus.frame(spark, [(1, "words")]).select(model.identify("text")).first()[0].lang == expected
+    (verdict,) = corpus.frame(spark, [(1, "words")]).select(model.identify("text")).first()
+    assert verdict.lang == expected
 
 
 def test_the_learner_takes_the_published_steps():
-    learner, features = toxicity.Learner(alpha=0.5, beta=1, l1=0.7, l2=0.3, epochs=6), np.array([0, 2])
+    learner = toxicity.Learner(alpha=0.5, beta=1, l1=0.7, l2=0.3, epochs=6)
+    features = np.array([0, 2])
     z = n = weight = 0.0
     for _ in range(learner.epochs):
         gradient = 1 / (1 + math.exp(-2 * weight)) - 1
         z += gradient - (math.sqrt(n + gradient**2) - math.sqrt(n)) / 0.5 * weight
         n += gradient**2
-        weight = 0 if abs(z) <= 0.7 else -(z - math.copysign(0.7, z)) / ((1 + math.sqrt(n)) / 0.5 + 0.3)
+        weight = 0 if abs(z) <= 0.7 else -(z - math.copysign(0.7, z)) / (
+            (1 + math.sqrt(n)) / 0.5 + 0.3
+        )
     np.testing.assert_allclose(learner.fit([features], [1], 3), [weight, 0, weight], rtol=1e-5)
 
 
 def test_toxicity_of_held_out_documents(spark, larger_sample_dir):
     truth = dict(corpus.table_rows(larger_sample_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, larger_sample_dir).collect()
-    assert all(r.held_out == (_fold(r.doc_id, 3) == 1) and r.predicted == (r.score >= 0.7) for r in rows)
+    assert all(
+        r.held_out == (_fold(r.doc_id, 3) == 1) and r.predicted == (r.score >= 0.7) for r in rows
+    )
     clean, toxic = (
         np.array([row.score for row in rows if row.held_out and truth.get(row.doc_id) == label])
         for label in (0, 1)
@@ -124,7 +136,11 @@ def test_toxicity_of_odd_rows(spark):
     documents = corpus.frame(spark, corpus.odd_rows(), 20)
     marks = [(n, 0) for n in range(11)] + [(5, 1), (3, None), (None, 1), (999, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
-    scores = dict(documents.select("doc_id", toxicity.fit(documents, labels).score("text")).collect())
-    assert scores[None] == scores[0] == scores[1] < 0.5 and all(0 <= s <= 1 for s in scores.values())
+    scores = dict(
+        documents.select("doc_id", toxicity.fit(documents, labels).score("text")).collect()
+    )
+    assert scores[None] == scores[0] == scores[1] < 0.5 and all(
+        0 <= s <= 1 for s in scores.values()
+    )
     untaught = toxicity.fit(corpus.frame(spark, []), labels)
     assert {row[0] for row in documents.select(untaught.score("text")).collect()} == {0.5}

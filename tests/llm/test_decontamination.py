@@ -38,10 +38,19 @@ def _items(spark, items):
 
 def test_odd_documents_and_items(spark, tmp_path):
     quote = corpus.prose(1, 40).split()
-    items = [("long", " ".join(quote)), ("overlap", " ".join(quote[20:]) + " more"), ("short", "TEXT twice")]
+    items = [
+        ("long", " ".join(quote)),
+        ("overlap", " ".join(quote[20:]) + " more"),
+        ("short", "TEXT twice"),
+    ]
     items += [("null", None), ("signs", "?!"), ("same", "la " * 14), (None, "first"), items[0]]
-    rows = corpus.odd_rows() + [(20, " ".join(quote[:7])), (21, " ".join(quote[7:19])), (22, "la " * 5_000)]
-    rows += [(30 + n, f"{corpus.prose(n + 5, 246 + n)} {'--'.join(quote[:13]).upper()}") for n in range(3)]
+    rows = corpus.odd_rows() + [
+        (20, " ".join(quote[:7])), (21, " ".join(quote[7:19])), (22, "la " * 5_000)
+    ]
+    rows += [
+        (30 + n, f"{corpus.prose(n + 5, 246 + n)} {'--'.join(quote[:13]).upper()}")
+        for n in range(3)
+    ]
     rows += [(40, " ".join(quote * 2) + " more")]
     documents = corpus.frame(spark, rows, 1).sortWithinPartitions("doc_id")
     index = PhraseIndex.build(documents, f"{tmp_path}/index", segment_bytes=5_000)
@@ -79,22 +88,27 @@ def test_proximity_matches_in_several_batches(spark, tmp_path, slop):
     }
     index = PhraseIndex.build(corpus.frame(spark, rows), f"{tmp_path}/index", segment_bytes=1_000)
     found = index.search(_items(spark, items), slop=slop, batch_bytes=500).collect()
-    assert sorted((r.doc_id, r.item_id, n) for r in found for n in range(r.start, r.end)) == sorted(expected)
+    places = [(row.doc_id, row.item_id, n) for row in found for n in range(row.start, row.end)]
+    assert sorted(places) == sorted(expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, tmp_path, rows):
     index = PhraseIndex.build(corpus.frame(spark, rows), f"{tmp_path}/index")
     items = [("a", "some words")]
-    assert decontamination.report(index, _items(spark, items)).collect() == list(_report(rows, items))
+    found = decontamination.report(index, _items(spark, items))
+    assert found.collect() == list(_report(rows, items))
 
 
 def test_contamination_of_the_sample(spark, larger_sample_dir):
     rows = corpus.table_rows(larger_sample_dir, "documents", "doc_id", "text")
-    items = [(str(i), t) for i, t in corpus.table_rows(larger_sample_dir, "benchmark", "item_id", "text")]
+    items = [
+        (str(i), t) for i, t in corpus.table_rows(larger_sample_dir, "benchmark", "item_id", "text")
+    ]
     expected = [
         (*counts, len(quoted), hashlib.sha256(",".join(quoted).encode()).hexdigest(), is_bad)
         for *counts, quoted, is_bad in _report(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert sorted(queries.benchmark_contamination(spark, larger_sample_dir).collect()) == sorted(expected)
+    found = queries.benchmark_contamination(spark, larger_sample_dir)
+    assert sorted(found.collect()) == sorted(expected)

@@ -32,12 +32,16 @@ def _scan(rows):
 @pytest.mark.parametrize("limits", [(500_000, 500_000), (20, 5_000)])
 def test_exact_and_edited_notices_at_any_place(spark, set_limits, limits):
     set_limits(*limits)
-    texts = [corpus.prose(0, 20_000) + " ALL\nRIGHTS -- RESERVED", "all rights", "rights all reserved"]
+    texts = [
+        corpus.prose(0, 20_000) + " ALL\nRIGHTS -- RESERVED", "all rights", "rights all reserved"
+    ]
     for seed, template in enumerate(TEMPLATES * 6):
         chance, words = random.Random(seed), template.text.split()
         for _ in range(chance.randrange(3)):
             words[chance.randrange(len(words))] = "other"
-        texts.append(f"{corpus.prose(seed, seed % 7)} {' '.join(words)} {corpus.prose(seed, seed % 4)}")
+        texts.append(
+            f"{corpus.prose(seed, seed % 7)} {' '.join(words)} {corpus.prose(seed, seed % 4)}"
+        )
     rows = corpus.odd_rows() + list(enumerate(texts, 100))
     assert sorted(licenses.scan(corpus.frame(spark, rows)).collect()) == sorted(_scan(rows))
 

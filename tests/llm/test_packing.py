@@ -22,7 +22,9 @@ def test_no_choice_of_cuts_is_cheaper(segments):
         fines = [penalties[places.index(cut)] for cut in cuts]
         return sum(paddings + fines) if min(paddings) >= 0 else float("inf")
 
-    choices = [[*inner, places[-1]] for n in range(len(places)) for inner in combinations(places[:-1], n)]
+    choices = [
+        [*inner, places[-1]] for n in range(len(places)) for inner in combinations(places[:-1], n)
+    ]
     cuts = best_cuts(places, penalties, 10)
     assert cuts in choices and cost(cuts) == min(map(cost, choices))
 
@@ -48,7 +50,9 @@ def _assert_laid_out(pieces, size):
 def test_pieces_and_sequences_spell_odd_rows_in_order(spark, tokenizer):
     rows = corpus.odd_rows() + [(1000 - n, corpus.prose(n, 3 * n)) for n in range(100)]
     ordered = sorted((i is not None, i, corpus.library_ids(text) + [2]) for i, text in rows)
-    expected = [(i, place, len(ids), token) for _, i, ids in ordered for place, token in enumerate(ids)]
+    expected = [
+        (i, place, len(ids), token) for _, i, ids in ordered for place, token in enumerate(ids)
+    ]
     packer = Packer(tokenizer, 2, Costs(256, 8, 64), stretch_tokens=9_000, shard_bytes=50_000)
 
     pieces = packer.pieces(corpus.frame(spark, rows)).collect()
@@ -62,8 +66,11 @@ def test_pieces_and_sequences_spell_odd_rows_in_order(spark, tokenizer):
     ]
 
     sequences = packer.sequences(corpus.frame(spark, rows), pad_id=7).collect()
-    assert b"".join(row.ids[: 4 * row.n_tokens] for row in sequences) == b"".join(p.ids for p in pieces)
-    assert all(row.ids[4 * row.n_tokens :] == b"\7\0\0\0" * (256 - row.n_tokens) for row in sequences)
+    unpadded = b"".join(row.ids[: 4 * row.n_tokens] for row in sequences)
+    assert unpadded == b"".join(piece.ids for piece in pieces)
+    assert all(
+        row.ids[4 * row.n_tokens :] == b"\7\0\0\0" * (256 - row.n_tokens) for row in sequences
+    )
 
 
 def test_an_empty_table_gives_no_pieces(spark, tokenizer):

@@ -16,7 +16,7 @@ from lexmast.llm.texts import in_portions
 from lexmast.llm.tokens import Tokenizer
 from tests.llm import corpus
 
-_FRAGMENTS = [*"aZé×÷ßÀÿµΣİ中😀 \n\t ́.,!'\"<|>=-_1", "'s", "<|endoftext|>", "The", "ing"]
+_FRAGMENTS = [*"aZé×÷ßÀÿµΣİ中😀 \n\t ́.,!'\"<|>=-_1", "'s", "<|endoftext|>", "The", "ing" * 4]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,9 @@ def own_tokenizer(spark):
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(_FRAGMENTS)).map("".join)))
 def test_encoding_word_by_word_changes_no_id(own_tokenizer, texts):
     ids, bounds = own_tokenizer.encode(pa.array(texts, pa.string()))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(corpus.library_ids, texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(
+        map(corpus.library_ids, texts)
+    )
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
@@ -39,7 +41,9 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
 
 def test_portions_do_not_depend_on_the_batches():
     table = pa.table({"text": [corpus.prose(n, n % 40) for n in range(200)]})
-    sizes = [[len(rows) for rows in in_portions(table.to_batches(n), limit=900)] for n in (1, 7, 200)]
+    sizes = [
+        [len(rows) for rows in in_portions(table.to_batches(n), limit=900)] for n in (1, 7, 200)
+    ]
     assert sizes[0] == sizes[1] == sizes[2] and sum(sizes[0]) == 200 and len(sizes[0]) > 20
 
 
@@ -71,7 +75,8 @@ def test_any_damage_to_a_block_is_noticed():
     block = range_coder.encode(np.arange(100))
     for place in range(len(block)):
         # Deliberately corrupted and cut blocks, made up for the test.
-        for damaged in (block[:place] + bytes([block[place] ^ 4]) + block[place + 1 :], block[:place]):
+        flipped = block[:place] + bytes([block[place] ^ 4]) + block[place + 1 :]
+        for damaged in (flipped, block[:place]):
             with pytest.raises(range_coder.DamagedBlock):
                 range_coder.decode(damaged)
 
@@ -79,7 +84,10 @@ def test_any_damage_to_a_block_is_noticed():
 def _expected(rows):
     ordered = sorted((i is not None, i, corpus.library_ids(text) + [1]) for i, text in rows)
     starts = accumulate((len(ids) for *_, ids in ordered), initial=0)
-    return [(i, start, len(ids), np.array(ids, "<u4").tobytes()) for (_, i, ids), start in zip(ordered, starts)]
+    return [
+        (i, start, len(ids), np.array(ids, "<u4").tobytes())
+        for (_, i, ids), start in zip(ordered, starts)
+    ]
 
 
 def test_files_hold_odd_rows_in_order_however_they_arrive(spark, tokenizer, tmp_path):
@@ -87,7 +95,9 @@ def test_files_hold_odd_rows_in_order_however_they_arrive(spark, tokenizer, tmp_
     written = []
     for n_partitions in (1, 5):
         path = tmp_path / str(n_partitions)
-        token_files.write(corpus.frame(spark, rows, n_partitions), str(path), tokenizer, 1, 9_000, 50_000)
+        token_files.write(
+            corpus.frame(spark, rows, n_partitions), str(path), tokenizer, 1, 9_000, 50_000
+        )
         written.append([pq.read_table(file).to_pylist() for file in sorted(path.glob("part-*"))])
     assert written[0] == written[1] and len(written[0]) > 3
     in_file_order = [i for file in written[0] for block in file for i in block["doc_ids"]]
@@ -99,7 +109,9 @@ def test_a_damaged_file_fails_the_read(spark, tokenizer, tmp_path):
     token_files.write(corpus.frame(spark, [(1, "some text")]), f"{tmp_path}/good", tokenizer, 1)
     (block,) = pq.read_table(tmp_path / "good").to_pylist()
     # A deliberately corrupted block, made up for the test.
-    damaged = pa.Table.from_pylist([block | {"code": block["code"] + b"?"}], token_files.BLOCK_SCHEMA)
+    damaged = pa.Table.from_pylist(
+        [block | {"code": block["code"] + b"?"}], token_files.BLOCK_SCHEMA
+    )
     pq.write_table(damaged, tmp_path / "bad")
     with pytest.raises(PythonException, match="checksum"):
         token_files.read(spark, f"{tmp_path}/bad").collect()
@@ -113,5 +125,7 @@ def test_an_empty_table_gives_no_blocks(spark, tokenizer, tmp_path):
 def test_digests_of_the_sample(spark, sample_dir):
     expected = _expected(corpus.table_rows(sample_dir, "documents", "doc_id", "text"))
     result = queries.token_file_digests(spark, sample_dir)
-    assert result.dtypes == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
+    assert result.dtypes == [
+        (name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")
+    ]
     assert sorted(result.collect()) == [(*row, zlib.crc32(ids)) for *row, ids in expected]

@@ -24,12 +24,19 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tokenizer, tmp_path)
     chance, live = random.Random(0), {}
     for batch in range(4):
         upserts = [
-            (n, corpus.prose(batch + n, n), chance.choice(["aa", None]), chance.choice(["x", "y", None]))
+            (
+                n,
+                corpus.prose(batch + n, n),
+                chance.choice(["aa", None]),
+                chance.choice(["x", "y", None]),
+            )
             for n in chance.sample(range(40), 15)
         ]
         deletes = [(n,) for n in chance.choices(range(45), k=10)]
         rollup = TokenRollup(spark, str(tmp_path))
-        assert rollup.commit(str(batch), corpus.frame(spark, upserts), [tokenizer], corpus.frame(spark, deletes))
+        assert rollup.commit(
+            str(batch), corpus.frame(spark, upserts), [tokenizer], corpus.frame(spark, deletes)
+        )
         live |= {row[0]: row for row in upserts}
         live = {n: row for n, row in live.items() if (n,) not in deletes}
         if batch == 2:
@@ -41,7 +48,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tokenizer, tmp_path)
 
 def test_odd_rows_under_two_tokenizer_versions(spark, tokenizer, tmp_path):
     name = "byte_bpe_50k.json"
-    newer, rollup = Tokenizer(spark, corpus.vocabulary_path(name)), TokenRollup(spark, str(tmp_path))
+    newer = Tokenizer(spark, corpus.vocabulary_path(name))
+    rollup = TokenRollup(spark, str(tmp_path))
     rollup.commit("nothing", corpus.frame(spark, []), [tokenizer])
     assert rollup.totals().collect() == []
     rows = [(*row, "aa", "x") for row in corpus.odd_rows()]
@@ -52,8 +60,12 @@ def test_odd_rows_under_two_tokenizer_versions(spark, tokenizer, tmp_path):
     assert_rows(rollup.totals(), _recount(live, tokenizer) + _recount(live, newer, name))
 
 
-def test_a_batch_that_fails_before_its_commit_counts_once_when_repeated(spark, tokenizer, tmp_path, monkeypatch):
-    rollup, rows = TokenRollup(spark, str(tmp_path)), [(1, "one two", "aa", "x"), (2, "three", "aa", "x")]
+def test_a_batch_that_fails_before_its_commit_counts_once_when_repeated(
+    spark, tokenizer, tmp_path, monkeypatch
+):
+    rollup, rows = TokenRollup(spark, str(tmp_path)), [
+        (1, "one two", "aa", "x"), (2, "three", "aa", "x")
+    ]
     rollup.commit("first", corpus.frame(spark, rows[:1]), [tokenizer])
 
     def fail(*_):

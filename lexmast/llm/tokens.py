@@ -1,9 +1,12 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import hashlib
+import itertools
 import json
 import os
-from itertools import chain
+from functools import reduce
+from operator import and_
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, SparkSession
 
-from lexmast.llm.arrays import bounds_of, expand, from_binary, to_binary
+from lexmast.llm.arrays import bounds_of, chain, expand, from_binary
 from lexmast.llm.texts import WHITE_SPACE, cut_words, map_texts, text_portions
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -26,7 +29,12 @@ _WORDWISE_NORMALIZERS = [
 ]
 _WORDWISE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_SPLITTERS = [
-    {"type": "Split", "pattern": {"Regex": _WORDWISE_PATTERN}, "behavior": "Removed", "invert": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": _WORDWISE_PATTERN},
+        "behavior": "Removed",
+        "invert": True,
+    },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
@@ -36,8 +44,11 @@ _TRAILING_SIGNS = b"!\"#$%&)*,-./:;?@]_}"
 # A word of Latin-1 letters, in UTF-8. Preparing it only lowers its case, letter by letter.
 _PLAIN_WORD = r"^([A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
 
-# A worker forgets all words when it knows this many, which take about 120 MB.
-_REMEMBERED_WORDS = 690_000
+# A worker remembers the ids of words up to this long, and starts afresh when it knows so many.
+# They then take about 80 MB.
+_KEY_BYTES = 24
+_REMEMBERED_WORDS = 1_500_000
+_SLOTS = 2**22
 
 # The library's results are a hundred times the size of the text, so it gets little at a time.
 _LIBRARY_BYTES = 256 * 2**10
@@ -91,6 +102,44 @@ class Tokenizer:
         return kept["encoder"]
 
 
+class _Memory:
+    """The ``ids`` of words, cut into entries by ``bounds``. Entry 0 stands for an unknown word.
+
+    A hash leads to one slot, and a later word takes over the slot of an earlier one. Unlike a
+    dictionary, this looks up a whole vocabulary in a few array operations.
+    """
+
+    def __init__(self, dtype: np.dtype, capacity: int):
+        self.ids, self.bounds = np.empty(0, dtype), np.zeros(2, np.int32)
+        self._keys = np.zeros((capacity + 1, _KEY_BYTES // 8), np.uint64)
+        self._entry_at = np.zeros(_SLOTS, np.int32)
+
+    def has_room_for(self, words: pa.Array) -> bool:
+        return len(self.bounds) - 1 + len(words) <= len(self._keys)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        keys, slots, is_short = self._address(words)
+        entries = self._entry_at.take(slots)
+        is_same = reduce(and_, (self._keys.take(entries, axis=0) == keys).T)
+        return entries * (is_same & is_short)
+
+    def add(self, words: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        keys, slots, is_short = self._address(words)
+        entries = len(self.bounds) - 1 + np.arange(len(words))
+        self._keys[entries], self._entry_at[slots[is_short]] = keys, entries[is_short]
+        self.bounds = np.append(self.bounds, (len(self.ids) + bounds[1:]).astype(np.int32))
+        self.ids = np.append(self.ids, ids)
+        return entries
+
+    @staticmethod
+    def _address(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word filled up with spaces, its slot, and whether that is the whole word."""
+        filled = pc.ascii_rpad(pc.binary_slice(words, 0, _KEY_BYTES).view(pa.string()), _KEY_BYTES)
+        keys = from_binary(filled, "u8")[0].reshape(-1, _KEY_BYTES // 8)
+        slots = reduce(chain, keys.T).view(np.int64) & (_SLOTS - 1)
+        return keys, slots, pc.binary_length(words).to_numpy() <= _KEY_BYTES
+
+
 class _Encoder:
     def __init__(self, file: bytes, dtype: np.dtype):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -98,11 +147,12 @@ class _Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._dtype, self._is_wordwise = dtype, _is_wordwise(json.loads(file))
-        self._known: dict[bytes, bytes] = {}
-        if self._is_wordwise:
-            prepare = self._library.pre_tokenizer.pre_tokenize_str
-            letters = filter(str.isalpha, map(chr, range(256)))
-            self._model_letters = {ord(letter): prepare(letter)[0][0] for letter in letters}
+        self._memory = _Memory(dtype, _REMEMBERED_WORDS)
+        # The model spells each byte of a letter as a character of its own.
+        prepare = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        letters = "".join(filter(str.isalpha, map(chr, range(256))))
+        spelled = dict(zip(letters.encode(), prepare(letters)[0][0], strict=True))
+        self._alphabet = "".join(spelled.get(byte, " ") for byte in range(256))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._is_wordwise:
@@ -115,32 +165,30 @@ class _Encoder:
         follows_letter = (last - ord("a") < 26) | (lead == 0xC3) & (last != 0xB7)
         words = cut_words(content, bounds, signs[follows_letter])
 
-        ids, id_bounds = from_binary(self._recall(words.vocabulary), self._dtype)
-        lengths = np.diff(id_bounds)[words.entries]
-        return ids[expand(id_bounds[words.entries], lengths)], bounds_of(lengths)[words.bounds]
+        entries = self._recall(words.vocabulary)
+        starts, ends = self._memory.bounds[entries], self._memory.bounds[entries + 1]
+        starts, lengths = starts.take(words.entries), (ends - starts).take(words.entries)
+        return self._memory.ids.take(expand(starts, lengths)), bounds_of(lengths)[words.bounds]
 
-    def _recall(self, vocabulary: pa.Array) -> pa.Array:
-        """Each word's ids as bytes; only new words go to the library."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+    def _recall(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's entry in the memory; only new words go to the library."""
+        if not self._memory.has_room_for(vocabulary):
+            self._memory = _Memory(self._dtype, max(_REMEMBERED_WORDS, len(vocabulary)))
         is_plain = pc.match_substring_regex(vocabulary, _PLAIN_WORD)
         lowered = pc.utf8_lower(vocabulary.filter(is_plain).view(pa.string())).view(pa.binary())
-        words = pc.replace_with_mask(vocabulary, is_plain, lowered).to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, words)), pa.binary())
-        is_new, is_plain = np.asarray(found.is_null()), np.asarray(is_plain)
-        plain, others = words[is_new & is_plain], words[is_new & ~is_plain]
-        self._remember(plain, *self._encode_plain(plain))
-        self._remember(others, *self._encode_each(pa.array(others, pa.binary())))
-        learned = pa.array(list(map(self._known.get, words[is_new])), pa.binary())
-        return pc.replace_with_mask(found, is_new, learned)
-
-    def _remember(self, words: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
-        self._known.update(zip(words, to_binary(ids, bounds).to_numpy(zero_copy_only=False)))
-
-    def _encode_plain(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        merge = self._library.model.tokenize
-        spelled = (word.decode().translate(self._model_letters) for word in words)
-        return self._flatten([[token.id for token in merge(word)] for word in spelled])
+        words = pc.replace_with_mask(vocabulary, is_plain, lowered)
+        entries, is_plain = self._memory.find(words), np.asarray(is_plain)
+        for is_of_kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
+            new = np.flatnonzero(is_of_kind & (entries == 0))
+            entries[new] = self._memory.add(words.take(new), *encode(words.take(new)))
+        return entries
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        joined = b" ".join(words.to_numpy(zero_copy_only=False))
+        spelled, _ = codecs.charmap_decode(joined, "strict", self._alphabet)
+        merged = list(map(self._library.model.tokenize, spelled.split()))
+        ids = np.array([token.id for tokens in merged for token in tokens], self._dtype)
+        return ids, bounds_of(list(map(len, merged)))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts, encoded = texts.cast(pa.binary()).fill_null(b""), []
@@ -149,10 +197,7 @@ class _Encoder:
             strings = [text.decode(errors="replace") for text in raw]
             results = self._library.encode_batch_fast(strings, add_special_tokens=False)
             encoded += [result.ids for result in results]
-        return self._flatten(encoded)
-
-    def _flatten(self, encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.fromiter(chain.from_iterable(encoded), self._dtype)
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), self._dtype)
         return ids, bounds_of(list(map(len, encoded)))
 
 

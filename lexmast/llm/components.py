@@ -1,10 +1,15 @@
 """Connected components: of a few links inside a task, and of any number with Spark."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.operators.joins import lookup
+from lexmast.operators.sizing import counted
 from lexmast.scratch import checkpoint
 
 
@@ -26,27 +31,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the long columns ``first`` and ``second``. The lowest node of a component gets no
     row. In each pass, every node points to its lowest neighbor, and the trees that this makes
-    become single nodes. That halves the nodes at least every second pass. No step gathers the
-    neighbors of a node or the members of a component.
+    become single nodes. That halves the nodes at least every second pass, and no pass gathers a
+    node's neighbors or a component's members. A task finishes once it may hold the links left.
     """
-    links, found = _downward(links), None
-    while found is None or not links.isEmpty():
-        parents = links.groupBy(F.col("first").alias("node")).agg(F.min("second").alias("component"))
-        roots = tree_roots(parents)
-        found = roots if found is None else merge_components(found, roots)
-        links = _downward(relabel(relabel(links, "first", roots), "second", roots))
-    return found
-
-
-def tree_roots(parents: DataFrame) -> DataFrame:
-    """Follow each ``node``'s one ``component`` pointer to its end, doubling the stride each pass."""
-    parents = checkpoint(parents)
-    while True:
-        onward = parents.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        stepped = checkpoint(lookup(parents, onward, ["component"], "left"))
-        if stepped.dropna(subset="next").isEmpty():
-            return parents
-        parents = stepped.select("node", F.coalesce("next", "component").alias("component"))
+    links, n_links = counted(links.select("first", "second").where("first <> second"))
+    if n_links <= settings.rows_per_task(links.sparkSession):
+        return checkpoint(links.coalesce(1).mapInArrow(_finish, "node long, component long"))
+    higher, lower = F.greatest("first", "second").alias("node"), F.least("first", "second")
+    roots = _tree_roots(links.groupBy(higher).agg(F.min(lower).alias("component")))
+    contracted = relabel(relabel(links, "first", roots), "second", roots).distinct()
+    return merge_components(roots, connected_components(contracted))
 
 
 def merge_components(components: DataFrame, merges: DataFrame) -> DataFrame:
@@ -61,8 +55,19 @@ def relabel(rows: DataFrame, column: str, components: DataFrame, name: str = "")
     return labelled.withColumn(name or column, F.coalesce("_lowest", column)).drop("_lowest")
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link between different nodes once, from the higher node to the lower."""
-    higher, lower = F.greatest("first", "second"), F.least("first", "second")
-    proper = links.where(higher != lower).select(higher.alias("first"), lower.alias("second"))
-    return checkpoint(proper.distinct())
+def _tree_roots(parents: DataFrame) -> DataFrame:
+    """Follow each ``node``'s one ``component`` pointer to its end, in ever doubling strides."""
+    parents = checkpoint(parents)
+    while True:
+        onward = parents.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        stepped = checkpoint(lookup(parents, onward, ["component"], "left"))
+        if stepped.dropna(subset="next").isEmpty():
+            return parents
+        parents = stepped.select("node", F.coalesce("next", "component").alias("component"))
+
+
+def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.array(batch.columns) for batch in batches]:
+        nodes, numbers = np.unique(np.hstack(ends), return_inverse=True)
+        lowest = nodes[lowest_reachable(len(nodes), *numbers.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "component": lowest}).filter(lowest != nodes)

@@ -1,8 +1,8 @@
 """The connected components of a Hamming join, without listing its pairs.
 
 Each signature is filed under its multi-index keys, so two within the index's radius are certain to
-meet in a bucket. A bucket is searched in tiles of bounded size. Pairs that are connected already are
-skipped, and a tile reports only a spanning forest of the links that it confirms.
+meet in a bucket. A bucket is searched in tiles of bounded size. Pairs that are connected already
+are skipped, and a tile reports only a spanning forest of the links that it confirms.
 
 A large group of near copies would fill many buckets with quadratic work. So crowded buckets are
 thinned first: members are tried against a few pivots, which connects such a group in linear time.
@@ -17,14 +17,13 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmast.llm.arrays import bounds_of, expand, from_binary, portions
 from lexmast.llm.components import connected_components, merge_components, relabel
 from lexmast.llm.minhash import SHINGLE, SYMBOL, MultiIndex
-from lexmast.operators.ranking import top_per_group
-from lexmast.scratch import stash
+from lexmast.scratch import checkpoint, stash
 
 _log = logging.getLogger(__name__)
 
@@ -32,7 +31,13 @@ _log = logging.getLogger(__name__)
 BLOCK_PLACES = 256
 _SHINGLES_PER_PLACE = 2_048
 
-_PIVOTS_PER_DOCUMENT = 3
+# A bucket is crowded if it has more blocks than this outside its largest component.
+_CROWDED_BLOCKS = 2
+_PIVOTS_PER_DOCUMENT = 4
+
+# Searching this many tiles costs less than one more pass of thinning.
+_FEW_TILES = 400
+
 _PAIRS_AT_ONCE = 50_000
 
 
@@ -40,8 +45,8 @@ class HammingJoin:
     """Links the documents whose signatures are close and whose sets reach ``similarity``.
 
     Args:
-        signed: One stored row per ``doc_id``, with its ``signature`` and ``n_shingles``.
-        load_sets: Given distinct ``doc_id`` values, returns them with their ``shingles``.
+        signed: One stored row per ``doc_id``, with ``signature``, ``n_shingles``, ``text_hash``.
+        load_sets: Given distinct ``doc_id`` and ``text_hash``, returns each id's ``shingles``.
     """
 
     def __init__(
@@ -57,19 +62,25 @@ class HammingJoin:
 
     def components(self) -> DataFrame:
         """Each ``node`` that is linked to a lower one, with the lowest as its ``component``."""
-        members, found, most_work = self._shared_postings(), None, float("inf")
+        members, found, most_tiles = self._shared_postings(), None, float("inf")
         for attempt in count():
             buckets = self._open_buckets(members, attempt)
-            members = members.join(buckets, "key")
-            size, work = buckets.agg(F.sum("size"), F.sum(F.col("size") * F.col("n_active"))).first()
-            _log.info("%s places in open buckets would make %s in tiles", size, work)
-            is_last = not size or not 2 * size < work <= most_work
-            merges = connected_components(self._links(members if is_last else _stars(members, attempt)))
+            is_crowded = F.col("n_active") > _CROWDED_BLOCKS
+            (places,) = buckets.where(is_crowded).selectExpr("sum(size * n_active)").first()
+            n_tiles = (places or 0) // (2 * self._block_places)
+            _log.info("crowded buckets would fill %d tiles", n_tiles)
+            # Thinning goes on while it halves a large number. Other buckets don't wait for it.
+            is_last = not _FEW_TILES < n_tiles <= most_tiles
+            searched = members.join(buckets if is_last else buckets.where(~is_crowded), "key")
+            if not is_last:
+                crowded = checkpoint(members.join(buckets.where(is_crowded), "key"))
+                searched = searched.unionByName(_stars(crowded, attempt))
+            merges = connected_components(self._links(searched))
             found = merges if found is None else merge_components(found, merges)
             if is_last:
                 return found
-            members = members.select("key", "probe", "doc_id", "places", "component")
-            members, most_work = stash(relabel(members, "component", merges), "members"), work / 2
+            members = relabel(crowded.select(members.columns), "component", merges)
+            most_tiles = n_tiles / 2
 
     def _shared_postings(self) -> DataFrame:
         """A row for each key that a document shares with another."""
@@ -113,24 +124,25 @@ class HammingJoin:
         return stash(buckets.where(F.col("n_active") > 0), "buckets")
 
     def _links(self, members: DataFrame) -> DataFrame:
-        """Confirmed links between components. Only documents in a close pair have their sets sent."""
-        rows = _tiles(members).join(self._signed.select("doc_id", "signature"), "doc_id")
+        """Confirmed links between components. Only documents in a close pair need their sets."""
+        signatures = self._signed.select("doc_id", "text_hash", "signature")
+        rows = _tiles(members).join(signatures, "doc_id")
         suspects = _per_tile(rows, partial(_in_close_pairs, self._index), rows.schema)
         suspects = stash(suspects, "suspects")
-        sets = self._load_sets(suspects.select("doc_id").distinct())
+        sets = self._load_sets(suspects.select("doc_id", "text_hash").distinct())
         confirm = partial(_confirmed_forest, self._index, self._similarity)
         return _per_tile(suspects.join(sets, "doc_id"), confirm, "first long, second long")
 
 
 def _stars(members: DataFrame, attempt: int) -> DataFrame:
-    """The crowded buckets, with the pivot as the one active member and a few tries for the others."""
-    crowded = members.where(F.col("n_active") > 1)
+    """Buckets with the pivot as their one active member; any other document stays in only a few."""
     is_pivot, is_loose = F.col("doc_id") == F.col("pivot"), F.col("component") != F.col("passive")
-    order = [F.xxhash64(F.lit(attempt), "doc_id", "key")]
-    tried = top_per_group(crowded.where(is_loose & ~is_pivot), ["doc_id"], order, _PIVOTS_PER_DOCUMENT)
+    drawn = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.lit(attempt), "doc_id", "key"))
     return (
-        crowded.where(is_pivot)
-        .unionByName(tried.drop("place"))
+        members.where(is_pivot | is_loose)
+        .withColumn("turn", F.row_number().over(drawn))
+        .where(is_pivot | (F.col("turn") <= _PIVOTS_PER_DOCUMENT))
+        .drop("turn")
         .withColumns(
             {
                 "passive": F.when(~is_pivot, F.col("component")),
@@ -146,7 +158,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Send each member to the tiles that pair an active block with itself or any later block."""
     n_active, n_blocks = F.col("n_active"), F.col("n_active") + F.col("n_passive")
     is_passive, drawn = F.col("component").eqNullSafe(F.col("passive")), F.xxhash64("doc_id")
-    own = F.when(is_passive, n_active + F.pmod(drawn, "n_passive")).otherwise(F.pmod(drawn, n_active))
+    as_passive = n_active + F.pmod(drawn, "n_passive")
+    own = F.when(is_passive, as_passive).otherwise(F.pmod(drawn, n_active))
     others = F.sequence(F.lit(0), F.when(is_passive, n_active).otherwise(n_blocks) - 1)
     return members.select("*", own.alias("own"), F.explode(others).alias("other")).select(
         F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
@@ -185,7 +198,7 @@ def _symbols(signature: pa.Array | pa.ChunkedArray, index: MultiIndex) -> np.nda
 
 
 def _close_pairs(index: MultiIndex, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of unconnected pairs within the radius, each only under its first shared key."""
+    """The rows of unconnected pairs within the radius, each only under its first shared key."""
     tile, side, component = (rows[name].to_numpy() for name in ("tile", "side", "component"))
     symbols, probe = _symbols(rows["signature"], index), rows["probe"].fill_null(-1).to_numpy()
     starts, ends = np.searchsorted(tile, tile), np.searchsorted(tile, tile, side="right")

@@ -71,13 +71,15 @@ def find(
     )
 
     def load_sets(wanted):
-        wanted = wanted.join(originals.select("doc_id", "text_hash"), "doc_id")
         texts = lookup(documents, wanted, ["doc_id"]).where(F.col("text_hash") == text_hash)
-        sets = map_texts(lambda texts: to_binary(*shingle_sets(texts, shingle_words)), "text", "binary")
+        sets = map_texts(
+            lambda texts: to_binary(*shingle_sets(texts, shingle_words)), "text", "binary"
+        )
         return texts.dropDuplicates(["doc_id"]).select("doc_id", sets.alias("shingles"))
 
     exact_similarity = Fraction(similarity).limit_denominator()
-    components = HammingJoin(originals, index, exact_similarity, load_sets, block_places).components()
+    join = HammingJoin(originals, index, exact_similarity, load_sets, block_places)
+    components = join.components()
     classes = relabel(originals.select("digest", "doc_id"), "doc_id", components, "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return signed.join(classes.drop("doc_id"), "digest", "left").select(

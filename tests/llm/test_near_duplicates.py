@@ -33,7 +33,9 @@ def _text_groups(rows):
         for shingle in sets[i]:
             holders[shingle].append(i)
     common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in common.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [
+        (a, b) for (a, b), n in common.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)
+    ]
     lowest = _components(sets, links)
     return sorted((i, len(sets[i]), lowest[i], lowest[i] == i) for i in sets if i is not None)
 
@@ -46,7 +48,9 @@ def _edited(text, seed, n_edits):
 
 
 def _found(spark, rows, **parameters):
-    return sorted(near_duplicates.find(corpus.frame(spark, rows), **parameters).drop("n_rows").collect())
+    return sorted(
+        near_duplicates.find(corpus.frame(spark, rows), **parameters).drop("n_rows").collect()
+    )
 
 
 @given(st.integers(1, 5), st.integers(3, 5), st.integers(0, 2), st.randoms())
@@ -63,14 +67,17 @@ def test_signature_distances_follow_the_binomial_law(union):
     members = np.random.default_rng(0).integers(0, 2**64, (5_000, union), np.uint64)
     size = union * 7 // 8
     bounds = np.arange(len(members) + 1) * size
-    a, b = (signatures(part.ravel(), bounds, 80) for part in (members[:, :size], members[:, -size:]))
+    a, b = (
+        signatures(part.ravel(), bounds, 80) for part in (members[:, :size], members[:, -size:])
+    )
     distances = (a != b).sum(axis=1)
     assert distances.mean() == pytest.approx(20, abs=0.3)
     assert distances.var() == pytest.approx(15, rel=0.1)
     assert MultiIndex.for_similarity(0.75, near_duplicates.MISS_RATE).radius >= distances.max()
 
 
-def test_components_of_long_paths_and_stars(spark):
+def test_components_of_long_paths_and_stars(spark, set_limits):
+    set_limits(broadcast_rows=500_000, task_rows=10)
     path = random.Random(0).sample(range(-100, 100), 200)
     links = [*zip(path, path[1:]), *[(500, n) for n in range(400, 450)], (900, 900)]
     lowest = _components({node for link in links for node in link}, links)
@@ -80,7 +87,9 @@ def test_components_of_long_paths_and_stars(spark):
 
 def test_odd_texts_chains_and_pairs_at_the_threshold(spark):
     words = corpus.prose(1, 900).split()
-    rows = corpus.odd_rows() + [(50, "X"), (51, "TIED\ttext,  twice.\n"), (52, _edited(corpus.prose(0, 30_000), 1, 99))]
+    rows = corpus.odd_rows() + [
+        (50, "X"), (51, "TIED\ttext,  twice.\n"), (52, _edited(corpus.prose(0, 30_000), 1, 99))
+    ]
     rows += [(200 - n, " ".join(words[10 * n : 10 * n + 100])) for n in range(30)]
     for n in range(40):
         whole = corpus.prose(100 + n, 104).split()
@@ -142,7 +151,8 @@ def _found_vectors(spark, rows, **parameters):
 @pytest.mark.parametrize("block_vectors", [150, 8_192])
 def test_dense_sparse_and_odd_vectors(spark, block_vectors):
     chance = np.random.default_rng(0)
-    spread, dense = chance.normal(size=(1_000, 6)) * [3, 3, 2, 2, 1, 1], chance.normal(1, 0.2, (500, 6))
+    spread = chance.normal(size=(1_000, 6)) * [3, 3, 2, 2, 1, 1]
+    dense = chance.normal(1, 0.2, (500, 6))
     odd = [None, [], [0.0] * 6, [1.0, None], [1.0, math.nan], [1.0, -math.inf], [2.0], [1.0] * 600]
     odd += [[1e200] * 6, [1e-200] * 6, [0.0, 1.0], [-0.0, 1.0], [0.0, 1.0, 0.0]]
     rows = list(enumerate(spread.tolist() + dense.tolist() + odd * 2 + dense[:1].tolist() * 40))
@@ -154,7 +164,9 @@ def test_distant_blocks_are_skipped(spark):
     angles = np.linspace(0, 2 * np.pi, 2_000)
     circle = _vectors(spark, enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()))
     grid = embedding_duplicates.Grid(np.eye(2), 0.995)
-    pairs = embedding_duplicates.near_blocks(embedding_duplicates.in_grid_order(circle, grid, 20), grid)
+    pairs = embedding_duplicates.near_blocks(
+        embedding_duplicates.in_grid_order(circle, grid, 20), grid
+    )
     assert 100 <= pairs.count() < 0.15 * (100 * 101 / 2)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from lexmast import settings
-from lexmast.operators.sizing import Rows, as_frame, counted
+from lexmast.operators.sizing import Rows, as_frame
 from lexmast.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
@@ -18,13 +18,15 @@ SALT = "_salt"
 def lookup(rows: DataFrame, table: Rows, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key; ``how`` is inner or left.
 
-    The table is computed once and counted. Within the broadcast limit it is broadcast and ``rows``
-    aren't shuffled; beyond it, the join is salted on the keys that are frequent in ``rows``.
+    The table is computed once and measured. Within the broadcast limits it is broadcast and
+    ``rows`` aren't shuffled; beyond them, the join is salted on the keys that are frequent in
+    ``rows``.
     """
     spark = rows.sparkSession
-    table, n_keys = counted(table) if isinstance(table, DataFrame) else (table, len(table))
+    table, n_keys, n_bytes = _measured(table)
     table = as_frame(spark, table)
-    if n_keys <= settings.max_broadcast_rows(spark):
+    is_short = n_keys <= settings.max_broadcast_rows(spark)
+    if is_short and n_bytes <= settings.max_broadcast_bytes(spark):
         return rows.join(F.broadcast(table), list(keys), how)
     _log.info("%d values of %s are too many to broadcast, so rows are shuffled", n_keys, keys)
     rows, table = salt_hot_keys(rows, table, keys, settings.rows_per_task(spark))
@@ -59,6 +61,18 @@ def salt_hot_keys(
     return rows, partners
 
 
+def _measured(table: Rows) -> tuple[Rows, int, int]:
+    """The stored table, its rows, and about the bytes of its columns of varying width."""
+    if not isinstance(table, DataFrame):
+        return table, len(table), table.nbytes
+    table, width = checkpoint(table), F.lit(0).cast("long")
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary") or kind.endswith(">"):
+            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(width)).first()
+    return table, n_rows, n_bytes or 0
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The keys that need several salts; should they exceed the broadcast limit, the hottest."""
     n_salts = F.ceil(F.col("count") / rows_per_salt)

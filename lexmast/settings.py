@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_ROWS = "spark.lexmast.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.lexmast.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.lexmast.rowsPerTask"
 BYTES_PER_BATCH = "spark.lexmast.bytesPerBatch"
 
@@ -20,6 +21,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes of strings and lists that a broadcast lookup table may hold."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(2**27)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a task should get; keys with more are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Keeps the task metrics that ``traffic`` adds up. The web page itself stays off.
             "spark.ui.retainedStages": "100000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, to show that no result depends on it.

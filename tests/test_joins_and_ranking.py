@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.operators.joins import SALT, lookup, salt_hot_keys
 from lexmast.operators.ranking import number_within, top_per_group
 from lexmast.operators.sizing import collect_if_small
@@ -29,6 +30,14 @@ def test_lookup_equals_a_plain_join(spark, rows, set_limits, broadcast_rows, how
     assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize(("width", "is_salted"), [(10, False), (1_000, True)])
+def test_a_short_but_wide_table_is_not_forced_into_a_broadcast(spark, rows, width, is_salted):
+    table = spark.range(5).selectExpr("id AS key", f"array(repeat('x', {width})) AS value")
+    with settings.defaults(spark, {settings.MAX_BROADCAST_BYTES: "2000"}):
+        joined = lookup(rows, table, ["key"])
+    assert (SALT in joined._jdf.queryExecution().analyzed().toString()) == is_salted
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_only_hot_keys_are_split_and_repeated(rows, hot_key):
     rows = rows.replace(0, hot_key, ["key"])

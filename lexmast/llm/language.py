@@ -148,8 +148,12 @@ def keep_identified(
 
 
 def _sample_passages(labelled: DataFrame, max_passages: int) -> pa.Table:
-    labelled = labelled.select("doc_id", "lang", "text").dropna()
-    chosen = _draw_evenly(labelled.select("lang", "doc_id"), (max_passages + 1) // 2)
+    # Documents are chosen without reading a text, and thinned before their ids are shuffled.
+    labelled, n_documents = labelled.select("doc_id", "lang", "text"), (max_passages + 1) // 2
+    ids = labelled.drop("text").dropna()
+    is_likely = F.pmod(F.xxhash64("doc_id"), F.col("count")) < 2 * n_documents
+    likely = lookup(ids, ids.groupBy("lang").count(), ["lang"]).where(is_likely).drop("count")
+    chosen = _draw_evenly(likely, n_documents)
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     passages = lookup(labelled, chosen, ["doc_id", "lang"]).select("lang", passage)
     return _draw_evenly(passages.where(F.col("passage").rlike(r"\p{L}")), max_passages).toArrow()

@@ -33,6 +33,7 @@ from lexmast.llm.char_cnn import (
 from lexmast.llm.secret_examples import generate
 from lexmast.llm.texts import map_texts
 from lexmast.operators.joins import lookup
+from lexmast.operators.sizing import in_long_tasks
 from lexmast.scratch import stash
 
 
@@ -180,9 +181,10 @@ def starter_examples(
     harmless. Generated examples of other formats are set into the same documents' prose.
     """
     documents = documents.select("doc_id", "text")
-    shuffled = documents.select("doc_id").orderBy(F.xxhash64("doc_id"))
+    shuffled = in_long_tasks(documents.select("doc_id")).orderBy(F.xxhash64("doc_id"))
     chosen = shuffled.limit(max_documents).distinct()
-    sample = stash(lookup(documents, chosen, ["doc_id"]).select("text").dropna(), "sample")
+    sample = lookup(documents, chosen, ["doc_id"]).select(F.make_valid_utf8("text").alias("text"))
+    sample = stash(sample.dropna(), "sample")
     example_type = from_arrow_type(_EXAMPLES)
     by_rule = sample.select(F.inline(map_texts(_label_by_rule, "text", example_type)))
 

@@ -56,13 +56,16 @@ def map_texts(
     result_type: str,
     limit: int = PORTION_BYTES,
 ) -> Column:
-    """The column that ``compute`` makes of the texts, which it is given portion by portion."""
+    """The column that ``compute`` makes of the texts, which it is given portion by portion.
+
+    Bytes that aren't valid UTF-8 arrive as replacement characters.
+    """
 
     @F.arrow_udf(result_type)
     def per_portion(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_portions(texts, limit)])
 
-    return per_portion(text)
+    return per_portion(F.make_valid_utf8(text))
 
 
 def spelling(separators: bytes) -> bytes:

@@ -4,6 +4,8 @@ Each stage takes the documents that the stage before it kept. All but the last r
 they were given, and the last returns the pieces of the sequences with their token ids.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from lexmast.llm.packing import Packer
 from lexmast.llm.queries import read
 from lexmast.llm.tokens import Tokenizer
 from lexmast.scratch import stash
+from lexmast.session import build_session
 
 END_ID = 2
 
@@ -40,7 +43,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents, in order, into sequences of at most 4,096 tokens."""
-    return Packer(Tokenizer(spark), END_ID).pieces(docs)
+    pieces = Packer(Tokenizer(spark), END_ID).pieces(docs)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

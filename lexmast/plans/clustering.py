@@ -28,7 +28,7 @@ from lexmast.plans.inputs import (
 from lexmast.scratch import new_path
 from lexmast.sources import cluster_csv
 from lexmast.sources.lines import ANY_FILE_COUNT
-from lexmast.sources.tables import replace_table
+from lexmast.sources.tables import create_table, replace_table
 
 _NOISE_KM = 1e-6
 
@@ -311,11 +311,11 @@ def cluster_hierarchy(
 
     A map draws the nodes of the ``level`` that suits its zoom, and the leaves above it. A row has
     ``parent_id``, ``node_id``, ``n_towers``, the center, ``rms_radius``, the box and ``is_leaf``.
-    Each tower's leaf is stored at ``leaves_path``. See ``hierarchy.cluster_tree`` for the rules.
+    Each tower's leaf is stored in the new folder ``leaves_path``. ``cluster_tree`` has the rules.
     """
     towers = located_towers(spark, data_dir)
     tree = cluster_tree(towers, country_degrees, min_split, min_radius, iterations)
-    replace_table(tree.leaves, leaves_path or new_path(spark, "leaves"))
+    create_table(tree.leaves, leaves_path or new_path(spark, "leaves"))
     return tree.nodes
 
 
@@ -331,12 +331,12 @@ def tower_soft_clusters(
 
     A row has ``seq``, the likeliest ``cluster_id`` with its ``probability``, the ``memberships`` of
     at least ``min_probability``, and the ``rest`` that all others add up to. A low probability
-    marks a tower between clusters. The ellipses are stored at ``ellipses_path``.
+    marks a tower between clusters. The ellipses are stored in the new folder ``ellipses_path``.
     """
     towers = clean_towers(spark, data_dir)
     points = select_points(towers).select("seq", "lat", "lon")
     fitted = mixture.fit(points, kmeans.fit(points, select_seeds(towers, k)), iterations)
-    ellipses = replace_table(fitted, ellipses_path or new_path(spark, "ellipses"))
+    ellipses = create_table(fitted, ellipses_path or new_path(spark, "ellipses"))
     likeliest = F.get("memberships", 0)
     return mixture.with_memberships(points, ellipses, min_probability).select(
         "seq",

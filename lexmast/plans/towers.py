@@ -20,7 +20,7 @@ from lexmast.plans.inputs import (
     located_towers,
 )
 from lexmast.scratch import new_path
-from lexmast.sources.tables import read_table, replace_table
+from lexmast.sources.tables import create_table, read_table
 
 
 def network_filter(
@@ -218,17 +218,19 @@ def tower_coverage_map(
 
 
 def tower_history_job(
-    spark: SparkSession, data_dir: str, table_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    versions_path: str | None = None,
 ) -> DataFrame:
     """Every version of every tower in the export and the feed, with the time that it held.
 
     A row has the tower's identity, ``valid_from``, ``valid_to`` (null for the current version), its
-    position and ``samples``. The folder ``versions`` under ``table_path`` has them with all fields.
-    ``TowerHistory`` opens the same path, to add reports or to give the towers as of an instant.
+    position and ``samples``. The new folder ``versions_path`` gets them with all fields.
+    ``TowerHistory`` opens ``table_path``, to add reports or to give the towers as of an instant.
     """
-    table_path = table_path or new_path(spark, "tower-history")
-    history = TowerHistory(spark, table_path)
+    history = TowerHistory(spark, table_path or new_path(spark, "tower-history"))
     history.load_export(read_table(spark, data_dir, "towers"))
     history.apply_updates(read_table(spark, data_dir, "tower_updates"))
-    versions = replace_table(history.versions(), f"{table_path}/versions")
+    versions = create_table(history.versions(), versions_path or new_path(spark, "tower-versions"))
     return versions.select(*towers.IDENTITY, "valid_from", "valid_to", "lon", "lat", "samples")

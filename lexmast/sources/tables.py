@@ -32,6 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a path that doesn't exist yet, and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return a scan of it."""
     rows.write.parquet(path, mode="overwrite")

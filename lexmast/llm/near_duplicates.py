@@ -26,6 +26,9 @@ from lexmast.scratch import stash
 
 MISS_RATE = 2e-6
 
+# The join fills an executor's heap, so the batches that wait outside it for Python are kept small.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def find(
     documents: DataFrame,
@@ -51,35 +54,15 @@ def find(
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
     index = index or MultiIndex.for_similarity(similarity, MISS_RATE)
     documents = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    text_hash = F.xxhash64("text").alias("text_hash")
 
-    sketch_type = "n_shingles long, digest binary, signature binary"
-    sketch = map_texts(partial(_sketch, shingle_words, index), "text", sketch_type)
-    signed = stash(
-        documents.select("doc_id", F.struct(sketch.alias("sketch"), text_hash).alias("text"))
-        .groupBy("doc_id")
-        .agg(F.max("text").alias("text"), F.count("*").alias("n_rows"))
-        .select("doc_id", "n_rows", "text.text_hash", "text.sketch.*"),
-        "signatures",
-    )
-    originals = stash(
-        signed.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "signature", "text_hash")).alias("lowest"))
-        .select("digest", "lowest.*"),
-        "originals",
-    )
-
-    def load_sets(wanted):
-        texts = lookup(documents, wanted, ["doc_id"]).where(F.col("text_hash") == text_hash)
-        sets = map_texts(
-            lambda texts: to_binary(*shingle_sets(texts, shingle_words)), "text", "binary"
-        )
-        return texts.dropDuplicates(["doc_id"]).select("doc_id", sets.alias("shingles"))
+    with settings.defaults(documents.sparkSession, _SMALL_BATCHES):
+        signed = _sign(documents, shingle_words, index)
+        originals = _lowest_of_each_set(signed)
+        load_sets = partial(_load_sets, documents, shingle_words)
+        exact_similarity = Fraction(similarity).limit_denominator()
+        join = HammingJoin(originals, index, exact_similarity, load_sets, block_places)
+        components = join.components()
 
-    exact_similarity = Fraction(similarity).limit_denominator()
-    join = HammingJoin(originals, index, exact_similarity, load_sets, block_places)
-    components = join.components()
     classes = relabel(originals.select("digest", "doc_id"), "doc_id", components, "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return signed.join(classes.drop("doc_id"), "digest", "left").select(
@@ -107,6 +90,35 @@ def drop(documents: DataFrame, **parameters) -> DataFrame:
     return rows.select("row.*")
 
 
+def _sign(documents: DataFrame, shingle_words: int, index: MultiIndex) -> DataFrame:
+    sketch_type = "n_shingles long, digest binary, signature binary"
+    sketch = map_texts(partial(_sketch, shingle_words, index), "text", sketch_type)
+    summary = F.struct(sketch.alias("sketch"), F.xxhash64("text").alias("text_hash"))
+    return stash(
+        documents.select("doc_id", summary.alias("text"))
+        .groupBy("doc_id")
+        .agg(F.max("text").alias("text"), F.count("*").alias("n_rows"))
+        .select("doc_id", "n_rows", "text.text_hash", "text.sketch.*"),
+        "signatures",
+    )
+
+
+def _lowest_of_each_set(signed: DataFrame) -> DataFrame:
+    return stash(
+        signed.where(F.col("n_shingles") > 0)
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "signature", "text_hash")).alias("lowest"))
+        .select("digest", "lowest.*"),
+        "originals",
+    )
+
+
+def _load_sets(documents: DataFrame, shingle_words: int, wanted: DataFrame) -> DataFrame:
+    sets = map_texts(lambda texts: to_binary(*shingle_sets(texts, shingle_words)), "text", "binary")
+    rows = lookup(documents, wanted, ["doc_id"]).where(F.col("text_hash") == F.xxhash64("text"))
+    return rows.dropDuplicates(["doc_id"]).select("doc_id", sets.alias("shingles"))
+
+
 def _sketch(shingle_words: int, index: MultiIndex, texts: pa.Array) -> pa.Array:
     shingles, bounds = shingle_sets(texts, shingle_words)
     symbols = signatures(shingles, bounds, index.n_symbols)

@@ -35,6 +35,9 @@ _PASSAGE = r"(?s).{1,199}(?:\s|\z)|.{1,200}"
 # model what to do with unlisted ones.
 _LEXICON_COUNT = 3
 
+# A longer line goes on in a new chain. Chains advance together, so the longest sets the pace.
+_CHAIN_WORDS = 1_024
+
 _PASSAGES_PER_CHAIN = 3
 _PASSAGES_PER_STEP = 96
 
@@ -83,7 +86,7 @@ class LanguageModel(NamedTuple):
         words, lines = _split(texts)
         scores = self.field.scores(_features(words.vocabulary, self.lexicon))
         scores = scores.take(words.entries, axis=0)
-        return words, forward_backward(scores, self.field.transitions, lines)[0]
+        return words, forward_backward(scores, self.field.transitions, _chains(lines))[0]
 
     def _summarize(self, texts: pa.Array) -> pa.Array:
         words, marginals = self._marginals(texts)
@@ -178,6 +181,13 @@ def _split(texts: pa.Array | pa.ChunkedArray) -> tuple[Words, np.ndarray]:
     return Words(vocabulary, entries[is_word], bounds), lines
 
 
+def _chains(lines: np.ndarray) -> np.ndarray:
+    """The bounds of the lines, with very long ones cut into several chains."""
+    n_chains = (np.diff(lines) + _CHAIN_WORDS - 1) // _CHAIN_WORDS
+    in_line = expand(np.zeros_like(n_chains), n_chains) * _CHAIN_WORDS
+    return np.append(np.repeat(lines[:-1], n_chains) + in_line, lines[-1])
+
+
 def _features(vocabulary: pa.Array, lexicon: Lexicon) -> Features:
     """Each word's n-grams from every position, its affixes, its listing, and the word itself."""
     # A space on either side marks the word's ends, so the n-grams include the shortest affixes.

@@ -3,9 +3,13 @@
 The learner is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). All
 labelled documents take part: they are dealt into shards of bounded size, each shard runs the
 learner in a task, and the weights are averaged. The L1 term leaves most of them exactly zero.
+
+A feature's value is one plus the logarithm of its count. So repeated abuse outweighs a single
+mention, and harmless text around it doesn't dilute it.
 """
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +46,13 @@ _STEM_LENGTHS = (3, 5, 7)
 _FEATURE_PORTION_BYTES = 2**20
 
 
+class Example(NamedTuple):
+    """The distinct features of a text, and their values."""
+
+    features: np.ndarray
+    values: np.ndarray
+
+
 class Learner(NamedTuple):
     """A weight's learning rate is ``alpha / (beta + the root of its summed squared gradients)``."""
 
@@ -56,16 +67,17 @@ class Learner(NamedTuple):
         beyond = np.minimum(np.maximum(pull, -self.l1), self.l1) - pull
         return beyond / ((self.beta + root) / self.alpha + self.l2)
 
-    def fit(self, examples: list[np.ndarray], labels: list[int], n_features: int) -> np.ndarray:
-        """The weights after learning from one example at a time, given as its distinct features."""
+    def fit(self, examples: list[Example], labels: list[int], n_features: int) -> np.ndarray:
+        """The weights after learning from one example at a time, in a new order each epoch."""
         pulls, roots = np.zeros((2, n_features), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
-                features = examples[number].astype(np.int64)
+                features, values = examples[number]
+                features = features.astype(np.int64)
                 pull, root = pulls.take(features), roots.take(features)
                 weights = self.weights(pull, root)
-                gradient = sigmoid(weights.sum()) - labels[number]
+                gradient = (sigmoid((weights * values).sum()) - labels[number]) * values
                 roots[features] = new_root = np.sqrt(root * root + gradient * gradient)
                 pulls[features] = pull + gradient - (new_root - root) / self.alpha * weights
         return self.weights(pulls, roots)
@@ -85,10 +97,10 @@ class ToxicityModel(NamedTuple):
         weights = np.zeros(2**_FEATURE_BITS, np.float32)
         weights[self.features] = self.weights
         occurrences = _occurrences(texts)
-        features, bounds = _distinct(
-            occurrences[(weights != 0)[_feature_of(occurrences)]], len(texts)
-        )
-        return pa.array(sigmoid(np.bincount(owners(bounds), weights[features], len(texts))))
+        weighted = occurrences[(weights != 0)[_feature_of(occurrences)]]
+        features, values, bounds = _tally(weighted, len(texts))
+        logits = np.bincount(owners(bounds), weights[features] * values, len(texts))
+        return pa.array(sigmoid(logits))
 
 
 def fit(
@@ -128,8 +140,8 @@ def _fit_shard(learner: Learner, rows: pa.Table) -> pa.Table:
     rows, examples = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), []
     for part in text_portions(rows["text"], _FEATURE_PORTION_BYTES):
         texts = rows["text"][part]
-        features, bounds = _distinct(_occurrences(texts), len(texts))
-        examples += np.split(features.astype(np.int32), bounds[1:-1])
+        features, values, bounds = _tally(_occurrences(texts), len(texts))
+        examples += [Example(features[a:b], values[a:b]) for a, b in pairwise(bounds)]
     weights = learner.fit(examples, rows["toxic"].to_pylist(), 2**_FEATURE_BITS)
     return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
@@ -155,9 +167,8 @@ def _feature_of(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64) & (2**_FEATURE_BITS - 1)
 
 
-def _distinct(occurrences: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, and the texts' bounds."""
-    occurrences = np.sort(occurrences)
-    occurrences = occurrences[np.diff(occurrences, prepend=-1) != 0]
-    bounds = np.searchsorted(occurrences, np.arange(n_texts + 1) << _FEATURE_BITS)
-    return _feature_of(occurrences), bounds
+def _tally(occurrences: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features of each text, their values, and the texts' bounds."""
+    distinct, counts = np.unique(occurrences, return_counts=True)
+    bounds = np.searchsorted(distinct, np.arange(n_texts + 1) << _FEATURE_BITS)
+    return _feature_of(distinct).astype(np.int32), 1 + np.log(counts.astype(np.float32)), bounds

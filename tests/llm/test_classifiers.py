@@ -88,18 +88,19 @@ def test_learning_languages_from_odd_rows(spark, rows, expected):
     assert verdict.lang == expected
 
 
-def test_the_learner_takes_the_published_steps():
+@pytest.mark.parametrize("value", [1.0, 2.5])
+def test_the_learner_takes_the_published_steps(value):
     learner = toxicity.Learner(alpha=0.5, beta=1, l1=0.7, l2=0.3, epochs=6)
-    features = np.array([0, 2])
+    example = toxicity.Example(np.array([0, 2]), np.full(2, value))
     z = n = weight = 0.0
     for _ in range(learner.epochs):
-        gradient = 1 / (1 + math.exp(-2 * weight)) - 1
+        gradient = (1 / (1 + math.exp(-2 * weight * value)) - 1) * value
         z += gradient - (math.sqrt(n + gradient**2) - math.sqrt(n)) / 0.5 * weight
         n += gradient**2
         weight = 0 if abs(z) <= 0.7 else -(z - math.copysign(0.7, z)) / (
             (1 + math.sqrt(n)) / 0.5 + 0.3
         )
-    np.testing.assert_allclose(learner.fit([features], [1], 3), [weight, 0, weight], rtol=1e-5)
+    np.testing.assert_allclose(learner.fit([example], [1], 3), [weight, 0, weight], rtol=1e-5)
 
 
 def test_toxicity_of_held_out_documents(spark, larger_sample_dir):
@@ -113,7 +114,7 @@ def test_toxicity_of_held_out_documents(spark, larger_sample_dir):
         for label in (0, 1)
     )
     assert (toxic[:, None] > clean).mean() > 0.9
-    assert (toxic >= 0.7).mean() >= 0.5 and (clean >= 0.7).mean() < 0.02
+    assert (toxic >= 0.7).mean() >= 0.7 and (clean >= 0.7).mean() < 0.02
 
 
 def test_shards_learn_a_sparse_model_of_word_order(spark):
@@ -132,6 +133,21 @@ def test_shards_learn_a_sparse_model_of_word_order(spark):
     assert buried.select(model.score("text")).first()[0] >= 0.7
 
 
+def test_repeated_abuse_is_told_from_a_single_mention(spark):
+    # The insult is made up for the test. Both classes have it, so only its count tells them apart.
+    def text(n):
+        words = corpus.prose(n, 60).split()
+        for place in range(5, 55, 8 if n % 2 else 50):
+            words[place] = "blorp"
+        return " ".join(words)
+
+    labels = spark.createDataFrame([(n, n % 2) for n in range(600)], "doc_id long, toxic int")
+    documents = corpus.frame(spark, [(n, text(n)) for n in range(700)])
+    score = toxicity.fit(documents, labels).score("text")
+    scores = documents.where("doc_id >= 600").select("doc_id", score).collect()
+    assert np.mean([(score >= 0.7) == bool(n % 2) for n, score in scores]) >= 0.9
+
+
 def test_toxicity_of_odd_rows(spark):
     documents = corpus.frame(spark, corpus.odd_rows(), 20)
     marks = [(n, 0) for n in range(11)] + [(5, 1), (3, None), (None, 1), (999, 1)]

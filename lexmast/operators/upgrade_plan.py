@@ -29,9 +29,15 @@ from lexmast.scratch import checkpoint
 _AROUND = list(product((-1, 0, 1), repeat=len(SPHERE.axes)))
 _PICK = "seq long, n_closed long"
 
-# Positions are compared in blocks of about so many.
+# Positions are compared in blocks of at most so many.
 _BLOCK = 1_024
 
+# Blocks follow a Z-order curve that halves a cube this often along each axis.
+_CURVE_LEVELS = 16
+
+# Boxes whose distance is within this share of the reach are left to the exact comparison.
+_ROUNDING = 1e-9
+
 # Work is quadratic in a crowd, so a task finishes this many times fewer rows than it usually gets.
 _TASK_DIVISOR = 10
 
@@ -58,7 +64,7 @@ def upgrade_plan(gaps: DataFrame, reach_km: float) -> DataFrame:
         left = sized.where(is_large).drop("count")
         if left.isEmpty():
             return _in_order(spots.join(reduce(DataFrame.union, picks), "seq"))
-        certain = checkpoint(_unbeaten(_with_counts(left, reach), reach))
+        certain = checkpoint(_unbeaten(with_counts(left, reach), reach))
         picks.append(certain.select("seq", "n_closed"))
         matched = nearest_site(
             left, certain.withColumnRenamed("seq", "pick"), "pick", by="network", space=SPHERE
@@ -95,17 +101,12 @@ def _in_cubes_around(rows: DataFrame, cube: list[str]) -> DataFrame:
     return rows.withColumns(moved).drop("step")
 
 
-def _with_counts(spots: DataFrame, reach: float) -> DataFrame:
-    """Add ``n_closed``, the weight within reach. A crowded cube is cut into blocks."""
-    cube = _cube(reach)
-    keys, placed = ["network", *cube], spots.withColumns(cube)
-    block = F.pmod(F.xxhash64("seq"), F.ceil(F.col("count") / _BLOCK)).alias("block")
-    blocks = checkpoint(
-        lookup(placed, placed.groupBy(keys).count(), keys)
-        .groupBy(*keys, block)
-        .agg(F.collect_list(F.struct("seq", "weight", *SPHERE.axes)).alias("own"))
-        .drop("block")
-    )
+def with_counts(spots: DataFrame, reach: float, block_spots: int = _BLOCK) -> DataFrame:
+    """Add ``n_closed``, the ``weight`` of the network's spots within the chord ``reach``.
+
+    A block that lies wholly within reach of another counts by its total weight. Positions are
+    compared only between blocks on the edge of the reach, so a crowd costs far less than its pairs.
+    """
 
     def count_near(batches):
         for batch in batches:
@@ -114,11 +115,64 @@ def _with_counts(spots: DataFrame, reach: float) -> DataFrame:
                 is_near = _near(np.array(here), np.array(there), reach)
                 yield pa.record_batch({"seq": seq, "n_closed": is_near @ weights.to_numpy()})
 
-    neighbors = _in_cubes_around(blocks.withColumnRenamed("own", "near"), list(cube))
-    parts = blocks.join(neighbors, keys).select("own", "near").mapInArrow(count_near, _PICK)
+    blocks = _compact_blocks(spots, reach, block_spots)
+    pairs = checkpoint(_block_pairs(blocks, reach))
+    own = blocks.selectExpr("box.block AS a", "spots AS own")
+    near = blocks.selectExpr("box.block AS b", "spots AS near")
+    inside = pairs.where("is_inside").groupBy("a").agg(F.sum("weight").alias("n_closed"))
+    inside = inside.join(own, "a").select(F.explode("own.seq").alias("seq"), "n_closed")
+    on_edge = pairs.where("NOT is_inside").join(own, "a").join(near, "b").select("own", "near")
+    parts = inside.unionByName(on_edge.mapInArrow(count_near, _PICK))
     return spots.join(parts.groupBy("seq").agg(F.sum("n_closed").alias("n_closed")), "seq")
 
 
+def _compact_blocks(spots: DataFrame, reach: float, block_spots: int) -> DataFrame:
+    """Each cube's ``spots`` in runs along the curve, with the ``box`` around each run."""
+    cube, finest = _cube(reach), _cube(reach / 2**_CURVE_LEVELS).values()
+    keys = ["network", *cube]
+
+    def octant(level):
+        return sum(F.getbit(cell, level) * 2**axis for axis, cell in enumerate(finest))
+
+    curve = F.transform(F.sequence(F.lit(_CURVE_LEVELS - 1), F.lit(0)), octant)
+    placed = spots.withColumns(cube | {"curve": F.array_join(curve.cast("array<string>"), "")})
+    box = F.struct(
+        F.min("seq").alias("block"),
+        F.sum("weight").alias("weight"),
+        F.array(*map(F.min, SPHERE.axes)).alias("low"),
+        F.array(*map(F.max, SPHERE.axes)).alias("high"),
+    )
+    members = F.collect_list(F.struct("seq", "weight", *SPHERE.axes))
+    return checkpoint(
+        number_within(placed, keys, ["curve", "seq"], "place")
+        .groupBy(*keys, F.ceil(F.col("place") / block_spots))
+        .agg(box.alias("box"), members.alias("spots"))
+        .select(*keys, "box", "spots")
+    )
+
+
+def _block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
+    """Blocks ``a`` and ``b`` within reach, the ``weight`` of ``b``, and if all of it is."""
+    cube = list(_cube(reach))
+    keys = ["network", *cube]
+    here, there = (blocks.select(*keys, F.col("box").alias(side)) for side in "ab")
+
+    def extent(end, other_end):
+        steps = [
+            F.greatest(*[F.col(p)[end][n] - F.col(q)[other_end][n] for p, q in ("ab", "ba")])
+            for n in range(len(SPHERE.axes))
+        ]
+        return F.sqrt(sum(F.greatest(step, F.lit(0.0)) ** 2 for step in steps))
+
+    shortest, longest = extent("low", "high"), extent("high", "low")
+    return (
+        here.join(_in_cubes_around(there, cube), keys)
+        .where(shortest <= reach * (1 + _ROUNDING))
+        .withColumn("is_inside", longest <= reach * (1 - _ROUNDING))
+        .selectExpr("a.block AS a", "b.block AS b", "b.weight AS weight", "is_inside")
+    )
+
+
 def _unbeaten(spots: DataFrame, reach: float) -> DataFrame:
     """The best spot of each cube of twice the reach, if no cube around it has a better one."""
     cube = _cube(2 * reach)

@@ -1,9 +1,11 @@
 """Coverage maps, upgrade plans and plot samples, against brute force on made-up towers."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexmast.operators.plotting import even_sample
+from lexmast.operators.upgrade_plan import with_counts
 from lexmast.plans import towers
 from tests import made_up
 from tests.comparing import assert_rows
@@ -85,6 +87,19 @@ def test_the_upgrade_plan_is_that_of_picking_one_at_a_time(spark, tmp_path, set_
     assert_rows(plan, list(greedy_plan(rows)))
 
 
+def test_counting_whole_blocks_equals_comparing_every_pair(spark):
+    dice = np.random.default_rng(5)
+    spreads = dice.choice([0.01, 0.3, 2], (2_000, 1))
+    positions = dice.normal(0, spreads, (2_000, 3)) * (1, 1, 0.05)
+    networks, weights = dice.integers(0, 2, 2_000), dice.integers(1, 5, 2_000)
+    spots = {"network": networks, "seq": np.arange(2_000), "weight": weights}
+    spots = spark.createDataFrame(pa.table(spots | dict(zip("xyz", positions.T))))
+    is_near = np.linalg.norm(positions[:, None] - positions, axis=2) <= 1
+    expected = (is_near & (networks[:, None] == networks)) @ weights
+    counted = with_counts(spots, reach=1.0, block_spots=16).select("seq", "n_closed")
+    assert sorted(counted.collect()) == list(enumerate(expected.tolist()))
+
+
 def test_sampling_a_huge_cluster_shuffles_few_of_its_points(spark):
     n = 400_000
     points = spark.range(n).selectExpr("id * id AS point_id", "1L AS run_id", "7L AS cluster_id")

@@ -1,5 +1,6 @@
 """Row numbers and top-n lists that never sort a whole group in one task."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -8,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.operators.joins import lookup
+from lexmast.operators.sizing import counted
 from lexmast.scratch import checkpoint
 
 _EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -92,24 +95,53 @@ def number_chunks(
 ) -> DataFrame:
     """Turn ``name``, which is consecutive within each chunk, into a number from 1 over all chunks.
 
-    The rows must be stored, and aren't shuffled. A chunk is a partition or a file split, so the
-    list of chunks that is collected here is no longer than the one that Spark itself keeps.
+    The rows must be stored. A chunk is a partition or a file split. While the chunks are within the
+    broadcast limit, their sizes are collected and no row is shuffled. Beyond it, tasks add them.
 
     Args:
         chunk: The columns that name a chunk, and give the chunks' order.
         restarting: A second number to add, which restarts with each value of ``chunk[0]``.
     """
-    chunks = rows.groupBy(*chunk).agg(F.min(name), F.max(name), F.count("*")).toArrow()
+    size = F.count("*")
+    is_consecutive = F.max(name) - F.min(name) + 1 == size
+    broken = F.raise_error(f"{name} is not consecutive within each chunk")
+    chunks = rows.groupBy(*chunk).agg(
+        F.min(name).alias("_first"), F.when(is_consecutive, size).otherwise(broken).alias("_size")
+    )
+    most = settings.max_broadcast_rows(rows.sparkSession)
+    listed = chunks.limit(most + 1).toArrow()
+    offsets = _offsets(listed, chunk) if len(listed) <= most else _offsets_by_range(chunks, chunk)
+    number = F.col(name) + F.col("_shift")
+    numbers = {name: number} | ({restarting: number - F.col("_restart")} if restarting else {})
+    return lookup(rows, offsets, chunk).withColumns(numbers).drop("_shift", "_restart")
+
+
+def _offsets(chunks: pa.Table, chunk: Sequence[str]) -> pa.Table:
+    """Each chunk's ``_shift``, and as ``_restart`` the rows before its value of ``chunk[0]``."""
     chunks = chunks.sort_by([(column, "ascending") for column in chunk])
-    first, last, size = (column.to_numpy() for column in chunks.columns[-3:])
-    if np.any(last - first + 1 != size):
-        raise RuntimeError(f"{name} is not consecutive within each chunk")
+    first, size = chunks["_first"].to_numpy(), chunks["_size"].to_numpy()
     before = np.cumsum(size) - size
     first_alike = pc.index_in(chunks[chunk[0]], chunks[chunk[0]]).to_numpy()
-    offsets = pa.table(
+    return pa.table(
         {column: chunks[column] for column in chunk}
         | {"_shift": before + 1 - first, "_restart": before[first_alike]}
     )
-    number = F.col(name) + F.col("_shift")
-    numbers = {name: number} | ({restarting: number - F.col("_restart")} if restarting else {})
-    return lookup(rows, offsets, chunk).withColumns(numbers).drop("_shift", "_restart")
+
+
+def _offsets_by_range(chunks: DataFrame, chunk: Sequence[str]) -> DataFrame:
+    """Like ``_offsets``, by a running sum within sorted ranges and one over the ranges' totals."""
+
+    def size_before(window):
+        return F.sum("_size").over(window) - F.col("_size")
+
+    chunks, n_chunks = counted(chunks)
+    n_parts = math.ceil(n_chunks / settings.rows_per_task(chunks.sparkSession))
+    chunks = chunks.repartitionByRange(n_parts, *chunk).withColumn("_part", F.spark_partition_id())
+    chunks = checkpoint(chunks)
+    parts = chunks.groupBy("_part").agg(F.sum("_size").alias("_size"))
+    parts = parts.select("_part", size_before(Window.orderBy("_part")).alias("_before"))
+    before = F.col("_before") + size_before(Window.partitionBy("_part").orderBy(*chunk))
+    placed = lookup(chunks, parts, ["_part"]).withColumn("_before", before)
+    restarts = placed.groupBy(chunk[0]).agg(F.min("_before").alias("_restart"))
+    shift = (F.col("_before") + 1 - F.col("_first")).alias("_shift")
+    return lookup(placed, restarts, chunk[:1]).select(*chunk, shift, "_restart")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexmast import settings
 from lexmast.operators.joins import SALT, lookup, salt_hot_keys
-from lexmast.operators.ranking import number_within, top_per_group
+from lexmast.operators.ranking import number_chunks, number_within, top_per_group
 from lexmast.operators.sizing import collect_if_small
 from tests.comparing import assert_rows
 from tests.traffic import rows_moved
@@ -59,6 +59,21 @@ def test_a_group_is_numbered_across_sorted_ranges(spark, rows):
     assert numbered.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 5])
+def test_chunks_are_numbered_alike_beyond_the_broadcast_limit(spark, set_limits, broadcast_rows):
+    set_limits(broadcast_rows, task_rows=20)
+    lines = spark.range(600).selectExpr(
+        "id", "string(id div 70) AS file", "id div 9 AS split", "id + id div 9 * 1000 AS seq"
+    )
+    numbered = number_chunks(lines, ["file", "split"], "seq", restarting="line_no")
+    assert_rows(numbered["id", "seq", "line_no"], [(n, n + 1, n % 70 + 1) for n in range(600)])
+
+
+def test_a_chunk_with_a_gap_is_refused(spark):
+    with pytest.raises(Exception, match="not consecutive"):
+        number_chunks(spark.range(0, 9, 2).selectExpr("id", "0 AS split"), ["split"], "id")
+
+
 def test_nothing_over_the_limit_is_collected(spark, set_limits):
     set_limits(broadcast_rows=10, task_rows=50)
     assert isinstance(collect_if_small(spark.range(10)), pa.Table)

@@ -8,6 +8,7 @@ import pytest
 from lexmast import scratch
 from lexmast.cli import queries
 from tests.comparing import assert_rows, rows_of
+from tests.executors import lose_all_executors
 
 
 def final_plan(frame):
@@ -15,16 +16,6 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def lose_all_executors(spark):
-    """Drop everything that executors hold: cached blocks and shuffle output."""
-    context = spark.sparkContext._jsc
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-    context.sc().env().mapOutputTracker().removeOutputsOnHost(
-        context.sc().env().blockManager().blockManagerId().host()
-    )
-
-
 @pytest.mark.parametrize(
     ("name", "n_shuffles", "columns"),
     [

@@ -6,6 +6,7 @@ switch in mid-line. Documents are labelled as wholes, so the model learns its tr
 chains that are spliced together from passages in different languages.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from lexmast.llm.texts import Words, cut_words, hash_strings, map_texts, spellin
 from lexmast.operators.joins import lookup
 from lexmast.operators.ranking import top_per_group
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 _N_FEATURES = 2**18
@@ -144,7 +147,14 @@ def keep_identified(
     min_score: float = 0.4,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows whose text is in one of the ``languages``, by default any that the model knows."""
+    """The rows whose text is in one of the ``languages``, by default any that the model knows.
+
+    A text that is null or has no letter never stays. A model that has learned no language has no
+    ground to reject any other, so these all stay unless ``languages`` are named.
+    """
+    if model.languages == [UNDETERMINED] and not languages:
+        _log.warning("the model has learned no language, so every text with a letter is kept")
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     verdict = model.identify("text")
     is_wanted = verdict["lang"].isin(languages) if languages else verdict["lang"] != UNDETERMINED
     return documents.where(is_wanted & (verdict["score"] >= min_score))

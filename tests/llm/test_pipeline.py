@@ -1,10 +1,11 @@
 """Every stage's decisions reach the packed sequences. The credential is made up for the test."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm import corpus
@@ -46,3 +47,23 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     results = [stage(spark, documents, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.collect() == [] for result in results)
     assert all(result.dtypes == documents.dtypes for result in results[:-1])
+
+
+@pytest.mark.parametrize(
+    ("stage", "survivors"),
+    [
+        ("language_id", lambda rows: [r for r in rows if any(map(str.isalpha, r[1] or ""))]),
+        ("near_duplicates", lambda rows: {r for r in rows if r[0] not in (None, 6)}),
+        ("decontamination", lambda rows: [r for r in rows if r[0] not in (None, 5, 6)]),
+        ("secret_scan", lambda rows: rows),
+    ],
+)
+def test_a_stage_on_odd_rows_without_any_language(spark, tmp_path, stage, survivors):
+    rows = corpus.odd_rows()
+    folder = _folder(tmp_path, corpus.frame(spark, rows), ["tied text", None])
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, documents, folder)
+    assert kept.dtypes == documents.dtypes
+    kept = kept.collect()
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(survivors(rows))
+    assert {row[name] for row in kept for name in corpus.CLASHING} == {"clash"}

@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept. All but the last return the columns
-they were given, and the last returns the pieces of the sequences with their token ids.
+they were given, and the last returns the pieces of the sequences with their token ids. Every stage
+reads whole texts of any length, ignores the columns that it doesn't name, and turns an empty table
+into an empty table.
 """
 
 import argparse
@@ -20,29 +22,49 @@ END_ID = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no language clearly leads."""
+    """Drop the documents that have no letter, or in which no language clearly leads.
+
+    The languages are learned from the rows that have a ``lang``; the others are judged alike. If no
+    row has one, every text with a letter stays. Null and empty texts go, and repeated rows share
+    their fate.
+    """
     return language.keep_identified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null and wordless texts are copies of nothing, and stay. One of the rows that repeat a
+    ``doc_id`` stays, and rows without one go.
+    """
     return near_duplicates.drop(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the folder's ``benchmark`` table."""
+    """Drop the documents of which a twentieth or more quotes the folder's ``benchmark`` table.
+
+    Null and empty texts quote nothing, and stay. Rows that repeat a ``doc_id`` all go if one of
+    them does, and rows without one go too.
+    """
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a mark. The rest of such a document is still good text."""
+    """Replace every credential by a mark. The rest of such a document is still good text.
+
+    Every row stays, and ``n_chars`` becomes the length of its new text. A null text stays null.
+    """
     detector = secret_scan.fit(secret_scan.starter_examples(docs))
     redacted = docs.withColumn("text", detector.redacted("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents, in order, into sequences of at most 4,096 tokens."""
+    """Cut the documents, in order, into sequences of at most 4,096 tokens.
+
+    Every row is a document, repeated or not. A null or empty text is just the end id, and a null
+    ``doc_id`` comes first.
+    """
     pieces = Packer(Tokenizer(spark), END_ID).pieces(docs)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

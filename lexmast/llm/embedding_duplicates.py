@@ -4,11 +4,12 @@ Unit vectors with a cosine of ``c`` or more are at most ``epsilon = sqrt(2 - 2c)
 projection moves them further apart. They are sorted by their cells in a grid of that width on the
 leading principal dimensions. Two intervals of this sequence are joined by splitting them and
 joining the parts, except where the parts' bounding boxes are more than epsilon apart. Spark runs
-this recursion down to pairs of blocks, and a task continues it for one pair down to small matrix
-products.
+this recursion down to pairs of blocks, and a task continues it for one pair down to short intervals.
+These are screened by an upper bound on their cosines, from some more principal dimensions, and only
+what passes is multiplied out in full.
 
 The more of their variance the vectors have in a few dimensions, the more is skipped. If they are
-spread evenly over many, nothing can be, and the work grows with the square of their number.
+spread evenly over many, no box can be, and the screening grows with the square of their number.
 """
 
 import math
@@ -42,6 +43,11 @@ _COVARIANCE_WIDTH = 512
 # Boxes must be this much more than epsilon apart, in squares, so that rounding loses no link.
 _MARGIN = 1e-9
 
+# The screen takes this share of the principal dimensions, and so at least that of their variance.
+# It multiplies them in single precision, which errs by less than the margin.
+_SCREEN_SHARE = 3 / 8
+_SCREEN_MARGIN = 1e-4
+
 
 class Grid(NamedTuple):
     """Orthonormal ``axes`` as columns, and the cosine from which vectors are linked."""
@@ -58,6 +64,15 @@ class Grid(NamedTuple):
         """The unit vectors' coordinates on the axes."""
         return _unit_rows(vectors, len(self.axes)) @ self.axes
 
+    def abridge(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The projections, each followed by the length of what it leaves out.
+
+        By the Cauchy-Schwarz inequality, the product of two such rows is at least their cosine.
+        """
+        points = self.project(vectors)
+        rest = np.sqrt(np.maximum(1 - (points * points).sum(axis=1), 0))
+        return np.column_stack([points, rest]).astype(np.float32)
+
 
 def find(
     embeddings: DataFrame,
@@ -95,13 +110,13 @@ def find(
         "originals",
     )
     width = originals.agg(F.max(F.size("embedding"))).first()[0] or 1
-    grid = Grid(
-        _principal_axes(originals, min(width, _COVARIANCE_WIDTH), grid_dimensions), min_cosine
-    )
+    axes = _principal_axes(originals, min(width, _COVARIANCE_WIDTH))
+    grid = Grid(axes[:, :grid_dimensions], min_cosine)
+    screen = Grid(axes[:, : math.ceil(_SCREEN_SHARE * len(axes))], min_cosine)
     blocks = in_grid_order(
         originals, grid, min(block_vectors, math.ceil(_BLOCK_COMPONENTS / width))
     )
-    found = stash(_join_blocks(blocks, near_blocks(blocks, grid), grid), "links")
+    found = stash(_join_blocks(blocks, near_blocks(blocks, grid), grid, screen), "links")
 
     n_near = found.groupBy(F.col("first").alias("original")).agg(F.sum("n_near").alias("n_near"))
     classes = relabel(originals, "original", connected_components(found), "component_id")
@@ -164,11 +179,11 @@ def near_blocks(blocks: DataFrame, grid: Grid) -> DataFrame:
     return pairs
 
 
-def _join_blocks(blocks: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
+def _join_blocks(blocks: DataFrame, pairs: DataFrame, grid: Grid, screen: Grid) -> DataFrame:
     """Per pair of blocks, each linked vector with ``n_near`` and the lowest that it reaches."""
 
     def join_pair(rows: pa.Table) -> pa.Table:
-        return _join_pair(rows.sort_by("place"), grid)
+        return _join_pair(rows.sort_by("place"), grid, screen)
 
     both_ways = [
         F.struct(F.col(own).alias("block"), F.col(other).alias("other"))
@@ -184,13 +199,16 @@ def _join_blocks(blocks: DataFrame, pairs: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _join_pair(rows: pa.Table, grid: Grid) -> pa.Table:
+def _join_pair(rows: pa.Table, grid: Grid, screen: Grid) -> pa.Table:
+    abridged = screen.abridge(rows["embedding"])
     units = _unit_rows(rows["embedding"], rows["length"][0].as_py())
     block, copies, ids = (rows[name].to_numpy() for name in ("block", "copies", "original"))
     first = range(np.searchsorted(block, block[0], side="right"))
     second = range(np.searchsorted(block, block[-1]), len(block))
     n_near, lowest = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for a, b in _near_leaves(grid.project(rows["embedding"]), first, second, grid.squared_epsilon):
+        if (abridged[a] @ abridged[b].T).max() < grid.min_cosine - _SCREEN_MARGIN:
+            continue
         is_link = units[a] @ units[b].T >= grid.min_cosine
         if is_link.any():
             is_link = np.triu(is_link, 1) if a == b else is_link
@@ -228,8 +246,8 @@ def _near_leaves(
     return join(first, second)
 
 
-def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
-    """The leading principal axes of all unit vectors, within their first ``width`` components."""
+def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
+    """The principal axes of all unit vectors' first ``width`` components, the leading one first."""
 
     def moments(batches):
         total = np.zeros((width + 1, width + 1))
@@ -243,7 +261,7 @@ def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
     total = np.zeros((width + 1, width + 1))
     total.flat[sums["cell"].to_numpy()] = sums["moment"].to_numpy()
     scatter = total[1:, 1:] - np.outer(total[0, 1:], total[0, 1:]) / max(total[0, 0], 1)
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :n_axes].copy()
+    return np.linalg.eigh(scatter).eigenvectors[:, ::-1].copy()
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -160,6 +160,26 @@ def test_dense_sparse_and_odd_vectors(spark, block_vectors):
     assert _found_vectors(spark, rows, block_vectors=block_vectors) == _vector_groups(rows)
 
 
+@pytest.mark.parametrize("width", [48, 600])
+def test_the_screen_loses_no_pair_at_the_threshold(spark, width):
+    chance, rows = np.random.default_rng(1), []
+    for n in range(30):
+        first, across = np.linalg.qr(chance.normal(size=(width, 2))).Q.T
+        cosine = 0.95 + (1e-10 if n % 2 else -1e-10)
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * n, first.tolist()), (2 * n + 1, second.tolist())]
+    found = _found_vectors(spark, rows, block_vectors=8)
+    assert found == _vector_groups(rows) and sum(row.n_links for row in found) == 30
+
+
+def test_abridged_vectors_never_understate_a_cosine():
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(300, 12)) * chance.random((300, 12)) ** 8
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    abridged = embedding_duplicates.Grid(np.eye(10)[:, :4], 0.95).abridge(pa.array(list(vectors)))
+    assert np.all(abridged @ abridged.T >= units @ units.T - 1e-6)
+
+
 def test_distant_blocks_are_skipped(spark):
     angles = np.linspace(0, 2 * np.pi, 2_000)
     circle = _vectors(spark, enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()))

@@ -30,7 +30,12 @@ _REFUSED = 2
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code. Without ``--output``, the rows are printed as CSV."""
-    options = vars(_parser().parse_args(arguments))
+    return run_command(_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Call the ``job`` that the parser names, with a session and the other options."""
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lexmast").setLevel(logging.INFO)

@@ -2,7 +2,8 @@
 
 A batch of changes becomes ledger entries: a negative one takes back what was counted for a
 document, and a positive one counts its new text. The batch's entries are then added to the stored
-totals. So a batch tokenizes only its own texts, and a delete needs only the id.
+totals. So a batch tokenizes only its own texts, and a delete needs only the id. Ledger files are
+sorted by id, and a batch skips those parts of them that lie outside the range of its own ids.
 
 Files are only added. A batch takes effect with its journal entry, and a batch id that is in the
 journal is skipped, so a batch can be offered again after a failure at any point.
@@ -72,7 +73,7 @@ class TokenRollup:
             _log.info("%s has the batch %s already", self._path, batch_id)
             return False
         ledger = self._scan(state["ledger"], _ENTRIES)
-        entries = self._store(self._entries(ledger, upserts, tokenizers, deletes), "ledger")
+        entries = self._store_entries(self._entries(ledger, upserts, tokenizers, deletes))
         delta = self._scan([entries], _TOTALS)
         totals = self._store(
             _net(self._scan(state["totals"], _TOTALS).unionByName(delta), GROUP), "totals"
@@ -90,7 +91,7 @@ class TokenRollup:
         """Replace the ledger by one entry per live document, so that later batches scan less."""
         state = self._state()
         live = _net(self._scan(state["ledger"], _ENTRIES), ["doc_id", *GROUP])
-        self._journal.append(state | {"ledger": [self._store(live, "ledger")]})
+        self._journal.append(state | {"ledger": [self._store_entries(live)]})
 
     def _entries(self, ledger, upserts, tokenizers, deletes) -> DataFrame:
         nothing = self._scan([], _ENTRIES)
@@ -101,6 +102,8 @@ class TokenRollup:
         ]
         changed = reduce(DataFrame.unionByName, changes).groupBy("doc_id")
         changed = checkpoint(changed.agg(F.max("is_deleted").alias("is_deleted")))
+        lowest, highest = changed.agg(F.min("doc_id"), F.max("doc_id")).first()
+        ledger = ledger.where(F.col("doc_id").between(F.lit(lowest), F.lit(highest)))
 
         is_recounted = F.col("tokenizer_version").isin([each.version for each in tokenizers])
         outdated = lookup(ledger, changed, ["doc_id"]).where(F.col("is_deleted") | is_recounted)
@@ -115,6 +118,9 @@ class TokenRollup:
     def _state(self) -> dict:
         return self._journal.latest() or {"batches": [], "ledger": [], "totals": []}
 
+    def _store_entries(self, entries: DataFrame) -> str:
+        return self._store(entries.sortWithinPartitions("doc_id"), "ledger")
+
     def _store(self, rows: DataFrame, folder: str) -> str:
         part = f"{folder}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{part}")

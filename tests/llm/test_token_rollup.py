@@ -11,6 +11,7 @@ from lexmast.llm.tokens import DEFAULT_VOCABULARY, Tokenizer
 from lexmast.sources.stored import Journal
 from tests.comparing import assert_rows
 from tests.llm import corpus
+from tests.traffic import rows_moved
 
 
 def _recount(rows, tokenizer, name=DEFAULT_VOCABULARY):
@@ -60,6 +61,16 @@ def test_odd_rows_under_two_tokenizer_versions(spark, tokenizer, tmp_path):
     assert_rows(rollup.totals(), _recount(live, tokenizer) + _recount(live, newer, name))
 
 
+def test_new_documents_are_counted_without_reading_the_ledger(spark, tokenizer, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path))
+    rows = [(n, "one two", "aa", "x") for n in range(5_010)]
+    rollup.commit("load", corpus.frame(spark, rows[:5_000]), [tokenizer])
+    with rows_moved(spark) as moved:
+        rollup.commit("more", corpus.frame(spark, rows[5_000:]), [tokenizer])
+    assert moved["read"] < 500
+    assert_rows(rollup.totals(), _recount(rows, tokenizer))
+
+
 def test_a_batch_that_fails_before_its_commit_counts_once_when_repeated(
     spark, tokenizer, tmp_path, monkeypatch
 ):

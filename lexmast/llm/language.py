@@ -12,10 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast import settings
+from lexmast.llm import model_files
 from lexmast.llm.arrays import bounds_of, chain, expand, from_binary, owners
 from lexmast.llm.crf import ChainModel, Features, Trainer, forward_backward
 from lexmast.llm.texts import Words, cut_words, hash_strings, map_texts, spelling
@@ -26,6 +27,8 @@ _log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
+_FILE_LAYOUT = "language-1"
+
 _N_FEATURES = 2**18
 _GRAM_SIZES = 3
 _AFFIX_SIZES = (3, 4, 5)
@@ -82,6 +85,20 @@ class LanguageModel(NamedTuple):
         word_type = "struct<word: string, lang: string, probability: double>"
         return self._apply(self._list_words, text, f"array<{word_type}>")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        arrays = self.lexicon._asdict() | vars(self.field)
+        model_files.save(spark, path, _FILE_LAYOUT, languages=self.languages, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` has written."""
+        arrays = model_files.load(spark, path, _FILE_LAYOUT)
+        languages = arrays["languages"].tolist()
+        field = ChainModel(_N_FEATURES, len(languages))
+        field.weights, field.transitions = arrays["weights"], arrays["transitions"]
+        return cls(languages, Lexicon(arrays["words"], arrays["listings"]), field)
+
     def _apply(self, compute, text, result_type):
         return map_texts(compute, text, result_type, _PORTION_CELLS // max(4, len(self.languages)))
 

@@ -16,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lexmast import settings
+from lexmast.llm import model_files
 from lexmast.llm.arrays import sigmoid
 from lexmast.llm.char_cnn import (
     AFTER_CHARS,
@@ -73,6 +74,8 @@ _PLAINLY_HARMLESS = re.compile(
 # An example with a longer value is left out of the sample, which bounds the sample's bytes.
 _MAX_EXAMPLE_CHARS = 512
 
+_FILE_LAYOUT = "secrets-1"
+
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 )
@@ -116,11 +119,24 @@ class Detector(NamedTuple):
     def redacted(self, text: Column | str, mark: str = "[SECRET]") -> Column:
         """The text with ``mark`` in place of each run of overlapping findings; null stays null."""
 
-        def redact(texts):
+        def blot_out(texts):
             pairs = zip(texts.to_pylist(), self._find(texts))
             return pa.array([_blot_out(text, found, mark) for text, found in pairs], pa.string())
 
-        return map_texts(redact, text, "string")
+        return map_texts(blot_out, text, "string")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the detector to a new file. It holds weights, and none of the examples."""
+        fitted = {"calibration": self.calibration, "threshold": self.threshold}
+        model_files.save(spark, path, _FILE_LAYOUT, **fitted, **self.network.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Detector":
+        """The detector that ``save`` has written."""
+        arrays = model_files.load(spark, path, _FILE_LAYOUT)
+        network = Network(np.random.default_rng(0))
+        network.weights = {name: arrays[name] for name in network.weights}
+        return cls(network, arrays["calibration"], float(arrays["threshold"]))
 
     def _find(self, texts: pa.Array) -> list[list[tuple]]:
         candidates, found = list(_candidates(texts)), [[] for _ in range(len(texts))]
@@ -172,6 +188,14 @@ def fit(
     return Detector(network, calibration, threshold)
 
 
+def redact(documents: DataFrame, detector: Detector) -> DataFrame:
+    """Every row with its ``text`` redacted, and with the new length if it has an ``n_chars``."""
+    redacted = documents.withColumn("text", detector.redacted("text"))
+    if "n_chars" not in documents.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def starter_examples(
     documents: DataFrame, max_documents: int = 2_000, n_generated: int = 7_000
 ) -> DataFrame:

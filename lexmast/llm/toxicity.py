@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast import settings
+from lexmast.llm import model_files
 from lexmast.llm.arrays import chain, owners, sigmoid
 from lexmast.llm.texts import (
     SPLIT_AT_PUNCTUATION,
@@ -33,6 +34,8 @@ from lexmast.scratch import checkpoint
 
 SHARD_BYTES = 16 * 2**20
 
+_FILE_LAYOUT = "toxicity-1"
+
 # There are 2 ** 21 weights, which bounds the model at 25 MB even if none were zero.
 _FEATURE_BITS = 21
 _BIAS = 0
@@ -93,6 +96,15 @@ class ToxicityModel(NamedTuple):
         """The probability that the whole text is toxic. A null or empty text has only the bias."""
         return map_texts(self._score, text, "double", _FEATURE_PORTION_BYTES)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        model_files.save(spark, path, _FILE_LAYOUT, **self._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` has written."""
+        return cls(**model_files.load(spark, path, _FILE_LAYOUT))
+
     def _score(self, texts: pa.Array) -> pa.Array:
         weights = np.zeros(2**_FEATURE_BITS, np.float32)
         weights[self.features] = self.weights

@@ -7,16 +7,20 @@ into an empty table.
 """
 
 import argparse
+import sys
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmast.llm import decontamination, language, near_duplicates, secret_scan
+from lexmast.cli import run_command
+from lexmast.llm import decontamination, jobs, language, near_duplicates, secret_scan
 from lexmast.llm.packing import Packer
 from lexmast.llm.queries import read
+from lexmast.llm.stages import StagedRun
 from lexmast.llm.tokens import Tokenizer
-from lexmast.scratch import stash
-from lexmast.session import build_session
+from lexmast.scratch import new_path
 
 END_ID = 2
 
@@ -54,9 +58,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, and ``n_chars`` becomes the length of its new text. A null text stays null.
     """
-    detector = secret_scan.fit(secret_scan.starter_examples(docs))
-    redacted = docs.withColumn("text", detector.redacted("text"))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact(docs, secret_scan.fit(secret_scan.starter_examples(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,22 +80,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, state_path: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet.
 
+    Run again with the same ``state_path`` and input, it goes on after the last finished stage.
+    """
+    docs, benchmark = read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")
+    staged = StagedRun(spark, state_path or new_path(spark, "pipeline"), [docs, benchmark])
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return staged.apply(docs, stages)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the pipeline from the command line, and return its exit code."""
+
+    def job(spark, input_path, output_path, state_path):
+        jobs.check_paths(spark, input_path, output_path, state_path)
+        run(spark, input_path, state_path).write.parquet(output_path)
 
-def main() -> None:
-    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("--input", required=True, help="the folder with documents and benchmark")
-    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
-    options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.input).write.parquet(options.output)
+    parser.set_defaults(job=job)
+    option = parser.add_argument
+    option("--input", dest="input_path", required=True, help="holds documents and benchmark")
+    option("--output", dest="output_path", required=True, help="a new folder for the packed pieces")
+    option("--state", dest="state_path", help="keep finished stages here, to go on after a stop")
+    return run_command(parser, arguments)
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

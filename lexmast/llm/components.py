@@ -26,6 +26,33 @@ def lowest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.
     return lowest
 
 
+class Forest:
+    """The components of the nodes 0 to ``n_nodes - 1``, under links that come a few at a time.
+
+    Merging touches every node, so links wait until they outnumber the nodes.
+    """
+
+    def __init__(self, n_nodes: int):
+        self._lowest, self._waiting, self._n_waiting = np.arange(n_nodes), [], 0
+
+    def link(self, ones: np.ndarray, others: np.ndarray, is_link: np.ndarray) -> None:
+        """Link ``ones[i]`` and ``others[j]`` wherever ``is_link[i, j]``."""
+        ones, others = self._lowest[ones], self._lowest[others]
+        row, column = np.nonzero(is_link & (ones[:, None] != others))
+        if len(row):
+            self._waiting.append([ones[row], others[column]])
+            self._n_waiting += len(row)
+        if self._n_waiting > len(self._lowest):
+            self.lowest()
+
+    def lowest(self) -> np.ndarray:
+        """For each node, the lowest one that all links so far lead to."""
+        if self._waiting:
+            merged = lowest_reachable(len(self._lowest), *np.hstack(self._waiting))
+            self._lowest, self._waiting, self._n_waiting = merged[self._lowest], [], 0
+        return self._lowest
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that is linked to a lower one by any path, with the lowest as ``component``.
 

@@ -4,9 +4,9 @@ Unit vectors with a cosine of ``c`` or more are at most ``epsilon = sqrt(2 - 2c)
 projection moves them further apart. They are sorted by their cells in a grid of that width on the
 leading principal dimensions. Two intervals of this sequence are joined by splitting them and
 joining the parts, except where the parts' bounding boxes are more than epsilon apart. Spark runs
-this recursion down to pairs of blocks, and a task continues it for one pair down to short intervals.
-These are screened by an upper bound on their cosines, from some more principal dimensions, and only
-what passes is multiplied out in full.
+this recursion down to pairs of blocks, and a task continues it for one pair down to short
+intervals. These are screened by an upper bound on their cosines, from some more principal
+dimensions, and only what passes is multiplied out in full.
 
 The more of their variance the vectors have in a few dimensions, the more is skipped. If they are
 spread evenly over many, no box can be, and the screening grows with the square of their number.
@@ -14,7 +14,7 @@ spread evenly over many, no box can be, and the screening grows with the square
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +25,20 @@ from pyspark.sql import functions as F
 
 from lexmast import settings
 from lexmast.llm.arrays import bounds_of, expand
-from lexmast.llm.components import connected_components, lowest_reachable, relabel
+from lexmast.llm.components import Forest, connected_components, relabel
 from lexmast.operators.layout import as_lists
 from lexmast.operators.ranking import number_within
 from lexmast.scratch import checkpoint, stash
 
-# A block has at most this many vectors, and at most this many components in all.
-BLOCK_VECTORS = 8_192
+# A block has at most this many components in all, which bounds a task's memory.
 _BLOCK_COMPONENTS = 2**22
 
+# Scaling and projecting need several temporary copies, so they take this many at a time.
+_COMPONENTS_AT_ONCE = 2**18
+
+# Blocks are not cut smaller than this for the sake of idle cores.
+_MIN_BLOCK_VECTORS = 4_096
+
 _LEAF_VECTORS = 256
 _FAN_OUT_BITS = 3
 
@@ -78,7 +83,7 @@ def find(
     embeddings: DataFrame,
     min_cosine: float = 0.95,
     grid_dimensions: int = 8,
-    block_vectors: int = BLOCK_VECTORS,
+    block_vectors: int | None = None,
 ) -> DataFrame:
     """One row per ``vec_id``, with ``n_links``, ``component_id`` and ``kept``.
 
@@ -88,6 +93,9 @@ def find(
     non-finite component, and never with one of another length. Rows that repeat a ``vec_id`` are
     one vector, the greatest if they differ. Rows without one are left out, and an empty table gives
     no rows.
+
+    Args:
+        block_vectors: The vectors in a block, by default ``block_size``. It changes no result.
     """
     settings.require_positive(grid_dimensions=grid_dimensions, block_vectors=block_vectors)
     if not -1 <= min_cosine <= 1:
@@ -95,34 +103,37 @@ def find(
     is_usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists(
         "embedding", lambda x: x != 0
     )
+    digest = F.struct(*[F.xxhash64(F.lit(half), "embedding").alias(half) for half in "ab"])
     vectors = stash(
         embeddings.select(F.col("vec_id").cast("long"), "embedding")
         .dropna(subset="vec_id")
         .groupBy("vec_id")
-        .agg(F.max(F.when(is_usable, F.col("embedding"))).alias("embedding")),
+        .agg(F.max(F.when(is_usable, F.col("embedding"))).alias("embedding"))
+        .withColumn("digest", digest),
         "vectors",
     )
-    # Equal vectors enter the join once, under their lowest id.
+    # Equal vectors enter the join once, under their lowest id. A 128-bit digest leads back to them.
     originals = stash(
         vectors.dropna(subset="embedding")
-        .groupBy("embedding")
+        .groupBy("digest", "embedding")
         .agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")),
         "originals",
     )
-    width = originals.agg(F.max(F.size("embedding"))).first()[0] or 1
+    n_vectors, width = originals.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+    n_cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    block_vectors = block_vectors or block_size(n_vectors, width, n_cores)
     axes = _principal_axes(originals, min(width, _COVARIANCE_WIDTH))
     grid = Grid(axes[:, :grid_dimensions], min_cosine)
     screen = Grid(axes[:, : math.ceil(_SCREEN_SHARE * len(axes))], min_cosine)
-    blocks = in_grid_order(
-        originals, grid, min(block_vectors, math.ceil(_BLOCK_COMPONENTS / width))
-    )
+    blocks = in_grid_order(originals.drop("digest"), grid, block_vectors)
     found = stash(_join_blocks(blocks, near_blocks(blocks, grid), grid, screen), "links")
 
     n_near = found.groupBy(F.col("first").alias("original")).agg(F.sum("n_near").alias("n_near"))
-    classes = relabel(originals, "original", connected_components(found), "component_id")
+    components = connected_components(found)
+    classes = relabel(originals.drop("embedding"), "original", components, "component_id")
     n_links = F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))
     component_id = F.coalesce("component_id", "vec_id")
-    return vectors.join(classes.join(n_near, "original", "left"), "embedding", "left").select(
+    return vectors.join(classes.join(n_near, "original", "left"), "digest", "left").select(
         "vec_id",
         F.coalesce(n_links, F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -130,6 +141,16 @@ def find(
     )
 
 
+def block_size(n_vectors: int, width: int, n_cores: int) -> int:
+    """The largest blocks that fit in a task and still make a pair for every core.
+
+    A block is sent once to each of its partners, so blocks of twice the size halve the shuffle.
+    """
+    n_blocks = math.ceil((math.sqrt(8 * n_cores + 1) - 1) / 2)
+    for_cores = max(math.ceil(n_vectors / n_blocks), _MIN_BLOCK_VECTORS)
+    return min(for_cores, math.ceil(_BLOCK_COMPONENTS / width))
+
+
 def in_grid_order(originals: DataFrame, grid: Grid, block_vectors: int) -> DataFrame:
     """Add each vector's ``length`` and ``point``, and its ``place`` and ``block`` in the order."""
 
@@ -190,33 +211,47 @@ def _join_blocks(blocks: DataFrame, pairs: DataFrame, grid: Grid, screen: Grid)
         for own, other in ("ab", "ba")
     ]
     partner = F.inline(F.array_distinct(F.array(*both_ways)))
+    # Pairs are dealt out in turn. By hash, some tasks would get several and others none.
+    spark = pairs.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(pairs.count() or 1, max(n_partitions, spark.sparkContext.defaultParallelism))
+    turn = F.shiftright(F.col("b") * (F.col("b") + 1), 1) + F.col("a") + F.col("length")
     return (
         blocks.join(pairs.select("length", partner), ["length", "block"])
         .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
         .drop("other", "point")
-        .groupBy("length", "a", "b")
+        .withColumn("task", (turn % n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "length", "a", "b")
         .applyInArrow(join_pair, "first long, n_near long, second long")
     )
 
 
 def _join_pair(rows: pa.Table, grid: Grid, screen: Grid) -> pa.Table:
-    abridged = screen.abridge(rows["embedding"])
-    units = _unit_rows(rows["embedding"], rows["length"][0].as_py())
     block, copies, ids = (rows[name].to_numpy() for name in ("block", "copies", "original"))
     first = range(np.searchsorted(block, block[0], side="right"))
     second = range(np.searchsorted(block, block[-1]), len(block))
-    n_near, lowest = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for a, b in _near_leaves(grid.project(rows["embedding"]), first, second, grid.squared_epsilon):
-        if (abridged[a] @ abridged[b].T).max() < grid.min_cosine - _SCREEN_MARGIN:
+    length = rows["length"][0].as_py()
+    batches = rows.to_batches(math.ceil(_COMPONENTS_AT_ONCE / length))
+    points, abridged, units = (
+        np.vstack([convert(batch["embedding"]) for batch in batches])
+        for convert in (grid.project, screen.abridge, partial(_unit_rows, width=length))
+    )
+
+    n_near, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
+    for a, b in _near_leaves(points, first, second, grid.squared_epsilon):
+        passes = abridged[a] @ abridged[b].T >= grid.min_cosine - _SCREEN_MARGIN
+        passes = np.triu(passes, 1) if a == b else passes
+        if not passes.any():
             continue
-        is_link = units[a] @ units[b].T >= grid.min_cosine
-        if is_link.any():
-            is_link = np.triu(is_link, 1) if a == b else is_link
-            n_near[a] += is_link @ copies[b]
-            n_near[b] += copies[a] @ is_link
-            in_a, in_b = np.nonzero(is_link & (lowest[a, None] != lowest[b]))
-            lowest = lowest_reachable(len(rows), lowest[a][in_a], lowest[b][in_b])[lowest]
-    return pa.table({"first": ids, "n_near": n_near, "second": ids[lowest]}).filter(n_near > 0)
+        in_a, in_b = (np.flatnonzero(passes.any(axis=axis)) for axis in (1, 0))
+        ones, others = a.start + in_a, b.start + in_b
+        is_link = passes[in_a][:, in_b] & (units[ones] @ units[others].T >= grid.min_cosine)
+        n_near[ones] += is_link @ copies[others]
+        n_near[others] += copies[ones] @ is_link
+        forest.link(ones, others, is_link)
+    linked = pa.table({"first": ids, "n_near": n_near, "second": ids[forest.lowest()]})
+    return linked.filter(n_near > 0)
 
 
 def _near_leaves(

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lexmast.llm import embedding_duplicates, near_duplicates, queries
-from lexmast.llm.components import connected_components
+from lexmast.llm.components import Forest, connected_components
 from lexmast.llm.minhash import MultiIndex, signatures
 from tests.llm import corpus
 
@@ -180,6 +180,24 @@ def test_abridged_vectors_never_understate_a_cosine():
     assert np.all(abridged @ abridged.T >= units @ units.T - 1e-6)
 
 
+def test_blocks_are_as_large_as_cores_and_memory_allow():
+    size = embedding_duplicates.block_size
+    assert size(60_000, 64, n_cores=6) == 20_000 and size(60_000, 64, n_cores=7) == 15_000
+    assert size(10**9, 64, 4_000) == 65_536 and size(10**9, 4_096, 4_000) == 1_024
+    assert size(0, 1, 8) == size(5_000, 64, 4_000) == 4_096
+
+
+def test_a_forest_joins_links_that_come_in_portions():
+    chance, forest, links = np.random.default_rng(3), Forest(300), []
+    for _ in range(120):
+        ones, others = chance.integers(0, 100, (2, 6)) + 100 * chance.integers(0, 3)
+        is_link = chance.random((6, 6)) < 0.1
+        forest.link(ones, others, is_link)
+        links += [(ones[row], others[column]) for row, column in np.argwhere(is_link)]
+    lowest = _components(range(300), links)
+    assert len(links) > 300 and forest.lowest().tolist() == [lowest[n] for n in range(300)]
+
+
 def test_distant_blocks_are_skipped(spark):
     angles = np.linspace(0, 2 * np.pi, 2_000)
     circle = _vectors(spark, enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()))

@@ -60,8 +60,8 @@ def test_filters_can_be_chained_through_their_tables(spark, tmp_path):
         tmp_path / "labelled", doc_id=range(200), text=taught, lang=["aa"] * 200, toxic=[0, 1] * 100
     )
     clean, quote, leak, rude = (corpus.prose(n, 40) for n in range(300, 304))
-    texts = [clean, clean, quote, f"{leak} token=0123456789abcdef", f"{rude} blorp blorp", "7", None]
-    _write(tmp_path / "0", doc_id=range(7), text=texts)
+    texts = [clean, clean, quote, f"{leak} token=0123456789abcdef", f"{rude} blorp blorp"]
+    _write(tmp_path / "0", doc_id=range(7), text=[*texts, "7", None])
     benchmark = _write(tmp_path / "benchmark", item_id=[1], text=[quote])
     filters = [
         f"filter-language --model {tmp_path}/language --languages aa",
@@ -98,7 +98,7 @@ def test_token_commands_agree_with_the_tokenizer(spark, tmp_path, capsys):
         f"{count} takedown --deletes {_write(tmp_path / 'deletes', doc_id=[1])}",
     )
     decoded, packed = (
-        [np.frombuffer(row, "<u4").tolist() for row in _column(tmp_path / name, key, "ids").values()]
+        [np.frombuffer(x, "<u4").tolist() for x in _column(tmp_path / name, key, "ids").values()]
         for name, key in (("ids", "doc_id"), ("packed", "sequence_id"))
     )
     assert decoded == ids and packed == [[*ids[0], *ids[1], 9]]
@@ -114,7 +114,8 @@ def test_reports_on_vectors_and_licenses(spark, tmp_path):
         f"scan-licenses --input {documents} --output {tmp_path}/licenses --min-containment 1",
     )
     assert _column(tmp_path / "groups", "vec_id", "component_id") == {1: 1, 2: 1, 3: 3}
-    assert _column(tmp_path / "licenses", "doc_id", "licenses") == {1: ["All-Rights-Reserved"], 2: []}
+    found = _column(tmp_path / "licenses", "doc_id", "licenses")
+    assert found == {1: ["All-Rights-Reserved"], 2: []}
 
 
 @pytest.mark.parametrize(("run", "command"), [(main, ["deduplicate"]), (corpus_pipeline.main, [])])

@@ -80,16 +80,23 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's matches per rule, a digest of them, and all its ``kind:start:end`` spans."""
+    """Each document's matches per rule, a digest of them, and all its ``kind:start:end`` spans.
+
+    A span is a whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
     documents = read(spark, data_dir, "documents")
     detector = secret_scan.fit(secret_scan.starter_examples(documents))
 
     def of_kind(*kinds):
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def placed(finding):
+        kind, start = finding["kind"], finding["match_start"]
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), kind)
+        return F.struct(start, rank, F.concat_ws(":", kind, start, finding["end"]).alias("span"))
+
     def listed(findings):
-        spans = F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     ruled = [rule.kind for rule in secret_scan.RULES]
     return documents.select("doc_id", detector.findings("text").alias("findings")).select(

@@ -24,6 +24,7 @@ from lexmast.operators import lloyd
 from lexmast.operators.layout import Layout
 from lexmast.operators.nearest import nearest_site
 from lexmast.operators.point_blocks import PointBlocks
+from lexmast.operators.point_tiles import PointTiles
 from lexmast.operators.sizing import Rows, as_frame, collect_if_small
 from lexmast.scratch import checkpoint
 
@@ -65,10 +66,7 @@ def step(
             F.sum(weight or F.lit(1)).alias("weight"),
         )
     )
-    if space.unit_length:
-        length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in space.axes))
-        moved = moved.withColumns({axis: F.try_divide(axis, length) for axis in space.axes})
-    return moved
+    return _into_space(moved, space)
 
 
 def iterate(
@@ -86,7 +84,7 @@ def iterate(
     Centers have ``by``, ``cluster_id``, the coordinates, and the ``n_points`` and total ``weight``
     that were averaged. While they are within the broadcast limit, an iteration is one pass over the
     cached points, with no shuffle of points. Beyond it they stay distributed too, until enough of
-    them have merged or vanished.
+    them have merged or vanished; the points are then cached by tile, and the centers go to them.
 
     Args:
         seeds: The starting centers: ``cluster_id``, the coordinates, and optionally ``seq``.
@@ -109,7 +107,7 @@ def iterate(
 
     centers, done = collect_if_small(seeds), 0
     if not fit_in_memory(centers):
-        for moved in _iterate_by_join(points, centers, iterations, by, variants, weight, space):
+        for moved in _iterate_by_tile(points, centers, iterations, by, variants, weight, space):
             yield moved
             centers, done = collect_if_small(moved), done + 1
             if fit_in_memory(centers):
@@ -136,7 +134,7 @@ def center_layout(centers: Rows, by: str | None = None, space: Space = PLANE) ->
     return Layout(space.axes, by, "cluster_id", rank)
 
 
-def _iterate_by_join(
+def _iterate_by_tile(
     points: DataFrame,
     centers: Rows,
     iterations: int,
@@ -148,10 +146,41 @@ def _iterate_by_join(
     """``iterate`` for any number of centers, which are never collected."""
     if by:
         points = points.withColumn(by, F.explode(F.array(*[F.col(by) + v for v in variants])))
-    points = checkpoint(points)
-    for iteration in range(1, iterations + 1):
-        before, centers = centers, checkpoint(step(points, centers, by, weight, space))
-        _log.info("iteration %d kept its centers distributed", iteration)
-        yield centers
-        if iteration > 1 and centers.exceptAll(before).isEmpty():
-            return
+    centers = as_frame(points.sparkSession, centers)
+    with PointTiles(points, center_layout(centers, by, space), weight) as tiles:
+        for iteration in range(1, iterations + 1):
+            with tiles.totals(centers, center_layout(centers, by, space)) as totals:
+                if totals is None:
+                    _log.info("the centers crowd into one tile, so the points go to them")
+                    moved = step(points, centers, by, weight, space)
+                else:
+                    moved = _means(totals, points, by, space)
+                before, centers = centers, checkpoint(moved)
+            _log.info("iteration %d kept its centers distributed", iteration)
+            yield centers
+            if iteration > 1 and _same_rows(centers, before):
+                return
+
+
+def _means(totals: DataFrame, points: DataFrame, by: str | None, space: Space) -> DataFrame:
+    """The centers that follow from complete totals, with the columns that ``step`` gives them."""
+    keys = [F.col("group").cast(points.schema[by].dataType).alias(by)] if by else []
+    weight = F.col("weight")
+    means = [
+        (F.col(f"coarse{i}") / weight + F.col(f"fine{i}") / weight).alias(axis)
+        for i, axis in enumerate(space.axes)
+    ]
+    return _into_space(totals.select(*keys, "cluster_id", *means, "n_points", "weight"), space)
+
+
+def _into_space(means: DataFrame, space: Space) -> DataFrame:
+    if not space.unit_length:
+        return means
+    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in space.axes))
+    return means.withColumns({axis: F.try_divide(axis, length) for axis in space.axes})
+
+
+def _same_rows(centers: DataFrame, before: DataFrame) -> bool:
+    """Whether the centers repeat exactly. They are shuffled only if their digests agree."""
+    digest = F.bit_xor(F.xxhash64(*centers.columns))
+    return not centers.union(before).agg(digest).first()[0] and centers.exceptAll(before).isEmpty()

@@ -4,6 +4,8 @@ Coordinates are added up in two parts, as in ``functions.sums``, so that a fit t
 repeats its centers exactly, in whatever order its tasks finish.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,6 +33,16 @@ def totals_schema(n_axes: int) -> pa.Schema:
     return pa.schema(counts + parts)
 
 
+def summands(coords: np.ndarray, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """What each point adds to the coarse and to the fine sum, for one axis after the other."""
+    for values in coords:
+        with np.errstate(over="ignore", invalid="ignore"):
+            coarse = values + COARSE_SHIFT - COARSE_SHIFT
+            fine = np.where(np.isfinite(values), values - coarse, 0.0)
+            weighted = weights * coarse, weights * fine
+        yield from weighted
+
+
 class Assigner:
     """One iteration's centers, ready to be sent to the tasks."""
 
@@ -68,11 +80,7 @@ class Assigner:
             n_points,
             np.bincount(slots, block.weights).astype(np.int64),
         ]
-        with np.errstate(over="ignore", invalid="ignore"):
-            for values in block.coords:
-                coarse = values + COARSE_SHIFT - COARSE_SHIFT
-                fine = np.where(np.isfinite(values), values - coarse, 0.0)
-                columns += [np.bincount(slots, block.weights * part) for part in (coarse, fine)]
+        columns += [np.bincount(slots, part) for part in summands(block.coords, block.weights)]
         schema = totals_schema(len(block.coords))
         return pa.table([column[used] for column in columns], schema=schema)
 

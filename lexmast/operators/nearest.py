@@ -70,7 +70,7 @@ def nearest_sites(
     layout = Layout(space.axes, by, site_id, tie_break or site_id)
     search, sites = _Search(layout, k, zero_below), collect_if_small(sites)
     if isinstance(sites, pa.Table):
-        return points.withColumn(MATCHES, _per_position(search.among(sites), _MATCH_LIST, layout))
+        return points.withColumn(MATCHES, per_position(search.among(sites), _MATCH_LIST, layout))
     return _search_by_tile(points, sites, search)
 
 
@@ -154,7 +154,7 @@ def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Colum
         pairs = np.union1d(rows << 32 | tile_of_leaf[leaves], remote << 32 | _OFF_MAP)
         return as_lists(np.bincount(pairs >> 32, minlength=len(groups)), pairs % 2**32)
 
-    homes = _per_position(home, "struct<_leaf: long, _tile: long>", layout)
+    homes = per_position(home, "struct<_leaf: long, _tile: long>", layout)
     sites = checkpoint(sites.withColumn("_home", homes).select(*sites.columns, "_home.*"))
     boxes = (
         sites.where(F.col("_tile") != _OFF_MAP)
@@ -165,7 +165,7 @@ def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Colum
     tile_map.resize_leaves(leaves, *np.split(np.array(bounds), 2))
     tile_size = n_sites // max(1, len(np.unique(tile_of_leaf)))
     _log.info("%d sites are searched in tiles of about %d", n_sites, tile_size)
-    return sites.drop("_leaf"), _per_position(tiles_in_reach, "array<long>", layout), tile_size
+    return sites.drop("_leaf"), per_position(tiles_in_reach, "array<long>", layout), tile_size
 
 
 def _contenders(sites: DataFrame, layout: Layout, k: int) -> DataFrame:
@@ -189,7 +189,7 @@ def _search_each_tile(visits: DataFrame, sites: DataFrame, search: _Search) -> D
     return cogroup(visits, sites, tile).applyInArrow(search_tile, schema)
 
 
-def _per_position(function: Callable, result_type: T.DataType | str, layout: Layout) -> Column:
+def per_position(function: Callable, result_type: T.DataType | str, layout: Layout) -> Column:
     """``function(groups, coords)`` as a column, computed on Arrow batches."""
     names = [*layout.keys, *layout.axes]
 

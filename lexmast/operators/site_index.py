@@ -74,6 +74,31 @@ class SiteIndex:
         leaf_of_site[NO_SITE] = NO_SITE
         return leaf_of_site[self.nearest(groups, coords)[0][0]]
 
+    def home_leaves(self, groups: np.ndarray, coords: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls into, or NO_SITE.
+
+        A point on a cut takes the leaf of its nearest site, as sites there lie in either half.
+        """
+        leaves, (rows, roots) = np.full(len(groups), NO_SITE), self._roots(groups, coords)
+        leaves[rows], on_cut = self._descend(coords.take(rows, 1), roots)
+        tied = rows[on_cut]
+        leaves[tied] = self.nearest_leaves(groups[tied], coords.take(tied, 1))
+        return leaves
+
+    def leaves_to_search(
+        self, groups: np.ndarray, coords: np.ndarray, reach: np.ndarray
+    ) -> ArrayPair:
+        """Like ``leaves_within``, but it may omit boxes that lie beyond all of another box."""
+        (rows, roots), found = self._roots(groups, coords), [np.empty((2, 0), int)]
+        with np.errstate(over="ignore"):
+            for start in range(0, len(rows), _POINTS_AT_ONCE):
+                part = rows[start : start + _POINTS_AT_ONCE]
+                starts = np.arange(len(part)), roots[start : start + _POINTS_AT_ONCE]
+                bound = np.minimum(reach[part], _LARGEST_FINITE)
+                walk = self._walk(coords.take(part, 1), starts, bound, shrink_to=0.0)
+                found += [(part[points], leaves) for points, leaves in walk]
+        return tuple(np.concatenate(found, axis=1))
+
     def leaves_within(self, groups: np.ndarray, coords: np.ndarray, reach: np.ndarray) -> ArrayPair:
         """Pairs of a point's row and a leaf whose box is within that point's reach."""
         with np.errstate(over="ignore"):
@@ -88,6 +113,10 @@ class SiteIndex:
             top[link[parents]] = top[link[parents] + 1] = top[parents]
         return top[link < 0]
 
+    def empty_boxes(self) -> None:
+        """Put every box out of any finite reach, until ``resize_leaves`` gives it a new one."""
+        self._nodes.low[:], self._nodes.high[:] = np.inf, -np.inf
+
     def resize_leaves(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         """Give leaves new boxes, for an index over a sample that stands for many more sites."""
         lows, highs, link = self._nodes.low, self._nodes.high, self._nodes.link
@@ -102,13 +131,20 @@ class SiteIndex:
         rows = np.flatnonzero(np.isin(groups, self._groups) & np.isfinite(coords).all(axis=0))
         return rows, np.searchsorted(self._groups, groups[rows])
 
-    def _search(self, coords: np.ndarray, roots: np.ndarray, k: int, noise: float) -> ArrayPair:
-        """Bound each point's reach by the leaf it falls into, then visit all leaves within it."""
+    def _descend(self, coords: np.ndarray, roots: np.ndarray) -> ArrayPair:
+        """The leaf that each point falls into, and whether it lies on a cut on the way there."""
         tree, points, nodes = self._nodes, np.arange(len(roots)), roots
+        on_cut = np.zeros(len(roots), bool)
         for _ in range(self._height - 1):
-            link, beyond = tree.link[nodes], coords[tree.axis[nodes], points] >= tree.cut[nodes]
-            nodes = np.where(link < 0, nodes, link + beyond)
-        at_home = self._leaf_distances(coords, points, ~tree.link[nodes])
+            link, at, cut = tree.link[nodes], coords[tree.axis[nodes], points], tree.cut[nodes]
+            on_cut |= at == cut
+            nodes = np.where(link < 0, nodes, link + (at >= cut))
+        return ~tree.link[nodes], on_cut
+
+    def _search(self, coords: np.ndarray, roots: np.ndarray, k: int, noise: float) -> ArrayPair:
+        """Bound each point's reach by the leaf it falls into, then visit all leaves within it."""
+        points = np.arange(len(roots))
+        at_home = self._leaf_distances(coords, points, self._descend(coords, roots)[0])
         reach = np.clip(np.sort(at_home, axis=1)[:, k - 1], noise, _LARGEST_FINITE)
 
         best = _no_matches(k, len(points))

@@ -19,10 +19,14 @@ SPLIT = ("file", "split_start")
 # small files that rating would leave a large one to a single task.
 _CHEAP_OPENS = {"spark.sql.files.openCostInBytes": "256k"}
 
+# Spark lists each subfolder in a task of its own, which takes far longer to start than to run.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per row from a UTF-8 file, a pattern, or all files below a folder."""
-    return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
+    with settings.defaults(spark, {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}):
+        return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
 def read_numbered_lines(

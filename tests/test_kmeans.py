@@ -8,6 +8,7 @@ from lexmast.operators import kmeans
 from lexmast.plans import clustering, clustering_sql
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import INF, NAN
+from tests.traffic import rows_moved
 
 # Seeds and centers are (id, lon); points are longitudes. All latitudes are 0.
 CASES = {
@@ -77,6 +78,44 @@ def test_centers_may_shrink_below_the_broadcast_limit_in_mid_fit(spark, set_limi
     assert list(map(rows_of, history)) == expected
 
 
+def test_distributed_centers_go_to_the_points(spark, set_limits):
+    set_limits(broadcast_rows=30, task_rows=100_000)
+    points = cloud(spark, 20_000)
+    history = kmeans.iterate(points, first(points, 1_000), 2)
+    next(history)
+    with rows_moved(spark) as moved:
+        (centers,) = history
+    assert sum(row.n_points for row in centers.collect()) == 20_000
+    assert moved["shuffled"] < 20_000
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_tiles_agree_with_a_broadcast_on_ties_copies_and_strays(spark, set_limits):
+    lattice = [(float(n // 30), float(n % 30)) for n in range(900)]
+    remote = [(500 + lat, lon) for lat, lon in lattice[:300]]
+    strays = [(NAN, 1.0), (NAN, 2.0), (INF, 0.0), (1e200, 0.0), (-0.0, 0.0)]
+    places = lattice + remote + strays + [(7.0, 7.0)] * 500
+    points = [(0, *place, n % 3 + 1) for n, place in enumerate(places)]
+    points += [(case, 1.0, 1.0, 1) for case in range(1, 9)]
+    seeds = [(0, -n, n % 140, *place) for n, place in enumerate(lattice[::6] + strays[:3])]
+    seeds += [(case, 0, 5, 9.0, 9.0) for case in range(1, 6)]
+    points = spark.createDataFrame(points, "case int, lat double, lon double, copies int")
+    seeds = spark.createDataFrame(seeds, ["case", "seq", "cluster_id", "lat", "lon"])
+    expected = kmeans.fit(points, seeds, 2, by="case", weight="copies").collect()
+    set_limits(broadcast_rows=80, task_rows=200)
+    assert_rows(kmeans.fit(points, seeds, 2, by="case", weight="copies"), expected)
+
+
+def test_centers_may_crowd_into_one_tile(spark, set_limits, caplog):
+    points = cloud(spark, 300)
+    seeds = first(points, 100).withColumns({"lat": points.lat / 99, "lon": points.lon / 99})
+    expected = rows_of(kmeans.fit(points, seeds, 1))
+    set_limits(broadcast_rows=30, task_rows=50)
+    with caplog.at_level("INFO", kmeans.__name__):
+        assert rows_of(kmeans.fit(points, seeds, 1)) == expected
+    assert "crowd into one tile" in caplog.text
+
+
 def test_a_weight_counts_like_that_many_copies(spark):
     points = cloud(spark, 200).selectExpr("*", "int(seq % 4 + 1) AS copies")
     repeated = points.selectExpr("lat", "lon", "explode(sequence(1, copies))")

lte_rollout_timeline: find the oldest LTE tower in reach with one join

Symptom: CPU, disk and shuffle rose steeply with the towers, most of all once the LTE towers no longer fit a broadcast.
Evidence: The year was found by bisection, in 4 nearest-neighbor joins of unlimited distance. Each indexed all LTE towers and stored all other towers, and beyond the broadcast limit shuffled both. On 1.3 million towers they took 24 of 34 task seconds.
Fix: nearest_site can now give the first site by rank within a fixed distance, skipping subtrees and tiles that hold no older one. The timeline calls it once, ranked by year, and takes its range of years from its yearly counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 414 s, shuffle 2.18 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 239 -> 118 MB; at 6 GB of input CPU 5634 -> 1186 s, shuffle 15.15 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 17.18 -> 6.10 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 1218 -> 444 s, shuffle 2.18 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.02 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 243 -> 84 MB.

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmast.functions.dates import utc_date
-from lexmast.functions.geo import SPHERE, chord_to_km, grid_square, unit_vector
+from lexmast.functions.geo import EARTH_RADIUS_KM, SPHERE, chord_to_km, grid_square, unit_vector
 from lexmast.operators.nearest import MATCHES, nearest_site, nearest_sites
 from lexmast.operators.towers import is_lte, select_points
 from lexmast.scratch import checkpoint
@@ -77,44 +78,36 @@ def coverage_gaps(towers: DataFrame, reach_km: float) -> DataFrame:
 def rollout_timeline(towers: DataFrame, reach_km: float) -> DataFrame:
     """Per network and UTC year: the LTE and other towers so far, and the others within LTE reach.
 
-    The year in which a tower is first reached is found by bisection, one bit per nearest-neighbor
-    join, so no tower is repeated for each year.
+    One join finds the oldest LTE tower in reach of each other tower, however many years there are.
     """
     towers = with_network(towers).dropna(subset="created").withColumns(unit_vector())
     towers = towers.withColumn("year", F.year(utc_date("created")))
-    first, last = (year or 0 for year in towers.agg(F.min("year"), F.max("year")).first())
     points = select_points(towers).select("mcc", "net", "network", "year", *SPHERE.axes)
-    # No LTE tower reaches a point in the first ``wait`` years.
-    points = points.withColumn("wait", F.lit(0))
-    for bit in reversed(range((last - first + 1).bit_length())):
-        asked, built = (
-            F.xxhash64("network", F.shiftright(years, bit)).alias("period")
-            for years in (F.col("wait"), F.col("year") - first)
-        )
-        sites = _lte_towers(towers, built, *SPHERE.axes)
-        matched = nearest_site(
-            points.select("*", asked), sites, "lte_seq", by="period", space=SPHERE
-        )
-        longer = F.when(chord_to_km(F.col("distance")) <= reach_km, 0).otherwise(2**bit)
-        points = checkpoint(
-            matched.withColumn("wait", F.col("wait") + longer).select(points.columns)
-        )
+    sites = _lte_towers(towers, "network", F.col("year").alias("lte_year"), *SPHERE.axes)
+    reach = _longest_chord(towers.sparkSession, reach_km)
+    matched = nearest_site(
+        points, sites.drop("lte_seq"), "lte_year", by="network", space=SPHERE, first_within=reach
+    )
+    reached = matched.dropna(subset="lte_year").select(
+        "mcc", "net", F.greatest("year", F.col("lte_year").cast("int")).alias("year")
+    )
 
-    reached = points.withColumn("year", F.greatest("year", first + F.col("wait")))
+    created = checkpoint(
+        towers.groupBy("mcc", "net", "year").agg(
+            F.count_if(is_lte()).alias("n_lte"), F.count_if(~is_lte()).alias("n_points")
+        )
+    )
+    last = created.agg(F.max("year")).first()[0] or 0
     every_year = F.explode(F.sequence(F.min("year"), F.lit(last))).alias("year")
+    counts = ["n_lte", "n_points", "n_covered"]
     events = (
-        towers.select(
-            "mcc", "net", "year", F.when(is_lte(), "lte").otherwise("points").alias("kind")
-        )
-        .union(reached.where(F.col("year") <= last).select("mcc", "net", "year", F.lit("covered")))
-        .unionByName(towers.groupBy("mcc", "net").agg(every_year), allowMissingColumns=True)
+        created.unionByName(reached.withColumn("n_covered", F.lit(1)), allowMissingColumns=True)
+        .unionByName(created.groupBy("mcc", "net").agg(every_year), allowMissingColumns=True)
+        .fillna(0, counts)
     )
     so_far = Window.partitionBy("mcc", "net").orderBy("year")
     return events.groupBy("mcc", "net", "year").agg(
-        *[
-            F.sum(F.count_if(F.col("kind") == kind)).over(so_far).alias(f"n_{kind}")
-            for kind in ("lte", "points", "covered")
-        ]
+        *[F.sum(F.sum(name)).over(so_far).alias(name) for name in counts]
     )
 
 
@@ -126,3 +119,15 @@ def with_network(towers: DataFrame) -> DataFrame:
 
 def _lte_towers(towers: DataFrame, *columns: Column | str) -> DataFrame:
     return towers.where(is_lte()).select(F.col("seq").alias("lte_seq"), *columns)
+
+
+def _longest_chord(spark: SparkSession, reach_km: float) -> float:
+    """The greatest distance in ``SPHERE`` that ``chord_to_km`` puts within reach; below 0 if none.
+
+    The inverse formula can be off in its last bits, so the numbers around it are tried. A chord of
+    3 stands for the whole globe.
+    """
+    about = 2 * math.sin(min(math.pi / 2, abs(reach_km) / (2 * EARTH_RADIUS_KM)))
+    chords = pa.table({"chord": [3.0, *(about + step * math.ulp(about) for step in range(-8, 9))]})
+    within = spark.createDataFrame(chords).where(chord_to_km(F.col("chord")) <= reach_km)
+    return max((row.chord for row in within.collect()), default=-1.0)

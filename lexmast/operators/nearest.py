@@ -53,6 +53,7 @@ def nearest_sites(
     by: str | None = None,
     space: Space = PLANE,
     zero_below: float = 0.0,
+    first_within: float | None = None,
 ) -> DataFrame:
     """Add ``MATCHES`` to every point: its up to ``k`` nearest sites, nearest first.
 
@@ -65,10 +66,14 @@ def nearest_sites(
         by: A non-null integer column of both sides; points only match sites with their own value.
         space: The coordinate columns of both sides.
         zero_below: Smaller distances count as 0, and so tie with each other.
+        first_within: A finite distance beyond which no site matches. All others count as at
+            distance 0, so the match is the first of them by the tie break. ``k`` must be 1.
     """
     settings.require_positive(k=k)
+    if first_within is not None and k != 1:
+        raise ValueError(f"first_within finds one site per point, not {k}")
     layout = Layout(space.axes, by, site_id, tie_break or site_id)
-    search, sites = _Search(layout, k, zero_below), collect_if_small(sites)
+    search, sites = _Search(layout, k, zero_below, first_within), collect_if_small(sites)
     if isinstance(sites, pa.Table):
         return points.withColumn(MATCHES, per_position(search.among(sites), _MATCH_LIST, layout))
     return _search_by_tile(points, sites, search)
@@ -89,6 +94,7 @@ class _Search(NamedTuple):
     layout: Layout
     k: int
     zero_below: float
+    first_within: float | None
 
     def among(self, site_rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], pa.Array]:
         """Index the sites, and return a function from groups and coordinates to match lists."""
@@ -96,7 +102,11 @@ class _Search(NamedTuple):
         index, ranks, ids = SiteIndex(sites.groups, sites.coords, self.k), sites.ranks, sites.ids
 
         def matches(groups, coords):
-            found, distances = index.nearest(groups, coords, self.k, self.zero_below)
+            if self.first_within is None:
+                found, distances = index.nearest(groups, coords, self.k, self.zero_below)
+            else:
+                found = index.first_within(groups, coords, self.first_within)[None]
+                distances = np.zeros(found.shape)
             present = found.T != NO_SITE
             rows = found.T[present]
             fields = {"distance": distances.T[present], "rank": ranks[rows], "id": ids[rows]}
@@ -131,18 +141,20 @@ def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Colum
     """The sites with their ``_tile``, the tiles that a point has to visit, and a tile's usual size.
 
     The map is an index over a sample. Every site joins the leaf of its nearest sampled site and
-    stretches that leaf's box. A tile is a subtree, so tiles are small where sites are dense.
+    stretches that leaf's box; for a fixed reach, the leaf that it falls into will do. A tile is a
+    subtree, so tiles are small where sites are dense.
     """
-    spark, (layout, k, zero_below) = sites.sparkSession, search
+    spark, (layout, k, zero_below, first_within) = sites.sparkSession, search
     sites, n_sites = counted(_contenders(sites, layout, k))
     n_tiles, limit = bundle_count(spark, n_sites), settings.max_broadcast_rows(spark)
     n_samples = min(limit, n_sites, n_tiles * _SAMPLES_PER_TILE)
-    sample = sites.sample(n_samples / max(n_sites, 1), seed=0).limit(limit).toArrow()
-    tile_map = SiteIndex(*layout.locate(sample), k)
+    sample = layout.sites(sites.sample(n_samples / max(n_sites, 1), seed=0).limit(limit).toArrow())
+    tile_map, sample_ranks = SiteIndex(sample.groups, sample.coords, k), sample.ranks
     tile_of_leaf = tile_map.subtrees(n_samples // n_tiles)
+    find_leaves = tile_map.nearest_leaves if first_within is None else tile_map.home_leaves
 
     def home(groups, coords):
-        leaves = tile_map.nearest_leaves(groups, coords)
+        leaves = find_leaves(groups, coords)
         tiles = np.append(tile_of_leaf, _OFF_MAP)[leaves]
         return pa.StructArray.from_arrays([leaves, tiles], ["_leaf", "_tile"])
 
@@ -150,22 +162,44 @@ def _cut_into_tiles(sites: DataFrame, search: _Search) -> tuple[DataFrame, Colum
         # Sampled sites are real ones, so the k-th nearest of them bounds the search.
         reach = np.maximum(tile_map.nearest(groups, coords, k)[1][-1], zero_below)
         rows, leaves = tile_map.leaves_within(groups, coords, np.nan_to_num(reach))
-        remote = np.flatnonzero(reach > _OFF_MAP_REACH)
-        pairs = np.union1d(rows << 32 | tile_of_leaf[leaves], remote << 32 | _OFF_MAP)
-        return as_lists(np.bincount(pairs >> 32, minlength=len(groups)), pairs % 2**32)
+        return _tile_lists(rows, tile_of_leaf[leaves], reach > _OFF_MAP_REACH)
+
+    def tiles_of_first(groups, coords):
+        # Once a sampled site is in reach, only leaves with a lower rank than its own matter.
+        first = tile_map.first_within(groups, coords, first_within)
+        matched = np.flatnonzero(first != NO_SITE)
+        rank = np.zeros(len(first), np.int64)
+        rank[matched] = sample_ranks[first[matched]]
+
+        def may_win(rows, nodes):
+            return (first[rows] == NO_SITE) | (node_ranks[nodes] < rank[rows])
+
+        reach = np.full(len(groups), first_within)
+        rows, leaves = tile_map.leaves_within(groups, coords, reach, may_win)
+        rows = np.append(rows, matched)
+        leaves = np.append(leaves, tile_map.leaves_of(first[matched]))
+        return _tile_lists(rows, tile_of_leaf[leaves], np.bincount(rows, minlength=len(first)) == 0)
 
     homes = per_position(home, "struct<_leaf: long, _tile: long>", layout)
     sites = checkpoint(sites.withColumn("_home", homes).select(*sites.columns, "_home.*"))
     boxes = (
         sites.where(F.col("_tile") != _OFF_MAP)
         .groupBy("_leaf")
-        .agg(*[bound(axis) for bound in (F.min, F.max) for axis in layout.axes])
+        .agg(F.min(layout.rank), *[bound(axis) for bound in (F.min, F.max) for axis in layout.axes])
     )
-    leaves, *bounds = (column.to_numpy() for column in boxes.toArrow().columns)
+    leaves, ranks, *bounds = (column.to_numpy() for column in boxes.toArrow().columns)
     tile_map.resize_leaves(leaves, *np.split(np.array(bounds), 2))
+    node_ranks = tile_map.least_per_node(leaves, ranks)
     tile_size = n_sites // max(1, len(np.unique(tile_of_leaf)))
     _log.info("%d sites are searched in tiles of about %d", n_sites, tile_size)
-    return sites.drop("_leaf"), per_position(tiles_in_reach, "array<long>", layout), tile_size
+    route = tiles_in_reach if first_within is None else tiles_of_first
+    return sites.drop("_leaf"), per_position(route, "array<long>", layout), tile_size
+
+
+def _tile_lists(rows: np.ndarray, tiles: np.ndarray, is_remote: np.ndarray) -> pa.Array:
+    """Each point's distinct tiles, from pairs of a row and a tile; ``_OFF_MAP`` if it is remote."""
+    pairs = np.union1d(rows << 32 | tiles, np.flatnonzero(is_remote) << 32 | _OFF_MAP)
+    return as_lists(np.bincount(pairs >> 32, minlength=len(is_remote)), pairs % 2**32)
 
 
 def _contenders(sites: DataFrame, layout: Layout, k: int) -> DataFrame:

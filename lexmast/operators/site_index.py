@@ -5,7 +5,8 @@ only sees the sites of its own group. All trees are built, and all points search
 level by level, so there is no Python loop over rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ _LARGEST_FINITE = np.finfo(np.float64).max
 
 ArrayPair = tuple[np.ndarray, np.ndarray]
 
+# Tells for pairs of a point's row and a node whether the point should enter that node.
+NodeFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class _Nodes(NamedTuple):
     """Tree nodes, the roots first. Each has a box, and is halved at ``cut`` on one ``axis``.
@@ -67,12 +71,40 @@ class SiteIndex:
                 sites[:, rows[part]], distances[:, rows[part]] = found
         return sites, distances
 
+    def first_within(self, groups: np.ndarray, coords: np.ndarray, reach: float) -> np.ndarray:
+        """Each point's lowest site among those at most ``reach`` away, or NO_SITE.
+
+        A subtree is settled if its own lowest site is in reach, or no lower than one found before.
+        The sites in reach are thus never listed, however many they are.
+        """
+        lowest, lowest_coords = self._lowest_sites
+        found, reaches = np.full(len(groups), self._n_sites), np.full(len(groups), reach)
+
+        def is_unsettled(rows, nodes):
+            hit = norm(lowest_coords.take(nodes, 1) - coords.take(rows, 1)) <= reach
+            np.minimum.at(found, rows[hit], lowest[nodes[hit]])
+            return lowest[nodes] < found[rows]
+
+        points, roots = self._roots(groups, coords)
+        with np.errstate(over="ignore"):
+            for start in range(0, len(points), _POINTS_AT_ONCE):
+                part = slice(start, start + _POINTS_AT_ONCE)
+                starts = points[part], roots[part]
+                for rows, leaves in self._walk(coords, starts, reaches, wanted=is_unsettled):
+                    pair, slot = np.nonzero(self._leaf_distances(coords, rows, leaves) <= reach)
+                    np.minimum.at(found, rows[pair], self._leaves[leaves[pair], slot])
+        return np.where(found < self._n_sites, found, NO_SITE)
+
     def nearest_leaves(self, groups: np.ndarray, coords: np.ndarray) -> np.ndarray:
         """The leaf that holds each point's nearest site, or NO_SITE."""
+        return self.leaves_of(self.nearest(groups, coords)[0][0])
+
+    def leaves_of(self, sites: np.ndarray) -> np.ndarray:
+        """The leaf that holds each site that a search has found; NO_SITE for NO_SITE."""
         leaf_of_site = np.empty(self._n_sites + 1, dtype=np.int64)
         leaf_of_site[self._leaves] = np.arange(len(self._leaves))[:, None]
         leaf_of_site[NO_SITE] = NO_SITE
-        return leaf_of_site[self.nearest(groups, coords)[0][0]]
+        return leaf_of_site[sites]
 
     def home_leaves(self, groups: np.ndarray, coords: np.ndarray) -> np.ndarray:
         """The leaf that each point falls into, or NO_SITE.
@@ -99,12 +131,27 @@ class SiteIndex:
                 found += [(part[points], leaves) for points, leaves in walk]
         return tuple(np.concatenate(found, axis=1))
 
-    def leaves_within(self, groups: np.ndarray, coords: np.ndarray, reach: np.ndarray) -> ArrayPair:
+    def leaves_within(
+        self,
+        groups: np.ndarray,
+        coords: np.ndarray,
+        reach: np.ndarray,
+        wanted: NodeFilter | None = None,
+    ) -> ArrayPair:
         """Pairs of a point's row and a leaf whose box is within that point's reach."""
         with np.errstate(over="ignore"):
-            found = list(self._walk(coords, self._roots(groups, coords), reach))
+            found = list(self._walk(coords, self._roots(groups, coords), reach, wanted=wanted))
         return tuple(np.concatenate([np.empty((2, 0), int), *found], axis=1))
 
+    def least_per_node(self, leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each node, the least of the integer ``values`` that are given for its leaves."""
+        link = self._nodes.link
+        least, left = np.full(len(link), np.iinfo(np.int64).max), link[link >= 0]
+        least[np.flatnonzero(link < 0)[leaves]] = values
+        for _ in range(self._height):
+            least[link >= 0] = np.minimum(least[left], least[left + 1])
+        return least
+
     def subtrees(self, max_sites: int) -> np.ndarray:
         """For each leaf, the top of the largest subtree around it with at most so many sites."""
         size, link = self._nodes.size, self._nodes.link
@@ -126,6 +173,14 @@ class SiteIndex:
             lows[:, is_parent] = np.minimum(lows[:, left], lows[:, left + 1])
             highs[:, is_parent] = np.maximum(highs[:, left], highs[:, left + 1])
 
+    @cached_property
+    def _lowest_sites(self) -> ArrayPair:
+        """Each node's lowest site, and that site's coordinates."""
+        members = np.where(self._leaves == NO_SITE, self._n_sites, self._leaves)
+        lowest = self.least_per_node(np.arange(len(members)), members.min(axis=1))
+        leaves = self.leaves_of(lowest)
+        return lowest, self._leaf_coords[:, leaves, members.argmin(axis=1)[leaves]].copy()
+
     def _roots(self, groups: np.ndarray, coords: np.ndarray) -> ArrayPair:
         """The rows of the points that can have a site at all, and their trees."""
         rows = np.flatnonzero(np.isin(groups, self._groups) & np.isfinite(coords).all(axis=0))
@@ -162,6 +217,7 @@ class SiteIndex:
         starts: ArrayPair,
         reach: np.ndarray,
         shrink_to: float | None = None,
+        wanted: NodeFilter | None = None,
     ) -> Iterator[ArrayPair]:
         """From (row, root) pairs, yield the (row, leaf) pairs within reach, a batch at a time.
 
@@ -184,6 +240,8 @@ class SiteIndex:
                 np.minimum.at(reach, rows, np.maximum(far_corner, shrink_to))
             gap = norm(np.maximum(np.maximum(below, above), 0.0))
             near = np.flatnonzero(gap <= reach[rows])
+            if wanted:
+                near = near[wanted(rows[near], nodes[near])]
             for start in range(0, len(near), _PAIRS_AT_ONCE):
                 part = near[start : start + _PAIRS_AT_ONCE]
                 pending.append((rows[part], nodes[part]))

@@ -1,4 +1,6 @@
-"""Coverage maps, upgrade plans and plot samples, against brute force on made-up towers."""
+"""Coverage maps, timelines, upgrade plans and plot samples, by brute force on made-up towers."""
+
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -6,9 +8,9 @@ import pytest
 
 from lexmast.operators.plotting import even_sample
 from lexmast.operators.upgrade_plan import with_counts
-from lexmast.plans import towers
+from lexmast.plans import towers, towers_sql
 from tests import made_up
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.traffic import rows_moved
 
 
@@ -50,6 +52,52 @@ def test_coverage_at_the_poles_across_the_date_line_and_of_any_range(spark, tmp_
     assert np.array_equal(mapped, counts) and len(net) == counts.any(axis=-1).sum()
 
 
+def tower_of(year, radio, lat, lon, net=1):
+    created = datetime(year, 6, 1, tzinfo=UTC)
+    return {"mcc": 1, "net": net, "radio": radio, "lat": lat, "lon": lon, "created": created}
+
+
+def write_towers(folder, rows):
+    return made_up.write_folder(folder, towers=[row | {"seq": n} for n, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize("town_degrees", [0.01, 3.0])
+def test_the_timeline_shuffles_a_tower_about_once(spark, tmp_path, set_limits, town_degrees):
+    set_limits(broadcast_rows=300, task_rows=400)
+    dice, n = np.random.default_rng(3), 4_000
+    years, radios = dice.integers(1995, 2025, n), dice.choice(["LTE", "GSM", "UMTS", "NR"], n)
+    columns = years, radios, *dice.normal(50, town_degrees, (2, n))
+    data_dir = write_towers(tmp_path, map(tower_of, *(column.tolist() for column in columns)))
+    with rows_moved(spark) as moved:
+        timeline = towers.lte_rollout_timeline(spark, data_dir).toArrow()
+    assert_matches_sql(timeline, towers_sql.LTE_ROLLOUT_TIMELINE, data_dir)
+    assert moved["shuffled"] < 2 * n and moved["read"] <= 3 * n
+
+
+@pytest.mark.parametrize(
+    ("reach_km", "broadcast_rows", "n_covered"),
+    [
+        (-1.0, 100, [0, 0, 0, 0]),
+        (0.0, 100, [0, 0, 0, 2]),
+        (10.0, 100, [0, 2, 2, 3]),
+        (10.0, 1, [0, 2, 2, 3]),
+        (30_000.0, 100, [0, 3, 3, 4]),
+    ],
+)
+def test_the_timeline_of_odd_rows(spark, tmp_path, set_limits, reach_km, broadcast_rows, n_covered):
+    set_limits(broadcast_rows, task_rows=100)
+    older, nearer = tower_of(2011, "LTE", 0.0, -179.98), tower_of(2013, "LTE", 0.0, 179.98)
+    rows = [older, nearer, *[tower_of(2010, None, 0.0, 179.98)] * 2]
+    rows += [tower_of(2013, "lte", 0.01, 180.0), tower_of(2011, "GSM", 0.0, 0.02)]
+    rows += [tower_of(2012, "GSM", 0.0, 179.98, net=-2)]
+    rows += [older | {name: None} for name in ("mcc", "net", "created", "lat")]
+    rows += [older | {"lon": made_up.NAN}, tower_of(2020, "GSM", 91.0, 0.0)]
+    years = zip(range(2010, 2014), [0, 1, 1, 2], [2, 3, 3, 4], n_covered)
+    expected = [(1, 1, *year) for year in years] + [(1, -2, year, 0, 1, 0) for year in (2012, 2013)]
+    timeline = towers.lte_rollout_timeline(spark, write_towers(tmp_path, rows), reach_km)
+    assert_rows(timeline, expected)
+
+
 def greedy_plan(rows):
     rows = [row for row in rows if None not in map(row.get, ("mcc", "net", "lat", "lon"))]
     rows = sorted(

@@ -6,11 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lexmast.operators import site_index
 from lexmast.operators.layout import Layout
 from lexmast.operators.lloyd import Assigner
-from lexmast.operators.nearest import MATCHES, nearest_sites
+from lexmast.operators.nearest import MATCHES, nearest_site, nearest_sites
 from lexmast.operators.point_blocks import Block
-from lexmast.operators.site_index import NO_SITE, SiteIndex
+from lexmast.operators.site_index import NO_SITE, SiteIndex, norm
 from lexmast.plans.inputs import located_towers
 from lexmast.plans.towers import approx_nearest_lte
 from tests import brute_force
@@ -35,6 +36,11 @@ def expected_matches(points, sites, k, zero_below=0.0):
     return brute_force.nearest(table, k)
 
 
+def sites_in_reach(points, sites, reach):
+    is_near = brute_force.distances(points[1], sites[1]) <= reach
+    return map(np.flatnonzero, is_near & (points[0][:, None] == sites[0][None, :]))
+
+
 def as_table(groups, positions):
     columns = {"id": np.arange(len(groups)), "group": groups}
     return pa.table(columns | {"lat": positions[:, 0], "lon": positions[:, 1]})
@@ -56,6 +62,32 @@ def test_the_index_equals_brute_force(seed, n_sites, k, n_groups, zero_below):
     assert matches == expected_matches(points, sites, k, zero_below)
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    st.integers(0, 2**32),
+    st.integers(0, 400),
+    st.integers(1, 5),
+    st.sampled_from([-1.0, 0.0, 1e-6, 0.25, 1.25, 1e300]),
+)
+def test_the_first_site_within_reach_equals_brute_force(seed, n_sites, n_groups, reach):
+    dice = np.random.default_rng(seed)
+    points, sites = scatter(dice, dice.integers(60), n_groups), scatter(dice, n_sites, n_groups)
+    found = SiteIndex(sites[0], sites[1].T).first_within(points[0], points[1].T, reach)
+    expected = [min(near, default=NO_SITE) for near in sites_in_reach(points, sites, reach)]
+    assert list(found) == expected
+
+
+def test_a_crowd_of_sites_within_reach_is_not_listed(monkeypatch):
+    def distances_measured(n_sites):
+        dice, sizes = np.random.default_rng(1), []
+        index = SiteIndex(np.zeros(n_sites, int), dice.random((2, n_sites)))
+        monkeypatch.setattr(site_index, "norm", lambda to: sizes.append(to[0].size) or norm(to))
+        index.first_within(np.zeros(2_000, int), dice.random((2, 2_000)), 0.1)
+        return sum(sizes)
+
+    assert distances_measured(100_000) < 2 * distances_measured(1_000)
+
+
 def test_the_index_copes_with_sites_that_are_all_equally_far():
     angles = np.linspace(0, 2 * np.pi, 20_000, endpoint=False)
     ring, hub = np.array([np.cos(angles), np.sin(angles)]), np.zeros((2, 200))
@@ -88,6 +120,22 @@ def test_the_join_equals_brute_force(spark, set_limits, broadcast_rows, k, n_gro
     assert matches == expected_matches(points, sites, k, zero_below)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_rows", "n_groups", "reach"),
+    [(10_000, 4, 0.5), (300, 1, 0.25), (300, 3, 0.0), (30, 60, 1.25)],
+)
+def test_the_join_finds_the_lowest_id_in_reach(spark, set_limits, broadcast_rows, n_groups, reach):
+    set_limits(broadcast_rows, task_rows=100)
+    dice = np.random.default_rng(n_groups)
+    points, sites = scatter(dice, 1_500, n_groups), scatter(dice, 2_000, n_groups)
+    years = dice.integers(-5, 25, 2_000)
+    tables = as_table(*points), as_table(*sites).append_column("year", [years])
+    frames = map(spark.createDataFrame, tables)
+    joined = nearest_site(*frames, "year", by="group", first_within=reach).orderBy("id")
+    expected = [min(years[near], default=None) for near in sites_in_reach(points, sites, reach)]
+    assert [row.year for row in joined.collect()] == expected
+
+
 def test_sites_that_are_out_of_reach_of_the_whole_sample_are_found(spark, set_limits):
     set_limits(broadcast_rows=10, task_rows=100)
     positions = np.column_stack((np.arange(200) * 1e160, np.zeros(200)))

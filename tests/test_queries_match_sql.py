@@ -31,6 +31,7 @@ def test_query_matches_its_sql(spark, request, name, folder):
         "tower_dense_regions",
         "nearest_three_lte",
         "lte_coverage_gaps",
+        "lte_rollout_timeline",
         "cluster_profile",
         "cluster_plot_sample",
         "stream_cluster_activity",

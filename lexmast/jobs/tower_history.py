@@ -1,8 +1,10 @@
 """Every version of every tower, so that a clustering can be run on the towers of any past date."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexmast.jobs.tower_records import BOOKKEEPING, TowerRecords
@@ -11,6 +13,9 @@ from lexmast.operators.towers import IDENTITY
 
 _VERSION = (*IDENTITY, "updated")
 
+# So many consecutive versions share a window: short enough to deal them evenly over the tasks.
+_RUN_LENGTH = 1_024
+
 
 class TowerHistory(TowerRecords):
     """One record for each distinct ``updated`` of a tower; rows without one are set aside too.
@@ -25,14 +30,22 @@ class TowerHistory(TowerRecords):
     def versions(self) -> DataFrame:
         """All 14 fields of each version, which holds from ``valid_from`` until before ``valid_to``.
 
-        Versions are numbered in sorted ranges and joined to the next number. Unlike a window per
-        tower, this spreads a tower that is reported very often over many tasks.
+        Versions are numbered in sorted ranges, and each looks ahead within a short run of numbers.
+        Unlike a window per tower, this spreads a tower that is reported very often over many tasks.
         """
-        numbered = number_rows(self.stored.read().drop(*BOOKKEEPING), _VERSION, "place")
-        place_before = (F.col("place") - 1).alias("place")
-        following = numbered.select(*IDENTITY, place_before, F.col("updated").alias("valid_to"))
-        periods = numbered.withColumn("valid_from", F.col("updated"))
-        return periods.join(following, [*IDENTITY, "place"], "left").drop("place")
+        records = self.stored.read().drop(*BOOKKEEPING)
+        own_run = F.floor(F.col("place") / _RUN_LENGTH)
+        # The first version of a run is also lent to the run before, whose last version it may end.
+        runs = F.sequence(F.floor((F.col("place") - 1) / _RUN_LENGTH), own_run)
+        in_run = Window.partitionBy("run").orderBy("place")
+        same_tower = reduce(and_, [F.lead(name).over(in_run) == F.col(name) for name in IDENTITY])
+        return (
+            number_rows(records, _VERSION, "place")
+            .withColumn("run", F.explode(runs))
+            .withColumn("valid_to", F.when(same_tower, F.lead("updated").over(in_run)))
+            .where(F.col("run") == own_run)
+            .select(*records.columns, F.col("updated").alias("valid_from"), "valid_to")
+        )
 
     def as_of(self, instant: datetime) -> DataFrame:
         """The 14 fields of every tower that was known at that instant, as they were then."""

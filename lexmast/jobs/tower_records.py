@@ -45,14 +45,15 @@ class TowerRecords:
         return reader.parquet(self._quarantine, recursiveFileLookup=True)
 
     def _merge(self, records: DataFrame, from_report: bool) -> None:
-        delivery = f"{'updates' if from_report else 'export'}-{fingerprint(records)}"
+        content, unusable = fingerprint(records, set_aside=self._lacks_a_key())
+        delivery = f"{'updates' if from_report else 'export'}-{content}"
         if delivery in self.stored.deliveries():
             _log.info("%s is merged already", delivery)
             return
-        records = records.withColumn("from_report", F.lit(from_report))
-        replace_table(records.where(self._lacks_a_key()), f"{self._quarantine}/{delivery}")
-        usable = records.where(~self._lacks_a_key()).withColumn("in_export", F.lit(not from_report))
-        self.stored.apply(delivery, usable)
+        origin = {"from_report": F.lit(from_report)}
+        replace_table(unusable.withColumns(origin), f"{self._quarantine}/{delivery}")
+        usable = records.where(~self._lacks_a_key()).withColumns(origin)
+        self.stored.apply(delivery, usable.withColumn("in_export", F.lit(not from_report)))
 
     def _lacks_a_key(self) -> Column:
         return F.greatest(*map(F.isnull, self._keys))

@@ -12,11 +12,12 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lexmast import settings
 from lexmast.operators.joins import lookup
+from lexmast.scratch import checkpoint
 from lexmast.sources import files
 
 _log = logging.getLogger(__name__)
@@ -144,10 +145,11 @@ class MergedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         """Store the merged rows as a new part; return its name with its number of rows."""
-        part = uuid.uuid4().hex
-        self._merge(rows).write.parquet(f"{self._data}/{part}")
+        part, written = uuid.uuid4().hex, Observation()
+        merged = self._merge(rows).observe(written, F.count("*").alias("n_rows"))
+        merged.write.parquet(f"{self._data}/{part}")
         self._own_parts.add(part)
-        return {part: self._scan([part]).count()}
+        return {part: written.get["n_rows"]}
 
     def _due_for_rewrite(self, parts: dict[str, int]) -> list[str]:
         by_size = defaultdict(list)
@@ -163,7 +165,15 @@ class MergedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A name for a delivery that follows from its rows alone, whatever their order."""
-    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
-    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+def fingerprint(rows: DataFrame, set_aside: Column) -> tuple[str, DataFrame]:
+    """A name for a delivery that follows from its rows alone, whatever their order.
+
+    The rows that meet ``set_aside`` are stored by the same scan, and returned with the name.
+    """
+    sums = F.count("*").alias("n_rows"), F.sum(F.xxhash64("*").cast("decimal(38)")).alias("total")
+    scanned = Observation()
+    rejected = checkpoint(rows.observe(scanned, *sums).where(set_aside))
+    # Spark drops the scan if the schema shows that no row can be set aside.
+    was_scanned = rejected.rdd.getNumPartitions() > 0
+    n_rows, total = scanned.get.values() if was_scanned else rows.agg(*sums).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}", rejected

@@ -5,7 +5,9 @@ from datetime import date
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.jobs import resumable_kmeans
 from lexmast.jobs.tower_history import TowerHistory
 from lexmast.jobs.tower_upsert import TowerTable
@@ -14,7 +16,7 @@ from lexmast.operators import kmeans
 from lexmast.operators.towers import has_identity, select_points, select_seeds
 from lexmast.plans import towers, towers_sql, words, words_sql
 from lexmast.plans.inputs import clean_towers
-from lexmast.sources.stored import Journal, MergedTable
+from lexmast.sources.stored import Journal, MergedTable, fingerprint
 from lexmast.sources.tables import read_table
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -157,6 +159,57 @@ def test_a_late_report_splits_the_period_it_falls_in(spark, tmp_path):
     assert history.as_of(at(1, -1)).count() == 0 and history.read_quarantine().count() == 1
 
 
+def test_a_delivery_is_scanned_twice_and_a_repeated_one_once(spark, awkward_dir, tmp_path):
+    export, history = read_table(spark, awkward_dir, "towers"), TowerHistory(spark, str(tmp_path))
+    for n_scans in (2, 1):
+        with rows_moved(spark) as moved:
+            history.load_export(export)
+        assert moved["read"] == n_scans * export.count()
+    assert moved["written"] == 0
+    parts = Journal(spark, str(tmp_path / "journal")).latest()["parts"]
+    assert list(parts.values()) == [history.versions().count()]
+
+
+@pytest.mark.parametrize(("n", "set_aside"), [(9, "id > 6"), (9, "id IS NULL"), (0, "id > 6")])
+def test_a_fingerprint_covers_all_rows_whichever_are_set_aside(spark, n, set_aside):
+    rows = spark.range(n).union(spark.range(n))
+    total = sum(row[0] for row in rows.select(F.xxhash64("id")).collect())
+    name, rejected = fingerprint(rows, F.expr(set_aside))
+    assert name == f"{2 * n}-{total % 2**64:016x}"
+    assert_rows(rejected, rows_of(rows.where(set_aside)))
+
+
+def test_the_quarantine_keeps_every_copy_and_field(spark, awkward_dir, tmp_path):
+    feed = read_table(spark, awkward_dir, "tower_updates")
+    history = TowerHistory(spark, str(tmp_path))
+    for delivery in (feed.limit(0), feed.union(feed)):
+        history.apply_updates(delivery)
+    unusable = feed.where(~has_identity() | F.isnull("updated"))
+    expected = rows_of(unusable.select(*feed.columns[1:-1], F.lit(True), "update_id"))
+    assert expected
+    assert_rows(history.read_quarantine(), 2 * expected)
+
+
+def test_a_long_history_has_no_gaps_and_is_not_joined_to_itself(spark, tmp_path):
+    reports = [
+        {"radio": "GSM", "mcc": 1, "net": 1, "area": 1, "cell": cell, "updated": at(1, hour)}
+        | {"update_id": 10_000 * cell + hour}
+        for cell, n_versions in enumerate([1_023, 1, 3_000, 2])
+        for hour in range(n_versions)
+    ]
+    data_dir = made_up.write_folder(tmp_path / "data", tower_updates=reports + reports[::7])
+    history = TowerHistory(spark, str(tmp_path / "table"))
+    history.apply_updates(read_table(spark, data_dir, "tower_updates"))
+    as_if_large = settings.defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with as_if_large, rows_moved(spark) as moved:
+        versions = history.versions().toArrow()
+    stated = run_sql(towers_sql.TOWER_HISTORY_JOB, data_dir).column_names
+    assert_matches_sql(versions.select(stated), towers_sql.TOWER_HISTORY_JOB, data_dir)
+    fields = read_table(spark, data_dir, "towers").columns[1:]
+    assert versions.column_names == [*fields, "valid_from", "valid_to"]
+    assert moved["shuffled"] < 2.1 * len(reports)
+
+
 def test_tower_reports_merge_alike_in_any_batches_and_despite_a_stop(spark, awkward_dir, tmp_path):
     export, reports = (read_table(spark, awkward_dir, name) for name in ("towers", "tower_updates"))
     table = TowerTable(spark, str(tmp_path))

book_keywords: keep a short book's word counts in one task

Symptom: The query shuffled 74 MB for 24 MB of input.
Evidence: Counts were dealt by book and word, as 3.3 million rows and 49 MB. That scattered every book over all tasks, so each task sent ten candidates per book: 586,263 rows for a result of 50,010. A vocabulary beyond the broadcast limit made it shuffle all counts once more.
Fix: Books of up to 64 KB are shuffled once as text, then counted, scored and cut to their best words in place. Longer books are still counted first and spread by word. Of a large vocabulary the common words are broadcast, never more than the limit, and only rows of rare words move. word_counts_by_book shares the counting.
Effect: at 1 GB of input CPU 784 -> 619 s, shuffle 1.25 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.68 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 505 -> 84 MB; at 6 GB of input CPU 2662 -> 1691 s, shuffle 9.34 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 4.11 GB, longest task 57 -> 8 s, peak JVM execution memory of a task 810 -> 201 MB; with hot keys, at 1 GB of input CPU 594 -> 540 s, shuffle 1.25 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.68 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 505 -> 84 MB.

@@ -1,7 +1,7 @@
 """Word statistics per book, from rows of ``book_id``, ``line_no`` and ``line``.
 
-No step gathers a book in one task, so one book may be a large part of the collection. Rows that
-agree in ``book_id`` and ``line_no`` are taken to be copies.
+No step gathers a long book in one task, so one book may be a large part of the collection. Rows
+that agree in ``book_id`` and ``line_no`` are taken to be copies.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,11 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.functions.geo import Space, without_noise
 from lexmast.functions.text import first_word, last_word, words
 from lexmast.operators import kmeans
 from lexmast.operators.joins import lookup
 from lexmast.operators.ranking import top_per_group
+from lexmast.operators.sizing import counted
 from lexmast.operators.words import count_words
 from lexmast.scratch import checkpoint
 
@@ -22,6 +24,9 @@ from lexmast.scratch import checkpoint
 # holds at most 2 ** 16 rows, and after the last level a book is one passage.
 _PASSAGE_BITS = (16, 16, 16, 16)
 
+# A text this short repeats its words too seldom for counting them to make it smaller.
+_SHORT_BOOK_BYTES = 2**16
+
 
 def word_shares(lines: DataFrame) -> DataFrame:
     """The ``count`` of every word in every book, and its ``share`` of that book."""
@@ -55,9 +60,8 @@ def keywords(lines: DataFrame, n: int) -> DataFrame:
     """The ``n`` words of each book with the highest tf-idf ``score``."""
     counts = _counts(lines)
     n_books = counts.agg(F.count_distinct("book_id")).scalar()
-    holders = counts.groupBy("word").agg(F.count("*").alias("n_holders"))
-    rarity = holders.select("word", F.log(n_books / F.col("n_holders")).alias("rarity"))
-    scored = lookup(counts, rarity, ["word"]).withColumn("score", F.col("count") * F.col("rarity"))
+    rarity = F.log(n_books / F.col("n_holders"))
+    scored = _with_holders(counts).withColumn("score", F.col("count") * rarity)
     # Scores that are equal on paper can differ in their last bits.
     best = top_per_group(scored, ["book_id"], [F.round("score", 9).desc(), "word"], n)
     return best.select("book_id", "place", "word", "count", "score")
@@ -118,7 +122,43 @@ def cluster_books(lines: DataFrame, n_words: int, k: int, iterations: int) -> Da
 
 
 def _counts(lines: DataFrame) -> DataFrame:
-    return checkpoint(count_words(lines, by=["book_id"]))
+    """The stored ``count`` of every word in every book, with a short book's rows in one partition.
+
+    Short books are shuffled as text and counted where they arrive, so that a later sum or top list
+    per book is complete before its shuffle. Long books are counted first and spread by word. Should
+    they exceed the broadcast limit, only the longest count as long.
+    """
+    spark = lines.sparkSession
+    long_books = F.broadcast(
+        lines.groupBy("book_id")
+        .agg(F.sum(F.octet_length("line")).alias("n_bytes"))
+        .where(F.col("n_bytes") > _SHORT_BOOK_BYTES)
+        .orderBy(F.desc("n_bytes"))
+        .limit(settings.max_broadcast_rows(spark))
+        .transform(checkpoint)
+    )
+    # Both halves of the aggregation run in the receiving task, so it gets half as many books.
+    n_tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    short = lines.join(long_books, "book_id", "anti").repartition(n_tasks, "book_id")
+    long = lines.join(long_books, "book_id", "semi")
+    return checkpoint(count_words(short, by=["book_id"]).union(count_words(long, by=["book_id"])))
+
+
+def _with_holders(counts: DataFrame) -> DataFrame:
+    """Add ``n_holders``, the number of books with the word. Rows of common words stay in place.
+
+    If the vocabulary exceeds the broadcast limit, a word is common when it has over 1 / limit of
+    the rows. There can't be too many of those to broadcast, and no other word can crowd a task.
+    """
+    holders, n_words = counted(counts.groupBy("word").agg(F.count("*").alias("n_holders")))
+    limit = settings.max_broadcast_rows(counts.sparkSession)
+    if n_words <= limit:
+        return lookup(counts, holders, ["word"])
+    is_common = F.col("n_holders") * limit > holders.agg(F.sum("n_holders")).scalar()
+    rows = lookup(counts, holders.where(is_common), ["word"], "left")
+    rare = rows.where(F.isnull("n_holders"))
+    rare = rare.withColumn("n_holders", F.count("*").over(Window.partitionBy("word")))
+    return rows.where(F.isnotnull("n_holders")).union(rare)
 
 
 def _common_word_shares(lines: DataFrame, names: Sequence[str]) -> DataFrame:

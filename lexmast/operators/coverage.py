lte_rollout_timeline: keep towers beside older LTE out of the join

Symptom: Once the LTE towers exceeded the broadcast limit, the cost per tower still jumped.
Evidence: The tiled join stored, shuffled and searched every other tower, although those in towns mostly stand next to an older LTE tower.
Fix: Beyond the limit, a tower is first compared with the oldest LTE tower in a cube whose diagonal is within reach. Only crowded cubes are broadcast, never more than the limit, and only towers left open enter the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 414 s, shuffle 2.18 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 239 -> 118 MB; at 6 GB of input CPU 5634 -> 1186 s, shuffle 15.15 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 17.18 -> 6.10 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 1218 -> 444 s, shuffle 2.18 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 1.02 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 243 -> 84 MB.

@@ -6,9 +6,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexmast import settings
 from lexmast.functions.dates import utc_date
-from lexmast.functions.geo import EARTH_RADIUS_KM, SPHERE, chord_to_km, grid_square, unit_vector
+from lexmast.functions.geo import (
+    EARTH_RADIUS_KM,
+    NOISE,
+    SPHERE,
+    chord_to_km,
+    grid_square,
+    unit_vector,
+)
 from lexmast.operators.nearest import MATCHES, nearest_site, nearest_sites
+from lexmast.operators.sizing import Rows, collect_if_small
 from lexmast.operators.towers import is_lte, select_points
 from lexmast.scratch import checkpoint
 
@@ -82,11 +91,14 @@ def rollout_timeline(towers: DataFrame, reach_km: float) -> DataFrame:
     """
     towers = with_network(towers).dropna(subset="created").withColumns(unit_vector())
     towers = towers.withColumn("year", F.year(utc_date("created")))
-    points = select_points(towers).select("mcc", "net", "network", "year", *SPHERE.axes)
     sites = _lte_towers(towers, "network", F.col("year").alias("lte_year"), *SPHERE.axes)
+    sites = collect_if_small(sites.drop("lte_seq"))
     reach = _longest_chord(towers.sparkSession, reach_km)
+    towers = _with_lte_next_door(towers, sites, reach)
+    points = select_points(towers).where(~F.col("lte_next_door"))
+    points = points.select("mcc", "net", "network", "year", *SPHERE.axes)
     matched = nearest_site(
-        points, sites.drop("lte_seq"), "lte_year", by="network", space=SPHERE, first_within=reach
+        points, sites, "lte_year", by="network", space=SPHERE, first_within=reach
     )
     reached = matched.dropna(subset="lte_year").select(
         "mcc", "net", F.greatest("year", F.col("lte_year").cast("int")).alias("year")
@@ -94,7 +106,9 @@ def rollout_timeline(towers: DataFrame, reach_km: float) -> DataFrame:
 
     created = checkpoint(
         towers.groupBy("mcc", "net", "year").agg(
-            F.count_if(is_lte()).alias("n_lte"), F.count_if(~is_lte()).alias("n_points")
+            F.count_if(is_lte()).alias("n_lte"),
+            F.count_if(~is_lte()).alias("n_points"),
+            F.count_if(~is_lte() & F.col("lte_next_door")).alias("n_covered"),
         )
     )
     last = created.agg(F.max("year")).first()[0] or 0
@@ -121,6 +135,29 @@ def _lte_towers(towers: DataFrame, *columns: Column | str) -> DataFrame:
     return towers.where(is_lte()).select(F.col("seq").alias("lte_seq"), *columns)
 
 
+def _with_lte_next_door(towers: DataFrame, sites: Rows, reach: float) -> DataFrame:
+    """Add ``lte_next_door``: if true, the tower was covered from its own year and needs no search.
+
+    Space is cut into cubes whose diagonal is within reach, and a tower is compared with the oldest
+    LTE tower of its cube. Only cubes with over 1 / limit of the sites are used, so they stay within
+    the broadcast limit. While the sites themselves do, there is no shuffle to save.
+    """
+    if isinstance(sites, pa.Table) or reach < NOISE:
+        return towers.withColumn("lte_next_door", F.lit(False))
+    side = 0.99 * reach / math.sqrt(3)
+    cube = {f"cube_{axis}": F.floor(F.col(axis) / side) for axis in SPHERE.axes}
+    crowded = checkpoint(
+        sites.withColumns(cube)
+        .groupBy("network", *cube)
+        .agg(F.min("lte_year").alias("lte_since"), F.count("*").alias("n_sites"))
+        .where(F.col("n_sites") * settings.max_broadcast_rows(towers.sparkSession) > sites.count())
+        .drop("n_sites")
+    )
+    placed = towers.withColumns(cube).join(F.broadcast(crowded), ["network", *cube], "left")
+    is_covered = F.coalesce(F.col("lte_since") <= F.col("year"), F.lit(False))
+    return placed.select(*towers.columns, is_covered.alias("lte_next_door"))
+
+
 def _longest_chord(spark: SparkSession, reach_km: float) -> float:
     """The greatest distance in ``SPHERE`` that ``chord_to_km`` puts within reach; below 0 if none.
 

@@ -61,8 +61,8 @@ def write_towers(folder, rows):
     return made_up.write_folder(folder, towers=[row | {"seq": n} for n, row in enumerate(rows)])
 
 
-@pytest.mark.parametrize("town_degrees", [0.01, 3.0])
-def test_the_timeline_shuffles_a_tower_about_once(spark, tmp_path, set_limits, town_degrees):
+@pytest.mark.parametrize(("town_degrees", "shuffles"), [(0.01, 1), (0.1, 2), (3.0, 2)])
+def test_the_timeline_shuffles_few_rows(spark, tmp_path, set_limits, town_degrees, shuffles):
     set_limits(broadcast_rows=300, task_rows=400)
     dice, n = np.random.default_rng(3), 4_000
     years, radios = dice.integers(1995, 2025, n), dice.choice(["LTE", "GSM", "UMTS", "NR"], n)
@@ -71,7 +71,7 @@ def test_the_timeline_shuffles_a_tower_about_once(spark, tmp_path, set_limits, t
     with rows_moved(spark) as moved:
         timeline = towers.lte_rollout_timeline(spark, data_dir).toArrow()
     assert_matches_sql(timeline, towers_sql.LTE_ROLLOUT_TIMELINE, data_dir)
-    assert moved["shuffled"] < 2 * n and moved["read"] <= 3 * n
+    assert moved["shuffled"] < shuffles * n and moved["read"] <= 3 * n
 
 
 @pytest.mark.parametrize(
@@ -79,6 +79,7 @@ def test_the_timeline_shuffles_a_tower_about_once(spark, tmp_path, set_limits, t
     [
         (-1.0, 100, [0, 0, 0, 0]),
         (0.0, 100, [0, 0, 0, 2]),
+        (0.0, 1, [0, 0, 0, 2]),
         (10.0, 100, [0, 2, 2, 3]),
         (10.0, 1, [0, 2, 2, 3]),
         (30_000.0, 100, [0, 3, 3, 4]),
@@ -98,6 +99,15 @@ def test_the_timeline_of_odd_rows(spark, tmp_path, set_limits, reach_km, broadca
     assert_rows(timeline, expected)
 
 
+def test_a_crowd_of_lte_covers_only_its_own_network_and_years(spark, tmp_path, set_limits):
+    set_limits(broadcast_rows=2, task_rows=100)
+    rows = [tower_of(2011, "LTE", 5.0, 5.0)] * 3 + [tower_of(2012, "GSM", 5.0, 5.0, net=2)]
+    rows += [tower_of(year, None, 5.0, 5.0) for year in (2010, 2011, 2011, 2012)]
+    expected = [(1, 1, 2010, 0, 1, 0), (1, 1, 2011, 3, 3, 3), (1, 1, 2012, 3, 4, 4)]
+    timeline = towers.lte_rollout_timeline(spark, write_towers(tmp_path, rows))
+    assert_rows(timeline, [*expected, (1, 2, 2012, 0, 1, 0)])
+
+
 def greedy_plan(rows):
     rows = [row for row in rows if None not in map(row.get, ("mcc", "net", "lat", "lon"))]
     rows = sorted(
